@@ -1,0 +1,48 @@
+"""Feeding the fact table and the calendar from landing arrival files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from landfall.functions.dates import day_number_to_date, is_dated
+from landfall.operators.dimensions import calendar_dimension
+from landfall.operators.fact import immigration_fact
+from landfall.plans.layout import CALENDAR, STREAMED_FACT
+from landfall.sources.catalog import ARRIVALS
+from landfall.sources.storage import read_table
+from landfall.streaming.runner import FILES_PER_BATCH, catch_up, read_landing
+
+
+def stream_fact_ingest(
+    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Append landed arrivals to a fact table, each exactly once, and return the table.
+
+    Spark's file sink logs the files of every finished batch and readers see only those, so the
+    table has a folder of its own, apart from the one that the batch load replaces.
+    """
+    path = STREAMED_FACT.path(output_dir)
+    fact = immigration_fact(read_landing(spark, ARRIVALS, landing_dir, files_per_batch))
+    catch_up(fact.writeStream.format("parquet").option("path", path), path)
+    return read_table(spark, path, fact.schema, missing_ok=True)
+
+
+def stream_calendar_upkeep(
+    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Add the unseen dates of landed arrivals to the stored calendar, and return the calendar.
+
+    The calendar itself is the state: a batch appends only dates that aren't stored, so running it
+    again adds nothing. Stored rows are never rewritten, and may come from the batch load.
+    """
+    path = CALENDAR.path(output_dir)
+    dated = read_landing(spark, ARRIVALS, landing_dir, files_per_batch).where(is_dated("arrdate"))
+    dates = dated.select(day_number_to_date("arrdate").alias("arrdate"))
+    schema = calendar_dimension(dates).schema
+
+    def add_unseen(batch: DataFrame, _: int) -> None:
+        stored = read_table(batch.sparkSession, path, schema, missing_ok=True)
+        unseen = calendar_dimension(batch).join(stored, "arrdate", "anti")
+        writer = CALENDAR.arranged(unseen).write.mode("append")
+        writer.partitionBy(*CALENDAR.partition_by).parquet(path)
+
+    catch_up(dates.writeStream.foreachBatch(add_unseen), path)
+    return read_table(spark, path, schema, missing_ok=True)

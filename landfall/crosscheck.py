@@ -13,6 +13,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def statement_names() -> set[str]:
+    """The names of all statements, those of jobs and those of shared tables."""
+    return {file.stem for file in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def statement(name: str) -> str:
     """The self-contained SQL for the job or shared table ``name``."""
     return with_shared_tables(_text(name))

@@ -1,4 +1,4 @@
-"""Small helpers for naming columns and for ordering and hashing whole rows."""
+"""Small helpers for naming columns and for hashing whole rows."""
 
 from collections.abc import Iterable
 
@@ -18,15 +18,7 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _with_null_flags(names: Iterable[str]) -> str:
-    return ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in names)
-
-
-def nulls_last_order(names: Iterable[str]) -> Column:
-    """One value that sorts like the named columns do, in turn, ascending with nulls last."""
-    return F.expr(f"struct({_with_null_flags(names)})")
-
-
 def fingerprint(names: Iterable[str]) -> Column:
     """A 64-bit hash of the named columns that, unlike a plain hash, sees where the nulls are."""
-    return F.expr(f"xxhash64({_with_null_flags(names)})")
+    with_null_flags = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, names))
+    return F.expr(f"xxhash64({with_null_flags})")

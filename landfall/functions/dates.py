@@ -10,6 +10,8 @@ from landfall.functions.columns import ColumnOrName, as_column
 # SAS counts days from this date.
 DAY_ZERO = date(1960, 1, 1)
 
+ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+
 
 def is_dated(day_number: ColumnOrName, first: date = date.min, last: date = date.max) -> Column:
     """True where a day number stands for a date from ``first`` to ``last``.
@@ -30,7 +32,7 @@ def day_number_to_date(day_number: ColumnOrName) -> Column:
 def parse_iso_date(text: ColumnOrName) -> Column:
     """The date written exactly as ``yyyy-MM-dd``; null for anything else, such as 2016-02-31."""
     text = as_column(text)
-    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{ISO_DATE}\z"), text.try_cast("date"))
 
 
 def parse_compact_date(text: ColumnOrName, layout: str) -> Column:

@@ -10,34 +10,25 @@ from landfall.functions.columns import ColumnOrName, as_column
 
 UNSIGNED_DECIMAL = r"(?:\d++\.?+\d*+|\.\d++)"
 DECIMAL = rf"[+-]?{UNSIGNED_DECIMAL}"
+INTEGER = r"[+-]?\d++"
+NUMBER = rf"{DECIMAL}(?:[eE]{INTEGER})?"
 
 _LONG_LIMIT = 2.0**63
 
 
-def _parse(text: ColumnOrName, pattern: str, kind: str) -> Column:
+def _parse(text: ColumnOrName, pattern: str) -> Column:
     text = as_column(text)
-    return F.when(text.rlike(rf"\A *{pattern} *\z"), text.try_cast(kind))
+    return F.when(text.rlike(rf"\A *{pattern} *\z"), text.try_cast("double"))
 
 
 def parse_decimal(text: ColumnOrName) -> Column:
     """A plain decimal number such as ``0123`` or ``-12.5``, spaces around it ignored."""
-    return _parse(text, DECIMAL, "double")
+    return _parse(text, DECIMAL)
 
 
 def parse_double(text: ColumnOrName) -> Column:
     """A decimal number that may have an exponent, spaces around it ignored."""
-    return _parse(text, rf"{DECIMAL}(?:[eE][+-]?\d+)?", "double")
-
-
-def parse_int(text: ColumnOrName) -> Column:
-    """A 32-bit whole number, spaces around it ignored."""
-    return _parse(text, r"[+-]?\d+", "int")
-
-
-def parse_id(text: ColumnOrName) -> Column:
-    """A 64-bit whole number that may end in ``.0``, as ids exported from SAS do."""
-    digits = F.regexp_extract(text, r"\A *([+-]?\d+)(?:\.0+)? *\z", 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return _parse(text, NUMBER)
 
 
 def fits_long(number: ColumnOrName) -> Column:

@@ -1,6 +1,4 @@
-"""Comparing names, and taking delivered lines of CSV and JSON apart."""
-
-import re
+"""Comparing names, and taking delivered lines of JSON apart."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,10 +6,12 @@ from pyspark.sql import types as T
 
 from landfall.functions.columns import ColumnOrName, as_column
 
-# Possessive quantifiers keep the matcher off the stack, however long a field is.
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-
-_JSON_NUMBER_MEMBER = r'(\w"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+# A member whose number has a fraction or an exponent, or is -0. The parser would respell those.
+_RESPELLED_MEMBER = (
+    r'("(?<=\w")\s*+:\s*+)'
+    r"(-0|-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+    r"(?=\s*[,}])"
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_OF_LINE = "_end_of_line"
 
@@ -21,28 +21,6 @@ def plain_form(name: ColumnOrName) -> Column:
     return F.upper(F.trim(name))
 
 
-def split_csv(line: ColumnOrName, separator: str) -> Column:
-    """The fields of a CSV line, still in their quotes; null if the quoting is broken.
-
-    As in RFC 4180, double quotes may enclose a whole field and are doubled inside it. Spark's
-    own CSV parser repairs broken quoting silently, which would hide a line that was cut off.
-    """
-    line = as_column(line)
-    between = re.escape(separator)
-    field = rf'{_QUOTED_FIELD}|[^"{between}]*+'
-    well_quoted = line.rlike(rf"\A(?:{field})(?:{between}(?:{field}))*+\z")
-    quoted_fields = F.regexp_extract_all(
-        F.concat(line, F.lit(separator)), F.lit(f"({field}){between}"), 1
-    )
-    return F.when(~line.contains('"'), F.split(line, between)).when(well_quoted, quoted_fields)
-
-
-def unquote(field: Column) -> Column:
-    """The text of one field from ``split_csv``."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def parse_json_object(line: ColumnOrName, names: list[str]) -> Column:
     """The named members as a struct of text; null unless the line is one complete JSON object.
 
@@ -51,7 +29,7 @@ def parse_json_object(line: ColumnOrName, names: list[str]) -> Column:
     of an array, and counts only if the end marker is the second.
     """
     element = T.StructType([T.StructField(name, T.StringType()) for name in [*names, _END_OF_LINE]])
-    spelled = F.regexp_replace(line, _JSON_NUMBER_MEMBER, '$1"$2"') if names else as_column(line)
+    spelled = F.regexp_replace(line, _RESPELLED_MEMBER, '$1"$2"') if names else as_column(line)
     framed = F.concat(F.lit("["), spelled, F.lit(f',{{"{_END_OF_LINE}":""}}]'))
     parsed = F.from_json(framed, T.ArrayType(element), _STRICT_JSON)
 

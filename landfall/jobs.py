@@ -24,6 +24,7 @@ JOBS_BY_AREA = {
         star.calendar_dimension_load,
         star.country_dimension_load,
         star.country_dimension_normalized,
+        star.state_dimension_load,
         star.visa_type_dimension_load,
     ),
     "Loading deliveries": (
@@ -40,6 +41,7 @@ JOBS_BY_AREA = {
         merges.arrival_filings_merge,
         merges.airport_delivery_merge,
         merges.temperature_delivery_merge,
+        merges.demographics_delivery_merge,
     ),
     "Handing data on": (
         exports.arrivals_csv_export,

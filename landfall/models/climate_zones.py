@@ -1,6 +1,8 @@
 """Climate zones, learned from the seasonal temperature profiles of cities."""
 
+import json
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +58,7 @@ def cluster_profiles(profiles: DataFrame, zones: int, tolerance: float = 0.01) -
         log.warning("Climate zones still move after %d steps", MAX_STEPS)
 
     coldest_first = sorted(centres, key=lambda label: (sum(centres[label]), centres[label]))
-    distances = F.array(*[F.expr(_squared_distance(centres[label])) for label in coldest_first])
+    distances = _squared_distances([centres[label] for label in coldest_first])
     numbered = profiles.withColumn("zone", F.array_position(F.lit(coldest_first), zone).cast("int"))
     return numbered.withColumn("distance", F.sqrt(F.element_at(distances, F.col("zone"))))
 
@@ -97,9 +99,8 @@ def _with_missing_centres(profiles: DataFrame, centres: Centres, zones: int) ->
     """Restart each empty zone at the profile farthest from all centres, while there is one."""
     centres = dict(centres)
     for label in sorted(set(range(zones)) - set(centres)):
-        gaps = ", ".join(map(_squared_distance, centres.values()))
-        farthest = f"max(struct(array_min(array({gaps})), profile))"
-        gap, profile = profiles.selectExpr(farthest).first()[0]
+        to_nearest = F.array_min(_squared_distances(centres.values()))
+        gap, profile = profiles.agg(F.max(F.struct(to_nearest, "profile"))).first()[0]
         if not gap > 0:
             break
         centres[label] = profile
@@ -107,15 +108,22 @@ def _with_missing_centres(profiles: DataFrame, centres: Centres, zones: int) ->
 
 
 def _nearest(centres: Centres) -> Column:
-    options = ", ".join(
-        f"struct({_squared_distance(centre)} AS gap, {label} AS label)"
-        for label, centre in centres.items()
-    )
-    return F.expr(f"array_min(array({options})).label")
+    gaps = _squared_distances(centres.values()).alias("gap")
+    return F.array_min(F.arrays_zip(gaps, F.lit(list(centres)).alias("label")))["label"]
+
+
+def _squared_distances(centres: Iterable[list[float]]) -> Column:
+    """An array with the squared distance from ``profile`` to each centre.
+
+    The centres are one constant, so every step has the same small plan and reuses its code.
+    """
 
+    def to_centre(centre: Column) -> Column:
+        gaps = F.zip_with("profile", centre, lambda own, other: own - other)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-def _squared_distance(centre: list[float]) -> str:
-    return " + ".join(f"pow(profile[{m}] - double('{centre[m]!r}'), 2)" for m in MONTHS)
+    constant = F.from_json(F.lit(json.dumps(list(centres))), "array<array<double>>")
+    return F.transform(constant, to_centre)
 
 
 def city_climate_clusters(spark: SparkSession, source_dir: str, zones: int = 5) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall import schemas
+from landfall.functions.columns import ColumnOrName
 from landfall.functions.missing import all_missing, any_missing
 from landfall.operators.dedupe import keep_first
-from landfall.operators.metrics import Funnel
+from landfall.operators.metrics import Funnel, Observed
+from landfall.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -73,13 +75,26 @@ AIRPORT_RULE = CleaningRule(sparse_columns=("iata_code",), key=schemas.AIRPORT_K
 WIDE_AIRPORT_KEY = (*schemas.AIRPORT_KEY, "name", "iso_country")
 
 
-def arrival_columns(raw: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of the clean arrivals, without reading all the others wherever possible.
+def clean_arrivals(raw: DataFrame) -> DataFrame:
+    """The raw arrivals without sparse columns and blank rows. ``raw`` may be a stream.
 
-    Proving a row blank takes all 25 columns, but one value proves that it is not. Rows with a
-    visa type, which every real record has, come from a narrow scan. The wide scan only looks for
-    the rest, and Parquet statistics let it skip each row group in which the type is never null.
+    Proving a row blank takes all 25 columns. A job that needs some value in each of its rows
+    anyway does without this step, and then reads only the columns it uses.
     """
-    has_witness = F.col("visatype").isNotNull()
-    doubtful = ARRIVAL_RULE.complete_rows(raw.where(~has_witness))
-    return raw.where(has_witness).select(*columns).unionByName(doubtful.select(*columns))
+    return ARRIVAL_RULE.apply(raw)
+
+
+def distinct_among_arrivals(raw: DataFrame, *values: ColumnOrName) -> DataFrame:
+    """The distinct ``values`` of the clean arrivals, from a scan of only those columns.
+
+    Blank rows can add nothing but the combination of all nulls. If it occurs, the other columns
+    are read just until a real arrival turns out to have it too.
+    """
+    distinct = raw.select(*values).distinct()
+    is_unknown = all_missing(distinct)
+    observed = Observed(distinct, unknown=F.count_if(is_unknown))
+    found = materialize(observed.frame)
+    witnesses = clean_arrivals(raw).select(*values).where(is_unknown)
+    if observed.values()["unknown"] and witnesses.isEmpty():
+        return found.where(~is_unknown)
+    return found

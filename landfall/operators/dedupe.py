@@ -1,24 +1,43 @@
-"""Keeping one row per key, the same one on every run."""
+"""Keeping one row per key, the same one on every run.
+
+Null keys are equal. Each task thins out its own rows before the shuffle, so a key with very many
+copies is never gathered in one place.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import nulls_last_order
+from landfall.functions.columns import ColumnOrName
+
+
+def keep_first(frame: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The first whole row per ``key`` by ``order``, nulls last; by default all columns decide."""
+    return _keep_top(frame, key, [F.asc_nulls_last(name) for name in order or _others(frame, key)])
+
+
+def keep_last(frame: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The last whole row per ``key`` by ``order``, nulls first; the other columns break ties."""
+    deciding = [*order, *_others(frame, key)]
+    return _keep_top(frame, key, [F.desc_nulls_last(column) for column in deciding])
+
+
+def collapse_repeats(frame: DataFrame, key: Sequence[str], count_as: str) -> DataFrame:
+    """The rows of ``keep_first``, and in ``count_as`` the number of rows that each stands for."""
+    others = _others(frame, key)
+    nulls_last = F.struct(*[part for name in others for part in (F.isnull(name), name)])
+    survivor = F.min_by(F.struct(*others), nulls_last).alias("_survivor")
+    columns = [name if name in key else f"_survivor.{name}" for name in frame.columns]
+    collapsed = frame.groupBy(*key).agg(survivor, F.count("*").alias(count_as))
+    return collapsed.select(*columns, count_as)
+
 
+def _others(frame: DataFrame, key: Sequence[str]) -> list[str]:
+    return [name for name in frame.columns if name not in key]
 
-def keep_first(
-    frame: DataFrame, key: Sequence[str], order: Sequence[str] = (), count_as: str | None = None
-) -> DataFrame:
-    """One whole row per ``key``: the first by the ``order`` columns, nulls last.
 
-    Without an ``order`` all other columns decide in turn. Null keys are equal. ``count_as`` names
-    an extra column for the number of rows that had the key. This is an aggregation, so each task
-    thins out its own rows and a key with very many copies is never gathered in one place.
-    """
-    others = [name for name in frame.columns if name not in key]
-    first = F.min_by(F.struct(*others), nulls_last_order(order or others)).alias("_first")
-    counted = [F.count("*").alias(count_as)] if count_as else []
-    columns = [name if name in key else f"_first.{name}" for name in frame.columns]
-    return frame.groupBy(*key).agg(first, *counted).select(*columns, *filter(None, [count_as]))
+def _keep_top(frame: DataFrame, key: Sequence[str], ordering: list[Column]) -> DataFrame:
+    # Spark recognises this filter and also applies it on the map side, as a WindowGroupLimit.
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*ordering))
+    return frame.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -63,9 +63,9 @@ def calendar_dimension(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def residence_codes(arrivals: DataFrame, column: str = "i94res") -> DataFrame:
-    """The distinct residence codes in ``column``, null included, as ``country_code``."""
-    return arrivals.select(nan_to_null(column).alias("country_code")).distinct()
+def residence_code(column: str = "i94res") -> Column:
+    """The key of the country dimension, ``country_code``, in which NaN counts as null."""
+    return nan_to_null(column).alias("country_code")
 
 
 def country_dimension(residences: DataFrame, codes: DataFrame, readings: DataFrame) -> DataFrame:
@@ -114,7 +114,6 @@ def air_traffic_dimension(clean: DataFrame) -> DataFrame:
     return typed.withColumnsRenamed(_AIRPORT_NAMES)
 
 
-def visa_type_dimension(arrivals: DataFrame) -> DataFrame:
-    """One row per class of admission and visa category, with a ``visa_type_id``."""
-    pairs = arrivals.select("visatype", nan_to_null("i94visa")).distinct()
+def visa_type_dimension(pairs: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` of class of admission and visa category, with a ``visa_type_id``."""
     return with_surrogate_id(pairs, VISA_TYPE_KEY, "visa_type_id")

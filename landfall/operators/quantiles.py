@@ -1,5 +1,6 @@
 """Exact quantiles that neither sort a column nor gather its values in one task."""
 
+import sys
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,8 +12,6 @@ from landfall.functions.columns import quoted
 
 BINS = 16_384
 
-_LARGEST_DOUBLE = 1.7976931348623157e308
-
 
 def with_running_weight(
     histogram: DataFrame, key: Sequence[str], value: str, weight: str
@@ -39,6 +38,16 @@ class Span:
     highest: float
     below: int = 0
 
+    @property
+    def half_start(self) -> float:
+        """Half of the lowest finite value. Differences of halves can't overflow."""
+        return max(self.lowest, -sys.float_info.max) / 2
+
+    @property
+    def half_width(self) -> float:
+        """Half of the finite width, and never 0."""
+        return (min(self.highest, sys.float_info.max) / 2 - self.half_start) or 1.0
+
 
 def values_at_ranks(
     frame: DataFrame, wanted: Mapping[Span, Sequence[int]], bins: int = BINS
@@ -63,22 +72,35 @@ def values_at_ranks(
         wanted = _narrow(frame, undecided, bins)
 
 
+def numbered_values(frame: DataFrame, names: Sequence[str], number_as: str) -> DataFrame:
+    """A row per named column and row: the column's place in ``names``, and its double ``value``."""
+    values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
+    return frame.select(F.posexplode(values).alias(number_as, "value"))
+
+
 def _narrow(
     frame: DataFrame, wanted: Mapping[Span, Sequence[int]], bins: int
 ) -> dict[Span, list[int]]:
     spans = list(wanted)
-    placed = ", ".join(_placed_value(number, span, bins) for number, span in enumerate(spans))
-    values = frame.selectExpr(f"stack({len(spans)}, {placed}) AS (span, value, bin)")
+
+    def of_span(attribute: str) -> Column:
+        return F.lit([getattr(span, attribute) for span in spans])[F.col("span")]
+
+    # Both ends get a bin of their own. That keeps infinite values out of the arithmetic, and makes
+    # every pass shrink the span however close its ends are.
+    value, lowest, highest = F.col("value"), of_span("lowest"), of_span("highest")
+    inner_bin = F.floor((value / 2 - of_span("half_start")) / of_span("half_width") * bins)
+    bin_number = F.when(value == lowest, -1).when(value == highest, bins + 1).otherwise(inner_bin)
     histogram = (
-        values.where("bin IS NOT NULL")
-        .groupBy("span", "bin")
-        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        numbered_values(frame, [span.column for span in spans], "span")
+        .where(value.between(lowest, highest))
+        .groupBy("span", bin_number.alias("bin"))
+        .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
     )
-    below = F.lit([span.below for span in spans])[F.col("span")]
     before = F.sum("n").over(Window.partitionBy("span").orderBy("bin")) - F.col("n")
     ranks = F.lit([list(ranks) for ranks in wanted.values()])[F.col("span")]
     hits = (
-        histogram.withColumn("below", below + before)
+        histogram.withColumn("below", of_span("below") + before)
         .withColumn("rank", F.explode(ranks))
         .where("below <= rank AND rank < below + n")
     )
@@ -86,21 +108,3 @@ def _narrow(
     for hit in hits.collect():
         narrowed[Span(spans[hit.span].column, hit.low, hit.high, hit.below)].append(hit.rank)
     return narrowed
-
-
-def _placed_value(number: int, span: Span, bins: int) -> str:
-    """SQL for the span's number, a row's value and its bin, which is null outside the span.
-
-    Both ends get a bin of their own. That keeps infinite values out of the arithmetic, and makes
-    every pass shrink the span however close its ends are.
-    """
-    value = f"double({quoted(span.column)})"
-    lowest, highest = f"double('{span.lowest!r}')", f"double('{span.highest!r}')"
-    half_start = max(span.lowest, -_LARGEST_DOUBLE) / 2
-    half_width = (min(span.highest, _LARGEST_DOUBLE) / 2 - half_start) or 1.0
-    return f"""{number}, {value}, CASE
-        WHEN {value} = {lowest} THEN -1
-        WHEN {value} = {highest} THEN {bins + 1}
-        WHEN {value} BETWEEN {lowest} AND {highest}
-            THEN floor(({value} / 2 - {half_start!r}D) / {half_width!r}D * {bins})
-    END"""

@@ -1,43 +1,62 @@
-"""Merging delivered rows into a stored table that has one row per key."""
+"""Merging delivered rows into a stored table that has one row per key.
+
+The result has one row per key on either side, in the columns of the stored table, and an
+``action``: "inserted", "updated" or "kept". A row wins as a whole, nulls included. The delivery is
+reduced to one row per key before the join, so a key that is delivered very often can't skew it.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import ColumnOrName
+from landfall.operators.dedupe import keep_last
+from landfall.operators.frames import join_nulls_equal
 
 
 def upsert(
-    stored: DataFrame,
-    delivered: DataFrame,
-    key: Sequence[str],
-    precedence: Sequence[ColumnOrName],
-    unchanged_is_update: bool = False,
+    stored: DataFrame, delivered: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """One row per ``key`` on either side, in the columns of ``stored``, plus an ``action``.
+    """Replace each stored row by the last delivered one in ``order``. Null keys are equal.
+
+    A key counts as updated if that changes any of its values.
+    """
+    values = _values(stored, key)
+    old = stored.select(*key, values.alias("_old"))
+    new = keep_last(delivered, key, order).select(*key, values.alias("_new"))
+    differs = F.col("_new") != F.col("_old")
+    pairs = join_nulls_equal(old, new, key, "full")
+    return _settle(pairs, key, replaces=differs, is_update=differs).select(*stored.columns, "action")
 
-    The row with the greatest ``precedence`` wins as a whole, nulls lowest, and the values break
-    ties. Columns that only ``delivered`` has are null for stored rows, so a precedence made of
-    them lets every delivered row beat the stored one. Null keys are equal.
 
-    ``action`` is "inserted" for a new key, "updated" if the delivery changed the row, else "kept".
-    With ``unchanged_is_update``, every stored key that was delivered again counts as updated.
+def upsert_newer(
+    stored: DataFrame, delivered: DataFrame, key: Sequence[str], version: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Keep the row with the greatest ``version``, stored or delivered. Keys are never null.
 
-    Both sides go through a single aggregation instead of a dedupe and a full join: there is one
-    shuffle, and a key that is delivered very often is reduced before it.
+    A delivery that comes out of order can't undo a newer one. A key counts as updated whenever it
+    is delivered again.
     """
-    values = F.struct(*[name for name in stored.columns if name not in key])
-    is_stored = F.col("_stored")
-    rows = stored.withColumn("_stored", F.lit(True)).unionByName(
-        delivered.withColumn("_stored", F.lit(False)), allowMissingColumns=True
-    )
-    winner = F.max(F.struct(F.struct(*precedence).alias("rank"), values.alias("row")))["row"]
-    if unchanged_is_update:
-        updated = ~F.bool_and(is_stored)
-    else:
-        updated = winner != F.max(F.when(is_stored, values))
-    action = F.when(~F.bool_or(is_stored), "inserted").when(updated, "updated").otherwise("kept")
-    merged = rows.groupBy(*key).agg(winner.alias("_winner"), action.alias("action"))
-    columns = [name if name in key else f"_winner.{name}" for name in stored.columns]
-    return merged.select(*columns, "action")
+    values, rank = _values(stored, key), F.struct(*version)
+    old = stored.select(*key, values.alias("_old"), rank.alias("_old_rank"))
+    newest = keep_last(delivered, key, version)
+    new = newest.select(*key, values.alias("_new"), rank.alias("_new_rank"))
+    return _settle(
+        old.join(new, list(key), "full"),
+        key,
+        replaces=F.col("_new_rank") > F.col("_old_rank"),
+        is_update=F.col("_new").isNotNull(),
+    ).select(*stored.columns, "action")
+
+
+def _values(stored: DataFrame, key: Sequence[str]) -> Column:
+    return F.struct(*[name for name in stored.columns if name not in key])
+
+
+def _settle(pairs: DataFrame, key: Sequence[str], replaces: Column, is_update: Column) -> DataFrame:
+    is_new = F.col("_old").isNull()
+    winner = F.when(is_new | replaces, F.col("_new")).otherwise(F.col("_old"))
+    action = F.when(is_new, "inserted").when(is_update, "updated").otherwise("kept")
+    settled = pairs.select(*key, winner.alias("_winner"), action.alias("action"))
+    return settled.select(*key, "_winner.*", "action")

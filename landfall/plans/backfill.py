@@ -6,14 +6,15 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.operators.dimensions import calendar_dimension
 from landfall.operators.fact import immigration_fact
-from landfall.operators.frames import count_by, join_nulls_equal, or_zero
+from landfall.operators.frames import count_by, or_zero
 from landfall.operators.metrics import Funnel
+from landfall.plans.layout import CALENDAR, FACT_BY_DELIVERY
 from landfall.sources import files
 from landfall.sources.catalog import ARRIVALS
 from landfall.sources.storage import read_table, write_table
@@ -21,7 +22,7 @@ from landfall.workspace import output_folder, run_together
 
 log = logging.getLogger(__name__)
 
-_SIDE_BY_SIDE = 4
+SIDE_BY_SIDE = 8
 
 _LEDGER = T.StructType().add("delivery", "string").add("rows_read", "long")
 _DATES = T.StructType().add("arrdate", "string").add("delivery", "string")
@@ -31,8 +32,9 @@ _DATES = T.StructType().add("arrdate", "string").add("delivery", "string")
 class Backfill:
     """The fact and calendar tables in ``output_dir``, with a ledger of finished deliveries.
 
-    Each delivery owns one partition of both tables and overwrites it, so loading it a second time
-    doubles nothing. It enters the ledger last; whatever isn't there is loaded on the next run.
+    Writing a delivery twice doubles nothing: it overwrites its own partition of the fact table
+    and adds only unseen dates to the calendar. It enters the ledger last, and whatever isn't there
+    is loaded on the next run.
     """
 
     spark: SparkSession
@@ -41,72 +43,78 @@ class Backfill:
     @property
     def fact_path(self) -> str:
         """The folder of the fact table, partitioned by ``delivery``."""
-        return f"{self.output_dir}/fact_by_delivery"
-
-    @property
-    def calendar_path(self) -> str:
-        """The folder of the calendar, partitioned by the ``delivery`` that first had each date."""
-        return f"{self.output_dir}/calendar_by_delivery"
+        return FACT_BY_DELIVERY.path(self.output_dir)
 
     @property
     def ledger_path(self) -> str:
         """The folder with one small JSON file per finished delivery."""
         return f"{self.output_dir}/finished_deliveries"
 
-    def finished(self) -> list[str]:
+    def finished(self) -> set[str]:
         """The names of the deliveries in the ledger."""
         names = files.list_names(self.spark, self.ledger_path)
-        return [name.removesuffix(".json") for name in names]
-
-    def store_fact(self, name: str, path: str) -> int:
-        """Write the fact rows of the delivery at ``path``. Returns the number of rows read."""
-        funnel = Funnel(f"delivery {name}")
-        fact = immigration_fact(ARRIVALS.read_path(self.spark, path), funnel)
-        write_table(fact, f"{self.fact_path}/delivery={name}")
-        return funnel.report()["rows read"]
+        return {name.removesuffix(".json") for name in names}
 
-    def store_new_dates(self, name: str) -> None:
-        """Write the calendar rows for those of a delivery's stored dates that no other brought."""
-        known = self._dates(self.calendar_path).where(F.col("delivery") != name)
-        own = self._dates(f"{self.fact_path}/delivery={name}")
-        new = join_nulls_equal(calendar_dimension(own), known, ["arrdate"], "anti")
-        write_table(new, f"{self.calendar_path}/delivery={name}")
+    def load(self, deliveries: Mapping[str, str], side_by_side: int = SIDE_BY_SIDE) -> None:
+        """Write and record the unfinished ``deliveries``, given as paths by name, in their order.
 
-    def load(self, deliveries: Mapping[str, str]) -> None:
-        """Load the unfinished ``deliveries``, given as paths by name, and record them in order.
-
-        The fact rows of a few deliveries are written side by side, so that the cluster isn't left
-        waiting for the last task of each.
+        Several are written at a time, so that the cluster isn't left waiting for the last task of
+        each. A stop loses at most the work on those.
         """
         finished = self.finished()
-        log.info("Skipping %d finished deliveries", len(set(finished) & set(deliveries)))
-        for names in batched((name for name in deliveries if name not in finished), _SIDE_BY_SIDE):
-            writes = [partial(self.store_fact, name, deliveries[name]) for name in names]
-            for name, rows_read in zip(names, run_together(self.spark, writes)):
-                self.store_new_dates(name)
-                entry = {"delivery": name, "rows_read": rows_read}
-                files.write_record(self.spark, f"{self.ledger_path}/{name}.json", entry)
+        waiting = [(name, path) for name, path in deliveries.items() if name not in finished]
+        log.info("Skipping %d finished deliveries", len(deliveries) - len(waiting))
+        for group in batched(waiting, side_by_side):
+            for name, rows_read in self.write(dict(group)).items():
+                self.record(name, rows_read)
+
+    def write(self, deliveries: Mapping[str, str]) -> dict[str, int]:
+        """Add ``deliveries`` to both tables without recording them; return the rows read of each."""
+        writes = [partial(self._write_fact, name, path) for name, path in deliveries.items()]
+        rows_read = run_together(self.spark, writes)
+        written = self._stored_dates().where(F.col("delivery").isin(*deliveries))
+        CALENDAR.add_unseen(calendar_dimension(written), "arrdate", self.output_dir)
+        return dict(zip(deliveries, rows_read, strict=True))
+
+    def record(self, name: str, rows_read: int) -> None:
+        """Enter a written delivery in the ledger."""
+        entry = {"delivery": name, "rows_read": rows_read}
+        files.write_record(self.spark, f"{self.ledger_path}/{name}.json", entry)
 
     def summary(self) -> DataFrame:
-        """Per finished delivery: the rows read, the rows stored and the dates it brought."""
+        """Per finished delivery: rows read, rows stored, and dates that no earlier name has."""
         ledger = self.spark.read.schema(_LEDGER).json([self.ledger_path] if self.finished() else [])
-        stored = count_by(self._dates(self.fact_path), "delivery", name="rows_stored")
-        dates = count_by(self._dates(self.calendar_path).dropna(), "delivery", name="new_dates")
-        return (
-            ledger.join(stored, "delivery", "left")
-            .join(dates, "delivery", "left")
-            .select("delivery", "rows_read", or_zero("rows_stored"), or_zero("new_dates"))
+        stored = (
+            count_by(self._stored_dates(), "delivery", "arrdate")
+            .withColumn("first", F.min("delivery").over(Window.partitionBy("arrdate")))
+            .groupBy("delivery")
+            .agg(
+                F.sum("arrivals").alias("rows_stored"),
+                F.expr("count_if(arrdate IS NOT NULL AND delivery = first) AS new_dates"),
+            )
+        )
+        return ledger.join(stored, "delivery", "left").select(
+            "delivery", "rows_read", or_zero("rows_stored"), or_zero("new_dates")
         )
 
-    def _dates(self, path: str) -> DataFrame:
-        return read_table(self.spark, path, _DATES, missing_ok=True)
+    def _write_fact(self, name: str, path: str) -> int:
+        funnel = Funnel(f"delivery {name}")
+        fact = immigration_fact(ARRIVALS.read_path(self.spark, path), funnel)
+        write_table(fact, files.partition_folder(self.fact_path, delivery=name))
+        return funnel.report()["rows read"]
+
+    def _stored_dates(self) -> DataFrame:
+        return read_table(self.spark, self.fact_path, _DATES, missing_ok=True)
 
 
 def delivery_backfill(
-    spark: SparkSession, deliveries_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    deliveries_dir: str,
+    output_dir: str | None = None,
+    side_by_side: int = SIDE_BY_SIDE,
 ) -> DataFrame:
     """Load every arrival file of a folder in name order, skipping those loaded by earlier runs."""
     names = files.list_names(spark, deliveries_dir)
     backfill = Backfill(spark, output_folder(spark, output_dir))
-    backfill.load({name: files.resolve(deliveries_dir, name) for name in names})
+    backfill.load({name: files.resolve(deliveries_dir, name) for name in names}, side_by_side)
     return backfill.summary()

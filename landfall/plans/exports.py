@@ -6,8 +6,8 @@ from landfall.functions.dates import arrival_date
 from landfall.functions.missing import is_floating, nan_to_null
 from landfall.functions.numbers import floor_to_long
 from landfall.operators import climate, population
-from landfall.operators.cleaning import AIRPORT_RULE, WIDE_AIRPORT_KEY, arrival_columns
-from landfall.operators.dedupe import keep_first
+from landfall.operators.cleaning import AIRPORT_RULE, WIDE_AIRPORT_KEY, clean_arrivals
+from landfall.operators.dedupe import collapse_repeats
 from landfall.operators.fact import FACT_NAMES
 from landfall.operators.lookup import Lookup
 from landfall.operators.metrics import Funnel
@@ -49,9 +49,8 @@ def arrivals_wide_table(
     people = states.selectExpr("state_code", "population AS state_population")
     by_country, by_state = run_together(spark, [lambda: Lookup.of(homes), lambda: Lookup.of(people)])
 
-    raw = ARRIVALS.read(spark, source_dir)
     arrivals = (
-        arrival_columns(raw, "cicid", "visatype", "arrdate", "i94res", "i94addr")
+        clean_arrivals(ARRIVALS.read(spark, source_dir))
         .withColumns({"arrival_date": arrival_date(), "country_code": nan_to_null("i94res")})
         .withColumnsRenamed(FACT_NAMES)
     )
@@ -78,7 +77,7 @@ def airports_dedupe_wide_key(
     """
     funnel = Funnel(AIRPORTS.name)
     raw = funnel.count(AIRPORTS.read(spark, source_dir), "rows read")
-    unique = keep_first(AIRPORT_RULE.complete_rows(raw), WIDE_AIRPORT_KEY, count_as="listings")
+    unique = collapse_repeats(AIRPORT_RULE.complete_rows(raw), WIDE_AIRPORT_KEY, "listings")
     path = f"{output_folder(spark, output_dir)}/distinct_airports"
     stored = write_table(funnel.count(unique, "unique"), path)
     funnel.report()

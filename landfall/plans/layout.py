@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from landfall.operators.checks import check_not_empty
 from landfall.operators.dimensions import CALENDAR_PARTITIONS
-from landfall.sources.storage import write_table
+from landfall.operators.frames import join_nulls_equal
+from landfall.sources.storage import read_table, write_table
 from landfall.workspace import output_folder
 
 
@@ -39,12 +40,21 @@ class StarTable:
         check_not_empty({self.name: stored}, strict)
         return stored
 
+    def add_unseen(self, frame: DataFrame, key: str, output_dir: str) -> None:
+        """Append the rows whose ``key`` isn't stored yet, so that doing it again adds nothing."""
+        path = self.path(output_dir)
+        stored = read_table(frame.sparkSession, path, frame.schema, missing_ok=True)
+        unseen = join_nulls_equal(frame, stored, [key], "anti")
+        self.arranged(unseen).write.mode("append").partitionBy(*self.partition_by).parquet(path)
+
 
 FACT = StarTable("t_immigration_fact", "immigration_fact.parquet")
 FACT_BY_MONTH = StarTable("t_immigration_fact_by_month", "immigration_fact_by_month")
+FACT_BY_DELIVERY = StarTable("t_immigration_fact_by_delivery", "immigration_fact_by_delivery")
 STREAMED_FACT = StarTable("t_immigration_fact_streamed", "immigration_fact_streamed")
 CALENDAR = StarTable("t_immigration_calendar", "immigration_calendar", CALENDAR_PARTITIONS)
 COUNTRY = StarTable("t_country", "country")
 US_DEMOGRAPHICS = StarTable("t_us_demographics", "demographics")
+US_STATES = StarTable("t_us_states", "states")
 AIR_TRAFFIC = StarTable("t_air_traffic", "air_traffic")
 VISA_TYPE = StarTable("t_visa_type", "visa_type")

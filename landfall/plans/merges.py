@@ -4,23 +4,47 @@ Each table is a ``VersionedTable`` inside ``output_dir``, so it stays readable d
 after one that stops. Merging the same delivery again changes no stored value.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.dates import filed_on
 from landfall.functions.missing import nan_to_null
 from landfall.operators import climate
-from landfall.operators.cleaning import TEMPERATURE_RULE
+from landfall.operators.cleaning import DEMOGRAPHICS_RULE, TEMPERATURE_RULE
 from landfall.operators.dedupe import keep_first
 from landfall.operators.fact import immigration_fact
 from landfall.operators.metrics import Funnel
-from landfall.operators.upsert import upsert
+from landfall.operators.upsert import upsert, upsert_newer
 from landfall.plans.ingest import delivered_rows
-from landfall.sources.catalog import AIRPORTS, ARRIVALS, TEMPERATURES
+from landfall.sources.catalog import AIRPORTS, ARRIVALS, DEMOGRAPHICS, TEMPERATURES, Source
 from landfall.sources.deliveries import LINE_ORDER
 from landfall.sources.storage import VersionedTable, empty_table
 from landfall.workspace import output_folder
 
 
+def _merge_delivery(
+    source: Source, source_dir: str, path: str, start: DataFrame, required: Sequence[str]
+) -> DataFrame:
+    """Upsert the delivered rows that have the ``required`` values into the table at ``path``.
+
+    Rows match by the source's key. A table that doesn't exist yet is first stored as ``start``.
+    """
+    spark = start.sparkSession
+    table = VersionedTable(spark, path)
+    stored = table.read(start.schema)
+    if stored is None:
+        stored = table.write(start)
+
+    funnel = Funnel(source.delivery)
+    rows = delivered_rows(spark, source_dir, source, funnel)
+    delivered = funnel.count(rows.dropna(subset=required), "complete")
+    merged = table.write(upsert(stored, delivered, source.key, LINE_ORDER))
+    funnel.report()
+    return merged
+
+
 def airport_delivery_merge(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -29,18 +53,10 @@ def airport_delivery_merge(
     The first run starts the stored list from the airport source. The last delivered line of an
     ident replaces the stored row wholly, and nothing is deleted.
     """
-    table = VersionedTable(spark, f"{output_folder(spark, output_dir)}/airport_list")
-    stored = table.read(AIRPORTS.schema)
-    if stored is None:
-        listed = AIRPORTS.read(spark, source_dir).dropna(subset="ident")
-        stored = table.write(keep_first(listed, ["ident"]))
-
-    funnel = Funnel(AIRPORTS.delivery)
-    rows = delivered_rows(spark, source_dir, AIRPORTS, funnel)
-    delivered = funnel.count(rows.dropna(subset="ident"), "with an ident")
-    merged = table.write(upsert(stored, delivered, ["ident"], LINE_ORDER))
-    funnel.report()
-    return merged
+    by_ident = replace(AIRPORTS, key=("ident",))
+    listed = keep_first(AIRPORTS.read(spark, source_dir).dropna(subset="ident"), by_ident.key)
+    path = f"{output_folder(spark, output_dir)}/airport_list"
+    return _merge_delivery(by_ident, source_dir, path, listed, required=by_ident.key)
 
 
 def temperature_delivery_merge(
@@ -51,26 +67,31 @@ def temperature_delivery_merge(
     The first run starts the stored history from the temperature source. The last delivered
     measurement of a city and date replaces the stored one.
     """
-    table = VersionedTable(spark, f"{output_folder(spark, output_dir)}/temperature_history")
     history = climate.readings(TEMPERATURES.read(spark, source_dir))
-    stored = table.read(history.schema)
-    if stored is None:
-        stored = table.write(history)
+    path = f"{output_folder(spark, output_dir)}/temperature_history"
+    return _merge_delivery(TEMPERATURES, source_dir, path, history, TEMPERATURE_RULE.required)
 
-    funnel = Funnel(TEMPERATURES.delivery)
-    rows = delivered_rows(spark, source_dir, TEMPERATURES, funnel)
-    delivered = funnel.count(TEMPERATURE_RULE.complete_rows(rows), "measured")
-    merged = table.write(upsert(stored, delivered, TEMPERATURES.key, LINE_ORDER))
-    funnel.report()
-    return merged
+
+def demographics_delivery_merge(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Upsert delivered city figures into the stored ones; return all with the ``action`` on each.
+
+    The first run starts from the clean demographics. The last complete line of a city and race
+    replaces the stored row wholly, so an incomplete delivery never erases known figures.
+    """
+    raw = DEMOGRAPHICS.read(spark, source_dir)
+    known = DEMOGRAPHICS_RULE.apply(raw.withColumn("median_age", nan_to_null("median_age")))
+    path = f"{output_folder(spark, output_dir)}/city_figures"
+    return _merge_delivery(DEMOGRAPHICS, source_dir, path, known, DEMOGRAPHICS_RULE.required)
 
 
 def merge_filings(filings: DataFrame, output_dir: str) -> DataFrame:
     """Merge raw arrival ``filings`` into the table of current records, one fact row per id.
 
     A record is filed again when a departure is added or its state corrected. The latest filing
-    wins, stored or new, then the latest departure, then the greatest state. Returns the table,
-    which also has ``filed_on`` and the ``action`` of this merge on each record.
+    wins, stored or new, then the latest departure, then the greatest state. Returns each stored
+    record's id with those three values and the ``action`` of this merge on it.
     """
     funnel = Funnel("filings")
     rows = immigration_fact(filings, funnel).withColumn("filed_on", filed_on())
@@ -80,12 +101,10 @@ def merge_filings(filings: DataFrame, output_dir: str) -> DataFrame:
     stored = table.read(delivered.schema)
     if stored is None:
         stored = empty_table(filings.sparkSession, delivered.schema)
-    precedence = ["filed_on", nan_to_null("depdate"), "state_code"]
-    merged = table.write(
-        upsert(stored, delivered, ["immigrant_id"], precedence, unchanged_is_update=True)
-    )
+    version = ["filed_on", nan_to_null("depdate"), "state_code"]
+    merged = table.write(upsert_newer(stored, delivered, ["immigrant_id"], version))
     funnel.report()
-    return merged
+    return merged.select("immigrant_id", *version, "action")
 
 
 def arrival_filings_merge(

@@ -67,7 +67,7 @@ class MonthlyFact:
 
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*MONTH_PARTITIONS).parquet(self.path)
-        folder = f"{self.path}/file_year={year}/file_month={month}"
+        folder = files.partition_folder(self.path, file_year=year, file_month=month)
         if not funnel.report()["complete"] and files.exists(spark, folder):
             # A dynamic overwrite only replaces folders for which it has rows.
             write_table(immigration_fact(raw).limit(0), folder)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.csv import unquote
 from landfall.functions.dates import parse_iso_date
 from landfall.functions.missing import is_floating
 from landfall.functions.numbers import is_whole
-from landfall.functions.text import unquote
 from landfall.operators.frames import labelled, or_zero, union_all
 from landfall.operators.lookup import Lookup
 from landfall.sources.catalog import ARRIVALS, DEMOGRAPHICS, TEMPERATURES

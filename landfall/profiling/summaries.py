@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.columns import quoted
 from landfall.operators.frames import count_by, or_zero
-from landfall.operators.quantiles import Span, values_at_ranks
+from landfall.operators.quantiles import Span, numbered_values, values_at_ranks
 from landfall.sources.catalog import AIRPORTS, ARRIVALS, source_named
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -26,11 +25,10 @@ def describe_numbers(frame: DataFrame) -> DataFrame:
     Nulls and NaN are left out. A quartile is interpolated between its two neighbouring values.
     """
     names = [field.name for field in frame.schema if isinstance(field.dataType, T.NumericType)]
-    moments = _moments(frame, names)
+    moments = _moments(frame, names) if names else {}
     places = {
         name: {label: share * (column.n - 1) for label, share in QUARTILES.items()}
         for name, column in moments.items()
-        if column.n
     }
     neighbours = {
         Span(name, moments[name].minimum, moments[name].maximum): sorted(
@@ -44,24 +42,27 @@ def describe_numbers(frame: DataFrame) -> DataFrame:
         lower, upper = values[name, math.floor(place)], values[name, math.ceil(place)]
         return lower if lower == upper else lower * (1 - place % 1) + upper * (place % 1)
 
-    rows = [
-        {"column_name": name, **column.asDict()}
-        | {label: interpolate(name, place) for label, place in places.get(name, {}).items()}
-        for name, column in moments.items()
-    ]
+    def figures(name: str) -> dict:
+        if name not in moments:
+            return {"n": 0}
+        quartiles = {label: interpolate(name, place) for label, place in places[name].items()}
+        return moments[name].asDict() | quartiles
+
+    rows = [{"column_name": name, **figures(name)} for name in names]
     return frame.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _NUMERIC_SUMMARY))
 
 
 def _moments(frame: DataFrame, names: list[str]) -> dict[str, Row]:
-    if not names:
-        return {}
-    numbers = frame.selectExpr(*[f"nanvl(double({n}), NULL) AS {n}" for n in map(quoted, names)])
-    figures = (
-        f"struct(count({n}) AS n, avg({n}) AS mean, stddev({n}) AS std,"
-        f" min({n}) AS minimum, max({n}) AS maximum) AS {n}"
-        for n in map(quoted, names)
+    """All figures but the quartiles, for the named columns that have any value."""
+    figures = F.struct(
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev("value").alias("std"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
     )
-    return numbers.selectExpr(*figures).first().asDict()
+    by_column = numbered_values(frame, names, "column").dropna().groupBy("column").agg(figures)
+    return {names[column]: moments for column, moments in by_column.collect()}
 
 
 def describe_text(frame: DataFrame) -> DataFrame:
@@ -86,8 +87,16 @@ def describe_text(frame: DataFrame) -> DataFrame:
 
 
 def first_rows(frame: DataFrame, rows: int) -> DataFrame:
-    """The smallest ``rows`` rows by all columns in turn, nulls last. Nothing is fully sorted."""
-    return frame.orderBy(*map(F.asc_nulls_last, frame.columns)).limit(rows)
+    """The smallest ``rows`` rows by all columns in turn, nulls last. Nothing is fully sorted.
+
+    A scan of the first column alone finds how far its values can reach. With that bound, the scan
+    of whole rows skips nearly all of a Parquet table.
+    """
+    ordering = [F.asc_nulls_last(name) for name in frame.columns]
+    leaders = frame.select(frame[0]).orderBy(ordering[0]).take(rows)
+    if leaders and (bound := leaders[-1][0]) is not None:
+        frame = frame.where(frame[0] <= bound)
+    return frame.orderBy(*ordering).limit(rows)
 
 
 def numeric_summary(spark: SparkSession, source_dir: str, source: str = ARRIVALS.name) -> DataFrame:

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.csv import split_fields
 from landfall.functions.dates import arrival_date, filed_on, is_dated
 from landfall.functions.missing import nan_to_null
 from landfall.functions.numbers import is_whole_between
-from landfall.functions.text import parse_json_object, split_csv
+from landfall.functions.text import parse_json_object
 from landfall.operators.frames import count_by, labelled, union_all
 from landfall.operators.lookup import Lookup
 from landfall.settings import REPORTING_YEAR
@@ -30,7 +31,7 @@ def audit_lines(lines: DataFrame, source: Source) -> DataFrame:
         line_class = F.when(is_blank, "blank").when(is_object, "well_formed")
     else:
         lines = Lookup.of(csv_headers(lines, source.separator)).attach_to(lines, ["file_name"])
-        width = F.array_size(split_csv("line_text", source.separator))
+        width = F.array_size(split_fields("line_text", source.separator))
         line_class = (
             F.when(is_header(), "header")
             .when(is_blank, "blank")

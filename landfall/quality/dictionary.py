@@ -10,8 +10,9 @@ from landfall.functions.dates import is_dated
 from landfall.functions.missing import nan_to_null
 from landfall.functions.numbers import is_whole_between
 from landfall.operators.checks import DataQualityError
-from landfall.operators.cleaning import ARRIVAL_RULE, arrival_columns
+from landfall.operators.cleaning import clean_arrivals
 from landfall.operators.frames import labelled, union_all
+from landfall.operators.metrics import Observed
 from landfall.sources.catalog import AIRPORTS, ARRIVALS, DEMOGRAPHICS
 from landfall.sources.storage import write_with_quarantine
 from landfall.workspace import output_folder, run_together
@@ -88,14 +89,14 @@ def arrival_dictionary_check(
 
     Raises ``DataQualityError`` unless the two stored parts add up to all arrivals.
     """
-    raw = ARRIVALS.read(spark, source_dir)
+    read = Observed(clean_arrivals(ARRIVALS.read(spark, source_dir)), rows=F.count("*"))
     valid, quarantined = write_with_quarantine(
-        ARRIVAL_RULE.apply(raw).withColumn("broken_rules", broken_rules()),
+        read.frame.withColumn("broken_rules", broken_rules()),
         f"{output_folder(spark, output_dir)}/checked_arrivals",
         F.col("broken_rules") != "",
     )
-    parts = (valid, quarantined, arrival_columns(raw))
-    kept, set_aside, arrivals = run_together(spark, [part.count for part in parts])
+    arrivals = read.values()["rows"]
+    kept, set_aside = run_together(spark, [valid.count, quarantined.count])
     log.info("%d arrivals: %d valid, %d quarantined", arrivals, kept, set_aside)
     if kept + set_aside != arrivals:
         raise DataQualityError(f"Stored {kept} + {set_aside} rows for {arrivals} arrivals")

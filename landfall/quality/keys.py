@@ -7,7 +7,7 @@ from landfall.functions.columns import fingerprint
 from landfall.functions.dates import is_dated
 from landfall.functions.missing import any_missing, nan_to_null
 from landfall.operators import cleaning, climate
-from landfall.operators.cleaning import CleaningRule, arrival_columns
+from landfall.operators.cleaning import CleaningRule, clean_arrivals
 from landfall.operators.frames import count_by, labelled, union_all
 from landfall.sources.catalog import (
     AIRPORTS,
@@ -89,7 +89,7 @@ def star_foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     One scan counts arrivals under each of the three keys, and only those counts are joined.
     """
     keys = ["arrdate", "i94res", "i94addr"]
-    arrivals = arrival_columns(ARRIVALS.read(spark, source_dir), *keys)
+    arrivals = clean_arrivals(ARRIVALS.read(spark, source_dir))
     per_key = (
         arrivals.select(nan_to_null("arrdate"), nan_to_null("i94res"), "i94addr")
         .groupingSets([[key] for key in keys], *keys)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from landfall.functions.geo import parse_compass_position, parse_coordinates
 from landfall.functions.text import plain_form
 from landfall.operators import population
-from landfall.operators.cleaning import TEMPERATURE_RULE
 from landfall.operators.dedupe import keep_first
 from landfall.operators.frames import count_by, or_zero
 from landfall.operators.lookup import Lookup
@@ -14,6 +13,8 @@ from landfall.operators.nearest import nearest_site
 from landfall.settings import BY_AIR
 from landfall.sources.catalog import AIRPORTS, ARRIVALS, DEMOGRAPHICS, TEMPERATURES
 
+_PLACE = ("country", "city", "latitude", "longitude")
+
 
 def port_airport_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count air arrivals per port with its US airport, matched by IATA code or else by local code.
@@ -72,8 +73,9 @@ def airport_nearest_city(
     """Link every airport to the nearest city with a temperature history within ``radius_km``."""
     listed = AIRPORTS.read(spark, source_dir).select("ident", "coordinates").distinct()
     airports = listed.withColumn("position", parse_coordinates("coordinates"))
-    measured = TEMPERATURE_RULE.complete_rows(TEMPERATURES.read(spark, source_dir))
-    places = measured.select("country", "city", "latitude", "longitude").dropna().distinct()
+    # A place has a lowest temperature if it was ever measured. Positions are parsed once per place.
+    by_place = TEMPERATURES.read(spark, source_dir).groupBy(*_PLACE)
+    places = by_place.agg(F.min("average_temperature").alias("lowest")).dropna()
     sites = places.select(
         parse_compass_position("latitude", "longitude").alias("position"),
         F.struct("country", "city").alias("label"),

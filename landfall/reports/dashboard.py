@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import arrival_date
 from landfall.functions.missing import nan_to_null
 from landfall.functions.numbers import is_whole_between
-from landfall.operators.cleaning import arrival_columns
+from landfall.operators.cleaning import clean_arrivals
 from landfall.operators.frames import count_by, or_zero
 from landfall.settings import TRAVEL_MODES
 from landfall.sources.catalog import ARRIVALS
@@ -31,9 +31,8 @@ def tourism_dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     numbers occur in a single cell, and those can simply be added up. Only the numbers of
     returning travellers, which span cells, are carried into the cube and counted distinctly.
     """
-    raw = ARRIVALS.read(spark, source_dir)
     visits = count_by(
-        arrival_columns(raw, "arrdate", "i94res", "i94addr", "i94mode", "admnum"),
+        clean_arrivals(ARRIVALS.read(spark, source_dir)),
         F.trunc(arrival_date(), "month").alias("arrival_month"),
         nan_to_null("i94res").alias("country_code"),
         F.col("i94addr").alias("state_code"),

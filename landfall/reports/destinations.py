@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.numbers import correlation
 from landfall.operators import population
-from landfall.operators.cleaning import DEMOGRAPHICS_RULE, arrival_columns
+from landfall.operators.cleaning import DEMOGRAPHICS_RULE, clean_arrivals
 from landfall.operators.frames import count_by, or_zero, share_within
 from landfall.sources.catalog import ARRIVALS, DEMOGRAPHICS
 
@@ -24,7 +24,7 @@ def _per_state(arrivals: DataFrame) -> DataFrame:
 
 def arrivals_by_state_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Relate each state's arrivals to its city population, counting no arrival or city twice."""
-    arrivals = _per_state(arrival_columns(ARRIVALS.read(spark, source_dir), "i94addr"))
+    arrivals = _per_state(clean_arrivals(ARRIVALS.read(spark, source_dir)))
     states = population.states(population.cities(DEMOGRAPHICS.read(spark, source_dir)))
     return arrivals.join(states, "state_code", "left").select(
         "state_code",

@@ -7,7 +7,7 @@ from landfall.functions.dates import arrival_date, is_dated
 from landfall.functions.missing import nan_to_null
 from landfall.functions.numbers import correlation, varies
 from landfall.operators import climate
-from landfall.operators.cleaning import arrival_columns
+from landfall.operators.cleaning import clean_arrivals
 from landfall.operators.frames import count_by, share_within
 from landfall.sources.catalog import ARRIVALS, COUNTRY_CODES, TEMPERATURES
 from landfall.workspace import materialize
@@ -25,7 +25,7 @@ def _per_residence(arrivals: DataFrame, *other_keys: str) -> DataFrame:
 
 def arrivals_by_climate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count arrivals and their countries by the climate at home: cold, mild, warm or unknown."""
-    per_code = _per_residence(arrival_columns(ARRIVALS.read(spark, source_dir), "i94res"))
+    per_code = _per_residence(clean_arrivals(ARRIVALS.read(spark, source_dir)))
     return (
         per_code.join(read_home_temperatures(spark, source_dir), "country_code", "left")
         .groupBy(climate.climate_band("average_temperature"))

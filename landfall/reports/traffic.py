@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import arrival_date, is_dated, year_bounds
-from landfall.operators.cleaning import arrival_columns
+from landfall.operators.cleaning import clean_arrivals
 from landfall.operators.frames import count_by, share_within
 from landfall.operators.series import fill_gaps
 from landfall.settings import BY_AIR, REPORTING_YEAR
@@ -13,7 +13,7 @@ from landfall.sources.catalog import ARRIVALS
 
 def arrivals_by_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count arrivals by year, month and weekday; those without a date form a row of nulls."""
-    daily = count_by(arrival_columns(ARRIVALS.read(spark, source_dir), "arrdate"), arrival_date())
+    daily = count_by(clean_arrivals(ARRIVALS.read(spark, source_dir)), arrival_date())
     return (
         daily.groupBy(
             F.year("arrival_date").alias("arrival_year"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import dates
 from landfall.functions.missing import nan_to_null
-from landfall.operators.cleaning import arrival_columns
+from landfall.operators.cleaning import clean_arrivals
 from landfall.operators.frames import count_by, share_within
 from landfall.operators.quantiles import percentile_of, with_running_weight
 from landfall.operators.series import fill_gaps
@@ -19,8 +19,7 @@ OLDEST_PLAUSIBLE_AGE = 120
 
 def arrival_dates_decode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turn the day numbers and text dates of every arrival into real dates and durations."""
-    raw = ARRIVALS.read(spark, source_dir)
-    decoded = arrival_columns(raw, "cicid", "arrdate", "depdate", "dtadfile", "dtaddto").select(
+    decoded = clean_arrivals(ARRIVALS.read(spark, source_dir)).select(
         "cicid",
         dates.arrival_date(),
         dates.departure_date(),
@@ -113,7 +112,7 @@ def visitors_present_daily(
 
 def visitor_age_gender_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile the visitors of each visa category by ten-year age group and gender."""
-    arrivals = arrival_columns(ARRIVALS.read(spark, source_dir), "i94visa", "i94bir", "gender")
+    arrivals = clean_arrivals(ARRIVALS.read(spark, source_dir))
     age = F.when(F.col("i94bir").between(0, OLDEST_PLAUSIBLE_AGE), F.floor("i94bir").cast("int"))
     age_from = (age - age % 10).alias("age_from")
     counts = count_by(arrivals, nan_to_null("i94visa"), age_from, "gender")
@@ -123,23 +122,26 @@ def visitor_age_gender_profile(spark: SparkSession, source_dir: str) -> DataFram
 def repeat_entry_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find admission numbers that entered on several days, and the gaps between their entries.
 
-    Rows are reduced to distinct days and ports before the window, so a number that is stamped on
-    very many records brings no more rows than there are days and ports.
+    Each task reduces a number to its sets of days and of ports before the one shuffle. Those are
+    bounded by the calendar and the port list, even for a number stamped on very many records.
     """
     raw = ARRIVALS.read(spark, source_dir)
-    used = raw.where((F.col("admnum") > 0) & dates.is_dated("arrdate"))
-    entries = used.select("admnum", dates.arrival_date(), "i94port").distinct()
-    previous = F.lag("arrival_date").over(Window.partitionBy("admnum").orderBy("arrival_date"))
-    return (
-        entries.withColumn("gap", F.nullifzero(F.datediff("arrival_date", previous)))
+    returning = (
+        raw.where((F.col("admnum") > 0) & dates.is_dated("arrdate"))
         .groupBy("admnum")
         .agg(
-            (F.count("gap") + 1).alias("entries"),
-            F.min("arrival_date").alias("first_entry"),
-            F.max("arrival_date").alias("last_entry"),
-            F.min("gap").alias("shortest_gap"),
-            F.max("gap").alias("longest_gap"),
-            F.count_distinct("i94port").alias("ports"),
+            F.sort_array(F.collect_set(dates.arrival_date())).alias("days"),
+            F.size(F.collect_set("i94port")).cast("bigint").alias("ports"),
         )
-        .where("entries >= 2")
+        .where("size(days) >= 2")
+    )
+    gaps = F.transform("days", lambda day, place: F.datediff(day, F.get("days", place - 1)))
+    return returning.withColumn("gaps", gaps).select(
+        "admnum",
+        F.size("days").cast("bigint").alias("entries"),
+        F.array_min("days").alias("first_entry"),
+        F.array_max("days").alias("last_entry"),
+        F.array_min("gaps").alias("shortest_gap"),
+        F.array_max("gaps").alias("longest_gap"),
+        "ports",
     )

@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall import schemas
-from landfall.functions.dates import parse_iso_date
-from landfall.functions.numbers import parse_double, parse_id, parse_int
-from landfall.functions.text import parse_json_object, split_csv, unquote
+from landfall.functions import csv
+from landfall.functions.text import parse_json_object
 from landfall.operators.lookup import Lookup
 
 # The order in which lines were delivered.
 LINE_ORDER = ("file_name", "line_no")
 
-_PARSERS = {"double": parse_double, "int": parse_int, "bigint": parse_id, "date": parse_iso_date}
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a text file, or of all files in a folder.
@@ -51,13 +48,13 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 
 def with_fields(lines: DataFrame, separator: str) -> DataFrame:
-    """``lines`` with ``fields``, the array that ``split_csv`` makes of each."""
-    return _with_column_once(lines, "fields", split_csv("line_text", separator))
+    """``lines`` with ``fields``, the array of each line's fields in their quotes."""
+    return _with_column_once(lines, "fields", csv.split_fields("line_text", separator))
 
 
 def csv_headers(lines: DataFrame, separator: str) -> DataFrame:
     """One row per file with a first line: its ``header_text`` and the ``names`` in it."""
-    names = F.transform(split_csv("line_text", separator), unquote)
+    names = F.transform(csv.split_fields("line_text", separator), csv.unquote)
     return lines.where(is_header()).select(
         "file_name", F.col("line_text").alias("header_text"), names.alias("names")
     )
@@ -65,9 +62,9 @@ def csv_headers(lines: DataFrame, separator: str) -> DataFrame:
 
 def decode_csv(lines: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
     """Decode files whose fields come in the order of ``schema``, skipping each first line."""
-    body = with_fields(lines.where(~is_header()), separator)
-    places = [F.lit(place) for place in range(len(schema))]
-    return _decode_fields(body, schema, places, width=F.lit(len(schema)))
+    body = lines.where(~is_header())
+    layout = {"in_order": F.col("line_text"), "width": F.lit(len(schema))}
+    return _decode_in_order(body.withColumns(layout), schema, separator)
 
 
 def decode_csv_by_header(lines: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
@@ -81,12 +78,10 @@ def decode_csv_by_header(lines: DataFrame, schema: T.StructType, separator: str)
         "file_name", F.array_size("names").alias("width"), places.cast("array<int>").alias("places")
     )
     body = Lookup.of(layouts).attach_to(lines.where(~is_header()), ["file_name"])
-    return _decode_fields(
-        with_fields(body, separator),
-        schema,
-        places=[F.get("places", column) for column in range(len(schema))],
-        width=F.col("width"),
-    )
+    picked = F.transform("places", lambda place: F.get("fields", place))
+    in_order = F.when(F.array_size("fields") == F.col("width"), F.array_join(picked, separator, ""))
+    rearranged = with_fields(body, separator).withColumn("in_order", in_order)
+    return _decode_in_order(rearranged, schema, separator)
 
 
 def decode_json(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -111,38 +106,23 @@ def _with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.select("*", F.explode_outer(F.array(value)).alias(name))
 
 
-def _decode_fields(
-    body: DataFrame, schema: T.StructType, places: list[Column], width: Column
-) -> DataFrame:
-    """Type the ``fields`` at ``places``. A misshapen line gets nulls in every declared column."""
-    shape_problem = (
-        F.when(width.isNull(), "no header")
-        .when(F.col("fields").isNull(), "unclosed quote")
-        .when(F.size("fields") != width, "wrong field count")
+def _decode_in_order(body: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
+    """Decode ``in_order``, the line with its fields in declared order, if it had ``width`` fields."""
+    record = F.col("record")
+    fields = F.array_size(csv.split_fields("line_text", separator))
+    misshapen = csv.first_misshapen("in_order", schema, separator)
+    why_not_parsed = (
+        F.when(F.col("width").isNull(), "no header")
+        .when(fields.isNull(), "unclosed quote")
+        .when(fields != F.col("width"), "wrong field count")
+        .otherwise(F.concat(F.lit("unreadable "), misshapen))
     )
-    shaped = body.withColumns(
-        {"problem": shape_problem, "fields": F.when(shape_problem.isNull(), F.col("fields"))}
-    )
-    texts = shaped.withColumn("fields", F.transform("fields", _text_or_null)).select(
+    problem = F.when(record.isNull(), why_not_parsed)
+    for field in filter(csv.needs_cast, schema):
+        problem = problem.when(csv.is_out_of_range(record, field), f"unreadable {field.name}")
+    parsed = _with_column_once(body, "record", csv.parse_record("in_order", schema, separator))
+    return parsed.select(
         *schemas.LINES.names,
-        *[F.get("fields", place).alias(name) for name, place in zip(schema.names, places)],
-        "problem",
+        *[csv.declared_value(record, field).alias(field.name) for field in schema],
+        problem.alias("problem"),
     )
-    values, problems = {}, [F.col("problem")]
-    for field in schema:
-        if parse := _PARSERS.get(field.dataType.simpleString()):
-            values[field.name] = parse(field.name)
-            unreadable = _holds_value(field) & values[field.name].isNull()
-            problems.append(F.when(unreadable, f"unreadable {field.name}"))
-    return texts.withColumns({**values, "problem": F.coalesce(*problems)})
-
-
-def _text_or_null(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), unquote(field))
-
-
-def _holds_value(field: T.StructField) -> Column:
-    """True where the text of ``field`` is more than a way of writing "missing"."""
-    if isinstance(field.dataType, T.NumericType):
-        return ~F.trim(field.name).isin("", "NaN", "nan")
-    return F.col(field.name).isNotNull()

@@ -40,6 +40,15 @@ def write_record(spark: SparkSession, path: str, record: dict) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def partition_folder(table_path: str, **values: object) -> str:
+    """The folder of one partition of a table, escaped so that Spark reads ``values`` back."""
+
+    def escaped(value: object) -> str:
+        return re.sub(r"[^\w.\-\x80-\U0010ffff]", lambda sign: f"%{ord(sign[0]):02X}", str(value))
+
+    return "/".join([table_path, *(f"{name}={escaped(value)}" for name, value in values.items())])
+
+
 def resolve(folder: str, name: str) -> str:
     """The path of ``name`` inside ``folder``, unless it is an absolute path or a URI itself."""
     return name if re.match(r"/|\w+:/", name) else f"{folder.rstrip('/')}/{name}"

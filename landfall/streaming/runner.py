@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from landfall.sources import files
 from landfall.sources.catalog import Source
 from landfall.sources.storage import read_table
 
@@ -26,14 +27,14 @@ _LARGE_STATE = {
 def read_landing(
     spark: SparkSession, source: Source, landing_dir: str, files_per_batch: int
 ) -> DataFrame:
-    """The stream of the source's Parquet files in ``landing_dir``.
+    """The stream of the source's Parquet files in ``landing_dir`` and its subfolders.
 
     Spark normally ignores files that are a week older than the newest; here none is too old.
     """
-    reader = spark.readStream.schema(source.schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(
-        landing_dir
+    reader = spark.readStream.schema(source.schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
     )
+    return reader.parquet(landing_dir)
 
 
 def catch_up(writer: DataStreamWriter, table_path: str) -> None:
@@ -48,7 +49,7 @@ def catch_up(writer: DataStreamWriter, table_path: str) -> None:
 
 @contextmanager
 def large_state(spark: SparkSession) -> Iterator[None]:
-    """Let streams that start in this block keep their state in RocksDB, unless configured otherwise."""
+    """Streams that start in this block keep their state in RocksDB, unless set up otherwise."""
     unset = [name for name in _LARGE_STATE if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _LARGE_STATE[name])
@@ -64,23 +65,44 @@ class ChangeLog:
     """The stored form of a streaming aggregate: each batch adds the rows that it changed.
 
     A batch therefore costs only as much as it changes. It overwrites a folder of its own, so one
-    that is run again after a failure leaves no trace of its first attempt.
+    that is run again after a failure leaves no trace of its first attempt. Every
+    ``snapshot_every``-th batch stores all rows instead, and readers skip the folders before it.
     """
 
     path: str
     key: Sequence[str]
+    snapshot_every: int = 50
 
     def follow(self, aggregate: DataFrame) -> DataFrame:
         """Catch up with the streaming ``aggregate`` and return its current rows."""
-
-        def log_changes(changed: DataFrame, batch: int) -> None:
-            changed.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
-
-        catch_up(aggregate.writeStream.outputMode("update").foreachBatch(log_changes), self.path)
+        catch_up(aggregate.writeStream.outputMode("update").foreachBatch(self.add), self.path)
         return self.current(aggregate.sparkSession, aggregate.schema)
 
+    def add(self, changed: DataFrame, batch: int) -> None:
+        """Store the rows that ``batch`` changed."""
+        if batch and batch % self.snapshot_every == 0:
+            since_snapshot = F.col("batch").between(batch - self.snapshot_every, batch - 1)
+            earlier = self._logged(changed.sparkSession, changed.schema).where(since_snapshot)
+            changed = self._latest(earlier.unionByName(changed.withColumn("batch", F.lit(batch))))
+        changed.write.mode("overwrite").parquet(self._folder(batch))
+
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The latest row of each key."""
-        logged = T.StructType([*schema, T.StructField("batch", T.LongType())])
-        latest = [F.max_by(n, "batch").alias(n) for n in schema.names if n not in self.key]
-        return read_table(spark, self.path, logged, missing_ok=True).groupBy(*self.key).agg(*latest)
+        recent = self._logged(spark, schema).where(F.col("batch") >= self._last_snapshot(spark))
+        return self._latest(recent)
+
+    def _folder(self, batch: int) -> str:
+        return files.partition_folder(self.path, batch=batch)
+
+    def _last_snapshot(self, spark: SparkSession) -> int:
+        batches = (int(name.removeprefix("batch=")) for name in files.list_names(spark, self.path))
+        snapshots = sorted((b for b in batches if b % self.snapshot_every == 0), reverse=True)
+        return next((b for b in snapshots if files.exists(spark, f"{self._folder(b)}/_SUCCESS")), 0)
+
+    def _logged(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        with_batch = T.StructType([*schema, T.StructField("batch", T.LongType())])
+        return read_table(spark, self.path, with_batch, missing_ok=True)
+
+    def _latest(self, logged: DataFrame) -> DataFrame:
+        figures = [name for name in logged.columns if name not in (*self.key, "batch")]
+        return logged.groupBy(*self.key).agg(*[F.max_by(n, "batch").alias(n) for n in figures])

@@ -1,8 +1,10 @@
 """Feeding the fact table and the calendar from landing arrival files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.functions.dates import day_number_to_date, is_dated
+from landfall.functions.missing import nan_to_null
 from landfall.operators.dimensions import calendar_dimension
 from landfall.operators.fact import immigration_fact
 from landfall.plans.layout import CALENDAR, STREAMED_FACT
@@ -25,6 +27,13 @@ def stream_fact_ingest(
     return read_table(spark, path, fact.schema, missing_ok=True)
 
 
+def daily_totals(fact: DataFrame) -> DataFrame:
+    """Rows and distinct records per monthly file and arrival date, to reconcile with the sender."""
+    return fact.groupBy(nan_to_null("i94yr"), nan_to_null("i94mon"), "arrdate").agg(
+        F.count("*").alias("arrivals"), F.count_distinct("immigrant_id").alias("records")
+    )
+
+
 def stream_calendar_upkeep(
     spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -39,10 +48,7 @@ def stream_calendar_upkeep(
     schema = calendar_dimension(dates).schema
 
     def add_unseen(batch: DataFrame, _: int) -> None:
-        stored = read_table(batch.sparkSession, path, schema, missing_ok=True)
-        unseen = calendar_dimension(batch).join(stored, "arrdate", "anti")
-        writer = CALENDAR.arranged(unseen).write.mode("append")
-        writer.partitionBy(*CALENDAR.partition_by).parquet(path)
+        CALENDAR.add_unseen(calendar_dimension(batch), "arrdate", output_dir)
 
     catch_up(dates.writeStream.foreachBatch(add_unseen), path)
     return read_table(spark, path, schema, missing_ok=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import admitted_until, arrival_date, is_dated
 from landfall.operators import climate
-from landfall.operators.cleaning import ARRIVAL_RULE
+from landfall.operators.cleaning import clean_arrivals
 from landfall.operators.frames import count_by
 from landfall.operators.lookup import Lookup
 from landfall.settings import TRAVEL_MODES
@@ -49,7 +49,7 @@ def stream_climate_arrivals(
         COUNTRY_CODES.read(spark, source_dir), TEMPERATURES.read(spark, source_dir)
     )
     temperatures = Lookup.of(homes.selectExpr("country_code AS i94res", "average_temperature"))
-    arrivals = ARRIVAL_RULE.apply(read_landing(spark, ARRIVALS, landing_dir, files_per_batch))
+    arrivals = clean_arrivals(read_landing(spark, ARRIVALS, landing_dir, files_per_batch))
     counts = count_by(
         temperatures.attach_to(arrivals, ["i94res"]),
         F.col("i94addr").alias("state_code"),

@@ -15,6 +15,12 @@ from landfall.functions.columns import ColumnOrName, as_column
 from landfall.functions.dates import ISO_DATE
 from landfall.functions.numbers import INTEGER, NUMBER
 
+# Spark's options for RFC 4180 quoting. Without the second, it takes NUL for an escape character.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# from_csv drops the first of these at the start of a line, and takes the second for its end.
+_BYTE_ORDER_MARK, _END_MARK = "\ufeff", "\uffff"
+
 # Possessive quantifiers keep the matcher off the stack, however long a field is.
 _QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+"'
 
@@ -63,10 +69,24 @@ def unquote(field: Column) -> Column:
 
 def parse_record(line: ColumnOrName, schema: T.StructType, separator: str) -> Column:
     """The line as a struct for ``declared_value``; null unless it is shaped like ``schema``."""
+    line = as_column(line)
+    as_read = T.StructType(
+        [T.StructField(f.name, T.StringType()) if needs_cast(f) else f for f in schema]
+    )
+
+    def from_fields(fields: Column) -> Column:
+        texts = F.transform(fields, lambda field: F.when(~field.isin("", '""'), unquote(field)))
+        named = F.to_json(F.map_from_arrays(F.lit(schema.names), texts))
+        all_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+        return F.from_json(named, all_text).try_cast(as_read)
+
     shape = re.escape(separator).join(_field_patterns(schema, separator))
-    as_read = [T.StructField(f.name, T.StringType()) if needs_cast(f) else f for f in schema]
-    record = F.from_csv(line, T.StructType(as_read).toDDL(), {"sep": separator, "escape": '"'})
-    return F.when(as_column(line).rlike(rf"\A{shape}\z"), record)
+    has_marks = line.startswith(_BYTE_ORDER_MARK) | line.contains(_END_MARK)
+    return (
+        F.when(~line.rlike(rf"\A{shape}\z"), None)
+        .when(has_marks, from_fields(split_fields(line, separator)))
+        .otherwise(F.from_csv(line, as_read.toDDL(), {"sep": separator, **QUOTING}))
+    )
 
 
 def needs_cast(field: T.StructField) -> bool:

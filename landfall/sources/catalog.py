@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from landfall import schemas
+from landfall.functions.csv import QUOTING
 from landfall.sources import deliveries, files
 from landfall.sources.sas import read_sas
 
@@ -52,7 +53,7 @@ class Source:
             return self.decode(deliveries.read_lines(spark, path)).select(self.schema.names)
         reader = spark.read.schema(self.schema)
         if form == "csv":
-            reader = reader.options(header=True, sep=self.separator, escape='"')
+            reader = reader.options(header=True, sep=self.separator, **QUOTING)
         return reader.format(form).load(path)
 
     def read_delivery(self, spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.columns import quoted
+from landfall.functions.csv import QUOTING
 from landfall.sources import files
 
 # Values may hold line breaks, so a CSV file is read by one task; this keeps the files small.
 CSV_ROWS_PER_FILE = 1_000_000
 
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_CSV_DIALECT = {"header": True, "lineSep": "\n", **QUOTING}
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -1,7 +1,8 @@
 """The session and the source folders that the tests share."""
 
+import logging
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -30,16 +31,33 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def no_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Treat every table as too large to broadcast, as it may be on a cluster."""
-    settings = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for name in settings:
-        spark.conf.set(name, "-1")
-    yield
-    for name in settings:
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Sets options that the session leaves at their defaults, until the test ends."""
+    changed = []
+
+    def change(options: dict[str, str]) -> None:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def no_broadcasts(settings: Callable[[dict[str, str]], None]) -> None:
+    """Treat every table as too large to broadcast, as it may be on a cluster."""
+    settings({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def log_lines(caplog: pytest.LogCaptureFixture) -> Callable[[], list[str]]:
+    """Gives what the jobs have logged so far."""
+    caplog.set_level(logging.INFO, "landfall")
+    return lambda: [text for name, _, text in caplog.record_tuples if name.startswith("landfall")]
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

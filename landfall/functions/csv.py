@@ -108,7 +108,7 @@ def is_out_of_range(record: Column, field: T.StructField) -> Column:
 
 
 def first_misshapen(line: ColumnOrName, schema: T.StructType, separator: str) -> Column:
-    """The name of the first field that isn't shaped like its type. Slow: for rejected lines only."""
+    """The name of the first field that isn't shaped like its type. Slow, so for rejected lines."""
     patterns = F.lit([rf"\A{pattern}\z" for pattern in _field_patterns(schema, separator)])
     fits = F.zip_with(split_fields(line, separator), patterns, F.regexp_like)
     return F.get(F.lit(schema.names), F.array_position(fits, False).cast("int") - 1)

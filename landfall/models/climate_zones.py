@@ -24,7 +24,7 @@ Centres = dict[int, list[float]]
 
 
 def seasonal_profiles(temperatures: DataFrame) -> DataFrame:
-    """Per city with readings in all twelve months: their means as ``profile``, and ``annual_mean``."""
+    """Per city with readings in all months: the twelve means as ``profile``, and their mean."""
     return (
         climate.city_readings(temperatures)
         .groupBy("city", "country")

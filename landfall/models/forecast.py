@@ -38,10 +38,10 @@ def fit_weekly_model(daily: DataFrame, last_day: date) -> DataFrame:
             F.sum(F.when(days_ago < 7, F.col("arrivals"))).alias("latest"),
         )
     )
-    shares = [f"try_divide(sum(if(weekday = {d}, arrivals, 0)), sum(arrivals))" for d in range(1, 8)]
-    pooled = weekdays.selectExpr(
-        f"struct(array({', '.join(shares)}) AS shares, try_divide(sum(latest), sum(usual)) AS trend)"
-    )
+    on_weekday = [F.sum(F.when(F.col("weekday") == day, F.col("arrivals"))) for day in range(1, 8)]
+    shares = F.array(*[F.try_divide(arrivals, F.sum("arrivals")) for arrivals in on_weekday])
+    trend = F.try_divide(F.sum("latest"), F.sum("usual"))
+    pooled = weekdays.agg(F.struct(shares.alias("shares"), trend.alias("trend")))
 
     port = Window.partitionBy("port")
     totals = weekdays.withColumn("pooled", pooled.scalar()).withColumns(
@@ -84,9 +84,8 @@ def daily_arrivals_forecast(
     Every port with arrivals in that year up to that day gets a forecast, and no later row has any
     influence on it.
     """
-    first_day = min(
-        last_training_day.replace(month=1, day=1), last_training_day - timedelta(weeks=HISTORY_WEEKS)
-    )
+    new_year = last_training_day.replace(month=1, day=1)
+    first_day = min(new_year, last_training_day - timedelta(weeks=HISTORY_WEEKS))
     horizon = last_training_day + timedelta(days=1), last_training_day + timedelta(days=days_ahead)
     raw = ARRIVALS.read(spark, source_dir)
     rows = raw.where(is_dated("arrdate", first_day, horizon[1])).where("i94port IS NOT NULL")

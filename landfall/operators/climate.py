@@ -30,7 +30,7 @@ def city_readings(temperatures: DataFrame) -> DataFrame:
 
 
 def monthly_means() -> Column:
-    """Aggregate over readings: their mean in each of the twelve calendar months, null without any."""
+    """Aggregate over readings: their mean in each calendar month, null without any."""
     means = (f"avg(if(month(dt) = {month}, average_temperature, NULL))" for month in range(1, 13))
     return F.expr(f"array({', '.join(means)})")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landfall.functions.missing import is_floating, nan_to_null
 from landfall.operators.frames import count_by
 from landfall.operators.lookup import Lookup
+from landfall.workspace import materialize
 
 
 def sample_strata(
@@ -33,9 +34,8 @@ def sample_strata(
     hashed = F.xxhash64(F.lit(seed), "_place")
     offset = F.shiftrightunsigned(hashed, 11) / 2.0**53 - fraction
     band = F.coalesce(F.signum(offset) * F.floor(4 * F.log2(F.abs(offset)) + 5000), F.lit(0.0))
-    drawn = _with_place(rows).withColumns(
-        {**key, "_draw": F.struct(offset, hashed, "_place"), "_band": band.cast("int")}
-    )
+    draw = F.struct(offset, "_place", "_file")
+    drawn = _with_place(rows).withColumns({**key, "_draw": draw, "_band": band.cast("int")})
 
     stratum = Window.partitionBy(*key)
     quota = F.ceil(F.sum("n").over(stratum) * F.lit(Decimal(str(fraction))))
@@ -57,12 +57,14 @@ def sample_strata(
 
 
 def _with_place(rows: DataFrame) -> DataFrame:
-    """Add ``_place``, which tells even identical rows apart and is the same in every scan.
+    """Add ``_file`` and ``_place``, which tell even identical rows apart in the same way each time.
 
-    Parquet numbers the rows of each file. Other sources are numbered in the order of the scan,
-    which repeats as long as they are split in the same way.
+    Parquet numbers the rows of each file, and a place stays the same if the table is moved. Other
+    sources are numbered in the order of one scan, which is checkpointed.
     """
     try:
-        return rows.withColumn("_place", F.struct("_metadata.file_name", "_metadata.row_index"))
+        place = F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+        return rows.withColumns({"_file": F.col("_metadata.file_path"), "_place": place})
     except AnalysisException:
-        return rows.withColumn("_place", F.monotonically_increasing_id())
+        numbered = {"_file": F.lit(""), "_place": F.monotonically_increasing_id()}
+        return materialize(rows.withColumns(numbered))

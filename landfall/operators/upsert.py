@@ -1,8 +1,9 @@
 """Merging delivered rows into a stored table that has one row per key.
 
 The result has one row per key on either side, in the columns of the stored table, and an
-``action``: "inserted", "updated" or "kept". A row wins as a whole, nulls included. The delivery is
-reduced to one row per key before the join, so a key that is delivered very often can't skew it.
+``action``: "inserted", "updated" or "kept". A row wins as a whole, and null keys are equal. The
+delivery is reduced to one row per key before the join, so a key that comes very often can't skew
+it, and each side is shuffled once.
 """
 
 from collections.abc import Sequence
@@ -12,51 +13,56 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import ColumnOrName
 from landfall.operators.dedupe import keep_last
-from landfall.operators.frames import join_nulls_equal
 
 
 def upsert(
     stored: DataFrame, delivered: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Replace each stored row by the last delivered one in ``order``. Null keys are equal.
+    """Replace each stored row by the last delivered one in ``order``.
 
     A key counts as updated if that changes any of its values.
     """
-    values = _values(stored, key)
-    old = stored.select(*key, values.alias("_old"))
-    new = keep_last(delivered, key, order).select(*key, values.alias("_new"))
-    differs = F.col("_new") != F.col("_old")
-    pairs = join_nulls_equal(old, new, key, "full")
-    return _settle(pairs, key, replaces=differs, is_update=differs).select(*stored.columns, "action")
+    pairs = _pair_up(stored, delivered, key, order)
+    differs = F.col("new") != F.col("old")
+    return _settle(pairs, stored.columns, replaces=differs, is_update=differs)
 
 
 def upsert_newer(
     stored: DataFrame, delivered: DataFrame, key: Sequence[str], version: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """Keep the row with the greatest ``version``, stored or delivered. Keys are never null.
+    """Keep the row with the greatest ``version``, stored or delivered, nulls lowest.
 
     A delivery that comes out of order can't undo a newer one. A key counts as updated whenever it
     is delivered again.
     """
-    values, rank = _values(stored, key), F.struct(*version)
-    old = stored.select(*key, values.alias("_old"), rank.alias("_old_rank"))
-    newest = keep_last(delivered, key, version)
-    new = newest.select(*key, values.alias("_new"), rank.alias("_new_rank"))
-    return _settle(
-        old.join(new, list(key), "full"),
-        key,
-        replaces=F.col("_new_rank") > F.col("_old_rank"),
-        is_update=F.col("_new").isNotNull(),
-    ).select(*stored.columns, "action")
+    pairs = _pair_up(stored, delivered, key, version, F.struct(*version).alias("version"))
+    is_newer = F.col("new.version") > F.col("old.version")
+    return _settle(pairs, stored.columns, replaces=is_newer, is_update=F.col("new").isNotNull())
 
 
-def _values(stored: DataFrame, key: Sequence[str]) -> Column:
-    return F.struct(*[name for name in stored.columns if name not in key])
+def _pair_up(
+    stored: DataFrame,
+    delivered: DataFrame,
+    key: Sequence[str],
+    order: Sequence[ColumnOrName],
+    *extras: Column,
+) -> DataFrame:
+    """Per ``_key``, the ``old`` and the last ``new`` row, each as its ``values`` and ``extras``."""
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        # Nulls inside a struct are equal. The hash in front of it makes sorting quick.
+        return rows.withColumns({"_hash": F.hash(*key), "_key": F.struct(*key)}).drop(*key)
+
+    by_key = ["_hash", "_key"]
+    row = F.struct(F.struct(*stored.drop(*key).columns).alias("values"), *extras)
+    old = keyed(stored).select(*by_key, row.alias("old"))
+    new = keep_last(keyed(delivered), by_key, order).select(*by_key, row.alias("new"))
+    return old.join(new, by_key, "full")
 
 
-def _settle(pairs: DataFrame, key: Sequence[str], replaces: Column, is_update: Column) -> DataFrame:
-    is_new = F.col("_old").isNull()
-    winner = F.when(is_new | replaces, F.col("_new")).otherwise(F.col("_old"))
+def _settle(pairs: DataFrame, columns: list[str], replaces: Column, is_update: Column) -> DataFrame:
+    is_new = F.col("old").isNull()
+    winner = F.when(is_new | replaces, F.col("new.values")).otherwise(F.col("old.values"))
     action = F.when(is_new, "inserted").when(is_update, "updated").otherwise("kept")
-    settled = pairs.select(*key, winner.alias("_winner"), action.alias("action"))
-    return settled.select(*key, "_winner.*", "action")
+    settled = pairs.select("_key", winner.alias("winner"), action.alias("action"))
+    return settled.select("_key.*", "winner.*", "action").select(*columns, "action")

@@ -69,7 +69,7 @@ class Backfill:
                 self.record(name, rows_read)
 
     def write(self, deliveries: Mapping[str, str]) -> dict[str, int]:
-        """Add ``deliveries`` to both tables without recording them; return the rows read of each."""
+        """Add ``deliveries`` to both tables without recording them; return each one's rows."""
         writes = [partial(self._write_fact, name, path) for name, path in deliveries.items()]
         rows_read = run_together(self.spark, writes)
         written = self._stored_dates().where(F.col("delivery").isin(*deliveries))

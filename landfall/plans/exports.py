@@ -47,7 +47,8 @@ def arrivals_wide_table(
     )
     states = population.states(population.cities(DEMOGRAPHICS.read(spark, source_dir)))
     people = states.selectExpr("state_code", "population AS state_population")
-    by_country, by_state = run_together(spark, [lambda: Lookup.of(homes), lambda: Lookup.of(people)])
+    measuring = [lambda: Lookup.of(homes), lambda: Lookup.of(people)]
+    by_country, by_state = run_together(spark, measuring)
 
     arrivals = (
         clean_arrivals(ARRIVALS.read(spark, source_dir))

@@ -66,7 +66,7 @@ def _moments(frame: DataFrame, names: list[str]) -> dict[str, Row]:
 
 
 def describe_text(frame: DataFrame) -> DataFrame:
-    """Count, distinct values and the commonest value of each text column; the smallest wins ties."""
+    """Count, distinct values and commonest value of each text column; the smallest wins ties."""
     names = [field.name for field in frame.schema if isinstance(field.dataType, T.StringType)]
     cells = frame.unpivot([], names, "column_name", "value").where("value IS NOT NULL")
     commonest = F.min(F.struct(-F.col("times"), "value"))["value"]

@@ -35,7 +35,7 @@ _LINKS = {
 
 
 def account_for_cleaning(raw: DataFrame, rule: CleaningRule) -> DataFrame:
-    """One row that splits the rows of ``raw`` into those ``rule`` drops, by reason, and the rest."""
+    """One row that counts what ``rule`` drops from ``raw``, by reason, and what it keeps."""
     groups = count_by(raw, rule.is_incomplete(raw).alias("incomplete"), *rule.key, name="n")
     repeats = "n - 1" if rule.key else "0"
     return groups.selectExpr(

@@ -14,7 +14,7 @@ SELECT
         if(NOT isnan(depdate) AND departure_date IS NULL OR departure_date < arrival_date,
             'depdate', NULL),
         if(if(isnan(i94visa), NULL, i94visa) NOT IN (1, 2, 3), 'i94visa', NULL),
-        if(nullif(biryear, 'NaN') NOT IN (FROM range(1000, 10000)), 'biryear', NULL)
+        if(if(isnan(biryear), NULL, biryear) NOT IN (FROM range(1000, 10000)), 'biryear', NULL)
     ) AS broken_rules
 FROM arrivals
 WHERE broken_rules <> ''

@@ -2,8 +2,10 @@ WITH shares AS (
     SELECT month, column_name, value,
         count(*) / sum(count(*)) OVER (PARTITION BY month, column_name) AS share
     FROM (
-        SELECT i94mon::INT AS month, if(isnan(i94res), NULL, i94res)::VARCHAR AS i94res, i94port,
-            if(isnan(i94mode), NULL, i94mode)::VARCHAR AS i94mode, i94addr, gender, visatype
+        -- Adding 0.0 makes -0.0 the same text as 0.0.
+        SELECT i94mon::INT AS month, i94port, i94addr, gender, visatype,
+            if(isnan(i94res), NULL, i94res + 0.0)::VARCHAR AS i94res,
+            if(isnan(i94mode), NULL, i94mode + 0.0)::VARCHAR AS i94mode
         FROM i94_arrivals
         WHERE i94yr = 2016 AND i94mon IN (FROM range(1, 13))
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (month))))

@@ -1,14 +1,15 @@
+-- Adding 0.0 makes -0.0 the same text as 0.0.
 -- uses: arrivals, country_names, measurements, complete_demographics
 WITH tests AS (
     SELECT 'calendar' AS link, (if(isnan(arrdate), NULL, arrdate) + 0.0)::VARCHAR AS key,
         arrival_date IS NOT NULL AS found
     FROM arrivals
     UNION ALL
-    SELECT 'country', country_code::VARCHAR,
+    SELECT 'country', (country_code + 0.0)::VARCHAR,
         country_code IN (SELECT country_code FROM country_names WHERE country_name IS NOT NULL)
     FROM arrivals
     UNION ALL
-    SELECT 'temperature', country_code::VARCHAR, country_code IN (
+    SELECT 'temperature', (country_code + 0.0)::VARCHAR, country_code IN (
         SELECT country_code FROM country_names
         WHERE country_name IN (SELECT country FROM measurements)
     )

@@ -14,6 +14,7 @@ SELECT
     unnest(['population', 'foreign_born_share', 'veteran_share', 'household_size']) AS measure,
     count(*) AS states,
     nullif(unnest([
-        corr(people, y), corr(foreign_born_share, y), corr(veteran_share, y), corr(household_size, y)
+        corr(people, y), corr(foreign_born_share, y),
+        corr(veteran_share, y), corr(household_size, y)
     ]), 'NaN') AS pearson
 FROM points

@@ -1,7 +1,8 @@
 -- uses: filings
 WITH used AS (FROM filings WHERE admnum > 0 AND arrival_date IS NOT NULL),
 entries AS (
-    SELECT *, arrival_date - lag(arrival_date) OVER (PARTITION BY admnum ORDER BY arrival_date) AS gap
+    SELECT *,
+        arrival_date - lag(arrival_date) OVER (PARTITION BY admnum ORDER BY arrival_date) AS gap
     FROM (SELECT DISTINCT admnum, arrival_date FROM used)
 )
 SELECT

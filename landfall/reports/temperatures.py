@@ -53,7 +53,7 @@ def city_warming_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def city_temperature_outliers(
     spark: SparkSession, source_dir: str, limit: float = 5.0, min_readings: int = 3
 ) -> DataFrame:
-    """Find readings more than ``limit`` degrees from the median of their city and calendar month."""
+    """Find readings over ``limit`` degrees from the median of their city and calendar month."""
     same_season = Window.partitionBy(*CITY, F.month("dt"))
     compared = climate.city_readings(TEMPERATURES.read(spark, source_dir)).withColumns(
         {

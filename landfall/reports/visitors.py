@@ -59,7 +59,7 @@ def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
 def overstay_rates(
     spark: SparkSession, source_dir: str, as_of: date = date(REPORTING_YEAR, 12, 31)
 ) -> DataFrame:
-    """Report how often visitors due to leave by ``as_of`` left late or have no recorded departure."""
+    """Report how often visitors due to leave by ``as_of`` left late or have no departure."""
     visits = ARRIVALS.read(spark, source_dir).select(
         nan_to_null("i94res").alias("country_code"),
         nan_to_null("i94visa"),

@@ -12,27 +12,38 @@ from landfall import schemas
 from landfall.functions import csv
 from landfall.functions.text import parse_json_object
 from landfall.operators.lookup import Lookup
+from landfall.workspace import materialize
 
 # The order in which lines were delivered.
 LINE_ORDER = ("file_name", "line_no")
 
+# Files in different partition folders, such as month=4/, may have the same name.
+_NAME_WITH_PARTITIONS = r"/((?:[^/=]+=[^/]*/)*[^/]+)$"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a text file, or of all files in a folder.
 
     A large file is read in many splits. Each numbers its own lines, and only the line counts of
-    the splits meet in one place to give their offsets.
+    the splits meet in one place to give their offsets. The lines are checkpointed in between,
+    because a second scan is split differently once the number of executors has changed.
     """
-    split = ["file_name", "split_start"]
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+    split = ["path", "split_start"]
+    lines = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = splits.select(*split, (lines_so_far - F.col("last")).alias("shift"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start"))
+    shifts = splits.select(
+        *split,
+        F.regexp_extract("path", _NAME_WITH_PARTITIONS, 1).alias("file_name"),
+        (lines_so_far - F.col("last")).alias("shift"),
+    )
     numbered = Lookup.of(shifts).attach_to(lines, split)
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")
 
@@ -107,7 +118,7 @@ def _with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _decode_in_order(body: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
-    """Decode ``in_order``, the line with its fields in declared order, if it had ``width`` fields."""
+    """Decode ``in_order``, a line of ``width`` fields after they were put in declared order."""
     record = F.col("record")
     fields = F.array_size(csv.split_fields("line_text", separator))
     misshapen = csv.first_misshapen("in_order", schema, separator)

@@ -186,7 +186,11 @@ def _draw(chance: random.Random, values: Mapping[str, list], count: int) -> list
 def _odd_arrivals(chance: random.Random) -> list[dict]:
     blank = [{}, {"occup": "cook"}, {"arrdate": NAN, "insnum": "1"}]
     nearly_blank = [{"matflag": ""}, {"count": 0.0}]
-    return _draw(chance, _ARRIVAL_VALUES, 500) + blank + nearly_blank
+    zeros = [
+        {"i94yr": 2016.0, "i94mon": 4.0, "i94res": zero, "i94mode": zero, "biryear": NAN}
+        for zero in (0.0, -0.0)
+    ]
+    return _draw(chance, _ARRIVAL_VALUES, 500) + blank + nearly_blank + zeros
 
 
 def _odd_temperatures(chance: random.Random) -> list:

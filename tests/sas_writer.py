@@ -1,5 +1,6 @@
-"""Writes small uncompressed SAS7BDAT files in the layouts of different platforms."""
+"""Writes small SAS7BDAT files in the layouts of different platforms."""
 
+import re
 import struct
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pandas.io.sas.sas_constants import magic
 
 # The format's codes for text encodings and for kinds of pages.
 ENCODINGS = {"utf-8": 20, "latin1": 29}
-DATA_PAGE, MIXED_PAGE = 0x100, 0x200
+SECTION_PAGE, DATA_PAGE, MIXED_PAGE = 0, 0x100, 0x200
 
 HEADER_SIZE, PAGE_SIZE, TEXT_WIDTH = 1024, 8192, 16
 
@@ -22,16 +23,20 @@ class SasWriter:
     word_size: int = 8
     byte_order: str = "<"
     encoding: str = "utf-8"
+    compressed: bool = False
 
     def write(self, path: Path, columns: Mapping[str, type], rows: Sequence[tuple]) -> str:
         """Store ``rows`` under ``columns``, each of which is ``float`` or ``str``."""
         records = [b"".join(map(self._cell, columns.values(), row)) for row in rows]
         row_size = sum(map(_width, columns.values()))
-        leading, others = records[:3], records[3:]
-        pages = [self._mixed_page(self._describe(columns, row_size, len(rows)), leading)] + [
-            self._page_start(DATA_PAGE, len(part), 0) + b"".join(part)
-            for part in batched(others, (PAGE_SIZE - 40) // row_size)
-        ]
+        description = self._describe(columns, row_size, len(rows))
+        leading, others = records[:3], batched(records[3:], (PAGE_SIZE - 40) // (row_size + 24))
+        if self.compressed:
+            pages = [self._section_page(description, packed=leading)]
+            pages += [self._section_page([], packed=part) for part in others]
+        else:
+            pages = [self._section_page(description, plain=leading)]
+            pages += [self._page_start(DATA_PAGE, len(part), 0) + b"".join(part) for part in others]
         header = bytearray(magic.ljust(HEADER_SIZE, b"\0"))
         header[32] = header[35] = ord("3") if self.word_size == 8 else ord('"')
         header[37], header[70] = self.byte_order == "<", ENCODINGS[self.encoding]
@@ -41,7 +46,7 @@ class SasWriter:
         path.write_bytes(header + b"".join(page.ljust(PAGE_SIZE, b"\0") for page in pages))
         return str(path)
 
-    def _pack(self, layout: str, *values: float) -> bytes:
+    def _pack(self, layout: str, *values: float | bytes) -> bytes:
         word = "q" if self.word_size == 8 else "i"
         return struct.pack(self.byte_order + layout.replace("w", word), *values)
 
@@ -63,7 +68,7 @@ class SasWriter:
         return [
             (self._signature(0xF7) + counts).ljust(808, b"\0"),
             self._signature(0xF6) + self._pack("ww", len(columns), 0),
-            self._pack("wH62x", -3, 64 + len(names)) + names,
+            self._pack("wH10x8s44x", -3, 64 + len(names), b"SASYZCRL" * self.compressed) + names,
             self._pack("w8x", -1) + name_places + bytes(self.word_size + 4),
             self._pack("w8x", -4) + cell_places + bytes(self.word_size + 4),
             *[self._pack("w56x", -1026)] * len(columns),
@@ -73,15 +78,30 @@ class SasWriter:
         order = "little" if self.byte_order == "<" else "big"
         return (byte * 0x01010101).to_bytes(self.word_size, order)
 
-    def _mixed_page(self, sections: list[bytes], records: list[bytes]) -> bytes:
-        start = self._page_start(MIXED_PAGE, len(sections) + len(records), len(sections))
+    def _section_page(
+        self, description: list[bytes], plain: Sequence[bytes] = (), packed: Sequence[bytes] = ()
+    ) -> bytes:
+        """Sections lie at the end of the page. A compressed row is a section of its own."""
+        sections = [*description, *map(_run_length_coded, packed)]
+        kind = SECTION_PAGE if self.compressed else MIXED_PAGE
+        start = self._page_start(kind, len(sections) + len(plain), len(sections))
         offset = first_section = PAGE_SIZE - sum(map(len, sections))
-        for section in sections:
-            start += self._pack("www", offset, len(section), 0)
+        for number, section in enumerate(sections):
+            marks = b"\4\1" if number >= len(description) else b""
+            start += self._pack("ww", offset, len(section)) + marks.ljust(self.word_size, b"\0")
             offset += len(section)
         start += bytes(-len(start) % 8)
-        return (start + b"".join(records)).ljust(first_section, b"\0") + b"".join(sections)
+        return (start + b"".join(plain)).ljust(first_section, b"\0") + b"".join(sections)
 
 
 def _width(kind: type) -> int:
     return TEXT_WIDTH if kind is str else 8
+
+
+def _run_length_coded(record: bytes) -> bytes:
+    """Codes from 0xE0 stand for runs of blanks, and codes from 0x80 announce literal bytes."""
+
+    def coded(run: re.Match) -> bytes:
+        return bytes([0xE0 + len(run[1]) - 2]) if run[1] else bytes([0x7F + len(run[0])]) + run[0]
+
+    return min(record, re.sub(rb"(?s)( {2,17})|(?:(?!  ).){1,16}", coded, record), key=len)

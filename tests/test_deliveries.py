@@ -119,7 +119,17 @@ def test_lines_are_numbered_through_all_splits_of_a_file(spark, settings, tmp_pa
     (tmp_path / "short.txt.gz").write_bytes(gzip.compress(b"first\r\nsecond\r\n"))
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     expected = lines("long.txt", texts) + lines("short.txt.gz", ["first", "second"])
-    assert_rows(deliveries.read_lines(spark, str(tmp_path)), expected)
+    numbered = deliveries.read_lines(spark, str(tmp_path))
+    settings({"spark.sql.files.maxPartitionBytes": "3000"})
+    assert_rows(numbered, expected)
+
+
+def test_namesake_files_in_partition_folders_stay_apart(spark, tmp_path):
+    names = ["month=3/part.csv", "month=4/part.csv"]
+    for name in names:
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(name)
+    assert_rows(deliveries.read_lines(spark, str(tmp_path)), [(name, 1, name) for name in names])
 
 
 def test_a_delivery_may_be_a_folder_of_text_files(spark, tmp_path, log_lines):

@@ -13,6 +13,7 @@ from landfall.reports.dashboard import approx_distinct_admissions
 from landfall.reports.temperatures import approx_temperature_quartiles
 from landfall.sources.catalog import ARRIVALS
 from tests.compare import assert_rows, run_sql, tuples
+from tests.made_up import write_parquet
 
 EXACT_ADMISSIONS = """
     SELECT i94res, coalesce(i94mon, 0)::INT, count(*), count(DISTINCT admnum)
@@ -51,6 +52,12 @@ def test_identical_rows_are_drawn_independently(spark):
     assert all(abs(drawn[value] - 420) <= 5 * math.sqrt(420) for value in range(10))
 
 
+def test_copies_of_one_file_still_give_a_sample_of_the_exact_size(spark, tmp_path):
+    for copy in range(3):
+        write_parquet(tmp_path / f"copy={copy}/part.parquet", ARRIVALS.schema, [{}] * 60)
+    assert sample_strata(spark.read.parquet(str(tmp_path)), ["i94mon"], 0.01).count() == 2
+
+
 def test_the_fraction_lies_above_zero_and_up_to_one(spark):
     rows = spark.range(50).withColumn("stratum", F.lit(1))
     assert sample_strata(rows, ["stratum"], 1.0).count() == 50

@@ -52,7 +52,8 @@ def test_predicted_stays_ignore_the_actual_departure(spark, small_dir, tmp_path)
     changed_dir = with_later_rows_changed(
         small_dir, tmp_path, "2016-10-01", depdate=day("2017-06-01"), matflag=None, entdepd=None
     )
-    before, after = (stay_length_model(spark, d).drop("actual_days") for d in (small_dir, changed_dir))
+    before = stay_length_model(spark, small_dir).drop("actual_days")
+    after = stay_length_model(spark, changed_dir).drop("actual_days")
     assert set(tuples(before)) <= set(tuples(after))
 
 

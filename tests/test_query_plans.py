@@ -11,7 +11,7 @@ from landfall.jobs import JOBS, JOBS_BY_AREA
 from landfall.operators.cleaning import AIRPORT_RULE
 from landfall.operators.fact import immigration_fact
 from landfall.operators.lookup import Lookup
-from landfall.operators.upsert import upsert_newer
+from landfall.operators.upsert import upsert, upsert_newer
 from landfall.plans.monthly import fact_monthly_load
 from landfall.plans.star import calendar_dimension_load
 from landfall.sources.catalog import AIRPORTS, ARRIVALS, DATA_SETS
@@ -54,9 +54,10 @@ def test_repeats_are_thinned_out_before_the_shuffle(spark, small_dir):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", text)
 
 
-def test_an_upsert_shuffles_each_side_once(spark, small_dir):
+@pytest.mark.parametrize("merge", [upsert, upsert_newer])
+def test_an_upsert_shuffles_each_side_once(spark, small_dir, merge):
     rows = ARRIVALS.read(spark, small_dir)
-    assert shuffles(upsert_newer(rows, rows, ["cicid"], ["dtadfile"])) == 2
+    assert shuffles(merge(rows, rows, ["cicid"], ["dtadfile"])) == 2
 
 
 def test_a_small_lookup_leaves_the_rows_where_they_are(spark, settings):

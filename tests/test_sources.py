@@ -24,11 +24,16 @@ SAS_ROWS = [
     for number in range(1500)
 ]
 SAS_RESULT = ("cicid", "arrdate", "gender", "visatype")
+SAS_WRITERS = [
+    SasWriter(),
+    SasWriter(word_size=4, encoding="latin1"),
+    SasWriter(byte_order=">"),
+    SasWriter(compressed=True),
+    SasWriter(word_size=4, byte_order=">", compressed=True),
+]
 
 
-@pytest.mark.parametrize(
-    "writer", [SasWriter(), SasWriter(4, "<", "latin1"), SasWriter(8, ">"), SasWriter(4, ">")]
-)
+@pytest.mark.parametrize("writer", SAS_WRITERS)
 @pytest.mark.parametrize("bytes_per_range", [5000, 3 * PAGE_SIZE, 10**9])
 def test_a_sas_file_read_in_ranges_has_each_row_once(spark, tmp_path, writer, bytes_per_range):
     path = writer.write(tmp_path / "april 2016.sas7bdat", SAS_COLUMNS, SAS_ROWS)
@@ -91,8 +96,9 @@ def test_a_failed_write_leaves_the_earlier_version_readable(spark, tmp_path):
     table, schema = VersionedTable(spark, f"{tmp_path}/table"), spark.range(0).schema
     assert table.read(schema) is None
     table.write(spark.range(2))
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped halfway").isNull())
     with pytest.raises(PySparkException, match="stopped halfway"):
-        table.write(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped halfway").isNull()))
+        table.write(failing)
     assert_rows(table.read(schema), [(0,), (1,)])
     table.write(spark.range(1))
     assert_rows(table.read(schema), [(0,)])

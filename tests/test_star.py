@@ -23,26 +23,30 @@ ARRIVALS = [
     (None, None, None, None, "cook"),
 ]
 TEXT_FILES = {
-    "country_codes.csv": """code,Name
+    "country_codes.csv": """\
+code,Name
 101,Coldia
 102,"Warmia, Upper"
 103,Unvisited
 """,
-    "city_temperatures.csv": """dt,AverageTemperature,Uncertainty,City,Country,Latitude,Longitude
+    "city_temperatures.csv": """\
+dt,AverageTemperature,Uncertainty,City,Country,Latitude,Longitude
 1743-11-01,2.0,1.0,Frost,Coldia,50.00N,10.00E
 1743-11-01,2.0,1.0,Frost,Coldia,50.00N,10.00E
 1743-12-01,,,Frost,Coldia,50.00N,10.00E
 1744-01-01,5.0,1.0,Frost,Coldia,50.00N,10.00E
 1744-01-01,25.0,1.0,Edge,"Warmia, Upper",0.50S,179.90E
 """,
-    "city_demographics.csv": """City;State;Median Age;M;F;Total;Veterans;Foreign;Size;Code;Race;Count
+    "city_demographics.csv": """\
+City;State;Median Age;M;F;Total;Veterans;Foreign;Size;Code;Race;Count
 Aton;Astate;30.0;40;60;100;5;10;2.5;AA;One;70
 Aton;Astate;30.0;40;60;100;5;10;2.5;AA;Two;50
 Aton;Astate;30.0;40;60;100;5;10;2.5;AA;Two;50
 Burg;Astate;40.0;150;150;300;7;20;2.0;AA;One;300
 Gap;Bstate;35.0;;50;100;1;1;2.0;BB;One;100
 """,
-    "airport_codes.json": """{"ident": "A1", "gps_code": "G", "elevation_ft": 12, "iata_code": "AAA"}
+    "airport_codes.json": """\
+{"ident": "A1", "gps_code": "G", "elevation_ft": 12, "iata_code": "AAA"}
 {"ident": "A2", "gps_code": "G", "elevation_ft": "13"}
 {"ident": "B1", "iso_country": "US", "iso_region": "US-AA", "elevation_ft": "high"}
 """,

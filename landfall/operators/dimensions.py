@@ -68,15 +68,15 @@ def residence_code(column: str = "i94res") -> Column:
     return nan_to_null(column).alias("country_code")
 
 
-def country_dimension(residences: DataFrame, codes: DataFrame, readings: DataFrame) -> DataFrame:
+def country_dimension(residences: DataFrame, codes: DataFrame, means: DataFrame) -> DataFrame:
     """Each distinct ``country_code`` of ``residences`` with every name the code list gives it.
 
-    ``average_temperature`` is the mean reading of the country spelled exactly like that name. An
-    unlisted code keeps one row without a name.
+    ``average_temperature`` comes from the row of ``means`` whose name is spelled exactly the same.
+    An unlisted code keeps one row without a name.
     """
     return (
         residences.join(climate.country_names(codes).distinct(), "country_code", "left")
-        .join(climate.country_means(readings), "country_name", "left")
+        .join(means, "country_name", "left")
         .select("country_code", "country_name", "average_temperature")
     )
 

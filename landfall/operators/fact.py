@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from landfall.functions.dates import day_number_to_date
-from landfall.operators.cleaning import ARRIVAL_RULE
+from landfall.operators.cleaning import clean_arrivals
 from landfall.operators.metrics import Funnel
 
 # The record id and the two columns that link to dimensions, with their names in the fact table.
@@ -20,6 +20,7 @@ def immigration_fact(raw: DataFrame, funnel: Funnel | None = None) -> DataFrame:
     Repeats stay and no other value changes. There is no shuffle, so ``raw`` may be a stream.
     """
     if funnel:
-        raw = funnel.count(raw, "rows read")
-    arrivals = ARRIVAL_RULE.apply(raw, funnel=funnel).withColumnsRenamed(FACT_NAMES)
+        # Every count in between would cost a copy of each row, so only the two ends are counted.
+        return funnel.count(immigration_fact(funnel.count(raw, "rows read")), "complete")
+    arrivals = clean_arrivals(raw).withColumnsRenamed(FACT_NAMES)
     return arrivals.withColumn("arrdate", day_number_to_date("arrdate").cast("string"))

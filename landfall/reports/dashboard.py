@@ -1,13 +1,14 @@
 """Precomputed totals for tourism dashboards."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import arrival_date
 from landfall.functions.missing import nan_to_null
 from landfall.functions.numbers import is_whole_between
 from landfall.operators.cleaning import clean_arrivals
-from landfall.operators.frames import count_by, or_zero
+from landfall.operators.cube import cube_with_distinct
+from landfall.operators.frames import or_zero
 from landfall.settings import TRAVEL_MODES
 from landfall.sources.catalog import ARRIVALS
 from landfall.sources.storage import write_table
@@ -25,38 +26,20 @@ def _travel_mode() -> Column:
 
 
 def tourism_dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Arrivals and exact distinct admissions for every subset of month, origin, state and mode.
-
-    A plain cube with a distinct count shuffles each admission number sixteen times. But most
-    numbers occur in a single cell, and those can simply be added up. Only the numbers of
-    returning travellers, which span cells, are carried into the cube and counted distinctly.
-    """
-    visits = count_by(
-        clean_arrivals(ARRIVALS.read(spark, source_dir)),
+    """Arrivals and exact distinct admissions for every subset of month, origin, state and mode."""
+    arrivals = clean_arrivals(ARRIVALS.read(spark, source_dir)).select(
         F.trunc(arrival_date(), "month").alias("arrival_month"),
         nan_to_null("i94res").alias("country_code"),
         F.col("i94addr").alias("state_code"),
         _travel_mode().alias("travel_mode"),
         F.when(F.col("admnum") > 0, F.col("admnum")).alias("admission"),
     )
-    # An admission number has at most one row per cell here, so even a hot one stays small.
-    spans_cells = F.count("*").over(Window.partitionBy("admission")) > 1
-    cells = (
-        visits.withColumn("returning", F.when(spans_cells, F.col("admission")))
-        .groupBy(*CUBE_DIMENSIONS, "returning")
-        .agg(
-            F.sum("arrivals").alias("arrivals"),
-            F.expr("count_if(admission IS NOT NULL AND returning IS NULL) AS one_time"),
-        )
-    )
-    subset = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS])
-    cube = cells.cube(*CUBE_DIMENSIONS).agg(
-        F.coalesce(F.nullif(subset, F.lit("")), F.lit("total")).alias("grouped_by"),
-        F.sum("arrivals").alias("arrivals"),
-        (F.sum("one_time") + F.count_distinct("returning")).alias("admissions"),
-    )
-    return cube.select("grouped_by", *CUBE_DIMENSIONS, "arrivals", "admissions").withColumn(
-        "arrival_month", F.expr("left(string(arrival_month), 7)")
+    return cube_with_distinct(arrivals, CUBE_DIMENSIONS, "admission").selectExpr(
+        "if(grouped_by = '', 'total', grouped_by) AS grouped_by",
+        "left(string(arrival_month), 7) AS arrival_month",
+        *CUBE_DIMENSIONS[1:],
+        "rows AS arrivals",
+        "members AS admissions",
     )
 
 

@@ -13,6 +13,7 @@ from landfall.operators import dimensions
 from landfall.operators.checks import DataQualityError, check_not_empty
 from landfall.operators.cleaning import distinct_among_arrivals
 from landfall.operators.components import linked_groups
+from landfall.operators.cube import cube_with_distinct
 from landfall.operators.dedupe import collapse_repeats, keep_first, keep_last
 from landfall.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from landfall.operators.metrics import Funnel
@@ -104,6 +105,16 @@ def test_a_salted_join_spreads_exact_copies_of_a_hot_key(spark, no_broadcasts, s
     assert largest <= 6400 / 2
 
 
+def test_the_cube_equals_a_plain_one_for_members_of_few_and_of_many_cells(spark):
+    chance = random.Random(2)
+    members = [0] * 150 + [None] * 20 + [chance.randrange(1, 150) for _ in range(450)]
+    visits = [(*chance.choices([1, 2, None], k=3), member) for member in members]
+    rows = frame(spark, "a int, b int, c int, member int", visits)
+    subset = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in "abc"])
+    plain = rows.cube("a", "b", "c").agg(subset, F.count("*"), F.count_distinct("member"))
+    assert_rows(cube_with_distinct(rows, ["a", "b", "c"], "member"), tuples(plain))
+
+
 def test_linked_groups_follow_long_chains_and_large_stars(spark):
     chance = random.Random(3)
     chain = [(item, f"link {item + step}") for item in range(300) for step in (0, 1)]

@@ -1,7 +1,7 @@
 """Every job of the library, by the area that it belongs to."""
 
 from landfall.models import climate_zones, flows, forecast, travellers
-from landfall.plans import backfill, exports, ingest, merges, monthly, publish, star
+from landfall.plans import backfill, exports, ingest, merges, monthly, publish, star, stored
 from landfall.profiling import inference, missing, summaries
 from landfall.quality import conflicts, deliveries, dictionary, keys
 from landfall.reports import (
@@ -27,6 +27,10 @@ JOBS_BY_AREA = {
         star.state_dimension_load,
         star.visa_type_dimension_load,
     ),
+    "Using the stored star": (
+        stored.stored_star_check,
+        stored.star_query,
+    ),
     "Loading deliveries": (
         ingest.sas_file_ingest,
         ingest.arrivals_csv_ingest,

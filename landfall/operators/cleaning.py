@@ -54,10 +54,12 @@ class CleaningRule:
         return rows
 
 
+# Occupation, update flag and service number are missing in over 90 % of the arrivals.
 ARRIVAL_RULE = CleaningRule(sparse_columns=("occup", "entdepu", "insnum"), drop_blank_rows=True)
 
 TEMPERATURE_RULE = CleaningRule(required=("average_temperature",), key=schemas.TEMPERATURE_KEY)
 
+# The five figures that a city must have.
 DEMOGRAPHICS_RULE = CleaningRule(
     required=(
         "male_population",
@@ -69,6 +71,7 @@ DEMOGRAPHICS_RULE = CleaningRule(
     key=schemas.DEMOGRAPHICS_KEY,
 )
 
+# Over 80 % of the airports have no IATA code.
 AIRPORT_RULE = CleaningRule(sparse_columns=("iata_code",), key=schemas.AIRPORT_KEY)
 
 # Under the usual key all airports without codes collapse into one; this key keeps them apart.

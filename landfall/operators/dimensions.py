@@ -13,6 +13,10 @@ from landfall.functions.text import plain_form
 from landfall.operators import climate
 from landfall.operators.frames import or_zero
 
+CALENDAR_COLUMNS = """
+    arrdate string, arrival_day int, arrival_week int, arrival_month int, arrival_year int,
+    arrival_weekday int, id bigint
+"""
 CALENDAR_PARTITIONS = ("arrival_year", "arrival_month", "arrival_week")
 
 VISA_TYPE_KEY = ("visatype", "i94visa")

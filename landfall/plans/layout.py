@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.checks import check_not_empty
-from landfall.operators.dimensions import CALENDAR_PARTITIONS
+from landfall.operators.dimensions import CALENDAR_COLUMNS, CALENDAR_PARTITIONS
 from landfall.operators.frames import join_nulls_equal
 from landfall.sources.storage import read_table, write_table
 from landfall.workspace import output_folder
@@ -13,16 +13,24 @@ from landfall.workspace import output_folder
 
 @dataclass(frozen=True)
 class StarTable:
-    """A stored table: the name it is checked under, its folder and its partition columns."""
+    """A stored table: the name it is checked under, its folder and its partition columns.
+
+    A partitioned table declares its ``columns``, because without rows it has no file to tell them.
+    """
 
     name: str
     folder: str
     partition_by: tuple[str, ...] = ()
+    columns: str | None = None
 
     def path(self, output_dir: str) -> str:
         """The table's folder inside ``output_dir``."""
         return f"{output_dir.rstrip('/')}/{self.folder}"
 
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The stored rows."""
+        return spark.read.load(self.path(output_dir), "parquet", self.columns)
+
     def arranged(self, frame: DataFrame) -> DataFrame:
         """``frame`` laid out so that each partition folder gets a single file."""
         if not self.partition_by:
@@ -48,13 +56,29 @@ class StarTable:
         self.arranged(unseen).write.mode("append").partitionBy(*self.partition_by).parquet(path)
 
 
+# The names and folders of the stored tables.
 FACT = StarTable("t_immigration_fact", "immigration_fact.parquet")
 FACT_BY_MONTH = StarTable("t_immigration_fact_by_month", "immigration_fact_by_month")
 FACT_BY_DELIVERY = StarTable("t_immigration_fact_by_delivery", "immigration_fact_by_delivery")
 STREAMED_FACT = StarTable("t_immigration_fact_streamed", "immigration_fact_streamed")
-CALENDAR = StarTable("t_immigration_calendar", "immigration_calendar", CALENDAR_PARTITIONS)
+CALENDAR = StarTable(
+    "t_immigration_calendar", "immigration_calendar", CALENDAR_PARTITIONS, CALENDAR_COLUMNS
+)
 COUNTRY = StarTable("t_country", "country")
 US_DEMOGRAPHICS = StarTable("t_us_demographics", "demographics")
 US_STATES = StarTable("t_us_states", "states")
 AIR_TRAFFIC = StarTable("t_air_traffic", "air_traffic")
 VISA_TYPE = StarTable("t_visa_type", "visa_type")
+
+TABLES = (
+    FACT,
+    FACT_BY_MONTH,
+    FACT_BY_DELIVERY,
+    STREAMED_FACT,
+    CALENDAR,
+    COUNTRY,
+    US_DEMOGRAPHICS,
+    US_STATES,
+    AIR_TRAFFIC,
+    VISA_TYPE,
+)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.crosscheck import statement
 from landfall.operators.sampling import sample_strata
 from landfall.plans.exports import arrivals_sample
 from landfall.reports.dashboard import approx_distinct_admissions
@@ -15,20 +16,6 @@ from landfall.sources.catalog import ARRIVALS
 from tests.compare import assert_rows, run_sql, tuples
 from tests.made_up import write_parquet
 
-EXACT_ADMISSIONS = """
-    SELECT i94res, coalesce(i94mon, 0)::INT, count(*), count(DISTINCT admnum)
-    FROM i94_arrivals
-    WHERE admnum > 0 AND NOT isnan(i94res) AND i94mon IN (FROM range(1, 13))
-    GROUP BY GROUPING SETS ((i94res, i94mon), (i94res))
-"""
-
-TEMPERATURES_BY_COUNTRY = """
-    SELECT country, list(average_temperature)
-    FROM city_temperatures
-    WHERE NOT isnan(average_temperature)
-    GROUP BY country
-"""
-
 
 def test_a_sample_has_one_percent_of_each_monthly_file_unchanged(spark, source_dir):
     raw, sample = ARRIVALS.read(spark, source_dir), arrivals_sample(spark, source_dir)
@@ -66,7 +53,7 @@ def test_the_fraction_lies_above_zero_and_up_to_one(spark):
 
 
 def test_few_admissions_are_counted_exactly(spark, source_dir):
-    exact = run_sql(EXACT_ADMISSIONS, source_dir)
+    exact = run_sql(statement("exact_distinct_admissions"), source_dir)
     assert_rows(approx_distinct_admissions(spark, source_dir), tuples(exact))
 
 
@@ -84,7 +71,7 @@ def test_many_admissions_are_estimated_closely_and_regardless_of_repeats(spark,
 
 
 def test_estimated_quartiles_are_real_values_of_nearly_the_right_rank(spark, source_dir):
-    exact = dict(tuples(run_sql(TEMPERATURES_BY_COUNTRY, source_dir)))
+    exact = dict(tuples(run_sql(statement("temperatures_by_country"), source_dir)))
     found = approx_temperature_quartiles(spark, source_dir).collect()
     assert len(found) == len(exact)
     for row in found:

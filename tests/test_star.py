@@ -1,11 +1,13 @@
 """Building the star from a small set of made-up files in their native formats."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from landfall.operators.checks import DataQualityError
 from landfall.plans import star
+from landfall.plans.stored import star_query, stored_star_check
 from landfall.profiling.missing import sparse_column_drop
 from landfall.quality.dictionary import arrival_dictionary_check
 from landfall.reports.destinations import arrivals_by_state_demographics
@@ -117,6 +119,38 @@ def test_demographics_and_airports_are_cleaned_and_renamed(spark, star_dir):
     )
 
 
+def test_the_stored_tables_answer_sql(spark, star_dir):
+    sql = """
+        SELECT country_name, arrival_week, count(*)
+        FROM t_immigration_fact
+        JOIN t_immigration_calendar USING (arrdate)
+        JOIN t_country ON country_code = country_residence_code
+        GROUP BY ALL
+    """
+    assert_rows(star_query(spark, star_dir, sql), [("Coldia", 53, 2), ("Warmia, Upper", 17, 1)])
+
+
+def test_a_freshly_loaded_star_passes_all_checks(spark, source_dir, tmp_path):
+    star.star_schema_load(spark, source_dir, str(tmp_path))
+    verdicts = stored_star_check(spark, str(tmp_path), strict=True)
+    assert_rows(verdicts.select("failed_rows"), [(0,)] * 8)
+
+
+def test_tables_that_drifted_apart_fail_their_checks(spark, star_dir, empty_dir, tmp_path):
+    folder = shutil.copytree(star_dir, f"{tmp_path}/star")
+    star.calendar_dimension_load(spark, empty_dir, folder)
+    spark.read.parquet(f"{star_dir}/country").write.parquet(f"{folder}/country", "append")
+    assert_rows(
+        stored_star_check(spark, folder).where("failed_rows > 0"),
+        [
+            ("t_country", "unique by country_code, country_name", 3),
+            ("t_immigration_fact", "linked to t_immigration_calendar", 4),
+        ],
+    )
+    with pytest.raises(DataQualityError, match="4 rows are not linked to t_immigration_calendar"):
+        stored_star_check(spark, folder, strict=True)
+
+
 def test_a_load_replaces_earlier_output_and_reports_what_it_removed(
     spark, odd_dir, native_dir, tmp_path, log_lines
 ):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.geo import cartesian_km, great_circle_km
+from landfall.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
 from landfall.operators.frames import count_by, union_all
 from landfall.operators.lookup import Lookup
 from landfall.workspace import materialize
@@ -51,8 +51,10 @@ def nearest_site(
         side /= _PARTS_PER_AXIS
         probes = materialize(_promising_parts(probes, unsearched.table, side, radius_km))
 
-    distance = great_circle_km(F.col("position"), F.col("site"))
-    near = union_all(pairs).withColumn("distance_km", distance)
+    # Half of the pairs lie too far apart from north to south, which takes no trigonometry to see.
+    north_south = F.radians(F.expr("abs(position.latitude - site.latitude)")) * EARTH_RADIUS_KM
+    possible = union_all(pairs).where(north_south <= radius_km + _TIE_MARGIN_KM)
+    near = possible.withColumn("distance_km", great_circle_km(F.col("position"), F.col("site")))
     ranked = F.struct(F.round(F.col("distance_km") * 1000), "label", "distance_km")
     return (
         near.where(F.col("distance_km") <= radius_km)

@@ -89,5 +89,8 @@ def sas_file_ingest(spark: SparkSession, sas_dir: str, output_dir: str | None =
 
     The output folder is a source folder for the other jobs, which then needn't decode SAS again.
     """
-    arrivals = read_sas(spark, sas_dir, ARRIVALS.schema)
-    return write_table(arrivals, f"{output_folder(spark, output_dir)}/{ARRIVALS.name}.parquet")
+    funnel = Funnel("SAS files")
+    arrivals = funnel.count(read_sas(spark, sas_dir, ARRIVALS.schema), "rows read")
+    stored = write_table(arrivals, f"{output_folder(spark, output_dir)}/{ARRIVALS.name}.parquet")
+    funnel.report()
+    return stored

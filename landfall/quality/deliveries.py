@@ -10,7 +10,7 @@ from landfall.functions.dates import arrival_date, filed_on, is_dated
 from landfall.functions.missing import nan_to_null
 from landfall.functions.numbers import is_whole_between
 from landfall.functions.text import parse_json_object
-from landfall.operators.frames import count_by, labelled, union_all
+from landfall.operators.frames import labelled, share_within, union_all
 from landfall.operators.lookup import Lookup
 from landfall.settings import REPORTING_YEAR
 from landfall.sources.catalog import ARRIVALS, DATA_SETS, Source
@@ -91,14 +91,13 @@ def monthly_delivery_drift(
     counts = rows.groupingSets(
         [["month", name] for name in DRIFT_COLUMNS], "month", *DRIFT_COLUMNS
     ).agg(column_name.alias("column_name"), F.count("*").alias("n"))
-    shares = counts.join(count_by(rows, "month", name="month_rows"), "month")
+    shares = counts.withColumn("share", share_within("n", "month", "column_name"))
 
     # A share takes part in two comparisons: as "now" in its own month, as "before" in the next.
     sides = shares.selectExpr(
         "column_name",
         *DRIFT_COLUMNS,
-        "stack(2, month, n / month_rows, 0D, month + 1, 0D, n / month_rows)"
-        " AS (file_month, now, before)",
+        "stack(2, month, share, 0D, month + 1, 0D, share) AS (file_month, now, before)",
     )
     per_value = sides.groupBy("file_month", "column_name", *DRIFT_COLUMNS).agg(
         F.sum("now").alias("now"), F.sum("before").alias("before")

@@ -27,11 +27,17 @@ def read_sas(
     the cluster. Names match in any case; unknown columns are ignored and absent ones are null.
     SAS stores every number as a double and pads text with blanks: columns declared as 64-bit
     integers are converted, trailing blanks are lost, and blank text is null.
+
+    Tasks open the files through Arrow, which reaches mounted folders, HDFS and the common object
+    stores with its own credentials.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.sas7bdat").load(path)
+    reader = spark.read.options(pathGlobFilter="*.sas7bdat", recursiveFileLookup=True)
+    listing = reader.format("binaryFile").load(path)
+    total_bytes = listing.agg(F.sum("length")).first()[0]
+    if not total_bytes:
+        raise FileNotFoundError(f"There is no .sas7bdat file in {path}")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(bytes_per_range))
     ranges = listing.select("path", F.explode(starts).alias("start"))
-    total_bytes = listing.agg(F.sum("length")).first()[0] or 0
     tasks = max(total_bytes // bytes_per_range + 1, spark.sparkContext.defaultParallelism)
 
     ids = [field.name for field in schema if isinstance(field.dataType, T.LongType)]

@@ -52,6 +52,12 @@ def test_converted_sas_files_serve_as_a_source_folder(spark, tmp_path):
     assert_rows(arrivals.select(*SAS_RESULT), [(*row[:3], None) for row in SAS_ROWS])
 
 
+def test_a_folder_without_sas_files_does_not_empty_the_output(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no .sas7bdat file"):
+        sas_file_ingest(spark, str(tmp_path), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_sas_file_that_was_cut_off_is_an_error(spark, tmp_path):
     path = Path(SasWriter().write(tmp_path / "cut.sas7bdat", SAS_COLUMNS, SAS_ROWS))
     path.write_bytes(path.read_bytes()[:-PAGE_SIZE])

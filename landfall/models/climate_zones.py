@@ -127,6 +127,10 @@ def _squared_distances(centres: Iterable[list[float]]) -> Column:
 
 
 def city_climate_clusters(spark: SparkSession, source_dir: str, zones: int = 5) -> DataFrame:
-    """Learn climate zones from the cities' twelve monthly mean temperatures."""
+    """Learn climate zones from the cities' twelve monthly mean temperatures.
+
+    Unlike bands of mean temperature, these tell steady climates from those with strong seasons.
+    Zones are numbered from the coldest, and ``distance`` says how untypical a city is of its own.
+    """
     profiles = seasonal_profiles(TEMPERATURES.read(spark, source_dir))
     return cluster_profiles(profiles, zones).drop("profile")

@@ -82,12 +82,20 @@ def fit_plane(points: DataFrame, target: str, first: str, second: str) -> DataFr
 def origin_state_flow_completion(
     spark: SparkSession, source_dir: str, steps: int = 10
 ) -> DataFrame:
-    """Estimate full country-to-state flows by sharing out arrivals that lack one of the two."""
+    """Estimate full country-to-state flows by sharing out arrivals that lack one of the two.
+
+    Counting only complete records would understate the markets that fill in their forms worst.
+    ``estimated`` corrects ``observed`` for that, in ``steps`` refinements.
+    """
     return complete_flows(count_flows(ARRIVALS.read(spark, source_dir)), steps)
 
 
 def arrival_flow_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit the log size of country-to-state flows on home temperature and log state population."""
+    """Fit the log size of country-to-state flows on home temperature and log state population.
+
+    It shows whether climate still matters once the size of the destination is allowed for.
+    ``points`` counts the flows for which both are known.
+    """
     homes = climate.home_temperatures(
         COUNTRY_CODES.read(spark, source_dir), TEMPERATURES.read(spark, source_dir)
     )

@@ -113,7 +113,11 @@ def delivery_backfill(
     output_dir: str | None = None,
     side_by_side: int = SIDE_BY_SIDE,
 ) -> DataFrame:
-    """Load every arrival file of a folder in name order, skipping those loaded by earlier runs."""
+    """Load every arrival file of a folder in name order, skipping those loaded by earlier runs.
+
+    Each file becomes a partition of a fact table and adds its dates to the calendar. Returns for
+    each its ``rows_read``, its ``rows_stored`` after cleaning and the ``new_dates`` it brought.
+    """
     names = files.list_names(spark, deliveries_dir)
     backfill = Backfill(spark, output_folder(spark, output_dir))
     backfill.load({name: files.resolve(deliveries_dir, name) for name in names}, side_by_side)

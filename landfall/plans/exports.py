@@ -20,7 +20,11 @@ from landfall.workspace import output_folder, run_together
 def arrivals_csv_export(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the raw arrivals as CSV with whole numbers, and return them as read back from it."""
+    """Write the raw arrivals as CSV with whole numbers, and return them as read back from it.
+
+    This is for tools that read neither SAS nor Parquet. Numbers are rounded down, and become empty
+    if they are NaN or don't fit 64 bits. No row is dropped and no text is changed.
+    """
     raw = ARRIVALS.read(spark, source_dir)
     whole = {field.name: floor_to_long(field.name) for field in raw.schema if is_floating(field)}
     return write_csv(raw.withColumns(whole), f"{output_folder(spark, output_dir)}/arrivals_csv")
@@ -33,7 +37,11 @@ def arrivals_sample(
     fraction: float = 0.01,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw a repeatable ``fraction`` of every monthly file, store it as CSV and return it."""
+    """Draw a repeatable ``fraction`` of every monthly file, store it as CSV and return it.
+
+    The sample is small enough to explore on a laptop. Its size is rounded up for each month, so
+    even a month with a single stray row shows in it.
+    """
     sample = sample_strata(ARRIVALS.read(spark, source_dir), ["i94yr", "i94mon"], fraction, seed)
     return write_csv(sample, f"{output_folder(spark, output_dir)}/arrivals_sample")
 
@@ -41,7 +49,11 @@ def arrivals_sample(
 def arrivals_wide_table(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return one flat row per arrival with its home climate and state population."""
+    """Store and return one flat row per arrival with its home climate and state population.
+
+    Analysts can group it without any join, and so without multiplying arrivals by accident. Of a
+    code's several names, one with a temperature is preferred.
+    """
     homes = climate.home_temperatures(
         COUNTRY_CODES.read(spark, source_dir), TEMPERATURES.read(spark, source_dir)
     )

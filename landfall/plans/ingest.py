@@ -32,7 +32,10 @@ def delivered_rows(
 def demographics_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Read delivered city figures, clean them, and store and return the demographics dimension."""
+    """Read delivered city figures, clean them, and store and return the demographics dimension.
+
+    A city keeps one row per race: the first delivered one that has all five required figures.
+    """
     funnel = Funnel(DEMOGRAPHICS.delivery)
     rows = delivered_rows(spark, source_dir, DEMOGRAPHICS, funnel)
     dimension = dimensions.demographics_dimension(DEMOGRAPHICS_RULE.apply(rows, LINE_ORDER, funnel))
@@ -44,7 +47,10 @@ def demographics_load(
 def air_traffic_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Read delivered airports, drop repeats, and store and return the air traffic dimension."""
+    """Read delivered airports, drop repeats, and store and return the air traffic dimension.
+
+    Listings repeat if they agree in GPS code and local code, also when both codes are missing.
+    """
     funnel = Funnel(AIRPORTS.delivery)
     rows = delivered_rows(spark, source_dir, AIRPORTS, funnel)
     dimension = dimensions.air_traffic_dimension(AIRPORT_RULE.apply(rows, LINE_ORDER, funnel))
@@ -56,7 +62,11 @@ def air_traffic_load(
 def temperature_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read delivered temperatures, and store and return one measured row per city and date."""
+    """Read delivered temperatures, and store and return one measured row per city and date.
+
+    Rows without a temperature go before repeats are looked for, so an empty early line never hides
+    a later measurement.
+    """
     funnel = Funnel(TEMPERATURES.delivery)
     rows = delivered_rows(spark, source_dir, TEMPERATURES, funnel)
     clean = TEMPERATURE_RULE.apply(rows, LINE_ORDER, funnel).drop(*LINE_ORDER)

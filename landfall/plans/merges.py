@@ -110,5 +110,8 @@ def merge_filings(filings: DataFrame, output_dir: str) -> DataFrame:
 def arrival_filings_merge(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the arrivals of a source folder into the stored table of current records."""
+    """Merge the arrivals of a source folder into the stored table of current records.
+
+    Unlike the fact table, this one has each record only once, as it was last filed.
+    """
     return merge_filings(ARRIVALS.read(spark, source_dir), output_folder(spark, output_dir))

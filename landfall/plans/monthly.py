@@ -92,12 +92,19 @@ class MonthlyFact:
 def fact_monthly_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store all arrivals as a fact table partitioned by monthly file, and return it."""
+    """Store all arrivals as a fact table partitioned by monthly file, and return it.
+
+    This is the first load of the table that ``fact_monthly_reload`` then maintains.
+    """
     return MonthlyFact(output_folder(spark, output_dir)).load(ARRIVALS.read(spark, source_dir))
 
 
 def fact_monthly_reload(
     spark: SparkSession, source_dir: str, output_dir: str, year: int, month: int
 ) -> DataFrame:
-    """Load or replace one month of the partitioned fact table; return the rows of every month."""
+    """Load or replace one month of the partitioned fact table; return the rows of every month.
+
+    Records are filed for weeks after their month. Reloading that month takes them in without
+    rewriting the rest, and doing so again changes nothing.
+    """
     return MonthlyFact(output_dir).reload(ARRIVALS.read(spark, source_dir), year, month)

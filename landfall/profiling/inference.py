@@ -86,7 +86,11 @@ def infer_whole_columns(frame: DataFrame) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Infer the column types of each delivered temperature and demographics file."""
+    """Infer the column types of each delivered temperature and demographics file.
+
+    Every value is looked at. A file whose ``inferred_type`` differs from the declared one will have
+    lines rejected, and its counts show how many values are to blame.
+    """
     return union_all(
         labelled(infer_csv_types(s.read_delivery(spark, source_dir), s.separator), s.delivery)
         for s in (TEMPERATURES, DEMOGRAPHICS)
@@ -94,5 +98,8 @@ def csv_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def integer_column_inference(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the floating-point arrival columns that can be read as whole numbers without loss."""
+    """Find the floating-point arrival columns that can be read as whole numbers without loss.
+
+    SAS stores codes and counts as doubles. One value that is ``not_whole`` keeps a column so.
+    """
     return infer_whole_columns(ARRIVALS.read(spark, source_dir))

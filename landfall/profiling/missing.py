@@ -39,7 +39,10 @@ def sparse_columns(frame: DataFrame, threshold: float) -> list[str]:
 
 
 def missing_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the missing values in every column of the four data sets."""
+    """Count the missing values in every column of the four data sets.
+
+    This is the first look at new data, and what the cleaning rules rest on.
+    """
     return union_all(
         labelled(missing_by_column(source.read(spark, source_dir)), source.name)
         for source in DATA_SETS
@@ -47,7 +50,10 @@ def missing_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def missing_value_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cells of a heatmap of missing arrival values, by arrival date and column."""
+    """The cells of a heatmap of missing arrival values, by arrival date and column.
+
+    It tells a column that is always sparse from one that was lost on certain days.
+    """
     return missing_by_column(ARRIVALS.read(spark, source_dir), arrival_date())
 
 

@@ -100,17 +100,27 @@ def first_rows(frame: DataFrame, rows: int) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, source_dir: str, source: str = ARRIVALS.name) -> DataFrame:
-    """Describe every numeric column of a raw source, with exact quartiles."""
+    """Describe every numeric column of a raw source, with exact quartiles.
+
+    Implausible values are included on purpose: the extremes are where they show.
+    """
     return describe_numbers(source_named(source).read(spark, source_dir))
 
 
 def text_summary(spark: SparkSession, source_dir: str, source: str = AIRPORTS.name) -> DataFrame:
-    """Describe every text column of a raw source."""
+    """Describe every text column of a raw source.
+
+    ``n`` counts its values and ``top_value`` is the commonest. Case and padding make values
+    distinct, so variant spellings show as a high ``distinct_values``.
+    """
     return describe_text(source_named(source).read(spark, source_dir))
 
 
 def source_preview(
     spark: SparkSession, source_dir: str, source: str = ARRIVALS.name, rows: int = 5
 ) -> DataFrame:
-    """The first raw rows of a source, the same ones however the table is stored."""
+    """The first raw rows of a source, the same ones however the table is stored.
+
+    Rows are ordered by all their columns in turn.
+    """
     return first_rows(source_named(source).read(spark, source_dir), rows)

@@ -14,7 +14,11 @@ from landfall.sources.catalog import AIRPORTS, ARRIVALS, COUNTRY_CODES, DEMOGRAP
 
 
 def country_name_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List residence countries that miss their temperature, with the closest known spelling."""
+    """List residence countries that miss their temperature, with the closest known spelling.
+
+    This is the work list for correcting the code list, and ``arrivals`` tells what each correction
+    is worth. ``distance`` counts edits, and is 0 where only case or padding differ.
+    """
     known = Lookup.of(climate.measured_countries(TEMPERATURES.read(spark, source_dir)))
     names = climate.country_names(COUNTRY_CODES.read(spark, source_dir)).dropna()
     unmatched = known.attach_to(names, ["country_name"], "anti")
@@ -27,7 +31,11 @@ def country_name_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demographics_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find cities whose population figures contradict each other, with the rows concerned."""
+    """Find cities whose population figures contradict each other, with the rows concerned.
+
+    The ``problem`` is "sex_total" if men and women don't add up to the total, "part_exceeds_total"
+    if some group is larger than it, and "totals_disagree" if the city's rows give different totals.
+    """
     rows_by_problem = """map(
         'sex_total',
         count_if(bigint(male_population) + female_population != total_population),

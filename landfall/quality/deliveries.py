@@ -46,7 +46,11 @@ def audit_lines(lines: DataFrame, source: Source) -> DataFrame:
 
 
 def delivery_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count blank, repeated-header, malformed and well-formed lines in every delivered file."""
+    """Count blank, repeated-header, malformed and well-formed lines in every delivered file.
+
+    Run it before loading, to catch files that were cut off or pasted together. Only the structure
+    is judged: a well-formed line may still hold an unreadable value.
+    """
 
     def audit(source: Source) -> DataFrame:
         lines = source.read_delivery(spark, source_dir)
@@ -56,7 +60,11 @@ def delivery_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def filing_delay_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how late each month's arrivals are filed, to decide when a month must be reloaded."""
+    """Show how late each month's arrivals are filed, to decide when a month must be reloaded.
+
+    Delays are days from arrival to filing; ``undated`` rows have no readable filing date. Rows
+    ``in_other_file`` came in a monthly file other than that of their arrival.
+    """
     dated = ARRIVALS.read(spark, source_dir).where(is_dated("arrdate"))
     filings = dated.select("i94yr", "i94mon", arrival_date(), filed_on())
     in_own_file = "i94yr <=> year(arrival_date) AND i94mon <=> month(arrival_date)"

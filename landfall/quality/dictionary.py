@@ -104,7 +104,10 @@ def arrival_dictionary_check(
 
 
 def declared_length_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find text too long for the declared column widths, before a warehouse rejects it."""
+    """Find text too long for the declared column widths, before a warehouse rejects it.
+
+    Lengths are in characters, padding included.
+    """
     return union_all(
         labelled(overlong_values(s.read(spark, source_dir), DECLARED_LENGTHS[s.name]), s.name)
         for s in (DEMOGRAPHICS, AIRPORTS)

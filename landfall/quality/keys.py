@@ -68,7 +68,11 @@ def check_key(frame: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 
 def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Account for every row that cleaning removes from each data set, in one scan of each."""
+    """Account for every row that cleaning removes from each data set, in one scan of each.
+
+    Rows go first for missing values, then as repeats of a key. Nothing is stored, so this can run
+    ahead of a load.
+    """
     return union_all(
         labelled(account_for_cleaning(source.read(spark, source_dir), rule), source.name)
         for source, rule in _RULES
@@ -76,7 +80,11 @@ def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Test whether each source's natural key could serve as a primary key."""
+    """Test whether each source's natural key could serve as a primary key.
+
+    ``repeated_keys`` have several rows. For the ``conflicting_keys`` among them those rows differ,
+    so dropping repeats would lose information.
+    """
     return union_all(
         labelled(check_key(source.read(spark, source_dir), source.key), source.name)
         for source in SOURCES

@@ -43,7 +43,11 @@ def port_airport_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def city_airport_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the open airports of each US city against its population."""
+    """Count the open airports of each US city against its population.
+
+    An airport belongs to a city if it lies in the same state and its municipality has the city's
+    name, apart from case and padding. Repeated listings of an ident count once.
+    """
     place = ["region", "town"]
     is_open = "iso_region LIKE 'US-%' AND ident IS NOT NULL AND type IS DISTINCT FROM 'closed'"
     airports = (
@@ -70,7 +74,11 @@ def city_airport_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def airport_nearest_city(
     spark: SparkSession, source_dir: str, radius_km: float = 250.0
 ) -> DataFrame:
-    """Link every airport to the nearest city with a temperature history within ``radius_km``."""
+    """Link every airport to the nearest city with a temperature history within ``radius_km``.
+
+    That gives the airport a climate. Borders don't matter. An airport with unreadable coordinates
+    or without such a city keeps its row, with nulls.
+    """
     listed = AIRPORTS.read(spark, source_dir).select("ident", "coordinates").distinct()
     airports = listed.withColumn("position", parse_coordinates("coordinates"))
     # A place has a lowest temperature if it was ever measured. Positions are parsed once per place.

@@ -26,7 +26,11 @@ def _travel_mode() -> Column:
 
 
 def tourism_dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Arrivals and exact distinct admissions for every subset of month, origin, state and mode."""
+    """Arrivals and exact distinct admissions for every subset of month, origin, state and mode.
+
+    Distinct counts can't be summed over cells, so a dashboard needs each subset ready. It filters
+    on ``grouped_by``, which also tells a left-out dimension from a missing value.
+    """
     arrivals = clean_arrivals(ARRIVALS.read(spark, source_dir)).select(
         F.trunc(arrival_date(), "month").alias("arrival_month"),
         nan_to_null("i94res").alias("country_code"),

@@ -23,7 +23,11 @@ def _per_state(arrivals: DataFrame) -> DataFrame:
 
 
 def arrivals_by_state_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Relate each state's arrivals to its city population, counting no arrival or city twice."""
+    """Relate each state's arrivals to its city population, counting no arrival or city twice.
+
+    The figures are sums over the listed cities, not the whole state, and ``mean_age`` weighs their
+    median ages by population. Unknown states stay, so the arrivals add up to all.
+    """
     arrivals = _per_state(clean_arrivals(ARRIVALS.read(spark, source_dir)))
     states = population.states(population.cities(DEMOGRAPHICS.read(spark, source_dir)))
     return arrivals.join(states, "state_code", "left").select(
@@ -39,7 +43,10 @@ def arrivals_by_state_demographics(spark: SparkSession, source_dir: str) -> Data
 
 
 def state_race_composition(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roll the population groups of cities up to states, beside each state's arrivals."""
+    """Roll the population groups of cities up to states, beside each state's arrivals.
+
+    Groups overlap, so ``share`` is of the sum of all groups rather than of the population.
+    """
     complete = DEMOGRAPHICS_RULE.complete_rows(DEMOGRAPHICS.read(spark, source_dir))
     groups = (
         complete.dropna(subset=[*population.CITY_KEY, "race", "count"])

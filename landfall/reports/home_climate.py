@@ -24,7 +24,11 @@ def _per_residence(arrivals: DataFrame, *other_keys: str) -> DataFrame:
 
 
 def arrivals_by_climate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count arrivals and their countries by the climate at home: cold, mild, warm or unknown."""
+    """Count arrivals and their countries by the climate at home: cold, mild, warm or unknown.
+
+    A country is mild from a mean land temperature of 8 degrees Celsius, and warm from 16. It is
+    unknown if its code or name finds no readings, so the shares cover all arrivals.
+    """
     per_code = _per_residence(clean_arrivals(ARRIVALS.read(spark, source_dir)))
     return (
         per_code.join(read_home_temperatures(spark, source_dir), "country_code", "left")
@@ -62,7 +66,11 @@ def climate_arrival_correlation(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def state_origin_climate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Set the mean home temperature of each state's visitors beside that of all visitors."""
+    """Set the mean home temperature of each state's visitors beside that of all visitors.
+
+    Every arrival ``with_temperature`` weighs the same. A state whose ``origin_temperature`` lies
+    above the overall one draws its visitors from warmer countries than others do.
+    """
     flows = _per_residence(ARRIVALS.read(spark, source_dir), "i94addr")
     per_state = materialize(
         flows.join(read_home_temperatures(spark, source_dir), "country_code", "left")
@@ -84,7 +92,11 @@ def state_origin_climate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def home_season_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Set each country's arrivals per calendar month beside its usual temperature in that month."""
+    """Set each country's arrivals per calendar month beside its usual temperature in that month.
+
+    It shows whether people travel in their own winter or summer. ``share`` is of the country's
+    dated arrivals, with all years taken together.
+    """
     raw = ARRIVALS.read(spark, source_dir)
     dated = raw.where(is_dated("arrdate")).dropna(subset="i94res")
     monthly = _per_residence(dated.withColumn("month", F.month(arrival_date())), "month")

@@ -16,7 +16,10 @@ def _read_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_origins_per_state(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
-    """Name the leading residence countries of each state's visitors; the smaller code wins ties."""
+    """Name the leading residence countries of each state's visitors; the smaller code wins ties.
+
+    ``share`` is of all the state's visitors whose residence is known, not just of those listed.
+    """
     raw = ARRIVALS.read(spark, source_dir)
     pairs = raw.selectExpr("i94addr AS state_code", "i94res AS country_code").dropna()
     ranking = Window.partitionBy("state_code").orderBy(F.desc("arrivals"), "country_code")
@@ -33,7 +36,11 @@ def top_origins_per_state(spark: SparkSession, source_dir: str, top: int = 5) ->
 def country_monthly_growth(
     spark: SparkSession, source_dir: str, year: int = REPORTING_YEAR
 ) -> DataFrame:
-    """Track each residence country's arrivals, growth and running total through twelve months."""
+    """Track each residence country's arrivals, growth and running total through twelve months.
+
+    Months without arrivals appear with 0. ``growth`` is the change relative to the month before,
+    and null in January and after an empty month.
+    """
     in_year = ARRIVALS.read(spark, source_dir).where(is_dated("arrdate", *year_bounds(year)))
     counts = count_by(
         in_year.dropna(subset="i94res"),

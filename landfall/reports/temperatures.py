@@ -14,7 +14,10 @@ CITY = ("city", "country")
 
 
 def country_decade_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Summarize land temperature by country and decade, with the change from the decade before."""
+    """Summarize land temperature by country and decade, with the change from the decade before.
+
+    Every reading weighs the same, so look at ``cities`` too: a mean also moves when cities join.
+    """
     readings = climate.city_readings(TEMPERATURES.read(spark, source_dir))
     decades = readings.groupBy("country", F.expr("year(dt) - year(dt) % 10 AS decade")).agg(
         F.count("*").alias("readings"),
@@ -29,7 +32,11 @@ def country_decade_temperature(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def city_warming_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate how fast each city has warmed, from the years in which all months have readings."""
+    """Estimate how fast each city has warmed, from the years in which all months have readings.
+
+    ``degrees_per_century`` is the least-squares slope through at least two such years. Partial
+    years are left out, because a missing winter would look like warming.
+    """
     years = (
         climate.city_readings(TEMPERATURES.read(spark, source_dir))
         .groupBy(*CITY, F.year("dt").alias("year"))
@@ -53,7 +60,11 @@ def city_warming_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def city_temperature_outliers(
     spark: SparkSession, source_dir: str, limit: float = 5.0, min_readings: int = 3
 ) -> DataFrame:
-    """Find readings over ``limit`` degrees from the median of their city and calendar month."""
+    """Find readings over ``limit`` degrees from the median of their city and calendar month.
+
+    Such readings distort country means. The median isn't moved by them, but it takes
+    ``min_readings`` values to be trusted.
+    """
     same_season = Window.partitionBy(*CITY, F.month("dt"))
     compared = climate.city_readings(TEMPERATURES.read(spark, source_dir)).withColumns(
         {
@@ -66,7 +77,11 @@ def city_temperature_outliers(
 
 
 def temperature_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the runs of months without a measurement inside each city's history."""
+    """List the runs of months without a measurement inside each city's history.
+
+    Absent rows and missing temperatures count alike. Both ends of a gap are the first day of a
+    month.
+    """
     measured = TEMPERATURE_RULE.complete_rows(TEMPERATURES.read(spark, source_dir))
     months = measured.select(*CITY, F.trunc("dt", "month").alias("month")).dropna().distinct()
     following = F.lead("month").over(Window.partitionBy(*CITY).orderBy("month"))

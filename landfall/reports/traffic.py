@@ -12,7 +12,11 @@ from landfall.sources.catalog import ARRIVALS
 
 
 def arrivals_by_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count arrivals by year, month and weekday; those without a date form a row of nulls."""
+    """Count arrivals by year, month and weekday; those without a date form a row of nulls.
+
+    A month has four or five of each weekday, so compare ``arrivals_per_day`` rather than the
+    totals.
+    """
     daily = count_by(clean_arrivals(ARRIVALS.read(spark, source_dir)), arrival_date())
     return (
         daily.groupBy(

@@ -18,7 +18,11 @@ OLDEST_PLAUSIBLE_AGE = 120
 
 
 def arrival_dates_decode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Turn the day numbers and text dates of every arrival into real dates and durations."""
+    """Turn the day numbers and text dates of every arrival into real dates and durations.
+
+    ``stay_days`` runs from arrival to departure and ``allowed_days`` to the end of the admission.
+    An unreadable date becomes null and never costs the row.
+    """
     decoded = clean_arrivals(ARRIVALS.read(spark, source_dir)).select(
         "cicid",
         dates.arrival_date(),
@@ -59,7 +63,11 @@ def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
 def overstay_rates(
     spark: SparkSession, source_dir: str, as_of: date = date(REPORTING_YEAR, 12, 31)
 ) -> DataFrame:
-    """Report how often visitors due to leave by ``as_of`` left late or have no departure."""
+    """Report how often visitors due to leave by ``as_of`` left late or have no departure.
+
+    The rate is per residence country and visa category, without open-ended admissions. It is an
+    upper bound, since a departure may just not have been recorded.
+    """
     visits = ARRIVALS.read(spark, source_dir).select(
         nan_to_null("i94res").alias("country_code"),
         nan_to_null("i94visa"),
@@ -111,7 +119,10 @@ def visitors_present_daily(
 
 
 def visitor_age_gender_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile the visitors of each visa category by ten-year age group and gender."""
+    """Profile the visitors of each visa category by ten-year age group and gender.
+
+    Impossible ages count under a null ``age_from``. The shares of a category sum to 1.
+    """
     arrivals = clean_arrivals(ARRIVALS.read(spark, source_dir))
     age = F.when(F.col("i94bir").between(0, OLDEST_PLAUSIBLE_AGE), F.floor("i94bir").cast("int"))
     age_from = (age - age % 10).alias("age_from")

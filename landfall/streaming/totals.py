@@ -21,7 +21,10 @@ from landfall.streaming.runner import FILES_PER_BATCH, ChangeLog, large_state, r
 def stream_weekly_port_arrivals(
     spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep arrivals per port and week, from Monday, up to date; late rows count in their week."""
+    """Keep arrivals per port and week, from Monday, up to date; late rows count in their week.
+
+    No week is ever closed, so the counts of past weeks may still rise.
+    """
     dated = read_landing(spark, ARRIVALS, landing_dir, files_per_batch).where(is_dated("arrdate"))
     by_mode = [
         F.count_if(F.col("i94mode") == code).alias(f"by_{mode.lower()}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from landfall.functions.dates import day_number_to_date
-from landfall.operators.cleaning import clean_arrivals
+from landfall.operators.cleaning import ARRIVAL_RULE, clean_arrivals
 from landfall.operators.metrics import Funnel
 
 # The record id and the two columns that link to dimensions, with their names in the fact table.
@@ -22,5 +22,10 @@ def immigration_fact(raw: DataFrame, funnel: Funnel | None = None) -> DataFrame:
     if funnel:
         # Every count in between would cost a copy of each row, so only the two ends are counted.
         return funnel.count(immigration_fact(funnel.count(raw, "rows read")), "complete")
-    arrivals = clean_arrivals(raw).withColumnsRenamed(FACT_NAMES)
-    return arrivals.withColumn("arrdate", day_number_to_date("arrdate").cast("string"))
+    return fact_columns(clean_arrivals(raw))
+
+
+def fact_columns(arrivals: DataFrame) -> DataFrame:
+    """Rows that are known not to be blank, in the columns of the fact table."""
+    renamed = arrivals.drop(*ARRIVAL_RULE.sparse_columns).withColumnsRenamed(FACT_NAMES)
+    return renamed.withColumn("arrdate", day_number_to_date("arrdate").cast("string"))

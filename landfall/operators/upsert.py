@@ -1,9 +1,11 @@
 """Merging delivered rows into a stored table that has one row per key.
 
 The result has one row per key on either side, in the columns of the stored table, and an
-``action``: "inserted", "updated" or "kept". A row wins as a whole, and null keys are equal. The
-delivery is reduced to one row per key before the join, so a key that comes very often can't skew
-it, and each side is shuffled once.
+``action``: "inserted", "updated" or "kept". A row wins as a whole, and null keys are equal.
+
+The delivery is reduced to one row per key before the join, so a key that comes very often can't
+skew it. If its keys are few enough to broadcast, the stored rows that it doesn't touch skip the
+join and aren't shuffled at all. Finding that out reads the delivery a second time.
 """
 
 from collections.abc import Sequence
@@ -13,6 +15,10 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import ColumnOrName
 from landfall.operators.dedupe import keep_last
+from landfall.operators.lookup import Lookup
+
+# Nulls inside the struct _key are equal, and the hash in front of it makes sorting quick.
+_BY_KEY = ["_hash", "_key"]
 
 
 def upsert(
@@ -22,9 +28,8 @@ def upsert(
 
     A key counts as updated if that changes any of its values.
     """
-    pairs = _pair_up(stored, delivered, key, order)
     differs = F.col("new") != F.col("old")
-    return _settle(pairs, stored.columns, replaces=differs, is_update=differs)
+    return _merge(stored, delivered, key, order, replaces=differs, is_update=differs)
 
 
 def upsert_newer(
@@ -35,34 +40,39 @@ def upsert_newer(
     A delivery that comes out of order can't undo a newer one. A key counts as updated whenever it
     is delivered again.
     """
-    pairs = _pair_up(stored, delivered, key, version, F.struct(*version).alias("version"))
-    is_newer = F.col("new.version") > F.col("old.version")
-    return _settle(pairs, stored.columns, replaces=is_newer, is_update=F.col("new").isNotNull())
+    old, new = (rows.withColumn("_version", F.struct(*version)) for rows in (stored, delivered))
+    is_newer, came_again = F.col("new._version") > F.col("old._version"), F.col("new").isNotNull()
+    merged = _merge(old, new, key, ["_version"], replaces=is_newer, is_update=came_again)
+    return merged.drop("_version")
 
 
-def _pair_up(
+def _merge(
     stored: DataFrame,
     delivered: DataFrame,
     key: Sequence[str],
-    order: Sequence[ColumnOrName],
-    *extras: Column,
+    order: Sequence[str],
+    replaces: Column,
+    is_update: Column,
 ) -> DataFrame:
-    """Per ``_key``, the ``old`` and the last ``new`` row, each as its ``values`` and ``extras``."""
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        # Nulls inside a struct are equal. The hash in front of it makes sorting quick.
-        return rows.withColumns({"_hash": F.hash(*key), "_key": F.struct(*key)}).drop(*key)
-
-    by_key = ["_hash", "_key"]
-    row = F.struct(F.struct(*stored.drop(*key).columns).alias("values"), *extras)
-    old = keyed(stored).select(*by_key, row.alias("old"))
-    new = keep_last(keyed(delivered), by_key, order).select(*by_key, row.alias("new"))
-    return old.join(new, by_key, "full")
+    """``replaces`` and ``is_update`` compare a key's ``old`` and ``new`` values, both structs."""
+    stored_rows, delivered_rows = _keyed(stored, key), _keyed(delivered, key)
+    values = F.struct(*stored.drop(*key).columns)
+    old = stored_rows.select(*_BY_KEY, values.alias("old"))
+    new = keep_last(delivered_rows, _BY_KEY, order).select(*_BY_KEY, values.alias("new"))
+
+    hashes = None if stored.isEmpty() else Lookup.of(delivered_rows.select("_hash").distinct())
+    if hashes and hashes.is_small:
+        touched, untouched = (hashes.attach_to(old, ["_hash"], how) for how in ("semi", "anti"))
+        pairs = touched.join(new, _BY_KEY, "full").unionByName(untouched, allowMissingColumns=True)
+    else:
+        pairs = old.join(new, _BY_KEY, "full")
 
-
-def _settle(pairs: DataFrame, columns: list[str], replaces: Column, is_update: Column) -> DataFrame:
     is_new = F.col("old").isNull()
-    winner = F.when(is_new | replaces, F.col("new.values")).otherwise(F.col("old.values"))
+    winner = F.when(is_new | replaces, F.col("new")).otherwise(F.col("old"))
     action = F.when(is_new, "inserted").when(is_update, "updated").otherwise("kept")
     settled = pairs.select("_key", winner.alias("winner"), action.alias("action"))
-    return settled.select("_key.*", "winner.*", "action").select(*columns, "action")
+    return settled.select("_key.*", "winner.*", "action").select(*stored.columns, "action")
+
+
+def _keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.withColumns({"_hash": F.hash(*key), "_key": F.struct(*key)}).drop(*key)

@@ -14,14 +14,14 @@ from landfall.functions.missing import nan_to_null
 from landfall.operators import climate
 from landfall.operators.cleaning import DEMOGRAPHICS_RULE, TEMPERATURE_RULE
 from landfall.operators.dedupe import keep_first
-from landfall.operators.fact import immigration_fact
+from landfall.operators.fact import fact_columns
 from landfall.operators.metrics import Funnel
 from landfall.operators.upsert import upsert, upsert_newer
 from landfall.plans.ingest import delivered_rows
 from landfall.sources.catalog import AIRPORTS, ARRIVALS, DEMOGRAPHICS, TEMPERATURES, Source
 from landfall.sources.deliveries import LINE_ORDER
 from landfall.sources.storage import VersionedTable, empty_table
-from landfall.workspace import output_folder
+from landfall.workspace import materialize, output_folder, run_together
 
 
 def _merge_delivery(
@@ -32,17 +32,19 @@ def _merge_delivery(
     Rows match by the source's key. A table that doesn't exist yet is first stored as ``start``.
     """
     spark = start.sparkSession
-    table = VersionedTable(spark, path)
-    stored = table.read(start.schema)
-    if stored is None:
-        stored = table.write(start)
+    table, funnel = VersionedTable(spark, path), Funnel(source.delivery)
+
+    def read_or_start() -> DataFrame:
+        stored = table.read(start.schema)
+        return table.write(start) if stored is None else stored
+
+    def decode_once() -> DataFrame:
+        rows = delivered_rows(spark, source_dir, source, funnel).dropna(subset=required)
+        return materialize(funnel.count(rows.select(*start.columns, *LINE_ORDER), "complete"))
 
-    funnel = Funnel(source.delivery)
-    rows = delivered_rows(spark, source_dir, source, funnel)
-    delivered = funnel.count(rows.dropna(subset=required), "complete")
-    merged = table.write(upsert(stored, delivered, source.key, LINE_ORDER))
+    stored, delivered = run_together(spark, [read_or_start, decode_once])
     funnel.report()
-    return merged
+    return table.write(upsert(stored, delivered, source.key, LINE_ORDER))
 
 
 def airport_delivery_merge(
@@ -94,8 +96,9 @@ def merge_filings(filings: DataFrame, output_dir: str) -> DataFrame:
     record's id with those three values and the ``action`` of this merge on it.
     """
     funnel = Funnel("filings")
-    rows = immigration_fact(filings, funnel).withColumn("filed_on", filed_on())
-    delivered = funnel.count(rows.dropna(subset="immigrant_id"), "with an id")
+    identified = funnel.count(filings, "rows read").where("cicid IS NOT NULL")
+    delivered = fact_columns(identified).withColumn("filed_on", filed_on())
+    delivered = funnel.count(delivered, "with an id")
 
     table = VersionedTable(filings.sparkSession, f"{output_dir}/current_records")
     stored = table.read(delivered.schema)

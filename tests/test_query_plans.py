@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landfall.jobs import JOBS, JOBS_BY_AREA
 from landfall.operators.cleaning import AIRPORT_RULE
@@ -55,11 +56,18 @@ def test_repeats_are_thinned_out_before_the_shuffle(spark, small_dir):
 
 
 @pytest.mark.parametrize("merge", [upsert, upsert_newer])
-def test_an_upsert_shuffles_each_side_once(spark, small_dir, merge):
+def test_a_large_upsert_shuffles_each_side_once(spark, small_dir, no_broadcasts, merge):
     rows = ARRIVALS.read(spark, small_dir)
     assert shuffles(merge(rows, rows, ["cicid"], ["dtadfile"])) == 2
 
 
+def test_rows_that_a_small_upsert_does_not_touch_stay_in_their_partition(spark):
+    stored = spark.range(0, 1000, 1, 4).withColumn("origin", F.spark_partition_id())
+    merged = upsert(stored, stored.where("id = 7"), ["id"], ["origin"]).where("id != 7")
+    moves = merged.select("origin", F.spark_partition_id()).distinct().collect()
+    assert len(moves) == len({partition for _, partition in moves}) == 4
+
+
 def test_a_small_lookup_leaves_the_rows_where_they_are(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert shuffles(Lookup.of(spark.range(5)).attach_to(spark.range(10**12), ["id"])) == 0

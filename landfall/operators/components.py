@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.lookup import Lookup
+from landfall.workspace import materialize_as_table
 
 
 def linked_groups(tagged: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def linked_groups(tagged: DataFrame) -> DataFrame:
     Components are found by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every
     node merges into the neighbour that comes first in a fresh pseudo-random order. The graph
     shrinks by a constant factor each time, so a chain of n items takes about log n steps. Each
-    step is checkpointed, and its joins salt hot nodes.
+    step is stored in the shared folder, and its joins salt hot nodes.
     """
     hubs = (
         tagged.groupBy("tag")
@@ -25,7 +26,7 @@ def linked_groups(tagged: DataFrame) -> DataFrame:
     edges = Lookup.of(hubs).attach_to(tagged, ["tag"], "inner").selectExpr("item AS a", "hub AS b")
 
     merges: list[Lookup] = []
-    while (graph := Lookup.of(_distinct_edges(edges))).row_count:
+    while (graph := Lookup.of(_distinct_edges(edges), materialize_as_table)).row_count:
         ends = graph.table.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (item, neighbour)")
         targets = ends.groupBy("item").agg(_first_of("neighbour", len(merges)).alias("root"))
         merges.append(Lookup.of(targets))

@@ -1,6 +1,6 @@
 """Joining a derived table onto many rows without trusting it to be small or the keys to be even."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -31,11 +31,11 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of(cls, frame: DataFrame) -> "Lookup":
-        """Compute and measure ``frame``."""
+    def of(cls, frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> "Lookup":
+        """Measure ``frame`` while ``keep`` computes and stores it."""
         size = F.sum(F.octet_length(F.to_json(F.struct(*frame.columns))))
         observed = Observed(frame, rows=F.count("*"), size=size)
-        table = materialize(observed.frame)
+        table = keep(observed.frame)
         measured = observed.values()
         limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         return cls(table, measured["rows"], (measured["size"] or 0) <= int(limit))

@@ -47,6 +47,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet. Loops that join a result with itself need this.
+
+    A checkpoint keeps Spark's estimate of its size, and every join multiplies estimates. After a
+    dozen such steps the number has millions of digits and planning stalls. A table has a real size.
+    """
+    path = output_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent steps at the same time, so that small ones fill the slots large ones leave.
 

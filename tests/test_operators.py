@@ -132,6 +132,11 @@ def test_linked_groups_follow_long_chains_and_large_stars(spark):
     assert sorted(items for _, items in members) == sorted(g for g in expected if len(g) > 1)
 
 
+def test_a_very_long_chain_does_not_stall_the_planner(spark):
+    chain = spark.range(100_000).selectExpr("id AS item", "stack(2, id, id + 1) AS tag")
+    assert_rows(linked_groups(chain).groupBy("root").count().select("count"), [(100_000,)])
+
+
 def kilometres(one: tuple, other: tuple) -> float:
     north, east, other_north, other_east = map(math.radians, (*one, *other))
     across = math.cos(north) * math.cos(other_north) * math.sin((other_east - east) / 2) ** 2

@@ -1,6 +1,7 @@
 """What the streaming jobs share: the landing folder, saved progress and a log of changed rows."""
 
-from collections.abc import Iterator, Sequence
+import threading
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,14 +16,21 @@ from landfall.sources.storage import read_table
 
 FILES_PER_BATCH = 1000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Every batch commits each state partition, so state that code lists bound gets only a few.
+SMALL_STATE = {_PARTITIONS: "8"}
+
 # Keeps state on the executors' disks instead of their heaps, and uploads only what changed.
-_LARGE_STATE = {
+_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 def read_landing(
     spark: SparkSession, source: Source, landing_dir: str, files_per_batch: int
@@ -37,10 +45,25 @@ def read_landing(
     return reader.parquet(landing_dir)
 
 
-def catch_up(writer: DataStreamWriter, table_path: str) -> None:
-    """Run the stream into the table at ``table_path`` until all landed files are processed."""
+def large_state(spark: SparkSession, partitions: int | None) -> dict[str, str]:
+    """Settings for state that grows with the data: RocksDB, unless the session chose otherwise."""
+    unset = {name: value for name, value in _ON_DISK.items() if spark.conf.get(name, None) is None}
+    return unset | ({_PARTITIONS: str(partitions)} if partitions else {})
+
+
+def catch_up(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    table_path: str,
+    settings: Mapping[str, str] | None = None,
+) -> None:
+    """Run the stream into the table at ``table_path`` until all landed files are processed.
+
+    A stream copies the session's settings as it starts, so the extra ``settings`` reach only it.
+    """
     resumable = writer.option("checkpointLocation", f"{table_path}.progress")
-    query = resumable.trigger(availableNow=True).start()
+    with _temporarily(spark, settings or {}):
+        query = resumable.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -48,16 +71,19 @@ def catch_up(writer: DataStreamWriter, table_path: str) -> None:
 
 
 @contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
-    """Streams that start in this block keep their state in RocksDB, unless set up otherwise."""
-    unset = [name for name in _LARGE_STATE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _LARGE_STATE[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -73,9 +99,10 @@ class ChangeLog:
     key: Sequence[str]
     snapshot_every: int = 50
 
-    def follow(self, aggregate: DataFrame) -> DataFrame:
-        """Catch up with the streaming ``aggregate`` and return its current rows."""
-        catch_up(aggregate.writeStream.outputMode("update").foreachBatch(self.add), self.path)
+    def follow(self, aggregate: DataFrame, state: Mapping[str, str]) -> DataFrame:
+        """Catch up with the streaming ``aggregate``, set up by ``state``, and return its rows."""
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(self.add)
+        catch_up(aggregate.sparkSession, writer, self.path, state)
         return self.current(aggregate.sparkSession, aggregate.schema)
 
     def add(self, changed: DataFrame, batch: int) -> None:

@@ -23,7 +23,7 @@ def stream_fact_ingest(
     """
     path = STREAMED_FACT.path(output_dir)
     fact = immigration_fact(read_landing(spark, ARRIVALS, landing_dir, files_per_batch))
-    catch_up(fact.writeStream.format("parquet").option("path", path), path)
+    catch_up(spark, fact.writeStream.format("parquet").option("path", path), path)
     return read_table(spark, path, fact.schema, missing_ok=True)
 
 
@@ -50,5 +50,5 @@ def stream_calendar_upkeep(
     def add_unseen(batch: DataFrame, _: int) -> None:
         CALENDAR.add_unseen(calendar_dimension(batch), "arrdate", output_dir)
 
-    catch_up(dates.writeStream.foreachBatch(add_unseen), path)
+    catch_up(spark, dates.writeStream.foreachBatch(add_unseen), path)
     return read_table(spark, path, schema, missing_ok=True)

@@ -15,7 +15,13 @@ from landfall.operators.lookup import Lookup
 from landfall.settings import TRAVEL_MODES
 from landfall.sources.catalog import ARRIVALS, COUNTRY_CODES, TEMPERATURES
 from landfall.sources.storage import VersionedTable
-from landfall.streaming.runner import FILES_PER_BATCH, ChangeLog, large_state, read_landing
+from landfall.streaming.runner import (
+    FILES_PER_BATCH,
+    SMALL_STATE,
+    ChangeLog,
+    large_state,
+    read_landing,
+)
 
 
 def stream_weekly_port_arrivals(
@@ -33,7 +39,8 @@ def stream_weekly_port_arrivals(
     weekly = dated.groupBy(
         F.trunc(arrival_date(), "week").alias("week_start"), F.col("i94port").alias("port")
     ).agg(F.count("*").alias("arrivals"), *by_mode)
-    return ChangeLog(f"{output_dir}/weekly_port_arrivals", ["week_start", "port"]).follow(weekly)
+    log = ChangeLog(f"{output_dir}/weekly_port_arrivals", ["week_start", "port"])
+    return log.follow(weekly, SMALL_STATE)
 
 
 def stream_climate_arrivals(
@@ -58,21 +65,26 @@ def stream_climate_arrivals(
         F.col("i94addr").alias("state_code"),
         climate.climate_band("average_temperature"),
     )
-    return ChangeLog(f"{output_dir}/climate_arrivals", ["state_code", "climate"]).follow(counts)
+    log = ChangeLog(f"{output_dir}/climate_arrivals", ["state_code", "climate"])
+    return log.follow(counts, SMALL_STATE)
 
 
 def stream_country_temperature(
-    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the mean temperature of each country up to date from landing readings.
 
     The state holds the lowest value of every city and date, so a repeat counts once and a lower
     revision replaces its predecessor whenever it comes. The means are stored anew after each run.
+    The first run fixes the ``state_partitions``, by default at the session's shuffle partitions.
     """
     landed = read_landing(spark, TEMPERATURES, landing_dir, files_per_batch)
-    with large_state(spark):
-        log = ChangeLog(f"{output_dir}/readings", TEMPERATURES.key)
-        readings = log.follow(climate.readings(landed))
+    log = ChangeLog(f"{output_dir}/readings", TEMPERATURES.key)
+    readings = log.follow(climate.readings(landed), large_state(spark, state_partitions))
     means = readings.groupBy("country").agg(
         F.count("*").alias("readings"),
         F.avg("average_temperature").alias("average_temperature"),
@@ -82,11 +94,16 @@ def stream_country_temperature(
 
 
 def stream_open_records(
-    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Track the arrival records that no filing has given a departure yet.
 
     Closed records stay in the state, since their earlier filings may still be on the way.
+    The first run fixes the ``state_partitions``, by default at the session's shuffle partitions.
     """
     filings = read_landing(spark, ARRIVALS, landing_dir, files_per_batch).where("cicid IS NOT NULL")
     records = filings.groupBy("cicid").agg(
@@ -95,6 +112,6 @@ def stream_open_records(
         F.max(admitted_until()).alias("admitted_until"),
         F.count_if(is_dated("depdate")).alias("departures"),
     )
-    with large_state(spark):
-        current = ChangeLog(f"{output_dir}/record_status", ["cicid"]).follow(records)
+    log = ChangeLog(f"{output_dir}/record_status", ["cicid"])
+    current = log.follow(records, large_state(spark, state_partitions))
     return current.where("departures = 0").drop("departures")

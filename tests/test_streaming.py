@@ -122,6 +122,16 @@ def test_a_departure_closes_a_record_for_good(spark, landing):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_the_first_run_fixes_the_state_partitions_and_the_session_keeps_its_own(spark, landing):
+    own = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in (2, 5):
+        landing.add({"cicid": 1})
+        records = landing.run(totals.stream_open_records, state_partitions=partitions)
+    assert_rows(records.select("cicid", "filings"), [(1, 2)])
+    assert len(list(Path(landing.output_dir).glob("*.progress/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == own
+
+
 def test_a_change_log_is_read_from_its_last_complete_snapshot(spark, tmp_path):
     log = ChangeLog(str(tmp_path), ["key"], snapshot_every=2)
     for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("c", None)]]):

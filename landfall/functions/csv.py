@@ -75,6 +75,7 @@ def parse_record(line: ColumnOrName, schema: T.StructType, separator: str) -> Co
     )
 
     def from_fields(fields: Column) -> Column:
+        """The same struct without ``from_csv``. Going through JSON keeps the expression short."""
         texts = F.transform(fields, lambda field: F.when(~field.isin("", '""'), unquote(field)))
         named = F.to_json(F.map_from_arrays(F.lit(schema.names), texts))
         all_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])

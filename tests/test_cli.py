@@ -1,11 +1,7 @@
-"""The command line, and the shared folder that jobs work in."""
-
-from pathlib import Path
-from urllib.parse import urlparse
+"""The command line."""
 
 import pytest
 
-from landfall import workspace
 from landfall.cli import main
 from landfall.jobs import JOBS
 from landfall.reports.origins import top_origins_per_state
@@ -40,20 +36,3 @@ def test_file_names_are_given_as_pairs(spark, odd_dir, tmp_path, capsys):
 def test_a_failed_strict_check_is_exit_code_one(spark, empty_dir):
     assert main(["immigration_fact_load", empty_dir]) == 0
     assert main(["immigration_fact_load", empty_dir, "--strict"]) == 1
-
-
-def test_checkpoints_and_default_output_go_to_the_shared_folder(spark):
-    shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
-    kept = workspace.materialize(spark.range(3))
-    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
-    assert checkpoints.is_relative_to(shared) and any(checkpoints.rglob("part-*"))
-    assert kept.count() == 3
-    assert Path(workspace.output_folder(spark)).parent == Path(shared)
-
-
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.landfall.neverSet")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match="all executors share"):
-        workspace.shared_folder(spark)

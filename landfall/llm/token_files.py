@@ -33,6 +33,7 @@ SUFFIX = ".tokens"
 _MAGIC = b"TOKENS01"
 _HEADER = "<8sIIQII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
+_FILES_PER_TASK = 8
 _INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("missing", "?"), ("n_tokens", "<i8")])
 
 
@@ -76,7 +77,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     shards = shards.select("shard", ids_before(Window.orderBy("shard")).alias("shard_start"))
     start = F.col("shard_start") + ids_before(Window.partitionBy("shard").orderBy("number"))
     placed = files.table.join(shards, "shard").select("path", start.alias("start"))
-    return placed.repartitionByRange(max(files.row_count, 1), "start").mapInArrow(
+    tasks = max(files.row_count // _FILES_PER_TASK, 2 * spark.sparkContext.defaultParallelism)
+    return placed.repartitionByRange(tasks, "start").mapInArrow(
         _documents, "doc_id long, start long, n_tokens long, ids binary"
     )
 

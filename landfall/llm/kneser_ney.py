@@ -7,7 +7,10 @@ scripts without blanks. After Chen and Goodman (1998), the chance of byte w afte
 
 ending in an even chance for all bytes. An n-gram that was never seen has share 0, and such a
 context has backoff 1. Shares and backoffs are stored as weights under the hashes of their keys,
-sorted, and are found by binary search. Nothing is pruned.
+sorted, and are found by binary search.
+
+The model scores the very texts it was counted from, and gibberish would predict itself perfectly.
+So a long n-gram that counts only 1 gives all of its share to the backoff, as in a pruned model.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,6 +38,7 @@ _SHARE, _BACKOFF = 0, 1
 # The discounts for counts of 1, 2 and more, where too few n-grams allow no estimate.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_SHORTEST_PRUNED = 3
 _ENTRY_BYTES = 12
 _GRAMS_HELD = 2_000_000
 _TEXT_BYTES_PER_BUCKET = 32 << 20
@@ -124,7 +128,8 @@ def _weights(discounts: Lookup, counts: DataFrame) -> DataFrame:
         hashed = F.xxhash64((key + tag).bitwiseXOR(F.col("language")))
         return F.struct(hashed.alias("hash"), weight.cast("float").alias("weight"))
 
-    context, discount = F.shiftright("gram", 8), F.expr("discounts[least(n, 3) - 1]")
+    context = F.shiftright("gram", 8)
+    discount = F.expr(f"if(n = 1 AND size >= {_SHORTEST_PRUNED}, 1, discounts[least(n, 3) - 1])")
     siblings = Window.partitionBy("language", "size", context)
     total, is_first = F.sum("n").over(siblings), F.col("gram") == F.min("gram").over(siblings)
     both = F.array(
@@ -132,7 +137,7 @@ def _weights(discounts: Lookup, counts: DataFrame) -> DataFrame:
         entry(context, _BACKOFF, F.when(is_first, F.sum(discount).over(siblings) / total)),
     )
     entries = discounts.attach_to(counts, ["language", "size"]).select(both.alias("both"))
-    return entries.select(F.inline("both")).dropna()
+    return entries.select(F.inline("both")).where("weight > 0")
 
 
 def _xxhash64(values: np.ndarray) -> np.ndarray:

@@ -106,7 +106,8 @@ class _Model:
         past[0] -= self._stakes[1] * swapped
         past[1] -= self._stakes[0] * ~swapped
         staked = np.minimum(np.maximum(past, 0), self._stakes)
-        return self._origins + _quotient(points - staked[0] - staked[1], self._unit)
+        place = _quotient(points - staked[0] - staked[1], self._unit)
+        return self._origins + np.minimum(place, self._totals - 1)
 
     def learn(self, symbols: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
         """Adapt to ``symbols``, and return the start and size of the ranges they had before."""
@@ -216,7 +217,7 @@ def _decode(blocks: tuple[_Block, ...]) -> list[np.ndarray]:
         model.predict()
         width >>= _DIGIT_BITS
         points = np.minimum(rest / width, _TOTAL - 1).astype(np.int32)
-        column[:] = owners.take(model.locate(points), mode="clip")
+        column[:] = owners.take(model.locate(points))
         start, size = model.learn(column, step)
         rest -= width * start
         width *= size

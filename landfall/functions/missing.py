@@ -1,5 +1,7 @@
 """What counts as missing: null, and NaN in floating-point columns. Empty text is a value."""
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,12 +42,19 @@ def missing_counts(frame: DataFrame) -> Column:
     )
 
 
-def missing_mask(frame: DataFrame) -> Column:
-    """A number whose bit ``i`` is set where the row lacks its ``i``-th column."""
-    if len(frame.columns) > 64:
-        raise ValueError("A mask of missing values holds at most 64 columns")
-    bits = (
-        f"shiftleft(CAST({_missing(field)} AS BIGINT), {place})"
-        for place, field in enumerate(frame.schema)
-    )
-    return F.expr(" | ".join(bits))
+def missing_masks(frame: DataFrame) -> Column:
+    """An array of 64-bit numbers in which bit ``i`` is set where the row lacks column ``i``."""
+
+    def mask(fields: tuple[T.StructField, ...]) -> str:
+        return " | ".join(f"shiftleft(bigint{_missing(f)}, {bit})" for bit, f in enumerate(fields))
+
+    return F.expr(f"array({', '.join(map(mask, batched(frame.schema, 64)))})")
+
+
+def names_in_masks(masks: str, names: list[str]) -> Column:
+    """Those of the column ``names`` whose bit is set in the ``missing_masks``."""
+
+    def is_set(_: Column, place: Column) -> Column:
+        return F.getbit(F.get(masks, F.shiftright(place, 6)), place % 64) == 1
+
+    return F.filter(F.lit(names), is_set)

@@ -25,12 +25,12 @@ def check_not_empty(tables: Mapping[str, DataFrame], strict: bool = False) -> Da
         labelled(count_by(table, name="row_count"), name) for name, table in tables.items()
     )
     verdicts = counts.withColumn("status", F.expr("if(row_count > 0, 'passed', 'failed')"))
-    empty = []
-    for name, rows, status in verdicts.collect():
+    counted, empty = verdicts.toArrow(), []
+    for name, rows, status in map(dict.values, counted.to_pylist()):
         level = logging.INFO if rows else logging.WARNING
         log.log(level, "%s: check %s, %s rows stored", name, status, f"{rows:,}")
         if not rows:
             empty.append(name)
     if strict and empty:
         raise DataQualityError(f"No rows in {', '.join(empty)}")
-    return verdicts
+    return verdicts.sparkSession.createDataFrame(counted)

@@ -20,9 +20,12 @@ def cube_with_distinct(rows: DataFrame, dimensions: Sequence[str], member: str)
     Nearly all members lie in a few cells. Such a member notes at each cell the subsets in which an
     earlier cell has counted it already; after that its counts simply add up, and it is aggregated
     away before the cube. Only members of many cells are carried along and counted distinctly.
+    So are all members if there are more subsets than one number has bits to note them in.
     """
-    if not 0 < len(dimensions) <= 5:
-        raise ValueError("The subsets are bits of one number, which holds up to five dimensions")
+    subset = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
+    if 2 ** len(dimensions) >= 64:
+        totals = F.count("*").alias("rows"), F.count_distinct(member).alias("members")
+        return rows.cube(*dimensions).agg(subset.alias("grouped_by"), *totals)
 
     # A member has one row per cell here, so even a hot one is no larger than the cube.
     visits = count_by(rows, *dimensions, member, name="rows")
@@ -40,9 +43,8 @@ def cube_with_distinct(rows: DataFrame, dimensions: Sequence[str], member: str)
     ).agg(F.sum("rows").alias("rows"), F.count(member).alias("members"))
 
     uncounted = F.when(F.getbit("counted_in", F.grouping_id()) == 0, F.col("members")).otherwise(0)
-    subset = [F.when(F.grouping(name) == 0, name) for name in dimensions]
     return cells.cube(*dimensions).agg(
-        F.concat_ws(",", *subset).alias("grouped_by"),
+        subset.alias("grouped_by"),
         F.sum("rows").alias("rows"),
         (F.sum(uncounted) + F.count_distinct("widespread")).alias("members"),
     )

@@ -5,7 +5,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from landfall.functions.columns import quoted
 from landfall.operators.frames import count_by, join_nulls_equal
 from landfall.operators.metrics import Observed
 from landfall.workspace import materialize
@@ -16,6 +18,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Keys are hashed into this many slots to find the hot ones; it bounds the table of hot slots.
 _SLOTS = 65_536
 
+_EXACT_TYPES = (T.IntegralType, T.StringType, T.BinaryType, T.DateType)
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -72,8 +76,9 @@ def _salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each key over as many ``_salt`` values as it fills shuffle partitions.
 
-    Only the table rows of hot keys are copied. The salt comes from the input partition, which is
-    the same when a task is retried and, unlike a hash of the row, also spreads exact copies.
+    Only the table rows of hot keys are copied. The salt is a hash of the row's exact values, which
+    spreads a key that comes from one task, and of its partition, which spreads exact copies. Both
+    are the same when a task is retried; floating-point values might not be, and are left out.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).alias("_slot")
@@ -84,7 +89,8 @@ def _salt_hot_keys(
     def with_ways(frame: DataFrame) -> DataFrame:
         return frame.select("*", slot).join(hot, "_slot", "left").fillna({"_ways": 1})
 
-    one_salt = F.spark_partition_id() % F.col("_ways")
+    exact = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, _EXACT_TYPES)]
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), F.col("_ways")).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     return (
         with_ways(rows).withColumn("_salt", one_salt).drop("_slot", "_ways"),

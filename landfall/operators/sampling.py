@@ -14,12 +14,17 @@ from landfall.workspace import materialize
 
 
 def sample_strata(
-    rows: DataFrame, strata: Sequence[str], fraction: float, seed: int = 0
+    rows: DataFrame,
+    strata: Sequence[str],
+    fraction: float,
+    seed: int = 0,
+    content: Sequence[str] | None = None,
 ) -> DataFrame:
     """Exactly ``fraction`` of each stratum, rounded up, drawn without replacement.
 
-    Every row draws a number from its place in the stored table and the ``seed``, and the smallest
-    draws of a stratum win. Nulls form strata, and NaN counts as null.
+    Every row draws a number from the ``seed``, its ``content`` columns (by default all) and its
+    place in its file, but not from that file's name. The smallest draws of a stratum win. Nulls
+    form strata, and NaN counts as null.
 
     No stratum is sorted and the rows themselves are never shuffled. Draws are counted in bands
     that get finer towards ``fraction``, near which the last winner lies. The one band that holds
@@ -31,7 +36,7 @@ def sample_strata(
         f"_stratum_{name}": nan_to_null(name) if is_floating(rows.schema[name]) else F.col(name)
         for name in strata
     }
-    hashed = F.xxhash64(F.lit(seed), "_place")
+    hashed = F.xxhash64(F.lit(seed), "_place", *(content or rows.columns))
     offset = F.shiftrightunsigned(hashed, 11) / 2.0**53 - fraction
     band = F.coalesce(F.signum(offset) * F.floor(4 * F.log2(F.abs(offset)) + 5000), F.lit(0.0))
     draw = F.struct(offset, "_place", "_file")
@@ -63,7 +68,7 @@ def _with_place(rows: DataFrame) -> DataFrame:
     sources are numbered in the order of one scan, which is checkpointed.
     """
     try:
-        place = F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+        place = F.col("_metadata.row_index")
         return rows.withColumns({"_file": F.col("_metadata.file_path"), "_place": place})
     except AnalysisException:
         numbered = {"_file": F.lit(""), "_place": F.monotonically_increasing_id()}

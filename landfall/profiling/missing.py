@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import ColumnOrName
 from landfall.functions.dates import arrival_date
-from landfall.functions.missing import missing_counts, missing_mask
+from landfall.functions.missing import missing_counts, missing_masks, names_in_masks
 from landfall.operators.frames import count_by, labelled, union_all
 from landfall.sources.catalog import ARRIVALS, DATA_SETS, Source
 from landfall.sources.storage import write_table
@@ -63,11 +63,11 @@ def missing_value_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     Rows are counted under a bit mask, and only the distinct masks are spelled out as names.
     """
     raw = ARRIVALS.read(spark, source_dir)
-    counts = count_by(raw, missing_mask(raw).alias("mask"), name="row_count")
-    names = F.filter(F.lit(raw.columns), lambda _, place: F.getbit("mask", place) == 1)
+    counts = count_by(raw, missing_masks(raw).alias("masks"), name="row_count")
+    names = names_in_masks("masks", raw.columns)
     return counts.select(
         F.array_join(names, ",").alias("pattern"),
-        F.bit_count("mask").alias("missing_columns"),
+        F.size(names).alias("missing_columns"),
         "row_count",
         (F.col("row_count") / counts.agg(F.sum("row_count")).scalar()).alias("share"),
     )

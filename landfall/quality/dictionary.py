@@ -10,7 +10,7 @@ from landfall.functions.dates import is_dated
 from landfall.functions.missing import nan_to_null
 from landfall.functions.numbers import is_whole_between
 from landfall.operators.checks import DataQualityError
-from landfall.operators.cleaning import clean_arrivals
+from landfall.operators.cleaning import ARRIVAL_RULE
 from landfall.operators.frames import labelled, union_all
 from landfall.operators.metrics import Observed
 from landfall.sources.catalog import AIRPORTS, ARRIVALS, DEMOGRAPHICS
@@ -87,9 +87,11 @@ def arrival_dictionary_check(
 ) -> DataFrame:
     """Store valid arrivals, quarantine the others whole, and list the rules that each breaks.
 
+    Both parts keep all raw columns, so a quarantined row can be corrected and delivered again.
     Raises ``DataQualityError`` unless the two stored parts add up to all arrivals.
     """
-    read = Observed(clean_arrivals(ARRIVALS.read(spark, source_dir)), rows=F.count("*"))
+    raw = ARRIVALS.read(spark, source_dir)
+    read = Observed(raw.where(~ARRIVAL_RULE.is_incomplete(raw)), rows=F.count("*"))
     valid, quarantined = write_with_quarantine(
         read.frame.withColumn("broken_rules", broken_rules()),
         f"{output_folder(spark, output_dir)}/checked_arrivals",

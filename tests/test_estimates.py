@@ -1,6 +1,7 @@
 """Samples and sketches, against exact figures."""
 
 import math
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -32,6 +33,12 @@ def test_a_sample_depends_on_its_seed_alone(spark, small_dir):
     assert repr(tuples(first)) == repr(tuples(again)) != repr(tuples(other))
 
 
+def test_a_sample_does_not_depend_on_the_names_of_files(spark, small_dir, tmp_path):
+    (folder := tmp_path / "i94_arrivals.parquet").mkdir()
+    shutil.copy(f"{small_dir}/i94_arrivals.parquet", folder / "renamed.parquet")
+    assert_rows(arrivals_sample(spark, str(tmp_path)), tuples(arrivals_sample(spark, small_dir)))
+
+
 def test_identical_rows_are_drawn_independently(spark):
     rows = spark.range(0, 60_000, 1, 5).selectExpr("id % 2 AS stratum", "id DIV 6000 AS value")
     drawn = Counter(row.value for row in sample_strata(rows, ["stratum"], 0.07).collect())

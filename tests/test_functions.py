@@ -93,10 +93,18 @@ def test_a_json_line_is_exactly_one_object(spark):
 
 def test_null_and_nan_are_missing_but_empty_text_and_zero_are_not(spark):
     rows = frame(spark, "a double, `b c` string", [(0, ""), (NAN, "NaN"), (1, None), (None, None)])
-    found = rows.select(missing.missing_mask(rows), missing.all_missing(rows)).collect()
+    found = rows.select(missing.missing_masks(rows)[0], missing.all_missing(rows)).collect()
     assert [tuple(row) for row in found] == [(0, False), (1, False), (2, False), (3, True)]
 
 
+def test_masks_hold_any_number_of_columns(spark):
+    absent = ["c0", "c63", "c64", "c129"]
+    names = [f"c{number}" for number in range(130)]
+    row = spark.range(1).selectExpr(*(f"if({n in absent}, NULL, id) AS {n}" for n in names))
+    masks = row.select(missing.missing_masks(row).alias("masks"))
+    assert masks.select(missing.names_in_masks("masks", names)).first()[0] == absent
+
+
 def test_fingerprints_see_where_the_nulls_are(spark):
     rows = frame(spark, "a string, b string", [("x", None), (None, "x")])
     assert rows.select(fingerprint(["a", "b"])).distinct().count() == 2

@@ -105,6 +105,20 @@ def test_a_salted_join_spreads_exact_copies_of_a_hot_key(spark, no_broadcasts, s
     assert largest <= 6400 / 2
 
 
+def test_a_salted_join_spreads_a_hot_key_that_comes_from_one_task(spark, no_broadcasts, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(0, 6400, 1, 1).selectExpr("0L AS key", "id")
+    joined = Lookup.of(spark.range(10).toDF("key")).attach_to(rows, ["key"])
+    largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest <= 6400 / 2
+
+
+def test_a_cube_may_have_many_dimensions(spark):
+    rows = spark.range(4).selectExpr(*(f"id % 2 AS {n}" for n in "abcdef"), "id % 3 AS member")
+    cube = cube_with_distinct(rows, list("abcdef"), "member")
+    assert_rows(cube.groupBy("rows", "members").count(), [(2, 2, 2 * 63), (4, 3, 1)])
+
+
 def test_the_cube_equals_a_plain_one_for_members_of_few_and_of_many_cells(spark):
     chance = random.Random(2)
     members = [0] * 150 + [None] * 20 + [chance.randrange(1, 150) for _ in range(450)]
@@ -254,6 +268,12 @@ def test_a_funnel_counts_steps_that_leave_no_rows(spark):
     assert funnel.report() == {"read": 10, "negative": 0}
 
 
+def test_a_check_counts_each_table_once(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/table")
+    verdicts = check_not_empty({"table": spark.read.parquet(f"{tmp_path}/table")})
+    assert (verdicts.inputFiles(), verdicts.first().row_count) == ([], 3)
+
+
 def test_an_empty_table_raises_only_in_a_strict_check(spark):
     tables = {"full": spark.range(3), "hollow": spark.range(0)}
     assert_rows(check_not_empty(tables), [("full", 3, "passed"), ("hollow", 0, "failed")])

@@ -3,6 +3,8 @@
 As in RFC 4180, double quotes may enclose a whole field and are doubled inside it. Spark's CSV
 parser is forgiving: it repairs broken quoting, which would hide a line that was cut off, and takes
 ``12d`` for a number. So a line is matched against a pattern before it is parsed.
+
+Quotes that don't enclose their field, as in ``The "Old" Town``, are text if each one is closed.
 """
 
 import re
@@ -41,14 +43,18 @@ _CONTENTS = {
 }
 
 
-def _field_pattern(separator: str, kind: str = "string") -> str:
-    if kind == "string":
-        return rf'(?:{_QUOTED_TEXT}|[^"{re.escape(separator)}]*+)'
-    return f'(?>"{_CONTENTS[kind]}"|{_CONTENTS[kind]})'
+def _field_pattern(separator: str, kind: str = "string", inner_quotes: bool = True) -> str:
+    if kind != "string":
+        return f'(?>"{_CONTENTS[kind]}"|{_CONTENTS[kind]})'
+    between = re.escape(separator)
+    plain = f'[^"{between}]*+'
+    if not inner_quotes:
+        return f"(?:{_QUOTED_TEXT}|{plain})"
+    return rf'(?>{_QUOTED_TEXT}(?={between}|\z)|{plain}(?:"{plain}"{plain})*+)'
 
 
-def _field_patterns(schema: T.StructType, separator: str) -> list[str]:
-    return [_field_pattern(separator, field.dataType.simpleString()) for field in schema]
+def _field_patterns(schema: T.StructType, separator: str, inner_quotes: bool = True) -> list[str]:
+    return [_field_pattern(separator, f.dataType.simpleString(), inner_quotes) for f in schema]
 
 
 def split_fields(line: ColumnOrName, separator: str) -> Column:
@@ -64,7 +70,8 @@ def split_fields(line: ColumnOrName, separator: str) -> Column:
 def unquote(field: Column) -> Column:
     """The text of one field from ``split_fields``."""
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    enclosed = field.startswith('"') & field.rlike(rf"\A{_QUOTED_TEXT}\z")
+    return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def parse_record(line: ColumnOrName, schema: T.StructType, separator: str) -> Column:
@@ -81,12 +88,14 @@ def parse_record(line: ColumnOrName, schema: T.StructType, separator: str) -> Co
         all_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
         return F.from_json(named, all_text).try_cast(as_read)
 
-    shape = re.escape(separator).join(_field_patterns(schema, separator))
+    def has_shape(inner_quotes: bool) -> Column:
+        shape = re.escape(separator).join(_field_patterns(schema, separator, inner_quotes))
+        return line.rlike(rf"\A{shape}\z")
+
     has_marks = line.startswith(_BYTE_ORDER_MARK) | line.contains(_END_MARK)
-    return (
-        F.when(~line.rlike(rf"\A{shape}\z"), None)
-        .when(has_marks, from_fields(split_fields(line, separator)))
-        .otherwise(F.from_csv(line, as_read.toDDL(), {"sep": separator, **QUOTING}))
+    parsed = F.from_csv(line, as_read.toDDL(), {"sep": separator, **QUOTING})
+    return F.when(has_shape(inner_quotes=False) & ~has_marks, parsed).when(
+        has_shape(inner_quotes=True), from_fields(split_fields(line, separator))
     )
 
 
@@ -99,8 +108,15 @@ def declared_value(record: Column, field: T.StructField) -> Column:
     """One field of a parsed record in its declared type; empty fields and NaN are null."""
     if needs_cast(field):
         return _text_to_cast(record, field).try_cast(field.dataType)
-    value = record[field.name]
-    return value if isinstance(field.dataType, T.StringType) else F.nanvl(value, F.lit(None))
+    if isinstance(field.dataType, T.StringType):
+        return record[field.name]
+    return F.nanvl(record[field.name].try_cast("double"), F.lit(None))
+
+
+def is_unreadable(record: Column, field: T.StructField) -> Column:
+    """True where the text of a number or date in ``record`` is no value of the declared type."""
+    misshapen = ~record[field.name].rlike(rf"\A{_CONTENTS[field.dataType.simpleString()]}\z")
+    return misshapen | is_out_of_range(record, field)
 
 
 def is_out_of_range(record: Column, field: T.StructField) -> Column:

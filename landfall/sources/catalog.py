@@ -5,18 +5,21 @@ Further deliveries as text lie beside them: ``<delivery>.parquet`` with one row
 folder ``<delivery>`` with the text files themselves.
 """
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from landfall import schemas
-from landfall.functions.csv import QUOTING
 from landfall.sources import deliveries, files
 from landfall.sources.sas import read_sas
 
+log = logging.getLogger(__name__)
+
 # File endings, in the order in which they are looked for.
 FORMATS = ("parquet", "sas7bdat", "csv", "json", "orc")
+_TEXT_FORMATS = ("csv", "json")
 
 
 @dataclass(frozen=True)
@@ -31,30 +34,41 @@ class Source:
     separator: str = ","
     columns_by_header: bool = False
 
-    def read(self, spark: SparkSession, source_dir: str, file_name: str | None = None) -> DataFrame:
-        """The raw rows from ``source_dir``, where ``file_name`` may replace the usual name."""
+    def locate(self, spark: SparkSession, source_dir: str, file_name: str | None = None) -> str:
+        """The source's path in ``source_dir``, where ``file_name`` may replace the usual name."""
         candidates = [file_name] if file_name else [f"{self.name}.{form}" for form in FORMATS]
         for candidate in candidates:
             path = files.resolve(source_dir, candidate)
             if file_name or files.exists(spark, path):
-                return self.read_path(spark, path)
+                return path
         raise FileNotFoundError(f"None of {', '.join(candidates)} is in {source_dir}")
 
+    def read(self, spark: SparkSession, source_dir: str, file_name: str | None = None) -> DataFrame:
+        """The raw rows at the path that ``locate`` finds."""
+        return self.read_path(spark, self.locate(spark, source_dir, file_name))
+
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """The raw rows at ``path``, in the format its ending names, or else Parquet.
 
-        No record is dropped here: text that can't be read becomes null, for cleaning to count.
+        Text is decoded as strictly as a delivery. An unreadable line never passes as an empty or
+        half-read record: it is left out here, and is found by ``rejected_lines``.
         """
-        endings = path.rstrip("/").rpartition("/")[2].lower().split(".")[1:]
-        form = next((ending for ending in reversed(endings) if ending in FORMATS), "parquet")
+        form = _format_of(path)
         if form == "sas7bdat":
             return read_sas(spark, path, self.schema)
-        if form == "csv" and self.columns_by_header:
-            return self.decode(deliveries.read_lines(spark, path)).select(self.schema.names)
-        reader = spark.read.schema(self.schema)
-        if form == "csv":
-            reader = reader.options(header=True, sep=self.separator, **QUOTING)
-        return reader.format(form).load(path)
+        if form in _TEXT_FORMATS:
+            return deliveries.accepted(self._decode_files(spark, path)).select(self.schema.names)
+        return spark.read.schema(self.schema).format(form).load(path)
+
+    def rejected_lines(self, spark: SparkSession, path: str) -> DataFrame | None:
+        """The lines that ``read_path`` leaves out, with their problem; None if it reads no text."""
+        if _format_of(path) not in _TEXT_FORMATS:
+            return None
+        good, rejects = deliveries.numbered_rejects(self._decode_files(spark, path))
+        bad = rejects.count()
+        level = logging.WARNING if bad else logging.INFO
+        log.log(level, "%s: %d lines read, %d rejected", self.name, good + bad, bad)
+        return rejects
 
     def read_delivery(self, spark: SparkSession, source_dir: str) -> DataFrame:
         """The delivered text, as rows of (file_name, line_no, line_text)."""
@@ -71,6 +85,15 @@ class Source:
             return deliveries.decode_csv_by_header(lines, self.schema, self.separator)
         return deliveries.decode_csv(lines, self.schema, self.separator)
 
+    def _decode_files(self, spark: SparkSession, path: str) -> DataFrame:
+        form = _format_of(path)
+        return deliveries.decode_files(spark, path, form, replace(self, text_format=form).decode)
+
+
+def _format_of(path: str) -> str:
+    endings = path.rstrip("/").rpartition("/")[2].lower().split(".")[1:]
+    return next((ending for ending in reversed(endings) if ending in FORMATS), "parquet")
+
 
 ARRIVALS = Source(
     "i94_arrivals",

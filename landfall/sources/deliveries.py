@@ -4,11 +4,12 @@ Each decoder takes rows of (file_name, line_no, line_text) and adds the declared
 ``problem``: null for an accepted line, else the reason why it is rejected.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall import schemas
 from landfall.functions import csv
 from landfall.functions.text import parse_json_object
 from landfall.operators.lookup import Lookup
@@ -20,32 +21,101 @@ LINE_ORDER = ("file_name", "line_no")
 # Files in different partition folders, such as month=4/, may have the same name.
 _NAME_WITH_PARTITIONS = r"/((?:[^/=]+=[^/]*/)*[^/]+)$"
 
+# A file is read in splits, and ``serial`` counts through the lines of each.
+_SPLIT = ["path", "split_start"]
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a text file, or of all files in a folder.
 
-    A large file is read in many splits. Each numbers its own lines, and only the line counts of
-    the splits meet in one place to give their offsets. The lines are checkpointed in between,
-    because a second scan is split differently once the number of executors has changed.
+    The lines are checkpointed before they are numbered, because a second scan is split differently
+    once the number of executors has changed. ``decode_files`` does without that copy.
+    """
+    lines = materialize(_scan(spark, path)).withColumn("lines", F.lit(1))
+    return _numbered(lines).select("file_name", "line_no", "line_text")
+
+
+def decode_files(
+    spark: SparkSession, path: str, text_format: str, decode: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``decode`` the files at ``path`` straight from their scan, without numbering their lines.
+
+    A CSV file's header is taken from its first split. It stays among the rows, as a rejected
+    "repeated header". A JSON file may also be one array, whose elements then count as its lines.
+    """
+    lines = _scan(spark, path)
+    first_line = F.min_by("line_text", "serial").alias("first_line")
+    firsts = Lookup.of(lines.where("split_start = 0").groupBy("path").agg(first_line))
+    unnumbered = {"file_name": F.col("path"), "line_no": F.lit(0)}
+    if text_format == "json":
+        return decode(_with_arrays_opened(lines, path, firsts.table).withColumns(unnumbered))
+
+    headers = firsts.select("path AS file_name", "1 AS line_no", "first_line AS line_text").table
+    body = firsts.attach_to(lines, ["path"]).withColumns(unnumbered)
+    decoded = decode(body.unionByName(headers, allowMissingColumns=True))
+    return decoded.withColumn(
+        "problem", F.expr("if(line_text = first_line, 'repeated header', problem)")
+    )
+
+
+def numbered_rejects(decoded: DataFrame) -> tuple[int, DataFrame]:
+    """How many lines of ``decode_files`` are accepted, and the rejected ones with their numbers.
+
+    One pass keeps the rejected lines, and of the others only their count in each split.
     """
-    split = ["path", "split_start"]
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
+    reject = F.when(F.col("problem").isNotNull(), F.struct("serial", "line_text", "problem"))
+    counted = materialize(
+        decoded.groupBy(*_SPLIT, reject.alias("reject")).agg(
+            F.count("*").alias("lines"), F.max("serial").alias("serial")
         )
     )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start"))
+    rejects = _numbered(counted).select(*LINE_ORDER, "reject.line_text", "reject.problem")
+    is_own_header = is_header() & (F.col("problem") == "repeated header")
+    good = counted.where("reject IS NULL").agg(F.sum("lines")).first()[0] or 0
+    return good, rejects.where(F.col("problem").isNotNull() & ~is_own_header)
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Add file_name and line_no to stored rows that each stand for some ``lines`` of a scan.
+
+    Only the line counts of a file's splits meet in one place, to give their offsets.
+    """
+    splits = scanned.groupBy(*_SPLIT).agg(F.sum("lines").alias("n"), F.max("serial").alias("last"))
+    lines_so_far = F.sum("n").over(Window.partitionBy("path").orderBy("split_start"))
     shifts = splits.select(
-        *split,
+        *_SPLIT,
         F.regexp_extract("path", _NAME_WITH_PARTITIONS, 1).alias("file_name"),
         (lines_so_far - F.col("last")).alias("shift"),
     )
-    numbered = Lookup.of(shifts).attach_to(lines, split)
-    return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")
+    shifted = Lookup.of(shifts).attach_to(scanned, _SPLIT)
+    return shifted.withColumn("line_no", F.col("serial") + F.col("shift"))
+
+
+def _with_arrays_opened(lines: DataFrame, path: str, firsts: DataFrame) -> DataFrame:
+    """Replace the lines of each file that is exactly one JSON array by that array's elements."""
+    bracketed = firsts.where(F.ltrim("first_line").startswith("[")).select("path").collect()
+    if not bracketed:
+        return lines
+    file_path = F.col("_metadata.file_path").alias("path")
+    whole = lines.sparkSession.read.text(path, wholetext=True)
+    framed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+    arrays = materialize(
+        whole.where(file_path.isin([row.path for row in bracketed]))
+        .select(file_path, F.try_variant_get(framed, "$", "array<array<variant>>").alias("values"))
+        .where("size(values) = 1 AND get(values, 0) IS NOT NULL")
+        .selectExpr("path", "transform(values[0], element -> to_json(element)) AS texts")
+    )
+    opened = arrays.select("path", F.lit(0), F.posexplode("texts")).toDF(*lines.columns)
+    return Lookup.of(arrays.select("path")).attach_to(lines, ["path"], "anti").unionByName(opened)
 
 
 def is_header() -> Column:
@@ -75,7 +145,7 @@ def decode_csv(lines: DataFrame, schema: T.StructType, separator: str) -> DataFr
     """Decode files whose fields come in the order of ``schema``, skipping each first line."""
     body = lines.where(~is_header())
     layout = {"in_order": F.col("line_text"), "width": F.lit(len(schema))}
-    return _decode_in_order(body.withColumns(layout), schema, separator)
+    return _decode_in_order(body.withColumns(layout), schema, separator, lines.columns)
 
 
 def decode_csv_by_header(lines: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
@@ -92,19 +162,24 @@ def decode_csv_by_header(lines: DataFrame, schema: T.StructType, separator: str)
     picked = F.transform("places", lambda place: F.get("fields", place))
     in_order = F.when(F.array_size("fields") == F.col("width"), F.array_join(picked, separator, ""))
     rearranged = with_fields(body, separator).withColumn("in_order", in_order)
-    return _decode_in_order(rearranged, schema, separator)
+    return _decode_in_order(rearranged, schema, separator, lines.columns)
 
 
 def decode_json(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Decode one JSON object per line into the text columns of ``schema``.
+    """Decode one JSON object per line into the columns of ``schema``.
 
     Member names match exactly; unknown members are ignored and absent ones are null.
     """
     records = _with_column_once(lines, "record", parse_json_object("line_text", schema.names))
+    record = F.col("record")
+    problem = F.when(record.isNull(), "not one JSON object")
+    for field in schema:
+        if not isinstance(field.dataType, T.StringType):
+            problem = problem.when(csv.is_unreadable(record, field), f"unreadable {field.name}")
     return records.select(
-        *schemas.LINES.names,
-        *[f"record.{name}" for name in schema.names],
-        F.when(F.col("record").isNull(), "not one JSON object").alias("problem"),
+        *lines.columns,
+        *[csv.declared_value(record, field).alias(field.name) for field in schema],
+        problem.alias("problem"),
     )
 
 
@@ -117,7 +192,9 @@ def _with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.select("*", F.explode_outer(F.array(value)).alias(name))
 
 
-def _decode_in_order(body: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
+def _decode_in_order(
+    body: DataFrame, schema: T.StructType, separator: str, carried: list[str]
+) -> DataFrame:
     """Decode ``in_order``, a line of ``width`` fields after they were put in declared order."""
     record = F.col("record")
     fields = F.array_size(csv.split_fields("line_text", separator))
@@ -133,7 +210,7 @@ def _decode_in_order(body: DataFrame, schema: T.StructType, separator: str) -> D
         problem = problem.when(csv.is_out_of_range(record, field), f"unreadable {field.name}")
     parsed = _with_column_once(body, "record", csv.parse_record("in_order", schema, separator))
     return parsed.select(
-        *schemas.LINES.names,
+        *carried,
         *[csv.declared_value(record, field).alias(field.name) for field in schema],
         problem.alias("problem"),
     )

@@ -10,13 +10,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall.functions.numbers import floor_to_long
-from landfall.sources import sas_pages
 
 BYTES_PER_RANGE = 64 * 1024 * 1024
 
-# Executors then need pandas and pyarrow, but no copy of this package.
-cloudpickle.register_pickle_by_value(sas_pages)
-
 
 def read_sas(
     spark: SparkSession, path: str, schema: T.StructType, bytes_per_range: int = BYTES_PER_RANGE
@@ -31,6 +27,11 @@ def read_sas(
     Tasks open the files through Arrow, which reaches mounted folders, HDFS and the common object
     stores with its own credentials.
     """
+    # Imported on use, because only this decoder depends on the version of pandas.
+    from landfall.sources import sas_pages
+
+    # Executors then need pandas and pyarrow, but no copy of this package.
+    cloudpickle.register_pickle_by_value(sas_pages)
     reader = spark.read.options(pathGlobFilter="*.sas7bdat", recursiveFileLookup=True)
     listing = reader.format("binaryFile").load(path)
     total_bytes = listing.agg(F.sum("length")).first()[0]

@@ -170,7 +170,8 @@ _AIRPORT_VALUES = {
 }
 
 _FIELD_TEXTS = {
-    "string": ["Aton", "Coldia", "", '""', " x ", '"a,b;c"', '"say ""hi"""', '""""', "Øst"],
+    "string": ["Aton", "Coldia", "", '""', " x ", '"a,b;c"', '"say ""hi"""', '""""', "Øst"]
+    + ['The "Old" Town', '"Old" "Town"'],
     "double": ["1.5", "-3", " 2.5 ", '"7"', "1e2", ".5"] * 5 + ["", "NaN", "12d", "inf", "?"],
     "int": ["10", " 20 ", '"30"', "-4"] * 15 + ["", "NaN", "1.0", "3000000000", "n/a"],
     "bigint": ["7", "8.0", " 9 ", "9007199254740993.0"] * 3 + ["", "NaN", "7.5", "9" * 20],

@@ -43,6 +43,8 @@ def test_accepted_spellings(spark):
         ),
         '#\\,+1,-2, .5 ,"2016-02-29"': ("#\\", 1, -2, 0.5, date(2016, 2, 29)),
         '\uffff,1.0, 2 ," 3.5",': ("\uffff", 1, 2, 3.5, None),
+        'The "Old" Town,"1",,,': ('The "Old" Town', 1, None, None, None),
+        '"A"B"C",,,,': ('"A"B"C"', None, None, None, None),
         ",,,,": (None,) * 5,
         '"","","","",""': (None,) * 5,
         "NaN,NaN,NaN,NaN,": ("NaN", None, None, None, None),
@@ -58,6 +60,7 @@ def test_each_rejected_line_names_its_problem(spark):
         "": "wrong field count",
         "a,1,2,3,,": "wrong field count",
         '"cut,1,2,3,': "unclosed quote",
+        'The "Old Town,1,2,3,': "unclosed quote",
         "a,1.5,2,3,": "unreadable id",
         f"a,{'9' * 20},2,3,": "unreadable id",
         "a,1,2.0,3,": "unreadable size",

@@ -1,6 +1,8 @@
 """Reading sources and storing tables. All rows are made up, some with awkward text on purpose."""
 
 import json
+import subprocess
+import sys
 from pathlib import Path
 
 import pandas as pd
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from landfall import schemas
 from landfall.plans.ingest import sas_file_ingest
 from landfall.sources import files
-from landfall.sources.catalog import AIRPORTS, ARRIVALS, COUNTRY_CODES, source_named
+from landfall.sources.catalog import AIRPORTS, ARRIVALS, COUNTRY_CODES, TEMPERATURES, source_named
 from landfall.sources.sas import read_sas
 from landfall.sources.storage import VersionedTable, write_csv, write_table
 from tests.compare import assert_rows
@@ -71,13 +73,46 @@ def test_the_code_list_may_be_csv_with_its_columns_in_any_order(spark, tmp_path)
     assert_rows(codes, [("101", "Coldia, Upper"), ("102", None)])
 
 
-def test_the_airport_list_may_be_one_json_array(spark, tmp_path):
+@pytest.mark.parametrize("indent", [None, 2])
+def test_the_airport_list_may_be_one_json_array(spark, tmp_path, indent):
     listed = [{"ident": "A", "elevation_ft": 12}, {"ident": "B", "runways": 2}]
-    (tmp_path / "airport_codes.json").write_text(json.dumps(listed))
+    (tmp_path / "airport_codes.json").write_text(json.dumps(listed, indent=indent))
     airports = AIRPORTS.read(spark, tmp_path.as_uri())
     assert_rows(airports.select("ident", "elevation_ft"), [("A", "12"), ("B", None)])
 
 
+def test_json_lines_are_typed_strictly_even_after_a_line_that_is_an_array(spark, tmp_path):
+    texts = ["[]", '{"dt": "2016-02-29", "average_temperature": 1.5}', '{"dt": "2016-02-31"}']
+    path = tmp_path / "city_temperatures.json"
+    path.write_text("\n".join([*texts, '{"average_temperature": "12d"}']))
+    assert_rows(TEMPERATURES.read_path(spark, str(path)).select("average_temperature"), [(1.5,)])
+    assert_rows(
+        TEMPERATURES.rejected_lines(spark, str(path)).select("line_no", "problem"),
+        [(1, "not one JSON object"), (3, "unreadable dt"), (4, "unreadable average_temperature")],
+    )
+
+
+def test_csv_is_read_straight_from_its_files_and_rejects_know_their_line(spark, settings, tmp_path):
+    texts = ["cicid,gender", *(f"{number},F" for number in range(2, 2000))]
+    texts[999], texts[1499] = "n/a,M", texts[0]
+    (path := tmp_path / "i94_arrivals.csv").write_text("\n".join(texts))
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    rows = ARRIVALS.read(spark, str(tmp_path))
+    assert (rows.count(), rows.inputFiles()) == (1996, [path.as_uri()])
+    assert_rows(
+        ARRIVALS.rejected_lines(spark, str(path)),
+        [
+            (path.name, 1000, "n/a,M", "unreadable cicid"),
+            (path.name, 1500, "cicid,gender", "repeated header"),
+        ],
+    )
+
+
+def test_the_sas_decoder_is_loaded_only_on_use():
+    probe = "import sys, landfall.jobs; sys.exit('landfall.sources.sas_pages' in sys.modules)"
+    subprocess.run([sys.executable, "-c", probe], cwd=Path(__file__).parents[1], check=True)
+
+
 def test_missing_and_unknown_sources_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="i94_arrivals.parquet"):
         ARRIVALS.read(spark, str(tmp_path))

@@ -1,7 +1,18 @@
 """Every job of the library, by the area that it belongs to."""
 
 from landfall.models import climate_zones, flows, forecast, travellers
-from landfall.plans import backfill, exports, ingest, merges, monthly, publish, star, stored
+from landfall.plans import (
+    backfill,
+    climate_refresh,
+    exports,
+    ingest,
+    merges,
+    monthly,
+    publish,
+    reconciliation,
+    star,
+    stored,
+)
 from landfall.profiling import inference, missing, summaries
 from landfall.quality import conflicts, deliveries, dictionary, keys
 from landfall.reports import (
@@ -29,9 +40,11 @@ JOBS_BY_AREA = {
     ),
     "Using the stored star": (
         stored.stored_star_check,
+        stored.stored_star_report,
         stored.star_query,
     ),
     "Loading deliveries": (
+        reconciliation.star_delivery_reconciliation,
         ingest.sas_file_ingest,
         ingest.arrivals_csv_ingest,
         ingest.temperature_load,
@@ -39,6 +52,8 @@ JOBS_BY_AREA = {
         ingest.air_traffic_load,
     ),
     "Keeping tables current": (
+        monthly.star_monthly_update,
+        climate_refresh.country_climate_refresh,
         monthly.fact_monthly_load,
         monthly.fact_monthly_reload,
         backfill.delivery_backfill,
@@ -85,6 +100,7 @@ JOBS_BY_AREA = {
         home_climate.state_origin_climate,
         home_climate.home_season_arrivals,
         destinations.arrivals_by_state_demographics,
+        destinations.state_arrivals_by_month,
         destinations.state_race_composition,
         destinations.demographic_arrival_correlation,
         origins.top_origins_per_state,

@@ -11,6 +11,7 @@ from landfall.functions.missing import nan_to_null
 from landfall.functions.numbers import parse_decimal
 from landfall.functions.text import plain_form
 from landfall.operators import climate
+from landfall.operators.dedupe import keep_first
 from landfall.operators.frames import or_zero
 
 CALENDAR_COLUMNS = """
@@ -72,6 +73,11 @@ def residence_code(column: str = "i94res") -> Column:
     return nan_to_null(column).alias("country_code")
 
 
+def residences_of(fact: DataFrame) -> DataFrame:
+    """The distinct ``country_code`` values of fact rows."""
+    return fact.select(residence_code("country_residence_code")).distinct()
+
+
 def country_dimension(residences: DataFrame, codes: DataFrame, means: DataFrame) -> DataFrame:
     """Each distinct ``country_code`` of ``residences`` with every name the code list gives it.
 
@@ -85,6 +91,12 @@ def country_dimension(residences: DataFrame, codes: DataFrame, means: DataFrame)
     )
 
 
+def one_name_per_country(countries: DataFrame) -> DataFrame:
+    """One row of the country dimension per code: a name with a temperature, then the smallest."""
+    names = countries.withColumn("unmeasured", F.isnull("average_temperature"))
+    return keep_first(names, ["country_code"], ["unmeasured", "country_name"]).drop("unmeasured")
+
+
 def normalized_country_dimension(
     residences: DataFrame, codes: DataFrame, readings: DataFrame
 ) -> DataFrame:

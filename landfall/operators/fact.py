@@ -1,7 +1,9 @@
 """The fact table: one row per filed arrival."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
+from landfall import schemas
 from landfall.functions.dates import day_number_to_date
 from landfall.operators.cleaning import ARRIVAL_RULE, clean_arrivals
 from landfall.operators.metrics import Funnel
@@ -13,6 +15,14 @@ FACT_NAMES = {
     "i94addr": "state_code",
 }
 
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField(FACT_NAMES.get(name, name), T.StringType() if name == "arrdate" else kind)
+        for name, kind in ((field.name, field.dataType) for field in schemas.ARRIVALS)
+        if name not in ARRIVAL_RULE.sparse_columns
+    ]
+)
+
 
 def immigration_fact(raw: DataFrame, funnel: Funnel | None = None) -> DataFrame:
     """The fact rows for raw arrivals: cleaned, renamed, and with ``arrdate`` as ``yyyy-MM-dd``.

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.operators.dimensions import calendar_dimension
-from landfall.operators.fact import immigration_fact
-from landfall.operators.frames import count_by, or_zero
-from landfall.operators.metrics import Funnel
-from landfall.plans.layout import CALENDAR, FACT_BY_DELIVERY
+from landfall.operators.dimensions import residences_of
+from landfall.operators.frames import count_by, or_zero, union_all
+from landfall.plans.fact_table import BY_DELIVERY
+from landfall.plans.layout import COUNTRY
+from landfall.plans.star import StarLoad
 from landfall.sources import files
 from landfall.sources.catalog import ARRIVALS
-from landfall.sources.storage import read_table, write_table
 from landfall.workspace import output_folder, run_together
 
 log = logging.getLogger(__name__)
@@ -25,25 +24,25 @@ log = logging.getLogger(__name__)
 SIDE_BY_SIDE = 8
 
 _LEDGER = T.StructType().add("delivery", "string").add("rows_read", "long")
-_DATES = T.StructType().add("arrdate", "string").add("delivery", "string")
 
 
 @dataclass(frozen=True)
 class Backfill:
-    """The fact and calendar tables in ``output_dir``, with a ledger of finished deliveries.
+    """The star in ``output_dir``, with a ledger of finished deliveries.
 
-    Writing a delivery twice doubles nothing: it overwrites its own partition of the fact table
-    and adds only unseen dates to the calendar. It enters the ledger last, and whatever isn't there
-    is loaded on the next run.
+    Writing a delivery twice doubles nothing: it overwrites its own folders inside the months of the
+    fact table, and adds only unseen rows to the dimensions. It enters the ledger last, and whatever
+    isn't there is loaded on the next run. ``source_dir`` has the code list and the temperatures,
+    from which the country dimension is kept up; a star that has that dimension needs it.
     """
 
     spark: SparkSession
     output_dir: str
+    source_dir: str | None = None
 
-    @property
-    def fact_path(self) -> str:
-        """The folder of the fact table, partitioned by ``delivery``."""
-        return FACT_BY_DELIVERY.path(self.output_dir)
+    def __post_init__(self) -> None:
+        if not self.source_dir and COUNTRY.exists(self.spark, self.output_dir):
+            raise ValueError("This star has countries; give the source folder with their names")
 
     @property
     def ledger_path(self) -> str:
@@ -69,11 +68,23 @@ class Backfill:
                 self.record(name, rows_read)
 
     def write(self, deliveries: Mapping[str, str]) -> dict[str, int]:
-        """Add ``deliveries`` to both tables without recording them; return each one's rows."""
-        writes = [partial(self._write_fact, name, path) for name, path in deliveries.items()]
+        """Add ``deliveries`` to the star without recording them; return each one's rows."""
+        fact = self._load.fact_table()
+        fact.convert()
+
+        def read(name: str, path: str) -> DataFrame:
+            folder, _, file_name = path.rstrip("/").rpartition("/")
+            place = {"source_dir": folder or ".", "file_names": {ARRIVALS.name: file_name}}
+            return replace(self._load, **place, delivery=name).read(ARRIVALS)
+
+        raws = run_together(self.spark, [partial(read, *pair) for pair in deliveries.items()])
+        fact.add_visa_types(union_all(raws))
+        writes = [partial(fact.replace_delivery, *pair) for pair in zip(raws, deliveries)]
         rows_read = run_together(self.spark, writes)
-        written = self._stored_dates().where(F.col("delivery").isin(*deliveries))
-        CALENDAR.add_unseen(calendar_dimension(written), "arrdate", self.output_dir)
+        written = fact.read().where(F.col("delivery").isin(*deliveries))
+        self._load.extend_calendar(written)
+        if self.source_dir:
+            self._load.extend_country(residences_of(written))
         return dict(zip(deliveries, rows_read, strict=True))
 
     def record(self, name: str, rows_read: int) -> None:
@@ -85,7 +96,7 @@ class Backfill:
         """Per finished delivery: rows read, rows stored, and dates that no earlier name has."""
         ledger = self.spark.read.schema(_LEDGER).json([self.ledger_path] if self.finished() else [])
         stored = (
-            count_by(self._stored_dates(), "delivery", "arrdate")
+            count_by(self._load.fact_table().read(missing_ok=True), "delivery", "arrdate")
             .withColumn("first", F.min("delivery").over(Window.partitionBy("arrdate")))
             .groupBy("delivery")
             .agg(
@@ -97,14 +108,9 @@ class Backfill:
             "delivery", "rows_read", or_zero("rows_stored"), or_zero("new_dates")
         )
 
-    def _write_fact(self, name: str, path: str) -> int:
-        funnel = Funnel(f"delivery {name}")
-        fact = immigration_fact(ARRIVALS.read_path(self.spark, path), funnel)
-        write_table(fact, files.partition_folder(self.fact_path, delivery=name))
-        return funnel.report()["rows read"]
-
-    def _stored_dates(self) -> DataFrame:
-        return read_table(self.spark, self.fact_path, _DATES, missing_ok=True)
+    @property
+    def _load(self) -> StarLoad:
+        return StarLoad(self.spark, self.source_dir or "", self.output_dir, {}, BY_DELIVERY)
 
 
 def delivery_backfill(
@@ -112,13 +118,15 @@ def delivery_backfill(
     deliveries_dir: str,
     output_dir: str | None = None,
     side_by_side: int = SIDE_BY_SIDE,
+    source_dir: str | None = None,
 ) -> DataFrame:
     """Load every arrival file of a folder in name order, skipping those loaded by earlier runs.
 
-    Each file becomes a partition of a fact table and adds its dates to the calendar. Returns for
-    each its ``rows_read``, its ``rows_stored`` after cleaning and the ``new_dates`` it brought.
+    Each file is added to the star's fact table and dimensions; new countries are named from the
+    sources in ``source_dir``. Returns for each file its ``rows_read``, its ``rows_stored`` after
+    cleaning and the ``new_dates`` it brought.
     """
     names = files.list_names(spark, deliveries_dir)
-    backfill = Backfill(spark, output_folder(spark, output_dir))
+    backfill = Backfill(spark, output_folder(spark, output_dir), source_dir)
     backfill.load({name: files.resolve(deliveries_dir, name) for name in names}, side_by_side)
     return backfill.summary()

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.functions.dates import arrival_date
 from landfall.functions.missing import is_floating, nan_to_null
 from landfall.functions.numbers import floor_to_long
-from landfall.operators import climate, population
-from landfall.operators.cleaning import AIRPORT_RULE, WIDE_AIRPORT_KEY, clean_arrivals
+from landfall.operators.cleaning import AIRPORT_RULE, WIDE_AIRPORT_KEY
 from landfall.operators.dedupe import collapse_repeats
 from landfall.operators.fact import FACT_NAMES
 from landfall.operators.lookup import Lookup
 from landfall.operators.metrics import Funnel
 from landfall.operators.sampling import sample_strata
-from landfall.sources.catalog import AIRPORTS, ARRIVALS, COUNTRY_CODES, DEMOGRAPHICS, TEMPERATURES
+from landfall.reports.inputs import read_arrivals, read_home_temperatures, read_states
+from landfall.sources.catalog import AIRPORTS, ARRIVALS
 from landfall.sources.storage import write_csv, write_table
 from landfall.workspace import output_folder, run_together
 
@@ -42,7 +42,8 @@ def arrivals_sample(
     The sample is small enough to explore on a laptop. Its size is rounded up for each month, so
     even a month with a single stray row shows in it.
     """
-    sample = sample_strata(ARRIVALS.read(spark, source_dir), ["i94yr", "i94mon"], fraction, seed)
+    raw = ARRIVALS.read(spark, source_dir)
+    sample = sample_strata(raw, ["i94yr", "i94mon"], fraction, seed, content=["cicid", "admnum"])
     return write_csv(sample, f"{output_folder(spark, output_dir)}/arrivals_sample")
 
 
@@ -54,17 +55,16 @@ def arrivals_wide_table(
     Analysts can group it without any join, and so without multiplying arrivals by accident. Of a
     code's several names, one with a temperature is preferred.
     """
-    homes = climate.home_temperatures(
-        COUNTRY_CODES.read(spark, source_dir), TEMPERATURES.read(spark, source_dir)
-    )
-    states = population.states(population.cities(DEMOGRAPHICS.read(spark, source_dir)))
+    homes = read_home_temperatures(spark, source_dir)
+    states = read_states(spark, source_dir)
     people = states.selectExpr("state_code", "population AS state_population")
     measuring = [lambda: Lookup.of(homes), lambda: Lookup.of(people)]
     by_country, by_state = run_together(spark, measuring)
 
     arrivals = (
-        clean_arrivals(ARRIVALS.read(spark, source_dir))
-        .withColumns({"arrival_date": arrival_date(), "country_code": nan_to_null("i94res")})
+        read_arrivals(spark, source_dir)
+        .withColumn("country_code", nan_to_null("i94res"))
+        .select("cicid", "visatype", arrival_date(), "country_code", "i94addr")
         .withColumnsRenamed(FACT_NAMES)
     )
     joined = by_state.attach_to(by_country.attach_to(arrivals, ["country_code"]), ["state_code"])

@@ -8,10 +8,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators import dimensions
+from landfall.operators import dimensions, population
 from landfall.operators.cleaning import AIRPORT_RULE, DEMOGRAPHICS_RULE, TEMPERATURE_RULE
 from landfall.operators.metrics import Funnel, Observed
-from landfall.plans.layout import AIR_TRAFFIC, US_DEMOGRAPHICS
+from landfall.plans.layout import AIR_TRAFFIC, US_DEMOGRAPHICS, US_STATES
 from landfall.sources.catalog import AIRPORTS, ARRIVALS, DEMOGRAPHICS, TEMPERATURES, Source
 from landfall.sources.deliveries import LINE_ORDER, accepted
 from landfall.sources.sas import read_sas
@@ -35,12 +35,15 @@ def demographics_load(
     """Read delivered city figures, clean them, and store and return the demographics dimension.
 
     A city keeps one row per race: the first delivered one that has all five required figures.
+    In a star that has the table of states, that is renewed as well.
     """
     funnel = Funnel(DEMOGRAPHICS.delivery)
     rows = delivered_rows(spark, source_dir, DEMOGRAPHICS, funnel)
     dimension = dimensions.demographics_dimension(DEMOGRAPHICS_RULE.apply(rows, LINE_ORDER, funnel))
     stored = US_DEMOGRAPHICS.store_checked(dimension, output_dir, strict)
     funnel.report()
+    if output_dir and US_STATES.exists(spark, output_dir):
+        US_STATES.store(population.states(population.cities(rows)), output_dir)
     return stored
 
 

@@ -1,5 +1,6 @@
 """The tables of the star and where each lies inside an output folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.operators.checks import check_not_empty
 from landfall.operators.dimensions import CALENDAR_COLUMNS, CALENDAR_PARTITIONS
 from landfall.operators.frames import join_nulls_equal
-from landfall.sources.storage import read_table, write_table
-from landfall.workspace import output_folder
+from landfall.sources import files
+from landfall.sources.storage import VersionedTable, read_table, write_table
+from landfall.workspace import materialize, output_folder
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,10 @@ class StarTable:
         """The table's folder inside ``output_dir``."""
         return f"{output_dir.rstrip('/')}/{self.folder}"
 
+    def exists(self, spark: SparkSession, output_dir: str) -> bool:
+        """Whether the star in ``output_dir`` has this table."""
+        return files.exists(spark, self.path(output_dir))
+
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The stored rows."""
         return spark.read.load(self.path(output_dir), "parquet", self.columns)
@@ -48,18 +54,28 @@ class StarTable:
         check_not_empty({self.name: stored}, strict)
         return stored
 
-    def add_unseen(self, frame: DataFrame, key: str, output_dir: str) -> None:
-        """Append the rows whose ``key`` isn't stored yet, so that doing it again adds nothing."""
-        path = self.path(output_dir)
-        stored = read_table(frame.sparkSession, path, frame.schema, missing_ok=True)
-        unseen = join_nulls_equal(frame, stored, [key], "anti")
-        self.arranged(unseen).write.mode("append").partitionBy(*self.partition_by).parquet(path)
+    def unseen(self, frame: DataFrame, key: Sequence[str], output_dir: str) -> DataFrame | None:
+        """The rows whose ``key`` isn't stored yet; None if the table exists and lacks none."""
+        spark = frame.sparkSession
+        if not self.exists(spark, output_dir):
+            return frame
+        stored = read_table(spark, self.path(output_dir), frame.select(*key).schema)
+        new = materialize(join_nulls_equal(frame, stored, key, "anti"))
+        return None if new.isEmpty() else new
+
+    def append(self, frame: DataFrame, output_dir: str) -> None:
+        """Add rows without touching the stored ones."""
+        writer = self.arranged(frame).write.mode("append").partitionBy(*self.partition_by)
+        writer.parquet(self.path(output_dir))
+
+    def add_unseen(self, frame: DataFrame, key: Sequence[str], output_dir: str) -> None:
+        """Append the ``unseen`` rows, so that doing it again adds nothing."""
+        if (new := self.unseen(frame, key, output_dir)) is not None:
+            self.append(new, output_dir)
 
 
 # The names and folders of the stored tables.
 FACT = StarTable("t_immigration_fact", "immigration_fact.parquet")
-FACT_BY_MONTH = StarTable("t_immigration_fact_by_month", "immigration_fact_by_month")
-FACT_BY_DELIVERY = StarTable("t_immigration_fact_by_delivery", "immigration_fact_by_delivery")
 STREAMED_FACT = StarTable("t_immigration_fact_streamed", "immigration_fact_streamed")
 CALENDAR = StarTable(
     "t_immigration_calendar", "immigration_calendar", CALENDAR_PARTITIONS, CALENDAR_COLUMNS
@@ -69,11 +85,16 @@ US_DEMOGRAPHICS = StarTable("t_us_demographics", "demographics")
 US_STATES = StarTable("t_us_states", "states")
 AIR_TRAFFIC = StarTable("t_air_traffic", "air_traffic")
 VISA_TYPE = StarTable("t_visa_type", "visa_type")
+QUARANTINE = StarTable(
+    "t_quarantine",
+    "quarantine",
+    ("table_name", "delivery"),
+    "file_name string, line_no long, line_text string, problem string, table_name string,"
+    " delivery string",
+)
 
 TABLES = (
     FACT,
-    FACT_BY_MONTH,
-    FACT_BY_DELIVERY,
     STREAMED_FACT,
     CALENDAR,
     COUNTRY,
@@ -81,4 +102,10 @@ TABLES = (
     US_STATES,
     AIR_TRAFFIC,
     VISA_TYPE,
+    QUARANTINE,
 )
+
+
+def temperature_history(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """The stored readings that deliveries of temperatures are merged into, a part per decade."""
+    return VersionedTable(spark, f"{output_dir}/temperature_history", "nvl(year(dt), 0) DIV 10")

@@ -1,14 +1,18 @@
 """Upserts: keeping stored tables current as corrections and additions are delivered.
 
 Each table is a ``VersionedTable`` inside ``output_dir``, so it stays readable during a merge and
-after one that stops. Merging the same delivery again changes no stored value.
+after one that stops. A merge rewrites only the parts that its delivery falls into, and merging the
+same delivery again changes no stored value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from landfall import schemas
 from landfall.functions.dates import filed_on
 from landfall.functions.missing import nan_to_null
 from landfall.operators import climate
@@ -18,33 +22,42 @@ from landfall.operators.fact import fact_columns
 from landfall.operators.metrics import Funnel
 from landfall.operators.upsert import upsert, upsert_newer
 from landfall.plans.ingest import delivered_rows
+from landfall.plans.layout import temperature_history
 from landfall.sources.catalog import AIRPORTS, ARRIVALS, DEMOGRAPHICS, TEMPERATURES, Source
 from landfall.sources.deliveries import LINE_ORDER
-from landfall.sources.storage import VersionedTable, empty_table
+from landfall.sources.storage import VersionedTable
 from landfall.workspace import materialize, output_folder, run_together
 
+# Records get ascending ids, so a delivery falls into few ranges. Far ranges share a part.
+_RECORD_PART = "pmod(immigrant_id DIV 10000000, 65536)"
+
 
 def _merge_delivery(
-    source: Source, source_dir: str, path: str, start: DataFrame, required: Sequence[str]
+    source: Source,
+    source_dir: str,
+    table: VersionedTable,
+    schema: T.StructType,
+    start: Callable[[], DataFrame],
+    required: Sequence[str],
 ) -> DataFrame:
-    """Upsert the delivered rows that have the ``required`` values into the table at ``path``.
+    """Upsert the delivered rows that have the ``required`` values into ``table``.
 
-    Rows match by the source's key. A table that doesn't exist yet is first stored as ``start``.
+    Rows match by the source's key. A table that doesn't exist yet first gets the rows of ``start``.
     """
-    spark = start.sparkSession
-    table, funnel = VersionedTable(spark, path), Funnel(source.delivery)
+    spark, funnel = table.spark, Funnel(source.delivery)
 
-    def read_or_start() -> DataFrame:
-        stored = table.read(start.schema)
-        return table.write(start) if stored is None else stored
+    def start_once() -> None:
+        if table.read(schema) is None:
+            table.write(start())
 
     def decode_once() -> DataFrame:
         rows = delivered_rows(spark, source_dir, source, funnel).dropna(subset=required)
-        return materialize(funnel.count(rows.select(*start.columns, *LINE_ORDER), "complete"))
+        return materialize(funnel.count(rows.select(*schema.names, *LINE_ORDER), "complete"))
 
-    stored, delivered = run_together(spark, [read_or_start, decode_once])
+    _, delivered = run_together(spark, [start_once, decode_once])
     funnel.report()
-    return table.write(upsert(stored, delivered, source.key, LINE_ORDER))
+    combine = partial(upsert, delivered=delivered, key=source.key, order=LINE_ORDER)
+    return table.merge(delivered, schema, combine)
 
 
 def airport_delivery_merge(
@@ -56,9 +69,13 @@ def airport_delivery_merge(
     ident replaces the stored row wholly, and nothing is deleted.
     """
     by_ident = replace(AIRPORTS, key=("ident",))
-    listed = keep_first(AIRPORTS.read(spark, source_dir).dropna(subset="ident"), by_ident.key)
+
+    def listed() -> DataFrame:
+        return keep_first(AIRPORTS.read(spark, source_dir).dropna(subset="ident"), by_ident.key)
+
     path = f"{output_folder(spark, output_dir)}/airport_list"
-    return _merge_delivery(by_ident, source_dir, path, listed, required=by_ident.key)
+    table = VersionedTable(spark, path, "pmod(ascii(ident), 32)")
+    return _merge_delivery(by_ident, source_dir, table, AIRPORTS.schema, listed, by_ident.key)
 
 
 def temperature_delivery_merge(
@@ -69,9 +86,14 @@ def temperature_delivery_merge(
     The first run starts the stored history from the temperature source. The last delivered
     measurement of a city and date replaces the stored one.
     """
-    history = climate.readings(TEMPERATURES.read(spark, source_dir))
-    path = f"{output_folder(spark, output_dir)}/temperature_history"
-    return _merge_delivery(TEMPERATURES, source_dir, path, history, TEMPERATURE_RULE.required)
+
+    def history() -> DataFrame:
+        return climate.readings(TEMPERATURES.read(spark, source_dir))
+
+    table = temperature_history(spark, output_folder(spark, output_dir))
+    return _merge_delivery(
+        TEMPERATURES, source_dir, table, schemas.READINGS, history, TEMPERATURE_RULE.required
+    )
 
 
 def demographics_delivery_merge(
@@ -82,10 +104,16 @@ def demographics_delivery_merge(
     The first run starts from the clean demographics. The last complete line of a city and race
     replaces the stored row wholly, so an incomplete delivery never erases known figures.
     """
-    raw = DEMOGRAPHICS.read(spark, source_dir)
-    known = DEMOGRAPHICS_RULE.apply(raw.withColumn("median_age", nan_to_null("median_age")))
+
+    def known() -> DataFrame:
+        raw = DEMOGRAPHICS.read(spark, source_dir)
+        return DEMOGRAPHICS_RULE.apply(raw.withColumn("median_age", nan_to_null("median_age")))
+
     path = f"{output_folder(spark, output_dir)}/city_figures"
-    return _merge_delivery(DEMOGRAPHICS, source_dir, path, known, DEMOGRAPHICS_RULE.required)
+    table = VersionedTable(spark, path, "pmod(hash(state_code), 16)")
+    return _merge_delivery(
+        DEMOGRAPHICS, source_dir, table, DEMOGRAPHICS.schema, known, DEMOGRAPHICS_RULE.required
+    )
 
 
 def merge_filings(filings: DataFrame, output_dir: str) -> DataFrame:
@@ -100,12 +128,11 @@ def merge_filings(filings: DataFrame, output_dir: str) -> DataFrame:
     delivered = fact_columns(identified).withColumn("filed_on", filed_on())
     delivered = funnel.count(delivered, "with an id")
 
-    table = VersionedTable(filings.sparkSession, f"{output_dir}/current_records")
-    stored = table.read(delivered.schema)
-    if stored is None:
-        stored = empty_table(filings.sparkSession, delivered.schema)
-    version = ["filed_on", nan_to_null("depdate"), "state_code"]
-    merged = table.write(upsert_newer(stored, delivered, ["immigrant_id"], version))
+    table = VersionedTable(filings.sparkSession, f"{output_dir}/current_records", _RECORD_PART)
+    key, version = ["immigrant_id"], ["filed_on", nan_to_null("depdate"), "state_code"]
+    merged = table.merge(
+        delivered, delivered.schema, lambda old: upsert_newer(old, delivered, key, version)
+    )
     funnel.report()
     return merged.select("immigrant_id", *version, "action")
 

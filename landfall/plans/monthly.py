@@ -1,110 +1,119 @@
-"""A fact table partitioned by monthly file, in which one month can be reloaded on its own."""
+"""The monthly run: adding or reloading months of a star, with its dimensions kept in step."""
 
-from dataclasses import dataclass
+import re
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.missing import nan_to_null
-from landfall.functions.numbers import is_whole
-from landfall.operators.fact import immigration_fact
-from landfall.operators.frames import count_by, join_nulls_equal, or_zero
-from landfall.operators.metrics import Funnel
-from landfall.plans.layout import FACT_BY_MONTH
-from landfall.sources import files
+from landfall.operators.checks import check_not_empty
+from landfall.operators.dimensions import residences_of
+from landfall.plans.fact_table import BY_MONTH, Months, rows_of_months
+from landfall.plans.layout import CALENDAR, COUNTRY, FACT, VISA_TYPE
+from landfall.plans.star import StarLoad
+from landfall.plans.stored import read_star, stored_star_check
 from landfall.sources.catalog import ARRIVALS
-from landfall.sources.storage import read_table, write_table
-from landfall.workspace import materialize, output_folder
+from landfall.workspace import materialize, output_folder, run_together
 
-MONTH_PARTITIONS = ("file_year", "file_month")
+# The tables that a monthly run keeps up, and the column that reports the rows of each.
+_COUNTED = {
+    FACT.name: "fact_rows",
+    CALENDAR.name: "calendar_rows",
+    VISA_TYPE.name: "visa_type_rows",
+    COUNTRY.name: "country_rows",
+}
 
 
-def in_month(year: int, month: int) -> Column:
-    """True for the raw or fact rows of one monthly file."""
-    return (F.col("i94yr") == year) & (F.col("i94mon") == month)
+def monthly_load(
+    spark: SparkSession, source_dir: str, star_dir: str, visa_key: bool = False
+) -> StarLoad:
+    """A load by month, whose rejected lines are kept under the name of its source folder."""
+    delivery = source_dir.rstrip("/").rpartition("/")[2]
+    return StarLoad(spark, source_dir, star_dir.rstrip("/"), {}, BY_MONTH, visa_key, delivery)
 
 
-def _folder_name(number: str) -> Column:
-    """``4`` for 4.0. Impossible years and months keep folders of their own, and NaN is null."""
-    as_given = nan_to_null(number).cast("string")
-    return F.when(is_whole(number), F.floor(number).cast("string")).otherwise(as_given)
-
+def update_star(
+    load: StarLoad, raw: DataFrame, months: Months | None = None, strict: bool = False
+) -> DataFrame:
+    """Deliver the ``months`` of ``raw``, or all it has, check the star, and count its rows."""
+    spark, star_dir = load.spark, load.output_dir
+    written = load.fact_table().replace_months(raw, months)
+    countries = partial(load.extend_country, residences_of(written))
+    run_together(spark, [partial(load.extend_calendar, written), countries])
 
-def _by_month(raw: DataFrame, funnel: Funnel | None = None) -> DataFrame:
-    folders = {"file_year": _folder_name("i94yr"), "file_month": _folder_name("i94mon")}
-    return immigration_fact(raw, funnel).withColumns(folders)
+    tables = {name: rows for name, rows in read_star(spark, star_dir).items() if name in _COUNTED}
+    links = partial(stored_star_check, spark, star_dir, strict)
+    sizes, _ = run_together(spark, [partial(check_not_empty, tables, strict), links])
+    counts = [F.lit(rows).cast("long").alias(_COUNTED[name]) for name, rows, _ in sizes.collect()]
+    measured = F.count("average_temperature").alias("countries_with_temperature")
+    summary = tables[COUNTRY.name].agg(measured, *counts)
+    return materialize(summary.select(*_COUNTED.values(), "countries_with_temperature"))
 
 
-@dataclass(frozen=True)
-class MonthlyFact:
-    """The partitioned fact table inside ``output_dir``.
+def reload_month(load: StarLoad, raw: DataFrame, year: int, month: int) -> DataFrame:
+    """Replace one month with its rows in ``raw``, and extend those dimensions that the star has.
 
-    Rows are not shuffled by month before they are written: the sources come in monthly files, so
-    a task holds few months anyway, and a large month is written by many tasks.
+    Returns every stored month with its rows before and after and its range of arrival dates.
     """
+    fact = load.fact_table()
+    fact.convert()
+    rows_before = rows_of_months(fact.read(missing_ok=True), [(year, month)]).count()
+    written = fact.replace_months(raw, [(year, month)])
+    if CALENDAR.exists(load.spark, load.output_dir):
+        load.extend_calendar(written)
+    if COUNTRY.exists(load.spark, load.output_dir):
+        load.extend_country(residences_of(written))
+
+    day = F.col("arrdate").cast("date")
+    is_reloaded = (F.col("file_year") == str(year)) & (F.col("file_month") == str(month))
+    by_month = fact.read().groupBy(*BY_MONTH)
+    return by_month.agg(
+        F.col("file_year").cast("double").alias("i94yr"),
+        F.col("file_month").cast("double").alias("i94mon"),
+        F.when(is_reloaded, rows_before).otherwise(F.count("*")).alias("rows_before"),
+        F.count("*").alias("rows_after"),
+        F.min(day).alias("first_arrival"),
+        F.max(day).alias("last_arrival"),
+    ).drop(*BY_MONTH)
+
+
+def star_monthly_update(
+    spark: SparkSession,
+    source_dir: str,
+    star_dir: str,
+    months: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Add or reload months in the star, with their dates, countries and visa types.
 
-    output_dir: str
-
-    @property
-    def path(self) -> str:
-        """The table's folder."""
-        return FACT_BY_MONTH.path(self.output_dir)
-
-    def load(self, raw: DataFrame) -> DataFrame:
-        """Replace the whole table with the ``raw`` arrivals and return it."""
-        return write_table(_by_month(raw), self.path, MONTH_PARTITIONS)
-
-    def reload(self, raw: DataFrame, year: int, month: int) -> DataFrame:
-        """Replace one month with its rows in ``raw``; no other month's files are touched.
-
-        Returns every stored month with its rows before and after and its range of arrival dates.
-        """
-        spark = raw.sparkSession
-        funnel = Funnel(f"arrivals of {year}-{month:02d}")
-        rows = _by_month(raw.where(in_month(year, month)), funnel)
-        earlier = read_table(spark, self.path, rows.schema, missing_ok=True)
-        before = materialize(count_by(earlier, *MONTH_PARTITIONS, name="rows_before"))
-
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*MONTH_PARTITIONS).parquet(self.path)
-        folder = files.partition_folder(self.path, file_year=year, file_month=month)
-        if not funnel.report()["complete"] and files.exists(spark, folder):
-            # A dynamic overwrite only replaces folders for which it has rows.
-            write_table(immigration_fact(raw).limit(0), folder)
-
-        stored = read_table(spark, self.path, rows.schema)
-        day = F.col("arrdate").cast("date")
-        after = stored.groupBy(*MONTH_PARTITIONS).agg(
-            F.count("*").alias("rows_after"),
-            F.min(day).alias("first_arrival"),
-            F.max(day).alias("last_arrival"),
-        )
-        return join_nulls_equal(after, before, MONTH_PARTITIONS, "left").select(
-            F.col("file_year").cast("double").alias("i94yr"),
-            F.col("file_month").cast("double").alias("i94mon"),
-            or_zero("rows_before"),
-            "rows_after",
-            "first_arrival",
-            "last_arrival",
-        )
+    This is the monthly run. ``months`` is a list such as ``2016-03,2016-04``; without it, every
+    month in the source is delivered. A delivered month replaces its stored rows, other months'
+    files stay untouched, and no stored id changes. The star may be new, or come from any load. It
+    is then checked for empty tables and broken links, which with ``strict`` fail the job.
+    """
+    named = None
+    if months is not None:
+        if not re.fullmatch(r"\d+-\d+(,\d+-\d+)*", months):
+            raise ValueError(f"Give months like 2016-03,2016-04, not {months}")
+        named = [(int(year), int(month)) for year, month in re.findall(r"(\d+)-(\d+)", months)]
+    load = monthly_load(spark, source_dir, star_dir, visa_key=True)
+    return update_star(load, load.read(ARRIVALS), named, strict)
 
 
 def fact_monthly_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store all arrivals as a fact table partitioned by monthly file, and return it.
-
-    This is the first load of the table that ``fact_monthly_reload`` then maintains.
-    """
-    return MonthlyFact(output_folder(spark, output_dir)).load(ARRIVALS.read(spark, source_dir))
+    """Store all arrivals as the fact table, partitioned by monthly file, and return it."""
+    return StarLoad(spark, source_dir, output_folder(spark, output_dir), {}, BY_MONTH).fact()
 
 
 def fact_monthly_reload(
     spark: SparkSession, source_dir: str, output_dir: str, year: int, month: int
 ) -> DataFrame:
-    """Load or replace one month of the partitioned fact table; return the rows of every month.
+    """Load or replace one month of the star's fact table; return the rows of every month.
 
     Records are filed for weeks after their month. Reloading that month takes them in without
-    rewriting the rest, and doing so again changes nothing.
+    rewriting the rest, and doing so again changes nothing. The star's dimensions are kept up.
     """
-    return MonthlyFact(output_dir).reload(ARRIVALS.read(spark, source_dir), year, month)
+    load = monthly_load(spark, source_dir, output_dir)
+    return reload_month(load, load.read(ARRIVALS), year, month)

@@ -1,5 +1,6 @@
 """Answers for analysts.
 
 Arrivals are counted first and joined afterwards, so joins and windows see one row per code, port
-or day however many travellers there are. Repeated records all count.
+or day however many travellers there are. Repeated records all count. A report that gets its
+tables through ``inputs`` takes a stored star in place of the folder of raw sources.
 """

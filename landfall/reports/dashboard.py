@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import arrival_date
 from landfall.functions.missing import nan_to_null
 from landfall.functions.numbers import is_whole_between
-from landfall.operators.cleaning import clean_arrivals
 from landfall.operators.cube import cube_with_distinct
 from landfall.operators.frames import or_zero
+from landfall.reports.inputs import read_arrivals, read_filings
 from landfall.settings import TRAVEL_MODES
-from landfall.sources.catalog import ARRIVALS
 from landfall.sources.storage import write_table
 from landfall.workspace import output_folder
 
@@ -31,7 +30,7 @@ def tourism_dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     Distinct counts can't be summed over cells, so a dashboard needs each subset ready. It filters
     on ``grouped_by``, which also tells a left-out dimension from a missing value.
     """
-    arrivals = clean_arrivals(ARRIVALS.read(spark, source_dir)).select(
+    arrivals = read_arrivals(spark, source_dir).select(
         F.trunc(arrival_date(), "month").alias("arrival_month"),
         nan_to_null("i94res").alias("country_code"),
         F.col("i94addr").alias("state_code"),
@@ -56,7 +55,7 @@ def approx_distinct_admissions(
     range of months can be combined later without the arrivals. A merged sketch depends only on
     the set of values, not on their order or on repeats.
     """
-    raw = ARRIVALS.read(spark, source_dir)
+    raw = read_filings(spark, source_dir)
     rows = raw.where((F.col("admnum") > 0) & is_whole_between("i94mon", 1, 12))
     key = [F.col("i94res").alias("country_code"), F.col("i94mon").cast("int").alias("file_month")]
     sketches = (

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.dates import arrival_date
+from landfall.functions.missing import nan_to_null
 from landfall.functions.numbers import correlation
 from landfall.operators import population
-from landfall.operators.cleaning import DEMOGRAPHICS_RULE, clean_arrivals
+from landfall.operators.cleaning import DEMOGRAPHICS_RULE
 from landfall.operators.frames import count_by, or_zero, share_within
+from landfall.reports.inputs import read_arrivals, read_home_temperatures, read_states
 from landfall.sources.catalog import ARRIVALS, DEMOGRAPHICS
 
 # The traits of a state that are correlated with its arrivals.
@@ -28,9 +31,8 @@ def arrivals_by_state_demographics(spark: SparkSession, source_dir: str) -> Data
     The figures are sums over the listed cities, not the whole state, and ``mean_age`` weighs their
     median ages by population. Unknown states stay, so the arrivals add up to all.
     """
-    arrivals = _per_state(clean_arrivals(ARRIVALS.read(spark, source_dir)))
-    states = population.states(population.cities(DEMOGRAPHICS.read(spark, source_dir)))
-    return arrivals.join(states, "state_code", "left").select(
+    arrivals = _per_state(read_arrivals(spark, source_dir))
+    return arrivals.join(read_states(spark, source_dir), "state_code", "left").select(
         "state_code",
         "arrivals",
         or_zero("cities"),
@@ -42,6 +44,37 @@ def arrivals_by_state_demographics(spark: SparkSession, source_dir: str) -> Data
     )
 
 
+def state_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count each state's monthly arrivals per visa category, with their climate at home.
+
+    ``home_temperature`` is the mean over the arrivals whose country has one, and
+    ``arrivals_per_1000`` relates them to the residents of the state's listed cities.
+    """
+    key = ["arrival_month", "state_code", "i94visa"]
+    flows = count_by(
+        read_arrivals(spark, source_dir),
+        F.trunc(arrival_date(), "month").alias("arrival_month"),
+        F.col("i94addr").alias("state_code"),
+        nan_to_null("i94visa"),
+        nan_to_null("i94res").alias("country_code"),
+    )
+    measured = F.when(F.col("average_temperature").isNotNull(), F.col("arrivals"))
+    at_home = F.try_divide(F.sum(F.col("average_temperature") * measured), F.sum(measured))
+    return (
+        flows.join(read_home_temperatures(spark, source_dir), "country_code", "left")
+        .groupBy(*key)
+        .agg(F.sum("arrivals").alias("arrivals"), at_home.alias("home_temperature"))
+        .join(read_states(spark, source_dir), "state_code", "left")
+        .selectExpr(
+            "left(string(arrival_month), 7) AS arrival_month",
+            *key[1:],
+            "arrivals",
+            "home_temperature",
+            "try_divide(arrivals * 1000D, population) AS arrivals_per_1000",
+        )
+    )
+
+
 def state_race_composition(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roll the population groups of cities up to states, beside each state's arrivals.
 

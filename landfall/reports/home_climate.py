@@ -7,18 +7,12 @@ from landfall.functions.dates import arrival_date, is_dated
 from landfall.functions.missing import nan_to_null
 from landfall.functions.numbers import correlation, varies
 from landfall.operators import climate
-from landfall.operators.cleaning import clean_arrivals
 from landfall.operators.frames import count_by, share_within
+from landfall.reports.inputs import read_arrivals, read_filings, read_home_temperatures
 from landfall.sources.catalog import ARRIVALS, COUNTRY_CODES, TEMPERATURES
 from landfall.workspace import materialize
 
 
-def read_home_temperatures(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``country_name`` and mean ``average_temperature`` per ``country_code``, from the sources."""
-    codes = COUNTRY_CODES.read(spark, source_dir)
-    return climate.home_temperatures(codes, TEMPERATURES.read(spark, source_dir))
-
-
 def _per_residence(arrivals: DataFrame, *other_keys: str) -> DataFrame:
     return count_by(arrivals, nan_to_null("i94res").alias("country_code"), *other_keys)
 
@@ -29,7 +23,7 @@ def arrivals_by_climate(spark: SparkSession, source_dir: str) -> DataFrame:
     A country is mild from a mean land temperature of 8 degrees Celsius, and warm from 16. It is
     unknown if its code or name finds no readings, so the shares cover all arrivals.
     """
-    per_code = _per_residence(clean_arrivals(ARRIVALS.read(spark, source_dir)))
+    per_code = _per_residence(read_arrivals(spark, source_dir))
     return (
         per_code.join(read_home_temperatures(spark, source_dir), "country_code", "left")
         .groupBy(climate.climate_band("average_temperature"))
@@ -44,7 +38,7 @@ def climate_arrival_correlation(spark: SparkSession, source_dir: str) -> DataFra
     One row: Pearson's and Spearman's correlation, and the ``slope`` in arrivals per degree.
     """
     homes = read_home_temperatures(spark, source_dir).where("average_temperature IS NOT NULL")
-    points = _per_residence(ARRIVALS.read(spark, source_dir)).join(homes, "country_code")
+    points = _per_residence(read_filings(spark, source_dir)).join(homes, "country_code")
 
     # There is at most one point per listed country code. Ties share the mean of their ranks.
     by_value = Window.partitionBy("axis").orderBy("value")
@@ -71,7 +65,7 @@ def state_origin_climate(spark: SparkSession, source_dir: str) -> DataFrame:
     Every arrival ``with_temperature`` weighs the same. A state whose ``origin_temperature`` lies
     above the overall one draws its visitors from warmer countries than others do.
     """
-    flows = _per_residence(ARRIVALS.read(spark, source_dir), "i94addr")
+    flows = _per_residence(read_filings(spark, source_dir), "i94addr")
     per_state = materialize(
         flows.join(read_home_temperatures(spark, source_dir), "country_code", "left")
         .groupBy(F.col("i94addr").alias("state_code"))

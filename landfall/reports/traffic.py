@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import arrival_date, is_dated, year_bounds
-from landfall.operators.cleaning import clean_arrivals
 from landfall.operators.frames import count_by, share_within
 from landfall.operators.series import fill_gaps
+from landfall.reports.inputs import read_arrivals, read_filings
 from landfall.settings import BY_AIR, REPORTING_YEAR
-from landfall.sources.catalog import ARRIVALS
 
 
 def arrivals_by_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -17,7 +16,7 @@ def arrivals_by_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     A month has four or five of each weekday, so compare ``arrivals_per_day`` rather than the
     totals.
     """
-    daily = count_by(clean_arrivals(ARRIVALS.read(spark, source_dir)), arrival_date())
+    daily = count_by(read_arrivals(spark, source_dir), arrival_date())
     return (
         daily.groupBy(
             F.year("arrival_date").alias("arrival_year"),
@@ -37,7 +36,7 @@ def port_daily_traffic(
     ``surge_ratio`` compares a day with the mean of the 28 days before it.
     """
     first_day, last_day = year_bounds(year)
-    raw = ARRIVALS.read(spark, source_dir)
+    raw = read_filings(spark, source_dir)
     in_year = raw.where(is_dated("arrdate", first_day, last_day)).where("i94port IS NOT NULL")
     counts = count_by(in_year, F.col("i94port").alias("port"), arrival_date())
 
@@ -59,7 +58,7 @@ def airline_port_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A flight is a flight number on one day; leading zeros in the number don't matter.
     """
-    by_air = ARRIVALS.read(spark, source_dir).where(F.col("i94mode") == BY_AIR)
+    by_air = read_filings(spark, source_dir).where(F.col("i94mode") == BY_AIR)
     per_flight = count_by(
         by_air.where("i94port IS NOT NULL AND airline IS NOT NULL"),
         F.col("i94port").alias("port"),
@@ -83,7 +82,7 @@ def frequent_routes(spark: SparkSession, source_dir: str, min_share: float = 0.0
     The counts are exact. Routes are combinations of three code lists, so their number levels off
     as arrivals grow, and the total is taken from the same shuffle as the counts.
     """
-    raw = ARRIVALS.read(spark, source_dir)
+    raw = read_filings(spark, source_dir)
     routes = raw.selectExpr("i94res AS country_code", "i94port AS port", "i94addr AS state_code")
     counts = count_by(routes.dropna(), *routes.columns)
     return counts.where(F.col("arrivals") / counts.agg(F.sum("arrivals")).scalar() >= min_share)

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from landfall.functions import dates
 from landfall.functions.missing import nan_to_null
-from landfall.operators.cleaning import clean_arrivals
 from landfall.operators.frames import count_by, share_within
 from landfall.operators.quantiles import percentile_of, with_running_weight
 from landfall.operators.series import fill_gaps
+from landfall.reports.inputs import read_arrivals, read_filings
 from landfall.settings import REPORTING_YEAR
-from landfall.sources.catalog import ARRIVALS
 
 OLDEST_PLAUSIBLE_AGE = 120
 
@@ -23,7 +22,7 @@ def arrival_dates_decode(spark: SparkSession, source_dir: str) -> DataFrame:
     ``stay_days`` runs from arrival to departure and ``allowed_days`` to the end of the admission.
     An unreadable date becomes null and never costs the row.
     """
-    decoded = clean_arrivals(ARRIVALS.read(spark, source_dir)).select(
+    decoded = read_arrivals(spark, source_dir).select(
         "cicid",
         dates.arrival_date(),
         dates.departure_date(),
@@ -43,7 +42,7 @@ def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The percentiles come from a histogram of whole days, whose size doesn't grow with the visitors.
     """
-    dated = ARRIVALS.read(spark, source_dir).where(dates.is_dated("arrdate"))
+    dated = read_filings(spark, source_dir).where(dates.is_dated("arrdate"))
     lengths = count_by(dated, "visatype", dates.stay_days(), name="n")
     histogram = lengths.withColumn("stays", F.expr("if(stay_days >= 0, n, 0)"))
     return (
@@ -68,7 +67,7 @@ def overstay_rates(
     The rate is per residence country and visa category, without open-ended admissions. It is an
     upper bound, since a departure may just not have been recorded.
     """
-    visits = ARRIVALS.read(spark, source_dir).select(
+    visits = read_filings(spark, source_dir).select(
         nan_to_null("i94res").alias("country_code"),
         nan_to_null("i94visa"),
         dates.departure_date(),
@@ -97,7 +96,7 @@ def visitors_present_daily(
     """
     first_day, last_day = dates.year_bounds(year)
     stays = (
-        ARRIVALS.read(spark, source_dir)
+        read_filings(spark, source_dir)
         .where(F.col("i94addr").isNotNull() & dates.is_dated("arrdate"))
         .select(F.col("i94addr").alias("state_code"), dates.arrival_date(), dates.departure_date())
         .where("departure_date IS NULL OR departure_date >= arrival_date")
@@ -123,7 +122,7 @@ def visitor_age_gender_profile(spark: SparkSession, source_dir: str) -> DataFram
 
     Impossible ages count under a null ``age_from``. The shares of a category sum to 1.
     """
-    arrivals = clean_arrivals(ARRIVALS.read(spark, source_dir))
+    arrivals = read_arrivals(spark, source_dir)
     age = F.when(F.col("i94bir").between(0, OLDEST_PLAUSIBLE_AGE), F.floor("i94bir").cast("int"))
     age_from = (age - age % 10).alias("age_from")
     counts = count_by(arrivals, nan_to_null("i94visa"), age_from, "gender")
@@ -136,7 +135,7 @@ def repeat_entry_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     Each task reduces a number to its sets of days and of ports before the one shuffle. Those are
     bounded by the calendar and the port list, even for a number stamped on very many records.
     """
-    raw = ARRIVALS.read(spark, source_dir)
+    raw = read_filings(spark, source_dir)
     returning = (
         raw.where((F.col("admnum") > 0) & dates.is_dated("arrdate"))
         .groupBy("admnum")

@@ -57,6 +57,9 @@ TEMPERATURES = _schema(
     longitude=_TEXT,
 )
 
+# The temperature history: one measured value per date and city.
+READINGS = _schema(dt=_DATE, city=_TEXT, country=_TEXT, average_temperature=_DOUBLE)
+
 DEMOGRAPHICS = _schema(
     city=_TEXT,
     state=_TEXT,
@@ -89,6 +92,7 @@ AIRPORTS = _schema(
 
 # Undecoded text files, one row per line; line_no counts from 1 in each file.
 LINES = _schema(file_name=_TEXT, line_no=_LONG, line_text=_TEXT)
+REJECTED_LINES = T.StructType([*LINES, T.StructField("problem", _TEXT)])
 
 # The natural keys: the columns that ought to identify a row of each source.
 ARRIVAL_KEY = ("cicid",)

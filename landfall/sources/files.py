@@ -33,11 +33,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def write_record(spark: SparkSession, path: str, record: dict) -> None:
     """Store ``record`` as a new file of one JSON line, which appears whole or not at all."""
     folder, _, name = path.rpartition("/")
-    system, draft = hadoop_path(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    system, location = hadoop_path(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(bytearray(json.dumps(record) + "\n", "utf-8"))
-    if not system.rename(draft, hadoop_path(spark, path)[1]):
-        raise OSError(f"Could not create {path}")
+    rename(spark, draft, path)
+
+
+def read_record(spark: SparkSession, path: str) -> dict:
+    """What ``write_record`` stored."""
+    system, location = hadoop_path(spark, path)
+    with closing(system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that isn't taken yet."""
+    system, location = hadoop_path(spark, path)
+    if not system.rename(location, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def partition_folder(table_path: str, **values: object) -> str:

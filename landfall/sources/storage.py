@@ -1,7 +1,7 @@
 """Writing Parquet and CSV tables. Every writer returns the rows as they were stored."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,14 +79,42 @@ def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A Parquet table that is rewritten beside its last version instead of over it.
+    """A Parquet table in parts, which are rewritten beside their last version instead of over it.
 
-    A version counts once its marker file exists, so a merge that stops halfway leaves the earlier
-    table readable. One job writes at a time. Expiring old versions is left to the table's owner.
+    ``part`` is SQL that gives a row's part, a whole number from a bounded range, from its key. A
+    version holds only the parts that it rewrote, and its marker file says in which version every
+    part lies. A version counts once that marker exists, so a write that stops halfway leaves the
+    earlier table readable. One job writes at a time. Expiring old parts is left to the owner.
     """
 
     spark: SparkSession
     path: str
+    part: str = "0"
+
+    def read(self, schema: T.StructType) -> DataFrame | None:
+        """The newest complete version, or None before the first one."""
+        parts = self._current_parts()
+        return None if parts is None else self._read(parts, schema)
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame`` as the whole next version."""
+        return self._store(frame, {})
+
+    def merge(
+        self, delivered: DataFrame, schema: T.StructType, combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Rewrite the parts that ``delivered`` falls into; return all rows with their ``action``.
+
+        ``combine`` turns the stored rows of those parts into their new rows and actions. An action
+        is stored only as a folder name, and in all other parts it is "kept".
+        """
+        parts = self._current_parts() or {}
+        numbers = delivered.selectExpr(self.part).distinct().collect()
+        touched = {f"part={number}" for (number,) in numbers}
+        others = {part: version for part, version in parts.items() if part not in touched}
+        stored = self._read({part: parts[part] for part in touched & parts.keys()}, schema)
+        rewritten = self._store(combine(stored), others, "action")
+        return rewritten.unionByName(self._read(others, schema).withColumn("action", F.lit("kept")))
 
     def _versions(self) -> list[int]:
         names = files.list_names(self.spark, self.path)
@@ -95,17 +123,23 @@ class VersionedTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 
-    def read(self, schema: T.StructType) -> DataFrame | None:
-        """The newest complete version, or None before the first one."""
+    def _current_parts(self) -> dict[str, int] | None:
         for version in reversed(self._versions()):
-            if files.exists(self.spark, f"{self._folder(version)}/_COMPLETE"):
-                return read_table(self.spark, self._folder(version), schema)
+            if files.exists(self.spark, marker := f"{self._folder(version)}/_COMPLETE"):
+                return files.read_record(self.spark, marker)
         return None
 
-    def write(self, frame: DataFrame) -> DataFrame:
-        """Store ``frame`` as the next version."""
+    def _read(self, parts: Mapping[str, int], schema: T.StructType) -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, schema)
+        folders = [f"{self._folder(version)}/{part}" for part, version in sorted(parts.items())]
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _store(self, frame: DataFrame, others: Mapping[str, int], *folders: str) -> DataFrame:
         version = max(self._versions(), default=0) + 1
         folder = self._folder(version)
-        frame.write.parquet(folder)
-        files.write_record(self.spark, f"{folder}/_COMPLETE", {"version": version})
+        in_parts = frame.withColumn("part", F.expr(self.part)).hint("rebalance", "part")
+        in_parts.write.partitionBy("part", *folders).parquet(folder)
+        own = dict.fromkeys(files.list_names(self.spark, folder), version)
+        files.write_record(self.spark, f"{folder}/_COMPLETE", {**others, **own})
         return read_table(self.spark, folder, frame.schema)

@@ -48,7 +48,7 @@ def stream_calendar_upkeep(
     schema = calendar_dimension(dates).schema
 
     def add_unseen(batch: DataFrame, _: int) -> None:
-        CALENDAR.add_unseen(calendar_dimension(batch), "arrdate", output_dir)
+        CALENDAR.add_unseen(calendar_dimension(batch), ["arrdate"], output_dir)
 
     catch_up(spark, dates.writeStream.foreachBatch(add_unseen), path)
     return read_table(spark, path, schema, missing_ok=True)

@@ -4,13 +4,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from landfall import schemas
 from landfall.plans import merges
 from landfall.plans.backfill import Backfill, delivery_backfill
+from landfall.plans.layout import temperature_history
 from landfall.plans.monthly import fact_monthly_load, fact_monthly_reload
 from tests.compare import assert_rows, tuples
-from tests.made_up import NAN, day, frame, write_parquet, write_sources
+from tests.made_up import NAN, day, frame, lines, write_parquet, write_sources
 
 
 def arrival(cicid: int, month: float | None, arrived: str) -> dict:
@@ -18,7 +21,7 @@ def arrival(cicid: int, month: float | None, arrived: str) -> dict:
 
 
 def stored_files(folder: Path) -> dict[Path, int]:
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("part-*.parquet")}
 
 
 OTHER_MONTHS = [
@@ -75,7 +78,7 @@ def test_a_stopped_backfill_resumes_without_loss_or_doubles(spark, tmp_path, mon
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Backfill, "record", stop_at_the_second)
         delivery_backfill(spark, f"{tmp_path}/in", f"{tmp_path}/out", side_by_side=2)
-    finished = tmp_path / "out" / "immigration_fact_by_delivery" / "delivery=01.parquet"
+    finished = tmp_path / "out" / "immigration_fact.parquet" / "file_year=2016" / "file_month=1"
     first_files = stored_files(finished)
 
     assert_rows(
@@ -109,6 +112,47 @@ def test_the_latest_filing_of_a_record_wins(spark, tmp_path, log_lines):
     assert log_lines()[-1].endswith("4 with an id (1 removed)")
 
 
+HISTORY = [(date(year, 1, 1), 5.0, None, "Frost", "Coldia") for year in (1800, 1900, 2001, 2002)]
+
+
+def temperature_sources(folder: Path, *delivered: str) -> str:
+    delivery = lines("new.csv", ["header", *delivered])
+    return write_sources(folder, city_temperatures=HISTORY, temperature_csv_lines=delivery)
+
+
+def test_merging_one_reading_rewrites_only_its_decade(spark, tmp_path):
+    merges.temperature_delivery_merge(spark, temperature_sources(tmp_path / "a"), f"{tmp_path}/out")
+    before = stored_files(tmp_path / "out")
+    revised = temperature_sources(tmp_path / "b", "2001-01-01,7,,Frost,Coldia,,")
+    merged = merges.temperature_delivery_merge(spark, revised, f"{tmp_path}/out")
+    assert_rows(
+        merged.select(F.year("dt"), "average_temperature", "action"),
+        [(1800, 5.0, "kept"), (1900, 5.0, "kept"), (2001, 7.0, "updated"), (2002, 5.0, "kept")],
+    )
+    after = stored_files(tmp_path / "out")
+    rewritten = spark.read.parquet(*map(str, after.keys() - before.keys()))
+    assert before.items() < after.items()
+    assert (rewritten.count(), rewritten.columns) == (2, schemas.READINGS.names)
+
+
+def test_a_refiling_rewrites_only_its_range_of_ids(spark, tmp_path):
+    first, refiled = [{"cicid": 1}, {"cicid": 50_000_000}], [{"cicid": 1, "depdate": 9.0}]
+    merges.merge_filings(frame(spark, schemas.ARRIVALS, first), str(tmp_path))
+    merged = merges.merge_filings(frame(spark, schemas.ARRIVALS, refiled), str(tmp_path))
+    assert_rows(merged.select("depdate", "action"), [(9.0, "updated"), (None, "kept")])
+    assert spark.read.parquet(f"{tmp_path}/current_records/v000002").count() == 1
+
+
+def test_a_stopped_merge_leaves_the_earlier_version_readable(spark, tmp_path):
+    rows = frame(spark, schemas.TEMPERATURES, HISTORY).select(schemas.READINGS.names)
+    table = temperature_history(spark, str(tmp_path))
+    table.write(rows)
+    stop = F.raise_error("stopped halfway").cast("string")
+    with pytest.raises(PySparkException, match="stopped halfway"):
+        table.merge(rows, rows.schema, lambda old: old.withColumn("action", stop))
+    assert_rows(table.read(rows.schema), tuples(rows))
+
+
 @pytest.mark.parametrize(
     "merge",
     [

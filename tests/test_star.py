@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from landfall import schemas
 from landfall.operators.checks import DataQualityError
 from landfall.plans import star
 from landfall.plans.stored import star_query, stored_star_check
@@ -13,7 +14,7 @@ from landfall.quality.dictionary import arrival_dictionary_check
 from landfall.reports.destinations import arrivals_by_state_demographics
 from landfall.reports.home_climate import arrivals_by_climate
 from tests.compare import assert_rows, tuples
-from tests.made_up import day
+from tests.made_up import day, write_sources
 from tests.sas_writer import SasWriter
 
 ARRIVAL_COLUMNS = {"CICID": float, "I94RES": float, "I94ADDR": str, "ARRDATE": float, "OCCUP": str}
@@ -206,6 +207,39 @@ def test_arrivals_that_break_the_dictionary_are_quarantined_whole(spark, native_
     assert_rows(stored, [("AA", "accepted")] * 3 + [("BB", "quarantined")])
 
 
+def test_a_quarantined_arrival_has_all_its_raw_values(spark, tmp_path):
+    filler = {"string": "x", "double": 1.5, "bigint": 7}
+    row = tuple(filler[field.dataType.simpleString()] for field in schemas.ARRIVALS)
+    arrival_dictionary_check(spark, write_sources(tmp_path, i94_arrivals=[row]), f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/checked_arrivals/verdict=quarantined")
+    assert stored.columns == [*schemas.ARRIVALS.names, "broken_rules"]
+    assert_rows(stored.drop("broken_rules"), [row])
+
+
+def test_every_line_of_a_text_source_is_stored_rejected_or_cleaned_away(spark, tmp_path, log_lines):
+    # Made-up damage: an age, a number and a date that can't be read.
+    arrivals = ["cicid,arrdate,i94bir", "1,20545,30", "2,20545,n/a", ",,"]
+    damaged = ["2000-01-01,12d,,Frost,Coldia,,", "2016-02-31,1,,Frost,Coldia,,"]
+    texts = TEXT_FILES | {"i94_arrivals.csv": "\n".join(arrivals)}
+    texts["city_temperatures.csv"] += "\n".join(damaged)
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    star.star_schema_load(spark, str(tmp_path), f"{tmp_path}/star")
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/star/quarantine").drop("file_name", "delivery"),
+        [
+            (3, arrivals[2], "unreadable i94bir", "i94_arrivals"),
+            (7, damaged[0], "unreadable average_temperature", "city_temperatures"),
+            (8, damaged[1], "unreadable dt", "city_temperatures"),
+        ],
+    )
+    assert {
+        "i94_arrivals: 3 lines read, 1 rejected",
+        "i94_arrivals: 2 rows read, 1 complete (1 removed)",
+        "t_immigration_fact: check passed, 1 rows stored",
+    } <= set(log_lines())
+
+
 def test_the_threshold_decides_which_columns_are_stored(spark, native_dir, tmp_path):
     sparse_column_drop(spark, native_dir, str(tmp_path), threshold=0.6)
     reduced = spark.read.parquet(f"{tmp_path}/reduced/i94_arrivals.parquet")

@@ -1,7 +1,7 @@
 """What the streaming jobs share: the landing folder, saved progress and a log of changed rows."""
 
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from landfall.sources import files
 from landfall.sources.catalog import Source
-from landfall.sources.storage import read_table
+from landfall.sources.storage import read_table, write_table
 
 FILES_PER_BATCH = 1000
 
@@ -93,15 +93,30 @@ class ChangeLog:
     A batch therefore costs only as much as it changes. It overwrites a folder of its own, so one
     that is run again after a failure leaves no trace of its first attempt. Every
     ``snapshot_every``-th batch stores all rows instead, and readers skip the folders before it.
+    A filter on the key columns in ``partition_by`` reads only their folders of each batch.
     """
 
     path: str
     key: Sequence[str]
     snapshot_every: int = 50
+    partition_by: Sequence[str] = ()
 
-    def follow(self, aggregate: DataFrame, state: Mapping[str, str]) -> DataFrame:
-        """Catch up with the streaming ``aggregate``, set up by ``state``, and return its rows."""
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(self.add)
+    def follow(
+        self,
+        aggregate: DataFrame,
+        state: Mapping[str, str],
+        after_batch: Callable[[int], None] = lambda _: None,
+    ) -> DataFrame:
+        """Catch up with the streaming ``aggregate``, set up by ``state``, and return its rows.
+
+        ``after_batch`` gets the number of each logged batch, and may get it again after a failure.
+        """
+
+        def take(changed: DataFrame, batch: int) -> None:
+            self.add(changed, batch)
+            after_batch(batch)
+
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(take)
         catch_up(aggregate.sparkSession, writer, self.path, state)
         return self.current(aggregate.sparkSession, aggregate.schema)
 
@@ -111,7 +126,13 @@ class ChangeLog:
             since_snapshot = F.col("batch").between(batch - self.snapshot_every, batch - 1)
             earlier = self._logged(changed.sparkSession, changed.schema).where(since_snapshot)
             changed = self._latest(earlier.unionByName(changed.withColumn("batch", F.lit(batch))))
-        changed.write.mode("overwrite").parquet(self._folder(batch))
+        if self.partition_by:
+            changed = changed.hint("rebalance", *self.partition_by)
+        write_table(changed, self._folder(batch), self.partition_by)
+
+    def changes(self, spark: SparkSession, schema: T.StructType, batch: int) -> DataFrame:
+        """The rows that ``batch`` stored."""
+        return read_table(spark, self._folder(batch), schema)
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The latest row of each key."""

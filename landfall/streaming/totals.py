@@ -79,18 +79,40 @@ def stream_country_temperature(
     """Keep the mean temperature of each country up to date from landing readings.
 
     The state holds the lowest value of every city and date, so a repeat counts once and a lower
-    revision replaces its predecessor whenever it comes. The means are stored anew after each run.
+    revision replaces its predecessor whenever it comes. A sum and a count are kept per country and
+    year. Each batch renews them only for the years that it has readings of, and stores the means.
     The first run fixes the ``state_partitions``, by default at the session's shuffle partitions.
     """
+    year = F.coalesce(F.year("dt"), F.lit(0)).alias("year")
     landed = read_landing(spark, TEMPERATURES, landing_dir, files_per_batch)
-    log = ChangeLog(f"{output_dir}/readings", TEMPERATURES.key)
-    readings = log.follow(climate.readings(landed), large_state(spark, state_partitions))
-    means = readings.groupBy("country").agg(
-        F.count("*").alias("readings"),
-        F.avg("average_temperature").alias("average_temperature"),
-        F.max("dt").alias("latest_date"),
-    )
-    return VersionedTable(spark, f"{output_dir}/country_temperatures").write(means)
+    lowest = climate.readings(landed).withColumn("decade", (year / 10).cast("int"))
+    key = [*TEMPERATURES.key, "decade"]
+    readings = ChangeLog(f"{output_dir}/readings", key, partition_by=["decade"])
+    totals = ChangeLog(f"{output_dir}/yearly_temperatures", ["country", "year"])
+
+    def yearly(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("country", year).agg(
+            F.count("*").alias("readings"),
+            F.sum("average_temperature").alias("degrees"),
+            F.max("dt").alias("latest_date"),
+        )
+
+    def means() -> DataFrame:
+        by_country = totals.current(spark, yearly(lowest).schema).groupBy("country")
+        return by_country.agg(
+            F.sum("readings").alias("readings"),
+            (F.sum("degrees") / F.sum("readings")).alias("average_temperature"),
+            F.max("latest_date").alias("latest_date"),
+        )
+
+    def renew_totals(batch: int) -> None:
+        years = readings.changes(spark, lowest.schema, batch).agg(F.collect_set(year)).first()[0]
+        touched = year.isin(years) & F.col("decade").isin([number // 10 for number in years])
+        totals.add(yearly(readings.current(spark, lowest.schema).where(touched)), batch)
+        VersionedTable(spark, f"{output_dir}/country_temperatures").write(means())
+
+    readings.follow(lowest, large_state(spark, state_partitions), renew_totals)
+    return means()
 
 
 def stream_open_records(

@@ -111,6 +111,17 @@ def test_a_lower_reading_replaces_the_earlier_one_after_a_restart(landing):
     assert_rows(landing.run(totals.stream_country_temperature), [("Coldia", 2, 12.0, new)])
 
 
+def test_a_new_reading_is_counted_without_reading_the_log_of_other_decades(landing):
+    old, new = date(1800, 1, 1), date(2000, 2, 1)
+    landing.add((old, 10.0, None, "Frost", "Coldia"), schema=schemas.TEMPERATURES)
+    landing.run(totals.stream_country_temperature)
+    # Made-up damage to the part of the log that the next run mustn't need.
+    (logged,) = Path(landing.output_dir).glob("readings/*/decade=180/*.parquet")
+    logged.write_text("not Parquet")
+    landing.add((new, 20.0, None, "Frost", "Coldia"), schema=schemas.TEMPERATURES)
+    assert_rows(landing.run(totals.stream_country_temperature), [("Coldia", 2, 15.0, new)])
+
+
 def test_a_departure_closes_a_record_for_good(spark, landing):
     landing.add({"cicid": 1}, {"cicid": 2, "depdate": 9.0}, {"cicid": 3, "arrdate": 2.0})
     assert_rows(landing.run(totals.stream_open_records).select("cicid"), [(1,), (3,)])

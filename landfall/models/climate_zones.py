@@ -1,8 +1,8 @@
 """Climate zones, learned from the seasonal temperature profiles of cities."""
 
 import json
-import logging
 from collections.abc import Iterable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,7 @@ from landfall.operators.quantiles import Span, values_at_ranks
 from landfall.sources.catalog import TEMPERATURES
 from landfall.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 MONTHS = range(12)
-MAX_STEPS = 100
 
 # Means are cut to this many decimals, so the order of a floating-point sum can't change a zone.
 _DECIMALS = 9
@@ -39,7 +36,8 @@ def cluster_profiles(profiles: DataFrame, zones: int, tolerance: float = 0.01) -
 
     This is k-means. It starts from equally large groups by annual mean, which needs no random seed
     and gives the same zones however the rows are partitioned. Each step is one aggregation that
-    returns a row per zone. It ends when at most ``tolerance`` of the cities would still move.
+    returns a row per zone. It ends when at most ``tolerance`` of the cities would still move,
+    however many steps that takes. Should rounding ever lead it in a circle, it raises an error.
     """
     profiles = materialize(profiles)
     zone = _equal_groups(profiles, zones)
@@ -47,15 +45,17 @@ def cluster_profiles(profiles: DataFrame, zones: int, tolerance: float = 0.01) -
     if not cities:
         return profiles.withColumns({"zone": F.lit(1), "distance": F.lit(0.0)})
 
-    for step in range(MAX_STEPS):
+    steps_taken: list[tuple[Centres, Centres]] = []
+    for step in count():
         seeds = _with_missing_centres(profiles, centres, zones)
         nearest = _nearest(seeds)
         next_centres, _, moved = _zone_means(profiles, nearest, zone)
         if step and moved <= tolerance * cities and len(seeds) == len(centres):
             break
+        if (centres, next_centres) in steps_taken[1:]:
+            raise RuntimeError(f"The zones don't settle: step {step} repeats an earlier one")
+        steps_taken.append((centres, next_centres))
         zone, centres = nearest, next_centres
-    else:
-        log.warning("Climate zones still move after %d steps", MAX_STEPS)
 
     coldest_first = sorted(centres, key=lambda label: (sum(centres[label]), centres[label]))
     distances = _squared_distances([centres[label] for label in coldest_first])

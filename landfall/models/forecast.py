@@ -2,39 +2,43 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import arrival_date, is_dated
 from landfall.operators.frames import count_by, or_zero
 from landfall.operators.series import fill_gaps
+from landfall.reports.inputs import read_filings
 from landfall.settings import REPORTING_YEAR
-from landfall.sources.catalog import ARRIVALS
 from landfall.workspace import materialize
 
-HISTORY_WEEKS = 8
-LEVEL_WEEKS = 4
+# After this many days, a day has half its weight in the weekly pattern and in the level.
+PATTERN_HALF_LIFE = 56
+LEVEL_HALF_LIFE = 14
 
 # The weekly pattern of all ports together weighs as much as this many arrivals of a port's own.
 POOLED_PATTERN_WEIGHT = 2000.0
 
 
-def fit_weekly_model(daily: DataFrame, last_day: date) -> DataFrame:
-    """The ``forecast`` per ``port`` and ``weekday``, from daily counts up to ``last_day``.
+def fit_weekly_model(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The ``forecast`` per ``port`` and ``weekday``, from the counts of all days in a period.
 
     The forecast is a weekly level times the weekday's share of a week. A small port has too few
     arrivals to tell its own pattern and trend from chance, so it leans on those of all ports:
 
-    - The share is the port's own over eight weeks, blended with the pooled share.
-    - The level is the mean of four weeks, scaled by how the last week compares across all ports.
+    - The share is the port's own, blended with the pooled share.
+    - The level is the port's usual week, scaled by how the last week compares across all ports.
       It moves on towards the port's own last week as far as that differs by more than chance.
+
+    Every day counts. Its weight fades with its age, and a freak day is only partly believed.
     """
-    history = _without_spikes(_recent_days(daily, last_day))
+    history = _tempered(fill_gaps(daily, ["port"], "arrival_date", first_day, last_day))
     days_ago = F.datediff(F.lit(last_day), "arrival_date")
+    in_pattern, in_level = (F.pow(0.5, days_ago / n) for n in (PATTERN_HALF_LIFE, LEVEL_HALF_LIFE))
     weekdays = materialize(
         history.groupBy("port", F.dayofweek("arrival_date").alias("weekday")).agg(
-            F.sum("arrivals").alias("arrivals"),
-            F.avg(F.when(days_ago < 7 * LEVEL_WEEKS, F.col("arrivals"))).alias("usual"),
+            F.sum(in_pattern * F.col("arrivals")).alias("arrivals"),
+            (F.sum(in_level * F.col("arrivals")) / F.sum(in_level)).alias("usual"),
             F.sum(F.when(days_ago < 7, F.col("arrivals"))).alias("latest"),
         )
     )
@@ -60,17 +64,24 @@ def fit_weekly_model(daily: DataFrame, last_day: date) -> DataFrame:
     return totals.select("port", "weekday", F.coalesce(level * share, F.lit(0.0)).alias("forecast"))
 
 
-def _recent_days(daily: DataFrame, last_day: date) -> DataFrame:
-    first_day = last_day - timedelta(weeks=HISTORY_WEEKS) + timedelta(days=1)
-    return fill_gaps(daily, ["port"], "arrival_date", first_day, last_day)
+def _tempered(history: DataFrame) -> DataFrame:
+    """Weigh each count against what is normal for its day, so that no freak day recurs each week.
+
+    Normal is the median of the days around it or of its weekday in the weeks around it, whichever
+    is higher. Belief in an excess fades smoothly once it is beyond chance and usual swings.
+    """
 
+    def median(days: WindowSpec, reach: int) -> Column:
+        around = days.orderBy("arrival_date").rowsBetween(-reach, reach)
+        near = F.collect_list("arrivals").over(around)
+        return F.get(F.sort_array(near), F.shiftright(F.size(near), 1))
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Cut a port's one or two freak days down, so that they don't recur in every forecast week."""
-    busiest_first = Window.partitionBy("port").orderBy(F.desc("arrivals"))
-    whole_port = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ceiling = 1.5 * F.nth_value("arrivals", 3).over(whole_port) + 3
-    return history.withColumn("arrivals", F.least("arrivals", ceiling))
+    port = Window.partitionBy("port")
+    weekday = Window.partitionBy("port", F.dayofweek("arrival_date"))
+    compared = history.withColumn("normal", F.greatest(median(port, 3), median(weekday, 2)))
+    excess = F.greatest(F.col("arrivals") - F.col("normal"), F.lit(0))
+    belief = 1 / (1 + F.pow(excess / (4 * F.sqrt(F.col("normal") + 1) + F.col("normal") / 2), 4))
+    return compared.withColumn("arrivals", F.col("arrivals") - (1 - belief) * excess)
 
 
 def daily_arrivals_forecast(
@@ -85,15 +96,15 @@ def daily_arrivals_forecast(
     influence on it.
     """
     new_year = last_training_day.replace(month=1, day=1)
-    first_day = min(new_year, last_training_day - timedelta(weeks=HISTORY_WEEKS))
+    first_day = min(new_year, last_training_day - timedelta(days=6))
     horizon = last_training_day + timedelta(days=1), last_training_day + timedelta(days=days_ahead)
-    raw = ARRIVALS.read(spark, source_dir)
+    raw = read_filings(spark, source_dir)
     rows = raw.where(is_dated("arrdate", first_day, horizon[1])).where("i94port IS NOT NULL")
     daily = materialize(count_by(rows, F.col("i94port").alias("port"), arrival_date()))
 
     in_training = F.col("arrival_date") <= last_training_day
     forecasts = (
-        fit_weekly_model(daily.where(in_training), last_training_day)
+        fit_weekly_model(daily.where(in_training), first_day, last_training_day)
         .withColumn("arrival_date", F.explode(F.sequence(*map(F.lit, horizon))))
         .where("dayofweek(arrival_date) = weekday")
     )

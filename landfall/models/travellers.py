@@ -1,11 +1,11 @@
 """Predictions for single travellers, from what comparable travellers did.
 
-Both models hold a prediction for ever finer groups of travellers, and back off to a coarser group
-where the finer one is unknown or was too small to trust. Their size depends on the number of
+Both models hold a prediction for ever finer groups of travellers, and lean on a coarser group
+as far as the finer one is unknown or too small to trust. Their size depends on the number of
 codes, not on the number of arrivals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,8 +15,8 @@ from landfall.functions.dates import arrival_date, is_dated, stay_days
 from landfall.operators.frames import count_by
 from landfall.operators.lookup import Lookup
 from landfall.operators.quantiles import percentile_of, with_running_weight
+from landfall.reports.inputs import read_filings
 from landfall.settings import TRAINING_END
-from landfall.sources.catalog import ARRIVALS
 
 # What is known on arrival and says most about each target, from coarse to fine.
 STAY_FEATURES = ("visatype", "i94mode", "i94res")
@@ -38,32 +38,39 @@ def count_by_depth(training: DataFrame, features: Sequence[str], target: str) ->
     )
 
 
-def predict(rows: DataFrame, model: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the ``prediction`` of the deepest group of ``model`` that each row belongs to."""
-    groups = Lookup.of(model.select("depth", *features, "prediction"))
-    overall = groups.table.where("depth = 0").agg(F.min("prediction")).scalar()
-    predicted = rows
+def predict(
+    rows: DataFrame,
+    model: DataFrame,
+    features: Sequence[str],
+    refine: Callable[[Column, Column], Column] = lambda _, group: group["prediction"],
+) -> DataFrame:
+    """Add a ``prediction``, going from all rows down to the finest group of ``model`` known.
+
+    ``refine`` combines the prediction so far with a group's (depth, n, prediction). By default the
+    finer group's prediction replaces it.
+    """
+    summary = F.struct("depth", "n", "prediction").alias("group")
+    groups = Lookup.of(model.select(*features, summary))
+    overall = groups.table.where("group.depth = 0").agg(F.min("group.prediction")).scalar()
+    predicted = rows.withColumn("prediction", overall)
     for depth in range(1, len(features) + 1):
         key = list(features[:depth])
-        level = groups.where(F.col("depth") == depth).select(*key, f"prediction AS _at_{depth}")
-        predicted = level.attach_to(predicted, key)
-    deepest_first = [f"_at_{depth}" for depth in range(len(features), 0, -1)]
-    return predicted.select(*rows.columns, F.coalesce(*deepest_first, overall).alias("prediction"))
+        level = groups.where(F.col("group.depth") == depth).select(*key, "group")
+        refined = F.coalesce(refine(F.col("prediction"), F.col("group")), "prediction")
+        predicted = level.attach_to(predicted, key).withColumn("prediction", refined).drop("group")
+    return predicted.select(*rows.columns, "prediction")
 
 
-def fit_medians(
-    training: DataFrame, features: Sequence[str], target: str, min_rows: int = 30
-) -> DataFrame:
+def fit_medians(training: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """The median ``target`` of each group, which minimises the absolute error.
 
-    A group of more than one feature needs ``min_rows`` rows. ``target`` has few distinct values.
+    ``target`` has few distinct values.
     """
     group = ["depth", *features]
     return (
         with_running_weight(count_by_depth(training, features, target), group, target, "n")
         .groupBy(*group)
         .agg(percentile_of(target, 50).alias("prediction"), F.sum("n").alias("n"))
-        .where(_is_coarse() | (F.col("n") >= min_rows))
     )
 
 
@@ -79,30 +86,33 @@ def fit_modes(training: DataFrame, features: Sequence[str], target: str) -> Data
         .withColumn("place", F.row_number().over(ranking))
         .withColumn("next_n", F.lead("n", default=0).over(ranking))
         .where("place = 1")
-        .where(_is_coarse() | F.expr("n - next_n > 2 * sqrt(n + next_n)"))
+        .where("depth <= 1 OR n - next_n > 2 * sqrt(n + next_n)")
         .withColumnRenamed(target, "prediction")
     )
 
 
-def _is_coarse() -> Column:
-    return F.col("depth") <= 1
-
-
 def stay_length_model(
-    spark: SparkSession, source_dir: str, training_end: date = TRAINING_END
+    spark: SparkSession, source_dir: str, training_end: date = TRAINING_END, prior_rows: float = 30
 ) -> DataFrame:
     """Predict the length of stay of arrivals from ``training_end`` on, beside the actual one.
 
-    Only stays of 0 to 365 days are used. Without any training rows the prediction is 0.
+    Only stays of 0 to 365 days are used. Without any training rows the prediction is 0. The
+    median of each group is shrunk towards the prediction for the group around it, which weighs as
+    much as ``prior_rows`` of its rows. Visa types differ widely, so there it weighs one row.
     """
+
+    def shrunk(around: Column, group: Column) -> Column:
+        prior = F.when(group["depth"] == 1, 1.0).otherwise(prior_rows)
+        return around + (group["prediction"] - around) * group["n"] / (group["n"] + prior)
+
     stays = (
-        ARRIVALS.read(spark, source_dir)
+        read_filings(spark, source_dir)
         .select("cicid", *STAY_FEATURES, arrival_date(), stay_days())
         .where(F.col("stay_days").between(0, LONGEST_STAY))
     )
     in_training = F.col("arrival_date") < training_end
     model = fit_medians(stays.where(in_training), STAY_FEATURES, "stay_days")
-    return predict(stays.where(~in_training), model, STAY_FEATURES).selectExpr(
+    return predict(stays.where(~in_training), model, STAY_FEATURES, shrunk).selectExpr(
         "cicid",
         "arrival_date",
         "visatype",
@@ -118,7 +128,7 @@ def missing_state_imputation(
 
     The later arrivals that do have a state show how often the prediction is right.
     """
-    dated = ARRIVALS.read(spark, source_dir).where(is_dated("arrdate"))
+    dated = read_filings(spark, source_dir).where(is_dated("arrdate"))
     arrivals = dated.select("cicid", *STATE_FEATURES, "i94addr", arrival_date())
     in_training = F.col("i94addr").isNotNull() & (F.col("arrival_date") < training_end)
     model = fit_modes(arrivals.where(in_training), STATE_FEATURES, "i94addr")

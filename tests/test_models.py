@@ -7,9 +7,10 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.crosscheck import statement
-from landfall.models.climate_zones import city_climate_clusters
+from landfall.models.climate_zones import city_climate_clusters, cluster_profiles
 from landfall.models.forecast import daily_arrivals_forecast
 from landfall.models.travellers import missing_state_imputation, stay_length_model
 from landfall.settings import TRAINING_END
@@ -92,6 +93,39 @@ def test_the_forecast_is_as_good_as_the_recent_mean_and_the_last_week(spark, fil
     assert error <= 1.25 * min(((baseline - actual) ** 2).sum() for baseline in baselines)
 
 
+def test_rows_from_march_move_the_forecast(spark, small_dir, tmp_path):
+    rows = pq.read_table(f"{small_dir}/i94_arrivals.parquet").to_pylist()
+    kept = [row for row in rows if not 0 <= (row["arrdate"] or 0) - day("2016-03-01") < 3]
+    early = [{"i94port": "only in March", "arrdate": day("2016-03-01")}]
+    before, after = (
+        dict(daily_arrivals_forecast(spark, folder).groupBy("port").max("forecast").collect())
+        for folder in (small_dir, write_sources(tmp_path, i94_arrivals=kept + early))
+    )
+    busiest = max(before, key=before.get)
+    assert abs(after[busiest] - before[busiest]) > 1e-5 and after["only in March"] > 0
+
+
+def test_a_freak_day_hardly_recurs_but_a_weekly_flight_does(spark, tmp_path):
+    days = [day("2016-12-03") - ago for ago in range(140)]
+    arrived = [("steady", when) for when in days * 10 + [days[2]] * 500]
+    arrived += [("weekly", when) for when in days[::7] * 70]
+    rows = [{"i94port": port, "arrdate": when} for port, when in arrived]
+    found = daily_arrivals_forecast(spark, write_sources(tmp_path, i94_arrivals=rows))
+    totals = dict(found.groupBy("port").sum("forecast").collect())
+    assert totals == pytest.approx({"steady": 280, "weekly": 280}, rel=0.02)
+
+
+def test_a_small_group_moves_its_prediction_in_proportion_to_its_size(spark, tmp_path):
+    def stay(arrived: str, days: int, mode: int) -> dict:
+        dates = {"arrdate": day(arrived), "depdate": day(arrived) + days}
+        return dates | {"visatype": "B2", "i94mode": mode}
+
+    rows = [stay("2016-01-01", 10, 1)] * 9 + [stay("2016-01-01", 50, 2)] * 2
+    source_dir = write_sources(tmp_path, i94_arrivals=[*rows, stay("2016-11-01", 0, 2)])
+    predicted = stay_length_model(spark, source_dir, prior_rows=6).select("predicted_days")
+    assert_rows(predicted, [(10 + 40 * 2 / (2 + 6),)])
+
+
 def test_the_forecast_ignores_rows_after_training(spark, small_dir, tmp_path):
     changed_dir = with_later_rows_changed(small_dir, tmp_path, "2016-12-04", i94port="??")
     before = daily_arrivals_forecast(spark, small_dir).drop("actual")
@@ -120,6 +154,15 @@ def test_climate_zones_are_tighter_than_equal_groups(spark, filled_dir):
     assert (found.distance**2).sum() <= spread + 1e-9
 
 
+def test_clustering_goes_on_until_no_more_cities_move_than_allowed(spark):
+    means = spark.range(60).selectExpr("pow(1.15, id) AS annual_mean")
+    profiles = means.withColumn("profile", F.array_repeat("annual_mean", 12))
+    found = cluster_profiles(profiles, zones=3, tolerance=0).toArrow().to_pandas()
+    centres = found.groupby("zone").annual_mean.mean().to_numpy()
+    nearest = np.abs(found[["annual_mean"]].to_numpy() - centres).argmin(axis=1) + 1
+    assert (nearest == found.zone).all()
+
+
 def test_climate_zones_do_not_depend_on_partitioning(spark, medium_dir, settings):
     before = tuples(city_climate_clusters(spark, medium_dir))
     settings({"spark.sql.adaptive.enabled": "false"})

@@ -2,7 +2,8 @@
 
 Jobs take a ``SparkSession`` and the folder that holds the sources, and return a DataFrame.
 They live in ``plans``, ``profiling``, ``quality``, ``reports``, ``models`` and ``streaming``,
-and are assembled from ``sources``, ``functions`` and ``operators``.
+and are assembled from ``sources``, ``functions`` and ``operators``. The optional package ``llm``
+prepares text corpora for training language models.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -89,8 +89,8 @@ class NgramModel:
             return pa.Table.from_batches(_scored(batches, *_sorted_arrays(entries), order, finish))
 
         buckets = max(shuffle_partitions(spark), text_bytes(rows) // _TEXT_BYTES_PER_BUCKET)
-        bucket = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), buckets)
-        dealt = rows.withColumn("bucket", bucket).groupBy("bucket")
+        in_buckets = rows.withColumn("bucket", F.pmod(F.xxhash64(*rows.columns), buckets))
+        dealt = in_buckets.repartition(buckets, "bucket").groupBy("bucket")
         asked = dealt.applyInArrow(ask, "bucket long, hash long").join(self.entries, "hash")
         return dealt.cogroup(asked.groupBy("bucket")).applyInArrow(answer, schema)
 
@@ -114,7 +114,8 @@ def _discounts(counts: DataFrame) -> DataFrame:
     """The three discounts of each language and size, from how many n-grams count 1, 2, 3 and 4."""
     seen = {times: F.count_if(F.col("n") == times) for times in (1, 2, 3, 4)}
     base = F.try_divide(seen[1], seen[1] + 2 * seen[2])
-    estimates = F.array(*(n - (n + 1) * base * F.try_divide(seen[n + 1], seen[n]) for n in (1, 2, 3)))
+    ratios = {times: F.try_divide(seen[times + 1], seen[times]) for times in (1, 2, 3)}
+    estimates = F.array(*(times - (times + 1) * base * ratios[times] for times in ratios))
     usable = F.forall(estimates, lambda discount: discount > 0)
     discounts = F.when(usable, estimates).otherwise(F.lit(list(_FALLBACK_DISCOUNTS)))
     return counts.groupBy("language", "size").agg(discounts.alias("discounts"))

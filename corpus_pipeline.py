@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. Its result is stored
 read again, so a lost executor costs at most one stage's work.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from landfall.llm.quality_rules import drop_low_quality
 from landfall.llm.scratch import stored
 from landfall.llm.substrings import remove_repeated_spans
 from landfall.llm.tokens import load_tokenizer
+from landfall.session import session_builder
 from landfall.workspace import output_folder
 
 
@@ -30,7 +33,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occurred before, and drop documents of which nothing is left."""
-    cut = remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").alias("given")))
+    others = F.struct("*").dropFields("text").alias("given")
+    cut = remove_repeated_spans(docs.select("doc_id", "text", others))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     columns = [changed.get(name, F.col("given")[name]).alias(name) for name in docs.columns]
     return cut.where("n_removed = 0 OR text != ''").select(columns)
@@ -67,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="gets a new table for each stage")
+    chosen = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), chosen.source_dir, chosen.output_dir)

@@ -7,7 +7,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.sources.files import hadoop_path, list_names
+from landfall.sources.files import list_names, rename
 
 
 def write_records(
@@ -22,10 +22,7 @@ def write_records(
     writer = records.select(F.col(*records.columns).cast("string")).write
     writer.options(maxRecordsPerFile=records_per_file).text(folder, "none", terminator)
     for name in list_names(spark, folder):
-        system, written = hadoop_path(spark, f"{folder}/{name}")
-        _, named = hadoop_path(spark, f"{folder}/{name.removesuffix('.txt')}{suffix}")
-        if not system.rename(written, named):
-            raise OSError(f"Could not rename {folder}/{name}")
+        rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:

@@ -59,7 +59,9 @@ class BloomCascade:
         cascade travels with every task: a level that would take it beyond ``max_bytes``, which
         suits some five million keys, is refused before any of it is collected.
         """
-        flagged = listed.selectExpr("key", "true AS listed").union(universe.selectExpr("key", "false"))
+        flagged = listed.selectExpr("key", "true AS listed").union(
+            universe.selectExpr("key", "false AS listed")
+        )
         levels: list[BloomFilter] = []
         with scratch_tables(listed.sparkSession) as store:
             keys = store(flagged.dropna().groupBy("key").agg(F.max("listed").alias("listed")))

@@ -71,6 +71,7 @@ class Layout:
 
 _SYSTEM = Turn("system", ("system",), optional=True)
 _MESSAGES = TurnList("messages", "role", "content")
+_SPEAKERS = TurnList("conversations", "from", "value", {"human": "user", "gpt": "assistant"})
 
 # The layouts that public chat and instruction data sets commonly have.
 LAYOUTS = (
@@ -90,7 +91,7 @@ LAYOUTS = (
         "speakers",
         ("conversations[].from", "conversations[].value"),
         ("system",),
-        (_SYSTEM, TurnList("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
+        (_SYSTEM, _SPEAKERS),
     ),
     Layout(
         "instruction",
@@ -133,7 +134,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
 
 def unknown_shapes(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """The ``paths`` and ``count`` of the records that no layout fits: the mappings left to write."""
+    """The ``paths`` and ``count`` of records that no layout fits: the mappings left to write."""
     unmapped = canonical_turns(records.select("record"), layouts).where("layout IS NULL")
     return unmapped.groupBy(_paths().alias("paths")).count()
 

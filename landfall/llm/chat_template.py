@@ -40,8 +40,9 @@ def format_chats(chats: DataFrame, trained_role: str = "assistant") -> DataFrame
         spans = F.when(turn["trained"], longer).otherwise(done["spans"])
         return F.struct((stop + len(TURN_END)).alias("length"), spans.alias("spans"))
 
-    rows = chats.select(F.struct("*").alias("row"), F.transform("turns", escaped_turn).alias("safe"))
-    written = F.transform("safe", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
+    escaped = F.transform("turns", escaped_turn)
+    rows = chats.select(F.struct("*").alias("row"), escaped.alias("safe"))
+    written = F.transform("safe", lambda turn: F.concat(turn.head, turn.body, F.lit(TURN_END)))
     nothing = F.struct(F.lit(0), F.array()).cast(
         "struct<length: int, spans: array<struct<start: int, stop: int>>>"
     )

@@ -36,7 +36,8 @@ URL_RULES = [
 def repeated_span_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: its words, how many lie in repeated windows of 20, and a digest of the rest."""
     cut = remove_repeated_spans(read_table(spark, source_dir, "documents").select("doc_id", "text"))
-    return cut.withColumn("kept", F.regexp_extract_all(whole_text(), F.lit(WORD_PATTERN), 0)).select(
+    words = F.regexp_extract_all(whole_text(), F.lit(WORD_PATTERN), 0)
+    return cut.withColumn("kept", words).select(
         "doc_id",
         (F.size("kept") + F.col("n_removed")).alias("n_words"),
         "n_removed",

@@ -27,7 +27,7 @@ def text_statistics(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     return {
         "n_words": words.counts,
         "word_chars": pc.utf8_length(texts).to_numpy() - blanks,
-        "n_symbols": np.int64([len(text) - len(text.translate(None, _SYMBOLS)) for text in encoded]),
+        "n_symbols": np.int64([len(raw) - len(raw.translate(None, _SYMBOLS)) for raw in encoded]),
         "n_dup_lines": np.int64(list(map(_repeated_lines, encoded))),
         "n_repeat_words": repeated_words(words, _REPEAT_WORDS),
     }

@@ -101,4 +101,5 @@ def _head(first_line: str, fields: dict[str, Column | str]) -> Column:
 def _record_id(page: Column) -> Column:
     """A name-based UUID, so that a revisit can name its response without reading it."""
     name = F.md5(F.concat_ws(" ", page["order"].cast("string"), page["url"], "digest"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

@@ -19,7 +19,8 @@ _SYLLABLES = ["an", "ber", "cho", "dé", "el", "fin", "gor", "hu", "ist", "jo",
 def prose(seed: int, words: int) -> str:
     """Random words of one to three syllables."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(words))
+    syllables = (chance.choices(_SYLLABLES, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def numbered(prefix: str, stop: int, start: int = 0) -> str:

@@ -1,4 +1,4 @@
-"""Mapping and formatting chats. All turns are made up, and some forge control strings on purpose."""
+"""Mapping and formatting chats. All turns are made up, and some forge control strings."""
 
 import json
 import random
@@ -24,7 +24,9 @@ def test_every_layout_gives_the_same_turns(spark):
     given = {
         "messages": {"id": 1, "messages": [{"role": "user", "content": "hi"}, answer]},
         "content_parts": {"messages": [{"role": "user", "content": parts}, answer]},
-        "speakers": {"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "ho"}]},
+        "speakers": {
+            "conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "ho"}]
+        },
         "instruction": {"output": "ho", "input": "", "instruction": "hi", "system": None},
         "prompt": {"prompt": "hi", "completion": "ho", "meta": {"output": 1}},
     }
@@ -47,7 +49,8 @@ def test_odd_records_keep_their_rows_and_columns(spark):
 def test_an_unknown_shape_is_reported_until_a_layout_is_declared_for_it(spark):
     given = records(spark, ['{"q": {"text": "hi"}, "a": "ho"}', '{"a": "ho", "q": {"text": "hi"}}'])
     assert_rows(unknown_shapes(given), [(["a", "q.text"], 2)])
-    own = Layout("quiz", ("q.text", "a"), (), (Turn("user", ("q.text",)), Turn("assistant", ("a",))))
+    turns = Turn("user", ("q.text",)), Turn("assistant", ("a",))
+    own = Layout("quiz", ("q.text", "a"), (), turns)
     found = canonical_turns(given, [*LAYOUTS, own]).select("fingerprint", "turns").distinct()
     assert [row.turns for row in found.collect()] == [EXCHANGE]
 

@@ -26,7 +26,8 @@ def one_bin_at_a_time(lengths: list[int], capacity: int) -> list[list[int]]:
         pairs = [pair for pair in combinations(waiting, 2) if held[-1] < sum(pair) <= room]
         if len(held) > 1 and pairs:
             pair = max(pairs, key=lambda two: (sum(two), min(two)))
-            waiting = sorted((Counter([*waiting, held[-1]]) - Counter(pair)).elements(), reverse=True)
+            left = Counter([*waiting, held[-1]]) - Counter(pair)
+            waiting = sorted(left.elements(), reverse=True)
             held[-1:] = pair
         bins.append(held)
     return bins

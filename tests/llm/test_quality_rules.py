@@ -66,7 +66,8 @@ def test_perplexities_are_those_of_the_textbook_with_and_without_broadcast(spark
     training = {"aa": [prose(seed, 80) for seed in (1, 2, 3, 4)], "bb": [numbered("é", 150), ""]}
     seen = [(lang, text) for lang, texts in training.items() for text in texts]
     asked = [*seen, ("aa", prose(9, 40)), ("aa", "?!\0😀"), ("bb", prose(1, 9)), ("cc", "unknown")]
-    expected = {row: TextbookModel(training.get(row[0], []), order).perplexity(row[1]) for row in asked}
+    textbook = {lang: TextbookModel(training.get(lang, []), order) for lang, _ in asked}
+    expected = {(lang, text): textbook[lang].perplexity(text) for lang, text in asked}
 
     def finish(block, perplexities):
         return pa.record_batch({"lang": block["lang"], "text": block["text"], "p": perplexities})
@@ -92,7 +93,7 @@ def test_each_language_rejects_what_lies_outside_its_own_band(spark):
     rows += [(104, f"{prose(72, 16)} {prose(73, 30)} {prose(72, 16)}")]
     foreign = [(200 + number, gibberish()) for number in range(10)]
     given = documents(spark, clean + rows + foreign + odd_documents())
-    given = given.withColumn("lang", F.when(~F.col("doc_id").between(200, 299).eqNullSafe(True), "en"))
+    given = given.withColumn("lang", F.expr("if(doc_id BETWEEN 200 AND 299, NULL, lang)"))
 
     found = judge_quality(given).collect()
     assert len(found) == given.count()

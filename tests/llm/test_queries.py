@@ -33,7 +33,8 @@ def test_a_query_matches_its_sql(spark, medium_dir, query):
             database.sql(f"CREATE VIEW {name} AS FROM '{medium_dir}/{name}.parquet'")
         expected = database.sql(STATED[query]).to_arrow_table()
     found = query(spark, medium_dir).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_rows(found, tuples(expected))
 
 

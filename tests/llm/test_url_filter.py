@@ -67,6 +67,6 @@ def test_without_rules_and_list_everything_is_allowed(spark):
 
 
 def test_only_whole_words_of_a_name_put_a_site_on_the_list(spark):
-    hosts = ["m.casino-win.example", "ads.example", "downloads.example", "example.xxx", "adsl.example"]
+    hosts = ["m.casino-win.example", "ads.example", "downloads.example", "a.xxx", "adsl.example"]
     pages = frame(spark, "url string", [(f"http://{host}/casino.html",) for host in hosts])
     assert_rows(domains_naming(pages), [("casino-win.example",), ("ads.example",)])

@@ -13,6 +13,7 @@ from landfall.llm.arrays import Batches, mix
 from landfall.llm.scratch import Store
 from landfall.operators.lookup import Lookup
 
+_LINKS_PER_TASK = 250_000
 _BATCHES_AT_ONCE = 50
 
 
@@ -26,13 +27,14 @@ def connected_components(links: DataFrame, store: Store) -> Lookup:
     afresh at every step, so a chain of n links takes about log n.
     """
     levels: list[Lookup] = []
-    while True:
+    link_count = links.count()
+    while link_count or not levels:
+        dealt = links.hint("rebalance", "a").coalesce(link_count // _LINKS_PER_TASK + 1)
         solve = partial(_solve_parts, seed=len(levels))
-        parts = store(links.hint("rebalance", "a").mapInArrow(solve, "node long, part long"))
+        parts = store(dealt.mapInArrow(solve, "node long, part long"))
         merged = parts.groupBy("node").agg(F.min("part").alias("component"))
         levels.append(Lookup.of(merged, store))
-        if levels[-1].row_count == parts.count():
-            break
+        link_count = parts.count() - levels[-1].row_count
         bridges = levels[-1].attach_to(parts, ["node"]).where("component != part")
         links = bridges.selectExpr("component AS a", "part AS b")
 

@@ -5,9 +5,9 @@
 3. Nodes that meet are filtered by the estimate from their union's sketch, and linked if the
    Jaccard similarity of their full sets is high enough.
 
-A list may hold a third of the corpus, so its members are never all paired. They are compared with
-one hub each, which connects most of a group of copies. Only pairs that are still in different
-components, and that have enough shared shingles to be similar at all, are compared after that.
+A list may hold a third of the corpus, so its members are never all paired. Each is compared with
+the list's hub, which connects most of a group of copies. Where a list still spans several
+components after that, an exact filter on full sets picks the few pairs that could join them.
 """
 
 from dataclasses import dataclass
@@ -24,6 +24,8 @@ from landfall.llm.shingles import estimated_similarity, lowest_estimate, shingle
 from landfall.operators.lookup import Lookup
 from landfall.workspace import materialize
 
+_FEW_PAIRS_PER_ENTRY = 8
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -85,8 +87,7 @@ def _groups(rows: DataFrame, likeness: Likeness) -> DataFrame:
         wanted = Lookup.of(suspects.select("node"), store)
         suspect_texts = wanted.attach_to(texts.select(node, "text"), ["node"], "semi")
         sets = store(shingle_sets(suspect_texts, likeness.shingle_words).dropDuplicates(["node"]))
-        entries = store(_list_entries(suspects, sets, likeness.similarity))
-        components = _link(entries, sets, likeness, store)
+        components = _link(suspects, sets, likeness, store)
 
         grouped = _with_component(nodes.drop("hashes"), components).where("linked OR copies > 1")
         keepers = Lookup.of(grouped.groupBy("component").agg(F.min("first").alias("keeper")), store)
@@ -107,62 +108,77 @@ def _suspects(nodes: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
     """The nodes that share enough of their sketch with others, and the ``lists`` they enter.
 
     Two sketches with n values in common meet even if each skips its n - 1 most frequent values.
-    That keeps boilerplate from drawing unrelated documents into one list.
+    That keeps boilerplate from drawing unrelated documents into one list. The original of many
+    copies has the most frequent values, and so the lowest ``rarity``.
     """
-    needed = F.greatest(F.floor(F.size("hashes") * likeness.estimate_needed), F.lit(1))
-    values = nodes.select("node", needed.alias("needed"), F.explode("hashes").alias("value"))
-    frequencies = store(values.groupBy("value").count().where("count > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-    shared = values.join(frequencies, "value").groupBy("node", "needed")
+    values = nodes.selectExpr("node", "size(hashes) AS k", "explode(hashes) AS value")
+    needed = F.greatest(F.floor(F.col("k") * likeness.estimate_needed), F.lit(1))
+    surplus = F.size("shared") - needed
     return (
-        shared.agg(rarest_first.alias("shared"))
-        .where("size(shared) >= needed")
-        .selectExpr("node", "slice(shared, 1, size(shared) - needed + 1) AS lists")
-    )
-
-
-def _list_entries(suspects: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The inverted lists, as rows of value, node, size and ``reach``.
-
-    Shingles that no other suspect has can't be in an intersection. The rest limit the size of the
-    sets that a node can be similar to, which is its reach.
-    """
-    above, below = similarity.as_integer_ratio()
-    holders = sets.select("node", F.explode("hashes").alias("shingle")).groupBy("shingle")
-    alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-    shared = "(size - coalesce(count, 0))"
-    return (
-        suspects.join(sets.select("node", "size"), "node")
-        .join(alone.groupBy("node").count(), "node", "left")
-        .withColumn("reach", F.expr(f"{shared} * {above + below} DIV {above} - size"))
-        .where(F.col("reach") * below >= F.col("size") * above)
-        .select(F.explode("lists").alias("value"), "node", "size", "reach")
+        _shared_values(values, store)
+        .where(surplus >= 0)
+        .select(
+            "node",
+            F.expr("-uses / k AS rarity"),
+            F.slice("shared", 1, (surplus + 1).cast("int")).alias("lists"),
+        )
     )
 
 
-def _link(entries: DataFrame, sets: DataFrame, likeness: Likeness, store: Store) -> Lookup:
-    """The components of the graph of all similar pairs that meet in a list.
+def _shared_values(values: DataFrame, store: Store) -> DataFrame:
+    """Per node, the values it has ``shared`` with others, rarest first, and all their ``uses``."""
+    frequencies = store(values.groupBy("value").count().where("count > 1"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
+    by_node = values.join(frequencies, "value").groupBy(values.drop("value").columns)
+    return by_node.agg(rarest_first.alias("shared"), F.sum("count").alias("uses"))
+
+
+def _link(suspects: DataFrame, sets: DataFrame, likeness: Likeness, store: Store) -> Lookup:
+    """The components of the graph of all similar pairs that meet in a list."""
+    entries = suspects.select("node", "rarity", F.explode("lists").alias("value"))
+    pairs = _hub_pairs(entries.withColumn("component", F.col("node")), F.col("rarity"), store)
+    links = store(_similar(pairs, sets, likeness))
+    components = connected_components(links, store)
+
+    members = _with_component(entries, components)
+    spread = members.groupBy("value").agg(F.expr("min(component) < max(component) AS split"))
+    in_split_lists = members.join(store(spread.where("split")), "value", "semi")
+    unsettled = Lookup.of(in_split_lists.select("node").distinct(), store)
+    if not unsettled.row_count:
+        return components
 
-    The first hub of a list is its most typical member. Random hubs follow for as long as they
-    halve the pairs that are left open. Whatever is open after that is compared.
-    """
-    most_typical = -F.col("reach") / F.col("size")
-    pairs = _hub_pairs(entries.withColumn("component", F.col("node")), most_typical, store)
-    links, open_before = store(_similar(pairs, sets, likeness)), float("inf")
+    prefixes = store(_prefixes(unsettled.attach_to(sets, ["node"], "semi"), likeness, store))
+    open_before = float("inf")
+    # A dense group may lack an original. Random hubs then go on while they halve the open pairs.
     for attempt in count():
-        components = connected_components(links, store)
-        members = store(_with_component(entries, components))
+        members = _with_component(prefixes, components)
         camps = store(_camps(members))
-        open_pairs, entry_count = _open_pair_bound(camps)
-        if open_pairs <= 4 * entry_count or open_pairs > open_before / 2:
+        open_pairs, entry_count = _open_pair_estimate(camps)
+        if open_pairs <= _FEW_PAIRS_PER_ENTRY * entry_count or open_pairs > open_before / 2:
             break
         pairs = _hub_pairs(members, F.xxhash64("value", "node", F.lit(attempt)), store)
         links, open_before = links.union(store(_similar(pairs, sets, likeness))), open_pairs
+        components = connected_components(links, store)
 
-    pairs = store(_open_pairs(members, camps))
-    if pairs.isEmpty() or (rest := store(_similar(pairs, sets, likeness))).isEmpty():
-        return components
-    return connected_components(links.union(rest), store)
+    rest = store(_similar(_open_pairs(members, camps), sets, likeness))
+    return components if rest.isEmpty() else connected_components(links.union(rest), store)
+
+
+def _prefixes(sets: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+    """Rows of (value, node, size, reach) for the shingles that can be a pair's rarest common one.
+
+    The intersection then lies among that shingle and the more frequent ones, which limits the
+    size of the other set to the ``reach`` (the positional filter of Xiao et al., WWW 2008). So a
+    copy that is too far from its original meets only the copies that share one of its changes.
+    """
+    above, below = likeness.similarity.as_integer_ratio()
+    reach = F.expr(f"bigint(size(shared) - place) * {above + below} DIV {above} - size")
+    return (
+        _shared_values(sets.select("node", "size", F.explode("hashes").alias("value")), store)
+        .select("*", F.posexplode("shared").alias("place", "value"))
+        .select("value", "node", "size", reach.alias("reach"))
+        .where(F.col("reach") * below >= F.col("size") * above)
+    )
 
 
 def _with_component(nodes: DataFrame, components: Lookup) -> DataFrame:
@@ -193,11 +209,12 @@ def _camps(members: DataFrame) -> DataFrame:
     )
 
 
-def _open_pair_bound(camps: DataFrame) -> tuple[float, float]:
-    """How often cores meet members of other components, and how many entries the lists have."""
+def _open_pair_estimate(camps: DataFrame) -> tuple[float, float]:
+    """About how much work ``_open_pairs`` would be, and how many entries the lists have."""
+    visits = "count_if(cores > 0) * sum(members)"
+    meetings = "pow(sum(cores), 2) - sum(pow(cores, 2))"
     lists = camps.groupBy("value").agg(
-        F.expr("sum(cores) * sum(members) - sum(cores * members) AS pairs"),
-        F.sum("members").alias("members"),
+        F.expr(f"{visits} + {meetings} AS pairs"), F.sum("members").alias("members")
     )
     pairs, members = lists.agg(F.sum("pairs"), F.sum("members")).first()
     return pairs or 0, members or 0

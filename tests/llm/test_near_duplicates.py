@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.llm import near_duplicates
+from landfall.llm import components, near_duplicates
 from landfall.llm.components import connected_components
 from landfall.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from landfall.llm.scratch import scratch_tables
@@ -62,6 +62,19 @@ def test_no_link_depends_on_a_hub_or_a_broadcast(spark, monkeypatch, no_broadcas
     assert_rows(near_duplicate_groups(documents(spark, hard_cases())), by_all_pairs(hard_cases()))
 
 
+def test_a_large_group_with_distant_copies_takes_few_comparisons_per_document(spark, monkeypatch):
+    chance, compared, similar = random.Random(8), [], near_duplicates._similar
+    rows = [(number, edited(numbered("w", 150), chance, number % 9, 60)) for number in range(900)]
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counting)
+    assert_rows(near_duplicate_groups(documents(spark, rows)), by_all_pairs(rows))
+    assert sum(compared) < 8 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = numbered("w", 80)
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (5, None), (6, "")]
@@ -80,7 +93,8 @@ def test_the_lowest_estimate_follows_the_binomial_tail(miss_rate, expected):
     assert lowest_estimate(0.5, 4, miss_rate) == expected
 
 
-def test_chains_and_stars_that_span_many_tasks_are_connected(spark, settings):
+def test_chains_and_stars_that_span_many_tasks_are_connected(spark, settings, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_PER_TASK", 200)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chain = spark.range(-500, 500).selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(1001, 3000).selectExpr("id AS a", "1000L AS b")

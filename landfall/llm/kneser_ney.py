@@ -69,8 +69,9 @@ class NgramModel:
         return cls(order, store(store(weights).orderBy("hash")))
 
     def score(self, rows: DataFrame, finish: Finish, schema: str) -> DataFrame:
-        """Map blocks of ``rows`` (lang, text, ...) and their perplexities to rows of ``schema``.
+        """Map blocks of ``rows`` (lang, text, ...) and their surprises to rows of ``schema``.
 
+        The surprise of a text is minus the natural logarithm of its chance, its end included.
         A model within the broadcast limit goes to every task. Beyond it, rows are dealt into
         buckets of bounded size, and each bucket gets just the entries that its texts ask for.
         """
@@ -224,12 +225,12 @@ def _scored(
     batches: Batches, hashes: np.ndarray, weights: np.ndarray, order: int, finish: Finish
 ) -> Iterator[pa.RecordBatch]:
     def weight_of(keys: np.ndarray, if_unseen: float) -> np.ndarray:
+        if not len(hashes):
+            return np.full(len(keys), if_unseen)
         distinct, places = factorize(keys)
         wanted = _xxhash64(distinct)
         ascending, found = np.argsort(wanted), np.empty(len(wanted), np.intp)
         found[ascending] = np.searchsorted(hashes[:-1], wanted[ascending])
-        if not len(hashes):
-            return np.full(len(keys), if_unseen)
         return np.where(hashes[found] == wanted, weights[found], np.float64(if_unseen))[places]
 
     for language, block in _by_language(batches):
@@ -238,5 +239,4 @@ def _scored(
         chance = 1 / 256
         for share, backoff in _keys(grams, order):
             chance = weight_of(share ^ language, 0.0) + weight_of(backoff ^ language, 1.0) * chance
-        surprise = -np.add.reduceat(np.log(chance).take(places), offsets[:-1])
-        yield finish(block, np.exp(surprise / np.diff(offsets)))
+        yield finish(block, -np.add.reduceat(np.log(chance).take(places), offsets[:-1]))

@@ -16,7 +16,7 @@ from landfall.operators.lookup import Lookup
 from landfall.workspace import materialize
 
 _IDENTITY = [*KEY, "doc_id", "language"]
-_MEASURES = ", ".join([*(f"{name} long" for name in _IDENTITY + STATISTICS), "perplexity double"])
+_MEASURES = ", ".join([*(f"{name} long" for name in _IDENTITY + STATISTICS), "surprise double"])
 
 
 @dataclass(frozen=True)
@@ -25,22 +25,21 @@ class QualityRules:
 
     On a logarithmic scale, the band reaches ``fence`` interquartile ranges beyond the quartiles of
     the language's documents that pass the base rules. In a very even corpus that would reject
-    harmless differences, so it reaches at least from the median divided by ``least_below`` to the
-    median times ``least_above``. Below lie templates and keyword lists, above gibberish.
+    harmless differences, so it reaches at least ``least_factor`` times beyond the median on either
+    side. Below the band lie templates and lists, above it gibberish and words mangled by symbols.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 5
     fence: float = 3.0
-    least_below: float = 1.5
-    least_above: float = 2.0
+    least_factor: float = 5.0
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row of ``documents`` (doc_id, lang, text): what was measured, and the verdict.
 
-    Returns doc_id, the ``STATISTICS``, base_failed, kept, the perplexity per byte under a model of
+    Returns doc_id, the ``STATISTICS``, base_failed, kept, the perplexity per word under a model of
     all documents of the same language, and that language's lower_band and upper_band.
 
     Null and empty texts have no words and fail the base rules; long ones are read whole. Null and
@@ -66,7 +65,9 @@ def _verdicts(rows: DataFrame, rules: QualityRules) -> DataFrame:
     with scratch_tables(rows.sparkSession) as store:
         model = NgramModel.train(texts, rules.order, store)
         measured = store(model.score(texts, _measures, _MEASURES))
-        measured = measured.withColumn("base_failed", too_short | repetitive)
+        measured = measured.withColumns(
+            {"base_failed": too_short | repetitive, "perplexity": F.exp(_log_perplexity())}
+        )
         bands = Lookup.of(_bands(measured.where("NOT base_failed"), rules), store)
         verdicts = bands.attach_to(measured, ["language"]).select(
             *KEY,
@@ -81,15 +82,20 @@ def _verdicts(rows: DataFrame, rules: QualityRules) -> DataFrame:
         return materialize(verdicts)
 
 
-def _measures(block: pa.RecordBatch, perplexities: np.ndarray) -> pa.RecordBatch:
+def _measures(block: pa.RecordBatch, surprises: np.ndarray) -> pa.RecordBatch:
     identity = {name: block[name] for name in _IDENTITY}
     statistics = text_statistics(block["text"], Words(block["text"]))
-    return pa.record_batch(identity | statistics | {"perplexity": perplexities})
+    return pa.record_batch(identity | statistics | {"surprise": surprises})
+
+
+def _log_perplexity() -> Column:
+    """The end of a text is predicted too, and counts as a word."""
+    return F.col("surprise") / (F.col("n_words") + 1)
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Rounding leaves few distinct values, so tasks sum up small histograms of all documents."""
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.5, 0.75])
+    quartiles = F.percentile(F.round(_log_perplexity(), 2), [0.25, 0.5, 0.75])
     low, median, high = (quartiles[place] for place in range(3))
     reach = rules.fence * (high - low)
     return measured.groupBy("language").agg(

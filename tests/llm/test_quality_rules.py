@@ -50,9 +50,8 @@ class TextbookModel:
         freed = sum(discounts[min(times, 3)] for times in counts.values())
         return (own - discounts[min(own, 3)] + freed * lower) / sum(counts.values())
 
-    def perplexity(self, text: str) -> float:
-        grams = self.grams(text)
-        return math.exp(-sum(math.log(self.chance(gram)) for gram in grams) / len(grams))
+    def surprise(self, text: str) -> float:
+        return -sum(math.log(self.chance(gram)) for gram in self.grams(text))
 
 
 def test_the_chances_of_the_textbook_model_add_up_to_one():
@@ -62,15 +61,15 @@ def test_the_chances_of_the_textbook_model_add_up_to_one():
 
 
 @pytest.mark.parametrize("order", [2, 5])
-def test_perplexities_are_those_of_the_textbook_with_and_without_broadcast(spark, settings, order):
+def test_surprises_are_those_of_the_textbook_with_and_without_broadcast(spark, settings, order):
     training = {"aa": [prose(seed, 80) for seed in (1, 2, 3, 4)], "bb": [numbered("é", 150), ""]}
     seen = [(lang, text) for lang, texts in training.items() for text in texts]
     asked = [*seen, ("aa", prose(9, 40)), ("aa", "?!\0😀"), ("bb", prose(1, 9)), ("cc", "unknown")]
     textbook = {lang: TextbookModel(training.get(lang, []), order) for lang, _ in asked}
-    expected = {(lang, text): textbook[lang].perplexity(text) for lang, text in asked}
+    expected = {(lang, text): textbook[lang].surprise(text) for lang, text in asked}
 
-    def finish(block, perplexities):
-        return pa.record_batch({"lang": block["lang"], "text": block["text"], "p": perplexities})
+    def finish(block, surprises):
+        return pa.record_batch({"lang": block["lang"], "text": block["text"], "p": surprises})
 
     model = NgramModel.train(frame(spark, "lang string, text string", seen), order)
     rows = frame(spark, "lang string, text string", asked)
@@ -87,7 +86,7 @@ def test_each_language_rejects_what_lies_outside_its_own_band(spark):
         return " ".join("".join(chance.choices("QWXZ0123456789+/=", k=8)) for _ in range(60))
 
     clean = [(number, prose(number, 50 + number)) for number in range(60)]
-    template = " ".join(f"{'=' * 30}{number}" for number in range(60))
+    template = " ".join(chance.choices("+-*/=<>", k=80))
     half_repeated = f"{prose(70, 15)} {prose(71, 30)} {prose(70, 15)}"
     rows = [(100, gibberish()), (101, template), (102, prose(102, 49)), (103, half_repeated)]
     rows += [(104, f"{prose(72, 16)} {prose(73, 30)} {prose(72, 16)}")]

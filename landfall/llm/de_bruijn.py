@@ -3,6 +3,7 @@
 Every window of k words is an edge from its first k - 1 words to its last k - 1, so a document is a
 walk through the graph. An edge that is walked more than once has a *source*, its first occurrence,
 and *walkers*, the later ones. A walker is a document and its ``shift`` against the source.
+Where a walk loops back to an edge, the source is its own last visit, so a loop is one long path.
 
 Edges are told apart by a hash label, so now and then two different windows pass for one edge.
 Whoever uses the paths has to verify them against the text.
@@ -88,6 +89,7 @@ def _deal(
     batches: Batches, window_words: int, label_bits: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
     for number, block in enumerate(text_blocks(batches), start=1):
+        block = block.take(run_starts(*(block[name].to_numpy() for name in KEY)))
         salt = TaskContext.get().partitionId() << 32 | number
         windows = _salt_hot_edges(Words(block["text"]).windows(window_words), salt)
         shard = (mix(windows.hashes) >> 32) * shards >> 32
@@ -134,13 +136,17 @@ def _edges_of_shard(batches: Batches) -> Iterator[pa.RecordBatch]:
     distinct = order[run_starts(*(column[order] for column in columns))]
     label, label_rest, ids, variants, positions = (column[distinct] for column in columns)
 
-    rank = places_within(np.diff(run_starts(label, label_rest), append=len(label)))
-    later = np.flatnonzero(rank)
-    source = later - rank[later]
+    index, edge_starts = np.arange(len(label)), run_starts(label, label_rest)
+    first_visits, source = run_starts(label, label_rest, ids, variants), index - 1
+    source[first_visits] = edge_starts.repeat(np.diff(edge_starts, append=len(index)))[first_visits]
+    later = index[source != index]
+    later = later[np.argsort(source[later], kind="stable")]
+    source = source[later]
     walkers = pa.StructArray.from_arrays(
         [ids[later], variants[later], positions[later] - positions[source]], [*KEY, "shift"]
     )
-    firsts = np.flatnonzero((rank[later] - 1) % _WALKERS_PER_ROW == 0)
+    rank = places_within(np.diff(run_starts(source), append=len(source)))
+    firsts = np.flatnonzero(rank % _WALKERS_PER_ROW == 0)
     lists = pa.ListArray.from_arrays(np.append(firsts, len(later)), walkers)
     sources = [column[source[firsts]] for column in (ids, variants, positions)]
     yield pa.record_batch([*sources, lists], names=[*SOURCE, "position", "walkers"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from landfall.llm.arrays import Batches, text_blocks
-from landfall.llm.corpus import KEY, keyed, restored
+from landfall.llm.corpus import KEY, keyed, restored, whole_text
 from landfall.llm.de_bruijn import SOURCE, nonbranching_paths, repeated_edges
 from landfall.llm.scratch import Store, scratch_tables
 from landfall.operators.lookup import Lookup
@@ -50,11 +50,11 @@ def remove_repeated_spans(
         cuts = Lookup.of(repeats.groupBy(*KEY).agg(ranges))
 
     cut_texts = F.arrow_udf(_cut_texts, from_arrow_type(_CUT_TEXT))
-    affected_text = F.when(F.col("ranges").isNotNull(), F.col("text"))
-    cut = cuts.attach_to(rows, KEY).withColumn("cut", cut_texts(affected_text, "ranges"))
+    affected_text = F.when(F.col("ranges").isNotNull(), whole_text("row.text"))
+    marked = cuts.attach_to(rows.drop("text"), KEY)
     removed = F.coalesce("cut.removed", F.array())
     return restored(
-        cut,
+        marked.withColumn("cut", cut_texts(affected_text, "ranges")),
         text=F.coalesce("cut.text", "row.text"),
         removed=removed,
         n_removed=F.aggregate(removed, F.lit(0).cast("long"), lambda n, r: n + r.stop - r.start),
@@ -102,7 +102,8 @@ def _verified(rows: DataFrame, spans: DataFrame, window_words: int, store: Store
     starts = F.explode(F.sequence("start", F.col("stop") - window_words)).alias("start")
     places = _both_sides(doubtful).select(*KEY, starts)
     windows = store(_digests(rows, places.withColumn("stop", F.col("start") + window_words), store))
-    firsts = Lookup.of(windows.groupBy("digest").agg(F.min(F.struct(*_PLACE)).alias("first")), store)
+    earliest = F.min(F.struct(*_PLACE)).alias("first")
+    firsts = Lookup.of(windows.groupBy("digest").agg(earliest), store)
     later = firsts.attach_to(windows, ["digest"]).where(F.struct(*_PLACE) > F.col("first"))
     return confirmed.union(later.select(_PLACE))
 

@@ -51,7 +51,7 @@ def test_copies_shared_passages_and_odd_rows(spark):
 @pytest.mark.parametrize("label_bits", [48, 3])
 def test_tangled_repeats_are_exact_even_if_most_labels_clash(spark, no_broadcasts, label_bits):
     chance = random.Random(label_bits)
-    rows = [(number, " ".join(chance.choices("abcd", k=chance.randrange(60)))) for number in range(40)]
+    rows = [(n, " ".join(chance.choices("abcd", k=chance.randrange(60)))) for n in range(40)]
     check(spark, rows + rows[:3], 5, label_bits=label_bits)
 
 
@@ -62,6 +62,11 @@ def test_what_stays_keeps_its_white_space_and_null_stays_null(spark):
     assert [row.removed for row in found] == [[], [(2, 5)], [(0, 3)], []]
 
 
+def test_a_text_that_loops_is_one_path(spark):
+    edges = repeated_edges(keyed(documents(spark, [(1, "a b " * 100)])), window_words=3)
+    assert_rows(nonbranching_paths(edges).select("start", "stop", "walkers.shift"), [(0, 196, [2])])
+
+
 def test_a_path_ends_where_a_document_enters_or_leaves_it(spark):
     rows = [(1, numbered("w", 12)), (2, numbered("w", 12)), (3, f"own {numbered('w', 9, 4)} end")]
     paths = nonbranching_paths(repeated_edges(keyed(documents(spark, rows)), window_words=3))

@@ -99,6 +99,6 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     low, median, high = (quartiles[place] for place in range(3))
     reach = rules.fence * (high - low)
     return measured.groupBy("language").agg(
-        F.least(F.exp(low - reach), F.exp(median) / rules.least_below).alias("lower_band"),
-        F.greatest(F.exp(high + reach), F.exp(median) * rules.least_above).alias("upper_band"),
+        F.least(F.exp(low - reach), F.exp(median) / rules.least_factor).alias("lower_band"),
+        F.greatest(F.exp(high + reach), F.exp(median) * rules.least_factor).alias("upper_band"),
     )

@@ -86,7 +86,7 @@ def test_each_language_rejects_what_lies_outside_its_own_band(spark):
         return " ".join("".join(chance.choices("QWXZ0123456789+/=", k=8)) for _ in range(60))
 
     clean = [(number, prose(number, 50 + number)) for number in range(60)]
-    template = " ".join(chance.choices("+-*/=<>", k=80))
+    template = " ".join(chance.choices("0123456789", k=60))
     half_repeated = f"{prose(70, 15)} {prose(71, 30)} {prose(70, 15)}"
     rows = [(100, gibberish()), (101, template), (102, prose(102, 49)), (103, half_repeated)]
     rows += [(104, f"{prose(72, 16)} {prose(73, 30)} {prose(72, 16)}")]

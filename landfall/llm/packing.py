@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from landfall.llm.arrays import Batches, offsets_of, packed, places_within, text_blocks
 from landfall.llm.corpus import shuffle_partitions, whole_text
 from landfall.llm.scratch import stored
-from landfall.llm.tokens import Encoder, token_widths
+from landfall.llm.tokens import encoder_of, share_tokenizer
 from landfall.operators.lookup import Lookup
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -40,8 +40,7 @@ def pack_documents(
     if its ``doc_id`` is null or repeated. Other columns are ignored, and no rows give no rows.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast((tokenizer, token_widths(tokenizer)))
-    cut = partial(_pieces, tokenizer=shared, capacity=capacity, end_id=end_id)
+    cut = partial(_pieces, shared=share_tokenizer(spark, tokenizer, end_id), capacity=capacity)
     pieces = stored(
         documents.select(F.col("doc_id").cast("long"), whole_text())
         .mapInArrow(cut, _PIECES)
@@ -60,7 +59,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Per sequence of ``pack_documents``: its ``ids``, and the doc_ids and offsets of its pieces."""
+    """Per sequence of packed ``pieces``: its ``ids``, and its pieces' doc_ids and offsets."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     return (
@@ -135,10 +134,8 @@ def _ranked(pieces: DataFrame, lengths: Lookup, total: int) -> DataFrame:
     return numbered.withColumn("rank", F.col("before") + F.col("number") - 1)
 
 
-def _pieces(
-    batches: Batches, tokenizer: Broadcast, capacity: int, end_id: int
-) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(*tokenizer.value, end_id)
+def _pieces(batches: Batches, shared: Broadcast, capacity: int) -> Iterator[pa.RecordBatch]:
+    encoder = encoder_of(shared)
     for block in text_blocks(batches):
         ids, sizes = encoder.encode(block["text"])
         counts = -(-sizes // capacity)

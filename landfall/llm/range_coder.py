@@ -4,12 +4,8 @@ Ids are coded in blocks that each start from an empty model, so any block can be
 A block is a header (ids, alphabet bytes, code bytes, CRC-32 of the ids), its distinct ids as
 deflated differences, and the range code.
 
-The chance of an id mixes three predictions: its frequency so far (order 0), and the id that last
-followed the previous id (order 1) and the previous two (order 2). The weights are learnt while
-coding. All arithmetic is exact, so every machine decodes the same.
-
-Coding is sequential within a block. Many blocks therefore advance together as the *lanes* of
-arrays, one id per step.
+Range coding is sequential within a block. Many blocks therefore advance together as the lanes of
+arrays, one id per step. Divisions go through floating point, which is exact below 2 ** 52.
 """
 
 import struct
@@ -21,27 +17,31 @@ from typing import NamedTuple
 import numpy as np
 
 from landfall.llm.arrays import offsets_of
+from landfall.llm.context_model import (
+    MAX_STEPS,
+    STEP_BITS,
+    TOTAL,
+    TOTAL_BITS,
+    Guesses,
+    Mixer,
+    entries_at_every_step,
+    segments,
+    situations_of,
+)
 from landfall.llm.tokens import ID_TYPE
 
-BLOCK_IDS = 2048
-LANES = 1500
+BLOCK_IDS = MAX_STEPS
+LANES = 1800
+
+# The encoder models so few lanes at a time that they stay in the processor's cache.
+_LANES_IN_CACHE = 20
 
 _HEADER = "<HHHI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 
-# Chances are whole parts of _TOTAL, and the code is one long number in digits of that base.
-_DIGIT_BITS = 24
-_TOTAL = 1 << _DIGIT_BITS
+# The code is one long number in digits of base TOTAL. A range this narrow moves on by a digit.
 _NARROWEST = 1 << 28
-_WINDOW = _NARROWEST * _TOTAL - 1
-
-_PAIR_SLOTS = 512
-_STEPS_PER_LESSON = 3
-_LEARNING_SHIFT = 4
-_GUESS_CEILING = _TOTAL - _TOTAL // 32
-_GUESS_FLOOR = _TOTAL // 256
-# The steps at which order 0 takes in the ids coded so far.
-_RECOUNTS = frozenset({0, 96, 320, 896})
+_WINDOW = _NARROWEST * TOTAL - 1
 
 
 class _Block(NamedTuple):
@@ -63,123 +63,75 @@ def decompress(data: bytes) -> np.ndarray:
     return np.concatenate([np.empty(0, ID_TYPE), *(ids for group in groups for ids in group)])
 
 
-class _Model:
-    """The adaptive models of all lanes. Symbols number the alphabets of all lanes in a row.
-
-    Each order above 0 makes one guess and remembers whether its last guess in that context was
-    right. Those two flags select the *stakes*: the parts of ``_TOTAL`` put on the two guesses.
-    Order 0 shares out the rest. Stakes move towards the share that their guess had in the chance
-    of the id that came.
-    """
-
-    def __init__(self, alphabet_sizes: np.ndarray):
-        lanes, self._bounds = np.arange(len(alphabet_sizes)), offsets_of(alphabet_sizes)
-        self._first = self._bounds[:-1].astype(np.int32)
-        blank = self._first * 2
-        self._followers = np.append(blank.repeat(alphabet_sizes), blank.repeat(_PAIR_SLOTS))
-        self._pair_tables = (self._bounds[-1] + lanes * _PAIR_SLOTS).astype(np.int32)
-        self._contexts = np.stack([self._first, self._pair_tables], dtype=np.intp)
-        self._previous = np.zeros_like(self._first)
-        self._weights = np.full((2, 4 * len(lanes)), _TOTAL // 16, np.int32)
-        self._weight_tables = 4 * lanes.astype(np.int32)
-
-    def recount(self, seen: np.ndarray) -> None:
-        """Rebuild order 0 from the symbols ``seen``; each symbol also counts once in advance."""
-        self.counts = np.bincount(seen.T.ravel(), minlength=self._bounds[-1]) + 1
-        running = offsets_of(self.counts).astype(np.int32)
-        self._origins, self._totals = running[self._first], np.diff(running[self._bounds])
-        below = running[:-1] - self._origins.repeat(np.diff(self._bounds))
-        self._order0 = below << 16 | self.counts.astype(np.int32)
-
-    def predict(self) -> None:
-        """Fix the chances of the next symbol."""
-        entries = self._followers.take(self._contexts)
-        self._guesses, right = entries >> 1, entries & 1
-        self._situations = self._weight_tables + right[0] + 2 * right[1]
-        self._stakes = self._weights.take(self._situations, axis=1)
-        self._unit = _quotient(_TOTAL - self._stakes[0] - self._stakes[1], self._totals)
-
-    def locate(self, points: np.ndarray) -> np.ndarray:
-        """For points below ``_TOTAL``, the places in ``repeat(symbols, counts)`` that own them."""
-        past = points - self._unit * (self._order0.take(self._guesses) >> 16)
-        swapped = self._guesses[1] < self._guesses[0]
-        past[0] -= self._stakes[1] * swapped
-        past[1] -= self._stakes[0] * ~swapped
-        staked = np.minimum(np.maximum(past, 0), self._stakes)
-        place = _quotient(points - staked[0] - staked[1], self._unit)
-        return self._origins + np.minimum(place, self._totals - 1)
-
-    def learn(self, symbols: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """Adapt to ``symbols``, and return the start and size of the ranges they had before."""
-        right, order0 = (self._guesses == symbols).astype(np.int32), self._order0.take(symbols)
-        won, passed = self._stakes * right, self._stakes * (self._guesses < symbols)
-        start = self._unit * (order0 >> 16) + passed[0] + passed[1]
-        size = self._unit * (order0 & 0xFFFF) + won[0] + won[1]
-
-        if step % _STEPS_PER_LESSON == 0:
-            deserved = _quotient(won * float(_GUESS_CEILING), size) + _GUESS_FLOOR
-            lesson = (deserved - self._stakes) >> _LEARNING_SHIFT
-            self._weights[:, self._situations] = self._stakes + lesson
-        self._followers.put(self._contexts, right + 2 * symbols)
-        latest = symbols - self._first
-        self._contexts[0] = symbols
-        self._contexts[1] = self._pair_tables + ((self._previous * 181 + latest) & _PAIR_SLOTS - 1)
-        self._previous = latest
-        return start, size
-
-
-def _quotient(above: np.ndarray, below: np.ndarray) -> np.ndarray:
-    """Integer division, which in floating point is faster and still exact below 2 ** 52."""
-    return (above / below).astype(np.int32)
-
-
 def _encode(ids: np.ndarray) -> bytes:
     steps = min(BLOCK_IDS, len(ids))
-    alphabets, symbols = _symbols(np.pad(ids, (0, -len(ids) % steps), "edge").reshape(-1, steps))
-    lanes, model = len(alphabets), _Model(np.array([len(alphabet) for alphabet in alphabets]))
-    digits = np.zeros((steps + 2) * lanes, np.int64)
-    cursor, width = lanes + np.arange(lanes), np.full(lanes, _TOTAL**2)
-    for step, column in enumerate(symbols):
-        if step in _RECOUNTS:
-            model.recount(symbols[:step])
-        model.predict()
-        start, size = model.learn(column, step)
-        width >>= _DIGIT_BITS
-        digits[cursor] += width * start
-        width *= size
-        narrow = width < _NARROWEST
-        cursor += narrow * lanes
-        width <<= narrow * _DIGIT_BITS
+    lanes = np.pad(ids, (0, -len(ids) % steps), "edge").reshape(-1, steps)
+    ranges, alphabets = np.empty((2, steps, len(lanes)), np.int32), []
+    for first in range(0, len(lanes), _LANES_IN_CACHE):
+        some = slice(first, first + _LANES_IN_CACHE)
+        alphabet, bounds, symbols = _symbols(lanes[some])
+        alphabets += np.split(alphabet, bounds[1:-1])
+        ranges[..., some] = _ranges(symbols, bounds).swapaxes(1, 2)
 
     blocks = []
-    for lane, code in enumerate(_codes(digits.reshape(-1, lanes), cursor // lanes + 1)):
+    for lane, (gaps, code) in enumerate(zip(alphabets, _codes(*_narrow_down(*ranges)))):
         own = ids[lane * steps : (lane + 1) * steps].astype(ID_TYPE, copy=False)
-        gaps = alphabets[lane].astype(ID_TYPE)
         gaps[1:] -= gaps[:-1]
-        listing = zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1, wbits=-9)
+        deflate = zlib.compressobj(wbits=-9, memLevel=5, strategy=zlib.Z_RLE)
+        listing = deflate.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes()) + deflate.flush()
         header = struct.pack(_HEADER, len(own), len(listing), len(code), zlib.crc32(own))
         blocks += [header, listing, code]
     return b"".join(blocks)
 
 
-def _symbols(blocks: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The sorted distinct ids of each block, and its ids as symbols in one row per step."""
-    alphabets, symbols, first = [], np.empty(blocks.shape, np.int32), 0
-    for ids, numbers in zip(blocks, symbols):
-        order = ids.argsort()
-        ranked, new = ids[order], np.ones(len(ids), bool)
-        np.not_equal(ranked[1:], ranked[:-1], out=new[1:])
-        numbers[order] = new.cumsum() + (first - 1)
-        alphabets.append(ranked[new])
-        first += len(alphabets[-1])
-    return alphabets, np.ascontiguousarray(symbols.T)
+def _symbols(lanes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct ids of all lanes in a row, each lane's bounds there, and the symbols."""
+    ranked = np.sort(lanes.astype(np.int64) << STEP_BITS | np.arange(lanes.shape[1]))
+    ids, new = ranked >> STEP_BITS, np.ones(lanes.shape, bool)
+    np.not_equal(ids[:, 1:], ids[:, :-1], out=new[:, 1:])
+    places = np.arange(0, lanes.size, lanes.shape[1])[:, None] + (ranked & MAX_STEPS - 1)
+    symbols = np.empty(lanes.size, np.int32)
+    symbols[places.ravel()] = new.astype(np.int32).cumsum(dtype=np.int32) - 1
+    alphabet = ids.take(np.flatnonzero(new)).astype(ID_TYPE)
+    return alphabet, offsets_of(new.sum(axis=1)), symbols.reshape(lanes.shape)
+
+
+def _ranges(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The start and the size of the range of every symbol, by lane and step."""
+    entries, mixer = entries_at_every_step(symbols, bounds), Mixer(bounds)
+    situations = mixer.situation_tables[:, None] + situations_of(entries)
+    ranges = np.empty_like(entries)
+    for start, stop in segments(symbols.shape[1]):
+        part = ..., slice(start, stop)
+        mixer.predict(entries[part], situations[part])
+        ranges[0][part], ranges[1][part], _, outcomes = mixer.ranges(symbols[part])
+        if stop < symbols.shape[1]:
+            mixer.learn(symbols[part], outcomes)
+    return ranges
+
+
+def _narrow_down(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of the low end of each lane's final range, with carries, and how many count."""
+    steps, lanes = starts.shape
+    digits, cursor = np.zeros((steps + 2) * lanes, np.int64), lanes + np.arange(lanes)
+    low, width = np.zeros(lanes, np.int64), np.full(lanes, TOTAL**2)
+    for start, size in zip(starts, sizes):
+        width >>= TOTAL_BITS
+        low += width * start.astype(np.int64)
+        width *= size.astype(np.int64)
+        digits[cursor] = low
+        is_narrow = width - _NARROWEST >> 63
+        low &= ~is_narrow
+        cursor += is_narrow & lanes
+        width <<= is_narrow & TOTAL_BITS
+    return digits.reshape(-1, lanes), cursor // lanes + 1
 
 
 def _codes(digits: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
     """Settle the carries that were left in each lane's ``digits``, and give them as bytes."""
     digits = digits[: lengths.max()]
     for place in range(len(digits) - 1, 0, -1):
-        digits[place - 1] += digits[place] >> _DIGIT_BITS
+        digits[place - 1] += digits[place] >> TOTAL_BITS
     by_lane = np.ascontiguousarray(digits.T, "<u4")[..., None].view(np.uint8)
     return (lane[:length, :3].tobytes() for lane, length in zip(by_lane, lengths))
 
@@ -203,31 +155,40 @@ def _blocks(data: bytes) -> Iterator[_Block]:
 def _decode(blocks: tuple[_Block, ...]) -> list[np.ndarray]:
     """The ids of each block. Lanes that have ended, or are damaged, decode harmless nonsense."""
     alphabet = np.concatenate([block.alphabet for block in blocks])
-    model = _Model(np.array([len(block.alphabet) for block in blocks]))
-    triples = np.frombuffer(b"".join(block.code for block in blocks), np.uint8).reshape(-1, 3)
-    digits = np.pad(triples, ((0, BLOCK_IDS + 2), (0, 1))).view("<u4").ravel()
+    bounds = offsets_of([len(block.alphabet) for block in blocks])
+    guesses, mixer = Guesses(bounds), Mixer(bounds)
+    codes = b"".join([*(block.code for block in blocks), bytes(3 * BLOCK_IDS + 7)])
+    digits = np.ndarray(len(codes) // 3 - 1, "<u4", codes, strides=(3,)) & TOTAL - 1
     cursor = offsets_of([len(block.code) // 3 for block in blocks])[:-1] + 2
-    rest = digits[cursor - 2].astype(np.int64) << _DIGIT_BITS | digits[cursor - 1]
-    width = np.full(len(blocks), _TOTAL**2)
-    symbols = np.empty((max(block.length for block in blocks), len(blocks)), np.int32)
-    for step, column in enumerate(symbols):
-        if step in _RECOUNTS:
-            model.recount(symbols[:step])
-            owners = np.arange(len(alphabet), dtype=np.int32).repeat(model.counts)
-        model.predict()
-        width >>= _DIGIT_BITS
-        points = np.minimum(rest / width, _TOTAL - 1).astype(np.int32)
-        column[:] = owners.take(model.locate(points))
-        start, size = model.learn(column, step)
-        rest -= width * start
-        width *= size
-        narrow = width < _NARROWEST
-        widening = narrow * _DIGIT_BITS
-        rest = rest << widening & _WINDOW | digits.take(cursor) * narrow
-        width <<= widening
-        cursor += narrow
-
-    decoded = [alphabet.take(lane[: block.length]) for block, lane in zip(blocks, symbols.T)]
-    if any(zlib.crc32(ids) != block.checksum for block, ids in zip(blocks, decoded)):
+    rest = digits[cursor - 2].astype(np.int64) << TOTAL_BITS | digits[cursor - 1]
+    width = np.full(len(blocks), TOTAL**2)
+    ids = np.empty((len(blocks), max(block.length for block in blocks)), ID_TYPE)
+    for first_step, stop in segments(ids.shape[1]):
+        symbols, outcomes = np.empty((2, stop - first_step, len(blocks)), np.int32)
+        owners = mixer.owners()
+        for step, found in enumerate(symbols):
+            entries = guesses.entries()
+            mixer.predict(entries, mixer.situation_tables + situations_of(entries))
+            width >>= TOTAL_BITS
+            points = (rest / width).astype(np.int64).astype(np.int32) & TOTAL - 1
+            found[:] = owners.take(mixer.locate(points))
+            start, size, right, outcomes[step] = mixer.ranges(found)
+            guesses.advance(found, right)
+            rest -= width * start.astype(np.int64)
+            width *= size.astype(np.int64)
+            is_narrow = width - _NARROWEST >> 63
+            widening = is_narrow & TOTAL_BITS
+            rest = rest << widening & _WINDOW | digits.take(cursor).astype(np.int64) & is_narrow
+            width <<= widening
+            cursor -= is_narrow
+        by_lane = np.ascontiguousarray(symbols.T)
+        for lanes in range(0, len(blocks), _LANES_IN_CACHE):
+            some = slice(lanes, lanes + _LANES_IN_CACHE)
+            ids[some, first_step:stop] = alphabet.take(by_lane[some])
+        if stop < ids.shape[1]:
+            mixer.learn(by_lane, outcomes)
+
+    decoded = [lane[: block.length] for block, lane in zip(blocks, ids)]
+    if any(zlib.crc32(own) != block.checksum for block, own in zip(blocks, decoded)):
         raise ValueError("A block is damaged: its ids don't match their checksum")
     return decoded

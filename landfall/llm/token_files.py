@@ -25,7 +25,7 @@ from landfall.llm import range_coder
 from landfall.llm.archives import list_files, open_file, write_records
 from landfall.llm.arrays import Batches, offsets_of, packed, text_blocks
 from landfall.llm.corpus import id_order, whole_text
-from landfall.llm.tokens import Encoder, token_widths
+from landfall.llm.tokens import Encoder, encoder_of, share_tokenizer
 from landfall.operators.lookup import Lookup
 
 SUFFIX = ".tokens"
@@ -44,7 +44,7 @@ def write_token_files(
     end_id: int = 0,
     ids_per_file: int = range_coder.BLOCK_IDS * range_coder.LANES,
 ) -> None:
-    """Encode every ``text``, append ``end_id``, and write the ids in ``doc_id`` order to ``folder``.
+    """Write the ids of every ``text``, and ``end_id``, in ``doc_id`` order to the new ``folder``.
 
     A file holds at most ``ids_per_file`` ids, or one longer document. A null or empty text is the
     end id alone. Null ids come last, different texts under one id come in a fixed order, and
@@ -55,8 +55,8 @@ def write_token_files(
     )
     order = [id_order(), F.xxhash64("text"), "salt"]
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, token_widths(tokenizer)))
-    files = partial(_files, tokenizer=shared, end_id=end_id, ids_per_file=ids_per_file)
+    shared = share_tokenizer(documents.sparkSession, tokenizer, end_id)
+    files = partial(_files, shared=shared, ids_per_file=ids_per_file)
     write_records(in_order.mapInArrow(files, "content binary"), folder, SUFFIX, "\n", 1)
 
 
@@ -83,10 +83,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _files(
-    batches: Batches, tokenizer: Broadcast, end_id: int, ids_per_file: int
-) -> Iterator[pa.RecordBatch]:
-    encoder, shard = Encoder(*tokenizer.value, end_id), TaskContext.get().partitionId()
+def _files(batches: Batches, shared: Broadcast, ids_per_file: int) -> Iterator[pa.RecordBatch]:
+    encoder, shard = encoder_of(shared), TaskContext.get().partitionId()
     for number, (index, ids) in enumerate(_portions(batches, encoder, ids_per_file)):
         listing = zlib.compress(index.tobytes())
         fields = shard, number, len(ids), len(listing), zlib.crc32(listing)

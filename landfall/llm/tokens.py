@@ -7,14 +7,18 @@ from itertools import batched, chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from landfall.llm.arrays import offsets_of, packed, unpacked
+from landfall.llm.words import hash_ranges
 
 # Ids are passed around as binary columns of this type.
 ID_TYPE = "<u4"
 
-_REMEMBERED_BYTES = 4 << 20
+_REMEMBERED_BYTES = 12 << 20
+_MEMORY_SLOTS = 1 << 22
 _WORDS_PER_CALL = 256
 
 
@@ -57,7 +61,7 @@ def token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 class Encoder:
-    """Encodes the texts of one task, exactly as the tokenizer does without special tokens.
+    """Encodes texts exactly as the tokenizer does without special tokens.
 
     Most words of a corpus repeat. Given the ``widths`` of its tokens, the tokenizer sees each
     distinct word of a block once, and the words seen first are remembered for later blocks.
@@ -65,7 +69,8 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer, widths: np.ndarray | None, end_id: int):
         self._tokenizer, self._widths, self._end_id = tokenizer, widths, end_id
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known, self._known_ids = pa.array([""]), pa.array([b""])
+        self._entry_in_slot = np.zeros(_MEMORY_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by the end id, and how many each text has."""
@@ -83,16 +88,20 @@ class Encoder:
     def _recall(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, computed only for the distinct pieces that aren't remembered."""
         pieces = pieces.dictionary_encode()
-        asked = pc.index_in(self._known, pieces.dictionary)
-        remembered = asked.drop_null().to_numpy()
-        new = np.delete(np.arange(len(pieces.dictionary)), remembered)
+        data, offsets = unpacked(pieces.dictionary)
+        slots = hash_ranges(data, offsets[:-1], offsets[1:]).view(np.int64) & _MEMORY_SLOTS - 1
+        entries = self._entry_in_slot[slots]
+        is_known = np.array(pc.equal(self._known.take(entries), pieces.dictionary))
+        remembered, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
         is_word = pc.match_substring_regex(pieces.dictionary.take(new), r"^ [!-~\x{C0}-\x{7FF}]+$")
         words, others = new[np.array(is_word)], new[~np.array(is_word)]
         fresh = [pieces.dictionary.take(words), pieces.dictionary.take(others)]
         fresh_ids = [self._in_a_row(fresh[0]), self._each(fresh[1])]
 
-        ids = pa.concat_arrays([self._known_ids.filter(asked.is_valid()), *fresh_ids])
+        ids = pa.concat_arrays([self._known_ids.take(entries[remembered]), *fresh_ids])
         if self._known.nbytes < _REMEMBERED_BYTES:
+            added = np.append(words, others)
+            self._entry_in_slot[slots[added]] = len(self._known) + np.arange(len(added))
             self._known = pa.concat_arrays([self._known, *fresh])
             self._known_ids = pa.concat_arrays([self._known_ids, *fresh_ids])
         return ids.take(np.concatenate([remembered, words, others]).argsort()).take(pieces.indices)
@@ -113,6 +122,20 @@ class Encoder:
         return packed(np.fromiter(chain(*lists), ID_TYPE), offsets_of(list(map(len, lists))))
 
 
+def share_tokenizer(spark: SparkSession, tokenizer: Tokenizer, end_id: int) -> Broadcast:
+    """Send a tokenizer, whose size its vocabulary bounds, to the tasks that call ``encoder_of``."""
+    return spark.sparkContext.broadcast({"parts": (tokenizer, token_widths(tokenizer), end_id)})
+
+
+def encoder_of(shared: Broadcast) -> Encoder:
+    """The encoder of this worker process, which keeps its memory from one task to the next."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(*shared.value["parts"])
+    return shared.value["encoder"]
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Where a token surely ends: at white space after other text, or a stop after a letter."""
     solid = (data > 0x20) & (data < 0x7F)

@@ -16,6 +16,21 @@ _ODD_FACTOR = 0x9E3779B97F4A7C15
 _LONG_WORD_BYTES = 32
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, none empty, taken eight bytes at a time for all."""
+    eight_at = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    sizes = stops - starts
+    hashes, unfinished = sizes.view(np.uint64) * _ODD_FACTOR, np.arange(len(sizes))
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        missing = done + 8 - sizes[unfinished]
+        chunk = eight_at[starts[unfinished] + done] << 8 * np.maximum(missing, 0).view(np.uint64)
+        hashes[unfinished] = mix(hashes[unfinished] ^ chunk)
+        unfinished = unfinished[missing < 0]
+    for long in unfinished:
+        hashes[long] = xxhash.xxh3_64_intdigest(data[starts[long] : stops[long]])
+    return hashes
+
+
 class Windows(NamedTuple):
     """Runs of consecutive words: their hash, the number of their text, and their start in it."""
 
@@ -42,21 +57,8 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken eight bytes at a time for all words at once."""
-        padded = np.append(self.data, np.zeros(8, np.uint8))
-        eight_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        sizes = self.stops - self.starts
-        hashes = sizes.view(np.uint64) * _ODD_FACTOR
-        open_words = np.arange(len(sizes))
-        for done in range(0, _LONG_WORD_BYTES, 8):
-            missing = done + 8 - sizes[open_words]
-            surplus_bits = 8 * np.maximum(missing, 0).view(np.uint64)
-            chunk = eight_at[self.starts[open_words] + done] << surplus_bits
-            hashes[open_words] = mix(hashes[open_words] ^ chunk)
-            open_words = open_words[missing < 0]
-        for word in open_words:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.stops[word]])
-        return hashes
+        """A 64-bit hash of each word."""
+        return hash_ranges(self.data, self.starts, self.stops)
 
     def windows(self, size: int) -> Windows:
         """Every run of ``size`` words that lies inside one text, in reading order."""

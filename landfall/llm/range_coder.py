@@ -31,7 +31,7 @@ from landfall.llm.context_model import (
 from landfall.llm.tokens import ID_TYPE
 
 BLOCK_IDS = MAX_STEPS
-LANES = 1800
+LANES = 3600
 
 # The encoder models so few lanes at a time that they stay in the processor's cache.
 _LANES_IN_CACHE = 20

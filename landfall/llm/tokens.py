@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import batched, chain
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from landfall.llm.arrays import offsets_of, packed, unpacked
+from landfall.llm.arrays import packed, unpacked
 from landfall.llm.words import hash_ranges
 
 # Ids are passed around as binary columns of this type.
@@ -19,7 +19,9 @@ ID_TYPE = "<u4"
 
 _REMEMBERED_BYTES = 12 << 20
 _MEMORY_SLOTS = 1 << 22
-_WORDS_PER_CALL = 256
+
+# Latin or Cyrillic letters, perhaps after a blank: a byte-level tokenizer never splits these.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
 
 
 def load_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Tokenizer:
@@ -30,73 +32,63 @@ def load_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return tokenizer
 
 
-def token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
-    """The bytes that each id stands for, if the tokenizer is byte-level and splits between words.
-
-    Only then can words be encoded on their own. For any other tokenizer this is None.
-    """
+def works_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer is byte-level, and no token can span the end of a word."""
     definition = json.loads(tokenizer.to_str())
-    splitting, model = definition["pre_tokenizer"] or {}, definition["model"]
+    splitting = definition["pre_tokenizer"] or {}
     plain_additions = all(
         token["content"].startswith("<")
-        and all(" " < sign < "\x7f" and sign not in ",." for sign in token["content"])
+        and all("/" < sign < "\x7f" for sign in token["content"])
         and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition["added_tokens"]
     )
-    by_word = (
-        definition["normalizer"] is None
+    return (
+        plain_additions
+        and definition["normalizer"] is None
         and splitting.get("type") == "ByteLevel"
         and splitting["use_regex"]
         and not splitting["add_prefix_space"]
-        and model["type"] == "BPE"
-        and not any(map(model.get, ["continuing_subword_prefix", "end_of_word_suffix", "dropout"]))
-        and set(tokenizer.pre_tokenizer.alphabet()) <= model["vocab"].keys()
+        and not definition["model"].get("dropout")
     )
-    if not (by_word and plain_additions):
-        return None
-    vocabulary = tokenizer.get_vocab()
-    widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    widths[list(vocabulary.values())] = list(map(len, vocabulary))
-    return widths
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does without special tokens.
 
-    Most words of a corpus repeat. Given the ``widths`` of its tokens, the tokenizer sees each
-    distinct word of a block once, and the words seen first are remembered for later blocks.
+    Most words of a corpus repeat. A tokenizer that works ``by_word`` sees each distinct word of a
+    block once, and the words seen first are remembered for later blocks.
     """
 
-    def __init__(self, tokenizer: Tokenizer, widths: np.ndarray | None, end_id: int):
-        self._tokenizer, self._widths, self._end_id = tokenizer, widths, end_id
+    def __init__(self, tokenizer: Tokenizer, by_word: bool, end_id: int):
+        self._tokenizer, self._by_word, self._end_id = tokenizer, by_word, end_id
         self._known, self._known_ids = pa.array([""]), pa.array([b""])
         self._entry_in_slot = np.zeros(_MEMORY_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by the end id, and how many each text has."""
-        if self._widths is None:
-            ids, offsets = unpacked(self._each(texts), ID_TYPE)
-        else:
+        if self._by_word:
             data, text_offsets = unpacked(texts)
             is_cut = _word_ends(data)
             is_cut[text_offsets] = True
             cuts = np.flatnonzero(is_cut)
             ids, offsets = unpacked(self._recall(packed(data, cuts).view(pa.string())), ID_TYPE)
             offsets = offsets[np.searchsorted(cuts, text_offsets)]
+        else:
+            ids, offsets = unpacked(self._by_tokenizer(texts), ID_TYPE)
         return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
 
     def _recall(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, computed only for the distinct pieces that aren't remembered."""
         pieces = pieces.dictionary_encode()
         data, offsets = unpacked(pieces.dictionary)
-        slots = hash_ranges(data, offsets[:-1], offsets[1:]).view(np.int64) & _MEMORY_SLOTS - 1
+        slots = hash_ranges(data, offsets[:-1], offsets[1:]).view(np.int64) & (_MEMORY_SLOTS - 1)
         entries = self._entry_in_slot[slots]
         is_known = np.array(pc.equal(self._known.take(entries), pieces.dictionary))
         remembered, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
-        is_word = pc.match_substring_regex(pieces.dictionary.take(new), r"^ [!-~\x{C0}-\x{7FF}]+$")
-        words, others = new[np.array(is_word)], new[~np.array(is_word)]
+        is_word = np.array(pc.match_substring_regex(pieces.dictionary.take(new), _PLAIN_WORD))
+        words, others = new[is_word], new[~is_word]
         fresh = [pieces.dictionary.take(words), pieces.dictionary.take(others)]
-        fresh_ids = [self._in_a_row(fresh[0]), self._each(fresh[1])]
+        fresh_ids = [self._by_model(fresh[0]), self._by_tokenizer(fresh[1])]
 
         ids = pa.concat_arrays([self._known_ids.take(entries[remembered]), *fresh_ids])
         if self._known.nbytes < _REMEMBERED_BYTES:
@@ -106,42 +98,58 @@ class Encoder:
             self._known_ids = pa.concat_arrays([self._known_ids, *fresh_ids])
         return ids.take(np.concatenate([remembered, words, others]).argsort()).take(pieces.indices)
 
-    def _in_a_row(self, words: pa.Array) -> pa.Array:
-        """Encode words that start with a blank as running text, which saves a call for each."""
+    def _by_model(self, words: pa.Array) -> pa.Array:
+        """Give plain words straight to the tokenizer's model, since they need no splitting."""
         data, offsets = unpacked(words)
-        lines = packed(data, np.append(offsets[:-1:_WORDS_PER_CALL], len(data)))
-        ids, _ = unpacked(self._each(lines.view(pa.string())), ID_TYPE)
-        return packed(ids, np.searchsorted(offsets_of(self._widths[ids]), offsets))
+        spelled = np.insert(_byte_alphabet()[data], offsets[1:], ord("\n"))
+        tokens = map(self._tokenizer.model.tokenize, spelled.tobytes().decode("utf-16-le").split())
+        return _as_column([token.id for token in word] for word in tokens)
 
-    def _each(self, texts: pa.Array) -> pa.Array:
-        lists = [
-            encoding.ids
-            for some in batched(texts.to_pylist(), 64)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
-        return packed(np.fromiter(chain(*lists), ID_TYPE), offsets_of(list(map(len, lists))))
+    def _by_tokenizer(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        return _as_column(encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
 
 
 def share_tokenizer(spark: SparkSession, tokenizer: Tokenizer, end_id: int) -> Broadcast:
     """Send a tokenizer, whose size its vocabulary bounds, to the tasks that call ``encoder_of``."""
-    return spark.sparkContext.broadcast({"parts": (tokenizer, token_widths(tokenizer), end_id)})
+    parts = tokenizer, works_word_by_word(tokenizer), end_id
+    return spark.sparkContext.broadcast({"parts": parts})
 
 
 def encoder_of(shared: Broadcast) -> Encoder:
     """The encoder of this worker process, which keeps its memory from one task to the next."""
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if "encoder" not in shared.value:
         shared.value["encoder"] = Encoder(*shared.value["parts"])
     return shared.value["encoder"]
 
 
+def _as_column(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = [], [0]
+    for some in id_lists:
+        ids += some
+        offsets.append(len(ids))
+    return packed(np.array(ids, ID_TYPE), offsets)
+
+
+def _byte_alphabet() -> np.ndarray:
+    """Byte-level models spell a visible Latin-1 byte as itself, and number the rest from 256."""
+    is_hidden = np.array([sign == " " or not sign.isprintable() for sign in map(chr, range(256))])
+    return np.where(is_hidden, 255 + is_hidden.cumsum(), np.arange(256)).astype("<u2")
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where a token surely ends: at white space after other text, or a stop after a letter."""
+    """Where a token surely ends.
+
+    That is before white space that follows other text, after a lone line feed, and between a Latin
+    letter and one of the signs from ``!`` to ``/``.
+    """
     solid = (data > 0x20) & (data < 0x7F)
     solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    letter, following = (data >= ord("a")) & (data <= ord("z")), data[1:]
+    small, following = data | 0x20, data[1:]
+    letter = (small >= ord("a")) & (small <= ord("z"))
+    letter[1:] |= (data[:-1] == 0xC3) & (small[1:] != "÷".encode()[1])
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = solid[:-1] & ((following == ord(" ")) | (following == ord("\n")))
-    ends[1:-1] |= letter[:-1] & ((following == ord(".")) | (following == ord(",")))
+    ends[2:-1] |= solid[:-2] & (following[:-1] == ord("\n")) & solid[2:]
+    ends[1:-1] |= letter[:-1] & (following >= ord("!")) & (following <= ord("/"))
     return ends

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from landfall.llm import range_coder
 from landfall.llm.range_coder import BLOCK_IDS, compress, decompress
 from landfall.llm.token_files import read_token_files, write_token_files
-from landfall.llm.tokens import ID_TYPE, Encoder, load_tokenizer, token_widths
+from landfall.llm.tokens import ID_TYPE, Encoder, load_tokenizer, works_word_by_word
 from tests.llm.made_up import documents, odd_documents, prose
 
 PARTS = [*"ab Z1.,'\n\t\r\0éßЖ語😀\u00a0\u0085\u2003\x1c", " ", " ", "'s", " the", "<|endoftext|>"]
@@ -27,9 +27,9 @@ def plain_ids(tokenizer, text: str | None) -> list[int]:
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def tokenizer_and_encoder(request):
     tokenizer = load_tokenizer(request.param)
-    widths = token_widths(tokenizer)
-    assert (widths is None) == request.param.startswith("word")
-    return tokenizer, Encoder(tokenizer, widths, end_id=0)
+    by_word = works_word_by_word(tokenizer)
+    assert by_word == request.param.startswith("byte")
+    return tokenizer, Encoder(tokenizer, by_word, end_id=0)
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -41,6 +41,12 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(tokenizer_and_encoder, texts
     assert found == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_every_letter_and_sign_is_spelled_as_the_tokenizer_spells_it(tokenizer):
+    text = " ".join(f"a{sign}b {sign}!{sign}. {sign}\n{sign}" for sign in map(chr, range(0x500)))
+    ids, _ = Encoder(tokenizer, by_word=True, end_id=0).encode(pa.array([text]))
+    assert list(ids) == plain_ids(tokenizer, text)
+
+
 _chance = np.random.default_rng(1)
 STREAMS = {
     "none": [],

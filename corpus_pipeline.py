@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is stored as Parquet and
 read again, so a lost executor costs at most one stage's work.
+
+In every stage, long texts are processed whole and no rows give no rows. All but the last return the
+columns they were given, with nulls and with further columns of any name.
 """
 
 import argparse
@@ -22,31 +25,48 @@ from landfall.workspace import output_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and those outside their language's perplexity band."""
+    """Drop short and repetitive documents, and those outside their language's perplexity band.
+
+    Null and empty texts are too short. A null language is one of its own, a document on the edge
+    of a band stays, and repeated rows share their verdict.
+    """
     return drop_low_quality(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: that with the smallest id, nulls last.
+
+    Null and empty texts are like no other and stay. A repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occurred before, and drop documents of which nothing is left."""
+    """Cut passages that occurred before, and drop documents of which nothing is left.
+
+    ``n_chars`` follows a cut text. Other rows stay as they are, also null, empty and repeated ones.
+    """
     others = F.struct("*").dropFields("text").alias("given")
     cut = remove_repeated_spans(docs.select("doc_id", "text", others))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    n_chars = F.expr("if(n_removed > 0, length(text), given.n_chars)")
+    changed = {"text": F.col("text"), "n_chars": n_chars}
     columns = [changed.get(name, F.col("given")[name]).alias(name) for name in docs.columns]
     return cut.where("n_removed = 0 OR text != ''").select(columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote an item of the benchmark table in ``sf_dir``."""
+    """Drop documents that quote an item of the benchmark table in ``sf_dir``.
+
+    Null and empty texts quote nothing and stay, and repeated rows share their verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in sequences of 2048 tokens."""
+    """Tokenize the documents, and place their pieces in sequences of 2048 tokens.
+
+    Every row is packed, repeated ones too. A null or empty text is the end id alone.
+    """
     return pack_documents(docs, load_tokenizer())
 
 
@@ -62,10 +82,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, and return the packed pieces.
 
-    Each stage's table is kept under its name in ``output_dir``, or in a new shared folder. Null
-    and empty texts go in the first stage and repeated rows in the second; a later stage that is
-    given them treats them as its operator says. Long texts are processed whole. Nulls and further
-    columns, of any name, pass through all stages but the last, and no rows give no rows.
+    Each stage's table is kept under its name in ``output_dir``, or in a new shared folder.
     """
     folder, docs = output_folder(spark, output_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

@@ -36,14 +36,19 @@ class Likeness:
     """
 
     shingle_words: int = 5
-    similarity: Fraction = Fraction(3, 4)
+    similarity: float = 0.75
     sketch_size: int = 64
     miss_rate: float = 1e-9
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The similarity as two whole numbers, so that a pair exactly at it is linked."""
+        return Fraction(self.similarity).limit_denominator().as_integer_ratio()
+
     @property
     def estimate_needed(self) -> float:
         """The estimated similarity from which a pair is checked on its full sets."""
-        return lowest_estimate(float(self.similarity), self.sketch_size, self.miss_rate)
+        return lowest_estimate(self.similarity, self.sketch_size, self.miss_rate)
 
 
 def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -171,7 +176,7 @@ def _prefixes(sets: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
     size of the other set to the ``reach`` (the positional filter of Xiao et al., WWW 2008). So a
     copy that is too far from its original meets only the copies that share one of its changes.
     """
-    above, below = likeness.similarity.as_integer_ratio()
+    above, below = likeness.ratio
     reach = F.expr(f"bigint(size(shared) - place) * {above + below} DIV {above} - size")
     return (
         _shared_values(sets.select("node", "size", F.explode("hashes").alias("value")), store)
@@ -244,7 +249,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame
     likely = with_hashes(pairs, F.slice("hashes", 1, likeness.sketch_size)).where(
         estimated_similarity(one, other, likeness.sketch_size) >= likeness.estimate_needed
     )
-    above, below = likeness.similarity.as_integer_ratio()
+    above, below = likeness.ratio
     common = F.size(F.array_intersect(one, other)).cast("long")
     similar = common * (above + below) >= (F.size(one).cast("long") + F.size(other)) * above
     return with_hashes(likely.select("a", "b"), F.col("hashes")).where(similar).select("a", "b")

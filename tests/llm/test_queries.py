@@ -81,6 +81,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tokenizer, tmp_path):
     assert pieces.agg(F.sum("length")).first()[0] == tokens
 
 
+def test_cutting_passages_leaves_odd_rows_as_they_are(spark, small_dir):
+    namesakes = {"n_chars": F.lit(7), "n_removed": F.lit(8)}
+    given = documents(spark, odd_documents()).withColumns(namesakes)
+    kept = corpus_pipeline.substring_dedup(spark, given, small_dir)
+    without_the_copy = given.where("doc_id IS NOT NULL OR text IS NULL")
+    assert_rows(kept.drop("notes"), tuples(without_the_copy.drop("notes")))
+
+
 def test_scratch_tables_are_gone_even_after_a_failure(spark):
     shared = Path(shared_folder(spark))
     before = set(shared.glob("landfall-*"))

@@ -10,6 +10,7 @@ a *stake*, a part of ``TOTAL``, and order 0 shares out the rest by frequency. St
 
 Guesses adapt with every symbol. Frequencies and stakes are learnt anew at the start of each of a
 few *segments*, from all that came before it. All arithmetic is exact on every machine.
+Comparisons are written as a difference shifted down to its sign, which gives a mask of all bits.
 """
 
 from collections.abc import Iterator
@@ -81,12 +82,12 @@ def entries_at_every_step(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray
     both_orders = history[:, 1:-1], _pair_slot(history[:, :-2], history[:, 1:-1])
     for of_order, contexts in zip(entries, both_orders):
         ranked = np.sort(contexts << STEP_BITS | steps)
-        places = lane_starts + (ranked & MAX_STEPS - 1)
+        places = lane_starts + (ranked & (MAX_STEPS - 1))
         came = symbols.take(places) - first
         known = -(np.diff(ranked >> STEP_BITS, prepend=np.int32(-1)) == 0).astype(np.int32)
         guesses = np.roll(came, 1) & known
         was_right = np.roll(guesses == came, 1).astype(np.int32) & known
-        of_order[places.ravel()] = (guesses + first << 1 | was_right).ravel()
+        of_order[places.ravel()] = ((guesses + first) << 1 | was_right).ravel()
     return entries.reshape(2, *symbols.shape)
 
 
@@ -116,7 +117,7 @@ class Mixer:
         """The start and size of the range of ``symbols``, the guesses right, and the outcomes."""
         order0, lead = self._order0.take(symbols), self._guesses - symbols
         (one, two), passed = self._stakes, lead >> 31
-        hit = (lead - 1 >> 31) ^ passed
+        hit = ((lead - 1) >> 31) ^ passed
         start = self._unit * (order0 >> 16) + (one & passed[0]) + (two & passed[1])
         size = self._unit * (order0 & 0xFFFF) + (one & hit[0]) + (two & hit[1])
         right = hit & 1
@@ -129,7 +130,7 @@ class Mixer:
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The place in ``owners`` of the symbol whose range holds each lane's point."""
         past = points - self._unit * (self._order0.take(self._guesses) >> 16)
-        (one, two), swapped = self._stakes, self._guesses[1] - self._guesses[0] >> 31
+        (one, two), swapped = self._stakes, (self._guesses[1] - self._guesses[0]) >> 31
         past[0] -= two & swapped
         past[1] -= one & ~swapped
         past &= ~past >> 31
@@ -151,4 +152,4 @@ class Mixer:
 
 
 def _pair_slot(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-    return (earlier * 181 + later) & _PAIR_SLOTS - 1
+    return (earlier * 181 + later) & (_PAIR_SLOTS - 1)

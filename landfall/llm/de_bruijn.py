@@ -92,9 +92,9 @@ def _deal(
         block = block.take(run_starts(*(block[name].to_numpy() for name in KEY)))
         salt = TaskContext.get().partitionId() << 32 | number
         windows = _salt_hot_edges(Words(block["text"]).windows(window_words), salt)
-        shard = (mix(windows.hashes) >> 32) * shards >> 32
+        shard = ((mix(windows.hashes) >> 32) * shards) >> 32
         order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-        labels, texts = windows.hashes[order] & (1 << label_bits) - 1, windows.texts[order]
+        labels, texts = windows.hashes[order] & ((1 << label_bits) - 1), windows.texts[order]
         fields = {
             "label": labels,
             "label_rest": labels >> 32,

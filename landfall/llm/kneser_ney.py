@@ -169,7 +169,7 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     eight_at = np.ndarray(len(data), ">u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     inside = np.ones(len(data), bool)
     inside[offsets[1:, None] - np.arange(1, order)] = False
-    grams = (eight_at >> 64 - 8 * order).view(np.int64)[inside]
+    grams = (eight_at >> (64 - 8 * order)).view(np.int64)[inside]
     return grams, offsets_of(np.diff(offsets) - (order - 1))
 
 
@@ -201,8 +201,8 @@ def _count_grams(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
 def _keys(grams: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """From the shortest tail of ``grams`` to the longest, the keys of its share and backoff."""
     for size in range(1, order + 1):
-        tails = grams & (1 << 8 * size) - 1
-        share_tag, backoff_tag = (2 * size + kind << _TAG_SHIFT for kind in (_SHARE, _BACKOFF))
+        tails = grams & ((1 << 8 * size) - 1)
+        share_tag, backoff_tag = ((2 * size + kind) << _TAG_SHIFT for kind in (_SHARE, _BACKOFF))
         yield tails + share_tag, (tails >> 8) + backoff_tag
 
 

@@ -6,6 +6,7 @@ deflated differences, and the range code.
 
 Range coding is sequential within a block. Many blocks therefore advance together as the lanes of
 arrays, one id per step. Divisions go through floating point, which is exact below 2 ** 52.
+The chances come from ``context_model``.
 """
 
 import struct
@@ -89,7 +90,7 @@ def _symbols(lanes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ranked = np.sort(lanes.astype(np.int64) << STEP_BITS | np.arange(lanes.shape[1]))
     ids, new = ranked >> STEP_BITS, np.ones(lanes.shape, bool)
     np.not_equal(ids[:, 1:], ids[:, :-1], out=new[:, 1:])
-    places = np.arange(0, lanes.size, lanes.shape[1])[:, None] + (ranked & MAX_STEPS - 1)
+    places = np.arange(0, lanes.size, lanes.shape[1])[:, None] + (ranked & (MAX_STEPS - 1))
     symbols = np.empty(lanes.size, np.int32)
     symbols[places.ravel()] = new.astype(np.int32).cumsum(dtype=np.int32) - 1
     alphabet = ids.take(np.flatnonzero(new)).astype(ID_TYPE)
@@ -120,7 +121,7 @@ def _narrow_down(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.
         low += width * start.astype(np.int64)
         width *= size.astype(np.int64)
         digits[cursor] = low
-        is_narrow = width - _NARROWEST >> 63
+        is_narrow = (width - _NARROWEST) >> 63
         low &= ~is_narrow
         cursor += is_narrow & lanes
         width <<= is_narrow & TOTAL_BITS
@@ -158,7 +159,7 @@ def _decode(blocks: tuple[_Block, ...]) -> list[np.ndarray]:
     bounds = offsets_of([len(block.alphabet) for block in blocks])
     guesses, mixer = Guesses(bounds), Mixer(bounds)
     codes = b"".join([*(block.code for block in blocks), bytes(3 * BLOCK_IDS + 7)])
-    digits = np.ndarray(len(codes) // 3 - 1, "<u4", codes, strides=(3,)) & TOTAL - 1
+    digits = np.ndarray(len(codes) // 3 - 1, "<u4", codes, strides=(3,)) & (TOTAL - 1)
     cursor = offsets_of([len(block.code) // 3 for block in blocks])[:-1] + 2
     rest = digits[cursor - 2].astype(np.int64) << TOTAL_BITS | digits[cursor - 1]
     width = np.full(len(blocks), TOTAL**2)
@@ -170,15 +171,15 @@ def _decode(blocks: tuple[_Block, ...]) -> list[np.ndarray]:
             entries = guesses.entries()
             mixer.predict(entries, mixer.situation_tables + situations_of(entries))
             width >>= TOTAL_BITS
-            points = (rest / width).astype(np.int64).astype(np.int32) & TOTAL - 1
+            points = (rest / width).astype(np.int64).astype(np.int32) & (TOTAL - 1)
             found[:] = owners.take(mixer.locate(points))
             start, size, right, outcomes[step] = mixer.ranges(found)
             guesses.advance(found, right)
             rest -= width * start.astype(np.int64)
             width *= size.astype(np.int64)
-            is_narrow = width - _NARROWEST >> 63
+            is_narrow = (width - _NARROWEST) >> 63
             widening = is_narrow & TOTAL_BITS
-            rest = rest << widening & _WINDOW | digits.take(cursor).astype(np.int64) & is_narrow
+            rest = (rest << widening & _WINDOW) | (digits.take(cursor).astype(np.int64) & is_narrow)
             width <<= widening
             cursor -= is_narrow
         by_lane = np.ascontiguousarray(symbols.T)

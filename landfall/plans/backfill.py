@@ -58,14 +58,17 @@ class Backfill:
         """Write and record the unfinished ``deliveries``, given as paths by name, in their order.
 
         Several are written at a time, so that the cluster isn't left waiting for the last task of
-        each. A stop loses at most the work on those.
+        each. A stop loses at most the work on those. A delivery whose rows a full load has replaced
+        since is loaded again.
         """
-        finished = self.finished()
-        waiting = [(name, path) for name, path in deliveries.items() if name not in finished]
+        finished, fact = self.finished(), self._load.fact_table()
+        stored = set(filter(fact.has_delivery, finished & deliveries.keys()))
+        waiting = [(name, path) for name, path in deliveries.items() if name not in stored]
         log.info("Skipping %d finished deliveries", len(deliveries) - len(waiting))
         for group in batched(waiting, side_by_side):
             for name, rows_read in self.write(dict(group)).items():
-                self.record(name, rows_read)
+                if name not in finished:
+                    self.record(name, rows_read)
 
     def write(self, deliveries: Mapping[str, str]) -> dict[str, int]:
         """Add ``deliveries`` to the star without recording them; return each one's rows."""

@@ -126,6 +126,10 @@ class FactTable:
         self._overwrite_own_folders(self._in_form(immigration_fact(raw, funnel), name))
         return funnel.report()["rows read"]
 
+    def has_delivery(self, name: str) -> bool:
+        """Whether the delivery ``name`` has a folder in any month."""
+        return files.any_match(self.spark, self.path, files.partition_folder("*/*", delivery=name))
+
     def add_visa_types(self, raw: DataFrame) -> None:
         """Add the visa types of ``raw`` that the star lacks, if it has a key to them."""
         if self.visa_key:

@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in ``folder`` matches the glob ``pattern``."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = hadoop_path(spark, f"{literal}/{pattern}")
+    return bool(system.globStatus(location))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, without those Spark hides; none if it doesn't exist."""
     system, location = hadoop_path(spark, folder)

@@ -13,6 +13,7 @@ from landfall.operators.checks import DataQualityError
 from landfall.plans import reconciliation
 from landfall.plans.backfill import delivery_backfill
 from landfall.plans.climate_refresh import country_climate_refresh
+from landfall.plans.merges import temperature_delivery_merge
 from landfall.plans.monthly import fact_monthly_reload, star_monthly_update
 from landfall.plans.star import star_schema_load, visa_type_dimension_load
 from landfall.plans.stored import read_star, star_query, stored_star_check
@@ -110,6 +111,20 @@ def test_a_backfill_and_a_monthly_run_share_the_fact_table(spark, tmp_path):
     assert_star(spark, star_dir, [IN_MARCH, IN_APRIL])
 
 
+def test_a_full_load_resets_the_backfill_and_the_temperature_history(spark, tmp_path):
+    revision = lines("a.csv", ["header", "2000-01-01,4,,Frost,Coldia,,"])
+    revised = sources(tmp_path / "revised", MARCH, temperature_csv_lines=revision)
+    star_dir, march = f"{tmp_path}/star", sources(tmp_path / "march", MARCH)
+    write_parquet(tmp_path / "in" / "april.parquet", schemas.ARRIVALS, [APRIL])
+    delivery_backfill(spark, f"{tmp_path}/in", star_dir)
+    temperature_delivery_merge(spark, revised, star_dir)
+
+    star_schema_load(spark, march, star_dir, visa_key=True)
+    delivery_backfill(spark, f"{tmp_path}/in", star_dir, source_dir=march)
+    country_climate_refresh(spark, march, star_dir)
+    assert_star(spark, star_dir, [IN_MARCH, IN_APRIL])
+
+
 def test_a_temperature_delivery_moves_only_the_means_of_its_countries(spark, tmp_path):
     delivered = ["header", "2000-01-01,4,,Frost,Coldia,,", "2016-01-01,8,,Frost,Coldia,,", "broken"]
     rows = MARCH, APRIL, LATE, MARCH | {"i94res": 103}

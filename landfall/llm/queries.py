@@ -15,6 +15,7 @@ from landfall.llm.near_duplicates import near_duplicate_groups
 from landfall.llm.packing import pack_documents
 from landfall.llm.quality_ranker import preferences_from_labels, rank_quality
 from landfall.llm.quality_rules import judge_quality
+from landfall.llm.scratch import stored
 from landfall.llm.substrings import remove_repeated_spans
 from landfall.llm.token_files import read_token_files, write_token_files
 from landfall.llm.tokens import load_tokenizer
@@ -51,8 +52,8 @@ def token_file_report(
     """Write all documents as compressed ids, and list what the files hold for each."""
     folder = output_folder(spark, output_dir)
     write_token_files(read_table(spark, source_dir, "documents"), folder, load_tokenizer())
-    stored = read_token_files(spark, folder)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    written = read_token_files(spark, folder)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def warc_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +61,7 @@ def warc_report(spark: SparkSession, source_dir: str, output_dir: str | None = N
     folder = output_folder(spark, output_dir)
     write_warc(read_table(spark, source_dir, "pages"), folder)
     fields = F.col("fields")
-    records = materialize(
+    records = stored(
         read_warc(spark, folder).select(
             fields["page-id"].cast("long").alias("page_id"),
             F.length("payload").cast("long").alias("payload_bytes"),
@@ -72,7 +73,7 @@ def warc_report(spark: SparkSession, source_dir: str, output_dir: str | None = N
     responses = records.where("record_type = 'response'")
     targets = responses.drop("record_type").withColumnRenamed("page_id", "refers_to")
     revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "response")
-    resolved = revisits.join(materialize(targets.distinct()), "response", "left")
+    resolved = revisits.join(stored(targets.distinct()), "response", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response")
 
 

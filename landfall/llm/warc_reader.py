@@ -45,6 +45,8 @@ def read_warc(spark: SparkSession, folder: str, bytes_per_range: int = 8 << 20)
     ``fields`` maps the lower-case header names to their values. A block that is no HTTP message is
     all payload and has a null ``http_head``. Records may be longer than a range, and a folder
     without records gives no rows. Raises ``ValueError`` if a chain doesn't end with its file.
+
+    Spark sizes the result by its list of ranges. Store it as a table before joining it.
     """
     files = list_files(spark, folder, SUFFIX)
     range_count = F.ceil(F.col("length") / bytes_per_range)

@@ -1,5 +1,6 @@
 """Array helpers for the code that runs inside tasks."""
 
+import gc
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -13,6 +14,13 @@ Batches = Iterable[pa.RecordBatch]
 BLOCK_BYTES = 2 << 20
 
 
+def release_memory() -> None:
+    """Give back what earlier tasks left with this worker's allocators, so peaks don't add up."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The rows in order, in slices of about ``BLOCK_BYTES`` of ``text``. No text is cut."""
     for batch in batches:

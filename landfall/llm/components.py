@@ -14,7 +14,7 @@ from landfall.llm.scratch import Store
 from landfall.operators.lookup import Lookup
 
 _LINKS_PER_TASK = 250_000
-_BATCHES_AT_ONCE = 50
+_BATCHES_AT_ONCE = 200
 
 
 def connected_components(links: DataFrame, store: Store) -> Lookup:

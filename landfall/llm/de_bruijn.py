@@ -25,6 +25,7 @@ from landfall.llm.arrays import (
     occurs_twice,
     packed,
     places_within,
+    release_memory,
     run_starts,
     text_blocks,
     unpacked,
@@ -88,6 +89,7 @@ def nonbranching_paths(edges: DataFrame) -> DataFrame:
 def _deal(
     batches: Batches, window_words: int, label_bits: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for number, block in enumerate(text_blocks(batches), start=1):
         block = block.take(run_starts(*(block[name].to_numpy() for name in KEY)))
         salt = TaskContext.get().partitionId() << 32 | number
@@ -123,6 +125,7 @@ def _salt_hot_edges(windows: Windows, salt: int) -> Windows:
 
 
 def _edges_of_shard(batches: Batches) -> Iterator[pa.RecordBatch]:
+    release_memory()
     shard = list(batches)
     if not shard:
         return

@@ -23,7 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import Batches, factorize, offsets_of, run_starts, text_blocks, unpacked
+from landfall.llm.arrays import (
+    Batches,
+    factorize,
+    offsets_of,
+    release_memory,
+    run_starts,
+    text_blocks,
+    unpacked,
+)
 from landfall.llm.corpus import shuffle_partitions, text_bytes
 from landfall.llm.scratch import Store, stored
 from landfall.operators.lookup import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT, Lookup
@@ -156,6 +164,7 @@ def _xxhash64(values: np.ndarray) -> np.ndarray:
 
 
 def _by_language(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    release_memory()
     for batch in batches:
         for language in batch["language"].unique():
             for block in text_blocks([batch.filter(pc.equal(batch["language"], language))]):

@@ -17,9 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from landfall.llm.arrays import Batches, offsets_of, packed, places_within, text_blocks
+from landfall.llm.arrays import (
+    Batches,
+    offsets_of,
+    packed,
+    places_within,
+    release_memory,
+    text_blocks,
+)
 from landfall.llm.corpus import shuffle_partitions, whole_text
-from landfall.llm.scratch import stored
+from landfall.llm.scratch import lean_steps, stored
 from landfall.llm.tokens import encoder_of, share_tokenizer
 from landfall.operators.lookup import Lookup
 
@@ -41,11 +48,10 @@ def pack_documents(
     """
     spark = documents.sparkSession
     cut = partial(_pieces, shared=share_tokenizer(spark, tokenizer, end_id), capacity=capacity)
-    pieces = stored(
-        documents.select(F.col("doc_id").cast("long"), whole_text())
-        .mapInArrow(cut, _PIECES)
-        .withColumns({"ids_crc32": F.crc32("ids"), "serial": F.monotonically_increasing_id()})
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text())
+    marks = {"ids_crc32": F.crc32("ids"), "serial": F.monotonically_increasing_id()}
+    with lean_steps(spark):
+        pieces = stored(texts.mapInArrow(cut, _PIECES).withColumns(marks))
     lengths = Lookup.of(pieces.groupBy("length").count())
     histogram = dict(lengths.table.collect())
     rows = np.array(list(_slots(best_two_fit(histogram, capacity))), np.int64)
@@ -135,6 +141,7 @@ def _ranked(pieces: DataFrame, lengths: Lookup, total: int) -> DataFrame:
 
 
 def _pieces(batches: Batches, shared: Broadcast, capacity: int) -> Iterator[pa.RecordBatch]:
+    release_memory()
     encoder = encoder_of(shared)
     for block in text_blocks(batches):
         ids, sizes = encoder.encode(block["text"])

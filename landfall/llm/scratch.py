@@ -11,7 +11,14 @@ from landfall.workspace import output_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Later steps start from stored tables, so a step's shuffle files can go as soon as it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are long, and a batch of them is held several times on its way to a Python worker.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1500",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
@@ -23,18 +30,28 @@ def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """Gives a function like ``stored`` whose tables are removed when the block ends.
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """Bound the disk and memory of the steps run in the block, and restore the session after it."""
+    before = {name: spark.conf.get(name, None) for name in _STEP_SETTINGS}
+    try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
-    Later steps start from these tables, so within the block Spark frees each step's shuffle files
-    at once. The disk then has to hold the largest step rather than the sum of all.
-    """
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like ``stored`` whose steps are lean, and whose tables go with the block."""
     folder, numbers = output_folder(spark), count()
-    before = spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        yield lambda frame: stored(frame, f"{folder}/{next(numbers)}")
+        with lean_steps(spark):
+            yield lambda frame: stored(frame, f"{folder}/{next(numbers)}")
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
         system, own_folder = hadoop_path(spark, folder)
         system.delete(own_folder, True)

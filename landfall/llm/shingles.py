@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import Batches, text_blocks
+from landfall.llm.arrays import Batches, release_memory, text_blocks
 from landfall.llm.words import Words
 
 
@@ -45,6 +45,7 @@ def lowest_estimate(similarity: float, sketch_size: int, miss_rate: float) -> fl
 
 
 def _sets(batches: Batches, width: int, smallest: int | None) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for block in text_blocks(batches):
         sets = list(_sorted_sets(Words(pc.ascii_lower(block["text"])), width))
         yield (

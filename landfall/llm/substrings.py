@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from landfall.llm.arrays import Batches, text_blocks
+from landfall.llm.arrays import Batches, release_memory, text_blocks
 from landfall.llm.corpus import KEY, keyed, restored, whole_text
 from landfall.llm.de_bruijn import SOURCE, nonbranching_paths, repeated_edges
 from landfall.llm.scratch import Store, scratch_tables
@@ -120,6 +120,7 @@ def _digests(rows: DataFrame, places: DataFrame, store: Store) -> DataFrame:
 
 
 def _digest_ranges(batches: Batches) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for block in text_blocks(batches):
         found = []
         for document in block.to_pylist():

@@ -17,12 +17,16 @@ from landfall.llm.scratch import scratch_tables
 from landfall.operators.frames import union_all
 from landfall.operators.lookup import Lookup
 
-# A word is a run of ASCII letters and digits and of anything outside ASCII.
-_WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of anything outside ASCII. Java matches these two
+# named classes several times faster than the same characters given as ranges.
+_WORD_PATTERN = r"[\p{Alnum}\P{ASCII}]+"
 
 # A mark is a k-gram's hash with its position in the low bits, so a minimum carries its position.
 _POSITION_MASK = 2**30 - 1
 
+# So many windows are winnowed per row. Far more would make the generated code too long to compile.
+_WINDOWS_PER_ROW = 8
+
 
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, window_words: int = 10
@@ -61,8 +65,7 @@ def _overlaps(rows: DataFrame, benchmark: DataFrame, window_words: int) -> Looku
         guarantees = items.agg(F.collect_set("guarantee")).first()[0] or [window_words]
         tests = store(_test_fingerprints(items, guarantees, window_words))
 
-        marks = let(_words(), lambda words: F.concat(*(_winnow(words, g) for g in guarantees)))
-        training = rows.select(*KEY, F.explode(marks).alias("mark")).select("*", _fingerprint())
+        training = _winnow(rows, KEY, _words(), guarantees).select("*", _fingerprint())
         known = Lookup.of(tests.select("fingerprint").distinct(), store)
         hits = known.attach_to(training, ["fingerprint"], "semi").groupBy(*KEY)
         suspects = Lookup.of(hits.agg(F.collect_set("mark").alias("marks")), store)
@@ -97,11 +100,15 @@ def _items(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _test_fingerprints(items: DataFrame, guarantees: list[int], window_words: int) -> DataFrame:
-    def places(guarantee: int) -> DataFrame:
-        around = _surroundings(_winnow(F.col("words"), guarantee), window_words)(F.col("words"))
-        return items.where(F.col("guarantee") == guarantee).select("*", F.inline(around))
-
-    return union_all(map(places, guarantees)).select(
+    items = items.withColumn("wording", F.sha2(F.concat_ws(" ", "words"), 256))
+    marks = union_all(
+        _winnow(items.where(F.col("guarantee") == size), ["wording"], F.col("words"), [size])
+        for size in guarantees
+    )
+    marks = marks.groupBy("wording").agg(F.collect_set("mark").alias("marks"))
+    around = _surroundings(F.col("marks"), window_words)(F.col("words"))
+    places = items.join(marks, "wording").select("item_id", "needed", F.inline(around))
+    return places.select(
         _fingerprint(),
         "item_id",
         "needed",
@@ -110,21 +117,41 @@ def _test_fingerprints(items: DataFrame, guarantees: list[int], window_words: in
     )
 
 
-def _winnow(words: Column, guarantee: int) -> Column:
-    """The marks that any run of ``guarantee`` words is sure to hold one of."""
-    gram = guarantee // 2 + 1
-    width = guarantee - gram + 1
-
-    def mark(position: Column) -> Column:
-        return F.xxhash64(F.slice(words, position, gram)).bitwiseAND(~_POSITION_MASK) + position
+def _winnow(texts: DataFrame, key: list[str], words: Column, guarantees: list[int]) -> DataFrame:
+    """Rows of ``key`` and ``mark``. Any run of as many words as a guarantee holds one of the marks.
 
-    def minima(marks: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(marks) - width + 1)
-        return F.transform(starts, lambda start: F.array_min(F.slice(marks, start, width)))
-
-    all_marks = F.transform(F.sequence(F.lit(1), F.size(words) - gram + 1), mark)
-    chosen = F.array_distinct(let(all_marks, minima))
-    return F.when(F.size(words) >= guarantee, chosen).otherwise(F.array())
+    Spark interprets functions that take a lambda, but compiles those of plain columns. So the word
+    hashes are cut into short overlapping stretches, and each k-gram of a stretch is a column.
+    """
+    reach = _WINDOWS_PER_ROW + max(guarantees) - 1
+
+    def stretches(hashes: Column) -> Column:
+        last = F.greatest(F.size(hashes) - min(guarantees) + 1, F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(_WINDOWS_PER_ROW))
+        return F.transform(starts, lambda start: F.slice(hashes, start, reach))
+
+    grams, minima = {}, []
+    for guarantee in guarantees:
+        gram = guarantee // 2 + 1
+        width = guarantee - gram + 1
+        names = [f"gram_{gram}_{at}" for at in range(_WINDOWS_PER_ROW + width - 1)]
+        for at, name in enumerate(names):
+            hashed = F.xxhash64(*(f"word_{place}" for place in range(at, at + gram)))
+            grams[name] = hashed.bitwiseAND(~_POSITION_MASK).bitwiseOR(at)
+        for at in range(_WINDOWS_PER_ROW):
+            least = F.least(*names[at : at + width]) if width > 1 else F.col(names[at])
+            minima.append(F.when(F.col("length") >= at + guarantee, least))
+
+    cut = let(F.transform(words, lambda word: F.xxhash64(word)), stretches)
+    hashes = (F.coalesce(F.get("stretch", at), F.lit(0)).alias(f"word_{at}") for at in range(reach))
+    return (
+        texts.select(*key, F.posexplode(cut).alias("number", "stretch"))
+        .select(*key, "number", F.size("stretch").alias("length"), *hashes)
+        .withColumns(grams)
+        .select(*key, "number", F.explode(F.array_distinct(F.array(*minima))).alias("least"))
+        .where("least IS NOT NULL")
+        .select(*key, (F.col("least") + F.col("number") * _WINDOWS_PER_ROW + 1).alias("mark"))
+    )
 
 
 def _fingerprint() -> Column:

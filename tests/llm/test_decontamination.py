@@ -62,6 +62,11 @@ def test_items_of_any_length_in_texts_full_of_ties(spark, no_broadcasts, window)
     check(spark, rows, items, window)
 
 
+def test_only_ascii_signs_separate_words(spark):
+    signs = [*range(0x100), 0x2003, 0x2028, 0x3002, 0xFFFD, 0x1F600]
+    check(spark, [(sign, f"one{chr(sign)}two") for sign in signs], [(1, "one two")])
+
+
 def test_contaminated_rows_go_and_an_empty_benchmark_takes_none(spark):
     given = documents(spark, [(1, "the answer is four"), (1, "no answer"), (2, None)])
     kept = drop_contaminated(given, frame(spark, ITEMS, [(1, "Answer is")]))

@@ -25,9 +25,10 @@ def write_records(
         rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The path and length of the files below ``folder`` that end in ``suffix`` and aren't empty."""
-    reader = spark.read.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+def list_files(spark: SparkSession, folder: str, *suffixes: str) -> DataFrame:
+    """The path and length of the files below ``folder`` with any of ``suffixes``, unless empty."""
+    names = "*{" + ",".join(suffixes) + "}"
+    reader = spark.read.options(pathGlobFilter=names, recursiveFileLookup=True)
     return reader.format("binaryFile").load(folder).select("path", "length").where("length > 0")
 
 

@@ -1,13 +1,15 @@
-"""Reading uncompressed WARC files in parallel, with record boundaries verified by their chain.
+"""Reading WARC files in parallel, with record boundaries verified by their chain.
 
 A task that starts in the middle of a file can't trust the magic ``WARC/1.``, since a payload may
 hold anything, even whole archives. So tasks only report *candidates*, each with the offset of its
 successor. A candidate is a record if the chain of successors from offset 0 reaches it. Pointer
 jumping finds that in logarithmically many steps, first inside each byte range, then across them.
+
+In a compressed file, the candidates are gzip members, which a payload can imitate just as well.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from landfall.llm.archives import list_files, open_file
 from landfall.llm.arrays import Batches
+from landfall.llm.gzip_members import member_bounds, member_contents
 from landfall.llm.scratch import Store, scratch_tables
-from landfall.llm.warc_writer import RECORD_END, SUFFIX
+from landfall.llm.warc_writer import GZIP_SUFFIX, RECORD_END, SUFFIX
 from landfall.workspace import materialize
 
 _MAGIC = b"WARC/1."
@@ -27,6 +30,7 @@ _HEAD = re.compile(rb"WARC/1\.[01]\r\n(?:[\w-]++:.*\r\n(?:[ \t].*\r\n)*+)++\r\n"
 _LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r", re.IGNORECASE)
 _FIELD = re.compile(r"\n([\w-]+):[ \t]*(.*(?:\n[ \t].*)*)\r")
 _RANGES_PER_TASK = 8
+_BATCH_BYTES = 8 << 20
 
 _RECORDS = pa.schema(
     {
@@ -40,7 +44,10 @@ _RECORDS = pa.schema(
 
 
 def read_warc(spark: SparkSession, folder: str, bytes_per_range: int = 8 << 20) -> DataFrame:
-    """The records of all ``.warc`` files in ``folder``: path, offset, fields, http_head, payload.
+    """The records of all archives in ``folder``: path, offset, fields, http_head, payload.
+
+    Archives end in ``.warc`` or ``.warc.gz``. In the latter, the offset is that of the record's
+    gzip member. A member holds whole records, as a rule one, and is inflated by a single task.
 
     ``fields`` maps the lower-case header names to their values. A block that is no HTTP message is
     all payload and has a null ``http_head``. Records may be longer than a range, and a folder
@@ -48,7 +55,7 @@ def read_warc(spark: SparkSession, folder: str, bytes_per_range: int = 8 << 20)
 
     Spark sizes the result by its list of ranges. Store it as a table before joining it.
     """
-    files = list_files(spark, folder, SUFFIX)
+    files = list_files(spark, folder, SUFFIX, GZIP_SUFFIX)
     range_count = F.ceil(F.col("length") / bytes_per_range)
     in_all, in_longest = (n or 1 for n in files.agg(F.sum(range_count), F.max(range_count)).first())
     tasks = min(in_all, max(in_all // _RANGES_PER_TASK, spark.sparkContext.defaultParallelism))
@@ -92,12 +99,10 @@ def _require_whole_chains(files: DataFrame, stretches: DataFrame) -> None:
 def _candidates(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Each candidate of a range, with the first successor that is no candidate of that range."""
     for part in (part for batch in batches for part in batch.to_pylist()):
-        size = part["stop"] - part["start"]
-        data = _with_whole_heads(part["path"], part["start"], size)
-        magics = (found.start() for found in re.finditer(re.escape(_MAGIC), data))
-        links = [(at, ends[1]) for at in magics if at < size and (ends := _block_at(data, at))]
+        bounds = member_bounds if part["path"].endswith(GZIP_SUFFIX) else _record_bounds
+        with open_file(part["path"]) as file:
+            links = list(bounds(file, part["start"], part["stop"] - part["start"]))
         offsets, successors = (np.array(links, np.int64).reshape(-1, 2) + part["start"]).T
-        successors += len(_BLANK_LINE)
 
         is_linked = np.isin(successors, offsets)
         last = np.where(is_linked, np.searchsorted(offsets, successors), np.arange(len(offsets)))
@@ -107,16 +112,23 @@ def _candidates(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"path": paths, "offset": offsets, "exit": successors[last]})
 
 
-def _with_whole_heads(path: str, start: int, size: int) -> bytes:
+def _record_bounds(file: pa.NativeFile, start: int, size: int) -> Iterator[tuple[int, int]]:
+    """The start and end of all that look like records in a range, counted from its ``start``."""
+    data = _with_whole_heads(file, start, size)
+    for at in (found.start() for found in re.finditer(re.escape(_MAGIC), data)):
+        if at < size and (ends := _block_at(data, at)):
+            yield at, ends[1] + len(_BLANK_LINE)
+
+
+def _with_whole_heads(file: pa.NativeFile, start: int, size: int) -> bytes:
     """A range of a file, and as much more as a header that starts in it can take."""
-    with open_file(path) as file:
-        file.seek(start)
-        data = file.read(size + len(_MAGIC) - 1)
-        last_magic, step = data.rfind(_MAGIC), 4096
-        while last_magic >= 0 and data.find(_BLANK_LINE, last_magic) < 0:
-            if not (more := file.read(step)):
-                break
-            data, step = data + more, step * 2
+    file.seek(start)
+    data = file.read(size + len(_MAGIC) - 1)
+    last_magic, step = data.rfind(_MAGIC), 4096
+    while last_magic >= 0 and data.find(_BLANK_LINE, last_magic) < 0:
+        if not (more := file.read(step)):
+            break
+        data, step = data + more, step * 2
     return data
 
 
@@ -129,15 +141,40 @@ def _block_at(data: bytes, offset: int) -> tuple[int, int] | None:
 
 def _records(batches: Batches) -> Iterator[pa.RecordBatch]:
     for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
-        with open_file(stretch["path"]) as file:
-            data = file.read_at(stretch["exit"] - stretch["offset"], stretch["offset"])
-        records, offset = [], 0
-        while offset < len(data):
-            start, stop = _block_at(data, offset)
-            place = {"path": stretch["path"], "offset": stretch["offset"] + offset}
-            records.append(place | _parsed(data[offset:start], data[start:stop]))
-            offset = stop + len(_BLANK_LINE)
-        yield pa.RecordBatch.from_pylist(records, _RECORDS)
+        path, first = stretch["path"], stretch["offset"]
+        with open_file(path) as file:
+            data = file.read_at(stretch["exit"] - first, first)
+        if path.endswith(GZIP_SUFFIX):
+            members = member_contents(data)
+            found = ((at, record) for at, content in members for _, record in _split(content, path))
+        else:
+            found = _split(data, path)
+        yield from _in_batches(dict(record, path=path, offset=first + at) for at, record in found)
+
+
+def _split(data: bytes, path: str) -> Iterator[tuple[int, dict]]:
+    """The offset and the parts of each of the whole records that ``data`` consists of."""
+    offset = 0
+    while offset < len(data):
+        block = _block_at(data, offset)
+        if not block or block[1] + len(_BLANK_LINE) > len(data):
+            raise ValueError(f"{path} is damaged: it holds something other than whole records")
+        start, stop = block
+        yield offset, _parsed(data[offset:start], data[start:stop])
+        offset = stop + len(_BLANK_LINE)
+
+
+def _in_batches(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    """Batches of bounded size, however far a range inflates."""
+    held, size = [], 0
+    for record in records:
+        held.append(record)
+        size += len(record["payload"])
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, _RECORDS)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, _RECORDS)
 
 
 def _parsed(head: bytes, block: bytes) -> dict:

@@ -1,16 +1,21 @@
 """Writing pages as WARC 1.1 archives, with repeated payloads stored once."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.archives import write_records
+from landfall.llm.arrays import Batches
 from landfall.llm.corpus import id_order, whole_text
 from landfall.llm.expressions import let
+from landfall.llm.gzip_members import TERMINATOR, unterminated_member
 from landfall.operators.lookup import Lookup
 
 SUFFIX = ".warc"
+GZIP_SUFFIX = ".warc.gz"
 RECORD_END = "\r\n\r\n"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -26,11 +31,13 @@ def write_warc(
     min_revisit_bytes: int = 0,
     captured: datetime | None = None,
     records_per_file: int = 50_000,
+    compress: bool = False,
 ) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html) into the new ``folder``.
 
     Of the pages with equal payloads of ``min_revisit_bytes`` or more, the one with the smallest id
-    is a response, and the others are revisits of it. Ids are kept in the field ``Page-ID``.
+    is a response, and the others are revisits of it. Ids are kept in the field ``Page-ID``. With
+    ``compress``, every record is a gzip member of its own, in files that end in ``.warc.gz``.
 
     A null html is an empty payload and a null url an empty one; line ends in a url are
     percent-encoded. Pages of any length are written whole. A null id counts as the largest, the
@@ -56,7 +63,11 @@ def write_warc(
     )
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = Lookup.of(repeated).attach_to(rows, payload).select(_record(date).alias("record"))
-    write_records(records, folder, SUFFIX, RECORD_END, records_per_file)
+    if compress:
+        members = records.select(F.col("record").cast("binary")).mapInArrow(_members, "gzip binary")
+        write_records(members, folder, GZIP_SUFFIX, TERMINATOR, records_per_file)
+    else:
+        write_records(records, folder, SUFFIX, RECORD_END, records_per_file)
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -69,6 +80,12 @@ def sha1_base32(payload: Column) -> Column:
     return F.translate(let(F.sha1(payload), regrouped), _CONV_DIGITS, _BASE32_DIGITS)
 
 
+def _members(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        records = (record + RECORD_END.encode() for record in batch["record"].to_pylist())
+        yield pa.record_batch({"gzip": pa.array(map(unterminated_member, records), pa.binary())})
+
+
 def _record(date: str) -> Column:
     revisit = F.col("first").isNotNull() & (F.col("first") != F.col("page"))
     http_head = _head(

@@ -1,11 +1,13 @@
 """Writing and reading archives of made-up pages, some of which imitate records on purpose."""
 
 import base64
+import gzip
 import hashlib
 
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.llm.gzip_members import TERMINATOR, member_contents, unterminated_member
 from landfall.llm.queries import warc_report
 from landfall.llm.warc_reader import read_warc
 from landfall.llm.warc_writer import write_warc
@@ -76,3 +78,39 @@ def test_small_payloads_are_stored_again_and_revisits_hold_none(spark, tmp_path)
         read_warc(spark, f"{tmp_path}/out").select(*fields, "payload"),
         [("1", None, b"ab"), ("2", None, b"ab"), ("3", None, b"abc"), ("4", "v", b"")],
     )
+
+
+def test_only_gzip_members_on_the_chain_count(spark, tmp_path):
+    # At level 0, the members inside a payload stand in the file exactly as they are.
+    blocks = [b"first", gzip.compress(record(b"inner")) * 9, b"", b"\x1f\x8b\x08" * 9]
+    members = [gzip.compress(record(block), compresslevel=0) for block in blocks]
+    members += [gzip.compress(b""), gzip.compress(record(b"one") + record(b"two"))]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "b.warc").write_bytes(record(b"plain"))
+    starts = [sum(map(len, members[:number])) for number in range(len(members))]
+    expected = [*zip(starts, blocks), (starts[-1], b"one"), (starts[-1], b"two"), (0, b"plain")]
+    assert_rows(read_warc(spark, str(tmp_path), 400).select("offset", "payload"), expected)
+
+
+def test_a_gzip_member_with_a_wrong_checksum_breaks_the_chain(spark, tmp_path):
+    member = gzip.compress(record(b"payload"), compresslevel=0)
+    # Made-up damage: one changed letter.
+    (tmp_path / "broken.warc.gz").write_bytes(member + member.replace(b"payload", b"Payload"))
+    with pytest.raises(ValueError, match="broken.warc.gz is damaged"):
+        read_warc(spark, str(tmp_path))
+
+
+def test_compressed_archives_are_plain_gzip_and_come_back(spark, tmp_path):
+    rows = [(1, "u", "é" * 50_000), (2, "v", None), (3, "w", "\0")]
+    write_warc(frame(spark, PAGES, rows), f"{tmp_path}/out", compress=True)
+    inflated = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz")]
+    assert b"".join(inflated).count(b"WARC/1.1\r\n") == len(rows)
+    found = read_warc(spark, f"{tmp_path}/out").select(F.col("fields")["page-id"], "payload")
+    assert_rows(found, [(str(page_id), (html or "").encode()) for page_id, _, html in rows])
+
+
+@pytest.mark.parametrize("size", [0, 2**24 - 1, 2**24])
+def test_the_terminator_completes_a_member_of_any_size(size):
+    data = unterminated_member(bytes(size)) + TERMINATOR.encode()
+    assert gzip.decompress(data) == bytes(size)
+    assert sum(len(content) for _, content in member_contents(data)) == size

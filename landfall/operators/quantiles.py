@@ -78,6 +78,22 @@ def numbered_values(frame: DataFrame, names: Sequence[str], number_as: str) -> D
     return frame.select(F.posexplode(values).alias(number_as, "value"))
 
 
+def _values_within(frame: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    """A row for each ``value`` inside a ``span``. The spans of one column never overlap."""
+
+    def located(name: str) -> Column:
+        value = F.col(quoted(name)).cast("double")
+        numbers = (
+            F.when(value.between(span.lowest, span.highest), number)
+            for number, span in enumerate(spans)
+            if span.column == name
+        )
+        return F.struct(F.coalesce(*numbers).alias("span"), value.alias("value"))
+
+    names = dict.fromkeys(span.column for span in spans)
+    return frame.select(F.inline(F.array(*map(located, names)))).where("span IS NOT NULL")
+
+
 def _narrow(
     frame: DataFrame, wanted: Mapping[Span, Sequence[int]], bins: int
 ) -> dict[Span, list[int]]:
@@ -92,8 +108,7 @@ def _narrow(
     inner_bin = F.floor((value / 2 - of_span("half_start")) / of_span("half_width") * bins)
     bin_number = F.when(value == lowest, -1).when(value == highest, bins + 1).otherwise(inner_bin)
     histogram = (
-        numbered_values(frame, [span.column for span in spans], "span")
-        .where(value.between(lowest, highest))
+        _values_within(frame, spans)
         .groupBy("span", bin_number.alias("bin"))
         .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
     )

@@ -63,6 +63,18 @@ def occurs_twice(values: np.ndarray) -> np.ndarray:
     return repeated
 
 
+def sort_rows(keys: np.ndarray, values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row of ``keys`` sorted, with the int32 ``values`` of so many ``bits`` that go with them.
+
+    Neither is negative. A pair is sorted as one number, which is far cheaper than through indexes.
+    """
+    pairs = keys.astype(np.uint32 if int(keys.max()).bit_length() + bits <= 32 else np.uint64)
+    pairs <<= bits
+    pairs |= values.view(np.uint32)
+    pairs.sort()
+    return pairs >> bits, pairs.astype(np.uint32, copy=False).view(np.int32) & ((1 << bits) - 1)
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order of first appearance, and each value's place among them."""
     encoded = pc.dictionary_encode(pa.array(values))

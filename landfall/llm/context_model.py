@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from landfall.llm.arrays import offsets_of
+from landfall.llm.arrays import offsets_of, sort_rows
 
 TOTAL_BITS = 24
 TOTAL = 1 << TOTAL_BITS
@@ -75,20 +75,19 @@ def entries_at_every_step(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray
     Sorting the steps by context puts each right after the one that its guess comes from.
     """
     first = bounds[:-1, None].astype(np.int32)
-    history = np.pad(symbols - first, ((0, 0), (2, 0)))
-    steps = np.arange(symbols.shape[1], dtype=np.int32)
-    lane_starts = np.arange(0, symbols.size, len(steps))[:, None]
-    entries = np.empty((2, symbols.size), np.int32)
+    history = np.zeros((len(symbols), symbols.shape[1] + 2), np.int32)
+    own = np.subtract(symbols, first, out=history[:, 2:])
+    events = np.arange(symbols.shape[1], dtype=np.int32) << STEP_BITS | own
+    entries = np.empty((2, *symbols.shape), np.int32)
     both_orders = history[:, 1:-1], _pair_slot(history[:, :-2], history[:, 1:-1])
     for of_order, contexts in zip(entries, both_orders):
-        ranked = np.sort(contexts << STEP_BITS | steps)
-        places = lane_starts + (ranked & (MAX_STEPS - 1))
-        came = symbols.take(places) - first
-        known = -(np.diff(ranked >> STEP_BITS, prepend=np.int32(-1)) == 0).astype(np.int32)
-        guesses = np.roll(came, 1) & known
-        was_right = np.roll(guesses == came, 1).astype(np.int32) & known
-        of_order[places.ravel()] = ((guesses + first) << 1 | was_right).ravel()
-    return entries.reshape(2, *symbols.shape)
+        contexts, ranked = sort_rows(contexts, events, 2 * STEP_BITS)
+        steps, came = ranked >> STEP_BITS, (ranked & (MAX_STEPS - 1)) << 1
+        known, found = contexts[:, 1:] == contexts[:, :-1], np.zeros_like(came)
+        np.multiply(came[:, :-1], known, out=found[:, 1:])
+        found[:, 1:] |= (found == came)[:, :-1] & known
+        np.add(sort_rows(steps, found, STEP_BITS + 1)[1], first << 1, out=of_order)
+    return entries
 
 
 class Mixer:

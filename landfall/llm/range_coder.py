@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from landfall.llm.arrays import offsets_of
+from landfall.llm.arrays import offsets_of, sort_rows
 from landfall.llm.context_model import (
     MAX_STEPS,
     STEP_BITS,
@@ -87,14 +87,13 @@ def _encode(ids: np.ndarray) -> bytes:
 
 def _symbols(lanes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct ids of all lanes in a row, each lane's bounds there, and the symbols."""
-    ranked = np.sort(lanes.astype(np.int64) << STEP_BITS | np.arange(lanes.shape[1]))
-    ids, new = ranked >> STEP_BITS, np.ones(lanes.shape, bool)
+    ids, steps = sort_rows(lanes, np.arange(lanes.shape[1], dtype=np.int32), STEP_BITS)
+    new = np.ones(lanes.shape, bool)
     np.not_equal(ids[:, 1:], ids[:, :-1], out=new[:, 1:])
-    places = np.arange(0, lanes.size, lanes.shape[1])[:, None] + (ranked & (MAX_STEPS - 1))
-    symbols = np.empty(lanes.size, np.int32)
-    symbols[places.ravel()] = new.astype(np.int32).cumsum(dtype=np.int32) - 1
+    seen = new.astype(np.int32).cumsum(dtype=np.int32).reshape(lanes.shape)
+    _, symbols = sort_rows(steps, seen - 1, lanes.size.bit_length())
     alphabet = ids.take(np.flatnonzero(new)).astype(ID_TYPE)
-    return alphabet, offsets_of(new.sum(axis=1)), symbols.reshape(lanes.shape)
+    return alphabet, np.append(0, seen[:, -1]), symbols
 
 
 def _ranges(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -30,6 +30,9 @@ _SEGMENT_STARTS = (0, 64, 256, 768)
 _PAIR_SLOTS = 512
 _SITUATIONS = 4
 
+_COUNT_BITS = (_SEGMENT_STARTS[-1] + 1).bit_length()
+_COUNT_MASK = (1 << _COUNT_BITS) - 1
+
 # The outcomes of a step are no, the first, the second or both guesses right. In advance they count
 # this much, where an outcome that was seen counts four.
 _PRIOR_OUTCOMES = (12, 1, 1, 0)
@@ -46,27 +49,34 @@ def situations_of(entries: np.ndarray) -> np.ndarray:
 
 
 class Guesses:
-    """The entries of both orders, kept in tables while symbols become known one step at a time."""
+    """The entries of both orders, kept in tables while symbols become known one step at a time.
+
+    Decoding mostly waits for memory. So these entries are short, and name a guess by what its range
+    depends on: its *floor*, the summed counts of all lower symbols of its lane.
+    """
 
     def __init__(self, bounds: np.ndarray):
-        self._first = bounds[:-1].astype(np.int32)
-        blank = self._first << 1
-        self._tables = np.append(blank.repeat(np.diff(bounds)), blank.repeat(_PAIR_SLOTS))
-        self._pair_tables = np.arange(bounds[-1], len(self._tables), _PAIR_SLOTS, np.int32)
-        self._contexts = np.stack([self._first, self._pair_tables], dtype=np.intp)
-        self._previous = np.zeros_like(self._first)
+        self._sizes = _PAIR_SLOTS + np.diff(bounds)
+        starts = offsets_of(self._sizes)
+        self._tables = np.zeros(starts[-1], np.int16)
+        self._starts = np.stack([starts[:-1] + _PAIR_SLOTS, starts[:-1]])
+        self._contexts, self._previous = self._starts.copy(), np.zeros(len(self._sizes), np.int32)
 
     def entries(self) -> np.ndarray:
         """The entries for the next step, by order and lane."""
-        return self._tables.take(self._contexts)
+        return self._tables.take(self._contexts).astype(np.int32)
 
-    def advance(self, symbols: np.ndarray, right: np.ndarray) -> None:
-        """Take in the ``symbols`` of this step, and which guesses were ``right``."""
-        self._tables[self._contexts.ravel()] = (symbols << 1 | right).ravel()
-        latest = symbols - self._first
-        self._contexts[0] = symbols
-        self._contexts[1] = self._pair_tables + _pair_slot(self._previous, latest)
-        self._previous = latest
+    def advance(self, own: np.ndarray, floors: np.ndarray, right: np.ndarray) -> None:
+        """Take in this step's symbols, numbered in their ``own`` lane, and the right guesses."""
+        self._tables[self._contexts.ravel()] = ((floors << 1) - right).astype(np.int16).ravel()
+        self._contexts[0], self._contexts[1] = own, _pair_slot(self._previous, own)
+        self._contexts += self._starts
+        self._previous = own
+
+    def rename(self, origins: np.ndarray, new_floors: np.ndarray) -> None:
+        """Give each guess its new floor, which lies at its lane's origin plus its old one."""
+        places = origins.repeat(self._sizes) + (self._tables >> 1)
+        self._tables = new_floors[places] << 1 | self._tables & 1
 
 
 def entries_at_every_step(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -100,11 +110,16 @@ class Mixer:
         self.situation_tables = np.arange(0, lanes * _SITUATIONS, _SITUATIONS, np.int32)
         self._settle()
 
-    def learn(self, symbols: np.ndarray, outcomes: np.ndarray) -> None:
-        """Take in the symbols of a segment, and the outcomes that ``ranges`` gave for them."""
+    def learn(
+        self, symbols: np.ndarray, outcomes: np.ndarray, guesses: Guesses | None = None
+    ) -> None:
+        """Take in the symbols and ``outcomes`` of a segment, and keep any ``guesses`` in step."""
+        counts, origins = self._counts.copy(), self._origins
         self._counts += np.bincount(symbols.ravel(), minlength=len(self._counts))
         self._outcomes += np.bincount(outcomes.ravel(), minlength=len(self._outcomes))
         self._settle()
+        if guesses:
+            guesses.rename(origins, self._floors.astype(np.int16).repeat(counts))
 
     def predict(self, entries: np.ndarray, situations: np.ndarray) -> None:
         """Fix the chances for some steps. ``situations`` count from the ``situation_tables``."""
@@ -112,23 +127,38 @@ class Mixer:
         places = situations.astype(np.intp)
         *self._stakes, self._unit = (weights.take(places) for weights in self._weights)
 
-    def ranges(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The start and size of the range of ``symbols``, the guesses right, and the outcomes."""
-        order0, lead = self._order0.take(symbols), self._guesses - symbols
-        (one, two), passed = self._stakes, lead >> 31
-        hit = ((lead - 1) >> 31) ^ passed
-        start = self._unit * (order0 >> 16) + (one & passed[0]) + (two & passed[1])
-        size = self._unit * (order0 & 0xFFFF) + (one & hit[0]) + (two & hit[1])
-        right = hit & 1
-        return start, size, right, self._situations << 2 | right[0] | right[1] << 1
+    def frequencies(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The floors and counts of ``symbols``."""
+        places = symbols.astype(np.intp)
+        return self._floors.take(places), self._counts.take(places)
+
+    def ranges(
+        self, names: np.ndarray, floors: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """For symbols named like the guesses: each range's start and size, and the right guesses.
+
+        A right guess is -1, and a wrong one 0.
+        """
+        lead, (one, two) = self._guesses - names, self._stakes
+        passed = lead >> 31
+        right = ((lead - 1) >> 31) ^ passed
+        start = self._unit * floors + (one & passed[0]) + (two & passed[1])
+        return start, self._unit * counts + (one & right[0]) + (two & right[1]), right
+
+    def outcomes(self, right: np.ndarray) -> np.ndarray:
+        """The situations of the predicted steps, each with the guesses that were ``right``."""
+        return self._situations << 2 | right[0] & 1 | right[1] & 2
 
     def owners(self) -> np.ndarray:
-        """Every symbol as often as it is counted."""
-        return np.arange(len(self._counts), dtype=np.int32).repeat(self._counts)
+        """Every symbol as often as it is counted, with all that ``described`` tells of it."""
+        first = self._bounds[:-1].astype(np.int32).repeat(np.diff(self._bounds))
+        own = np.arange(len(first), dtype=np.int32) - first
+        facts = (own << _COUNT_BITS | (self._floors - own)) << _COUNT_BITS | self._counts
+        return facts.repeat(self._counts)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The place in ``owners`` of the symbol whose range holds each lane's point."""
-        past = points - self._unit * (self._order0.take(self._guesses) >> 16)
+        past = points - self._unit * self._guesses
         (one, two), swapped = self._stakes, (self._guesses[1] - self._guesses[0]) >> 31
         past[0] -= two & swapped
         past[1] -= one & ~swapped
@@ -137,11 +167,10 @@ class Mixer:
         return np.minimum(self._origins + (unstaked / self._unit).astype(np.int32), self._lasts)
 
     def _settle(self) -> None:
-        running = offsets_of(self._counts).astype(np.int32)
+        running = np.append(np.int32(0), self._counts.cumsum(dtype=np.int32))
         edges = running[self._bounds]
         self._origins, self._lasts = edges[:-1], edges[1:] - 1
-        below = running[:-1] - self._origins.repeat(np.diff(self._bounds))
-        self._order0 = below << 16 | self._counts
+        self._floors = running[:-1] - self._origins.repeat(np.diff(self._bounds))
 
         seen = 4 * self._outcomes.reshape(-1, len(_PRIOR_OUTCOMES)) + _PRIOR_OUTCOMES
         per_outcome = (TOTAL - TOTAL // 64) // seen.sum(axis=1)
@@ -150,5 +179,11 @@ class Mixer:
         self._weights = np.array([one, two, unit], np.int32)
 
 
+def described(owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For some of ``Mixer.owners``: the symbol's number in its own lane, its floor and count."""
+    own = owners >> 2 * _COUNT_BITS
+    return own, (owners >> _COUNT_BITS & _COUNT_MASK) + own, owners & _COUNT_MASK
+
+
 def _pair_slot(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     return (earlier * 181 + later) & (_PAIR_SLOTS - 1)

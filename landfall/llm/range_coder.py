@@ -25,6 +25,7 @@ from landfall.llm.context_model import (
     TOTAL_BITS,
     Guesses,
     Mixer,
+    described,
     entries_at_every_step,
     segments,
     situations_of,
@@ -104,9 +105,10 @@ def _ranges(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     for start, stop in segments(symbols.shape[1]):
         part = ..., slice(start, stop)
         mixer.predict(entries[part], situations[part])
-        ranges[0][part], ranges[1][part], _, outcomes = mixer.ranges(symbols[part])
+        came = symbols[part]
+        ranges[0][part], ranges[1][part], right = mixer.ranges(came, *mixer.frequencies(came))
         if stop < symbols.shape[1]:
-            mixer.learn(symbols[part], outcomes)
+            mixer.learn(came, mixer.outcomes(right))
     return ranges
 
 
@@ -132,8 +134,8 @@ def _codes(digits: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
     digits = digits[: lengths.max()]
     for place in range(len(digits) - 1, 0, -1):
         digits[place - 1] += digits[place] >> TOTAL_BITS
-    by_lane = np.ascontiguousarray(digits.T, "<u4")[..., None].view(np.uint8)
-    return (lane[:length, :3].tobytes() for lane, length in zip(by_lane, lengths))
+    by_lane = np.ascontiguousarray(digits.astype("<u4").T).view([("digit", "V3"), ("carry", "V1")])
+    return (lane[:length].tobytes() for lane, length in zip(by_lane["digit"].copy(), lengths))
 
 
 def _blocks(data: bytes) -> Iterator[_Block]:
@@ -164,29 +166,35 @@ def _decode(blocks: tuple[_Block, ...]) -> list[np.ndarray]:
     width = np.full(len(blocks), TOTAL**2)
     ids = np.empty((len(blocks), max(block.length for block in blocks)), ID_TYPE)
     for first_step, stop in segments(ids.shape[1]):
-        symbols, outcomes = np.empty((2, stop - first_step, len(blocks)), np.int32)
-        owners = mixer.owners()
-        for step, found in enumerate(symbols):
+        shape, is_last = (stop - first_step, len(blocks)), stop == ids.shape[1]
+        found, outcomes, owners = np.empty(shape, np.int16), [], mixer.owners()
+        for step in range(len(found)):
             entries = guesses.entries()
             mixer.predict(entries, mixer.situation_tables + situations_of(entries))
             width >>= TOTAL_BITS
             points = (rest / width).astype(np.int64).astype(np.int32) & (TOTAL - 1)
-            found[:] = owners.take(mixer.locate(points))
-            start, size, right, outcomes[step] = mixer.ranges(found)
-            guesses.advance(found, right)
+            own, floors, counts = described(owners.take(mixer.locate(points)))
+            start, size, right = mixer.ranges(floors, floors, counts)
+            guesses.advance(own, floors, right)
+            found[step] = own
+            if not is_last:
+                outcomes.append(mixer.outcomes(right))
             rest -= width * start.astype(np.int64)
             width *= size.astype(np.int64)
             is_narrow = (width - _NARROWEST) >> 63
-            widening = is_narrow & TOTAL_BITS
-            rest = (rest << widening & _WINDOW) | (digits.take(cursor).astype(np.int64) & is_narrow)
+            widening, digit = is_narrow & TOTAL_BITS, digits.take(cursor & is_narrow)
+            rest = (rest << widening & _WINDOW) | (digit.astype(np.int64) & is_narrow)
             width <<= widening
             cursor -= is_narrow
-        by_lane = np.ascontiguousarray(symbols.T)
+        learnt = []
         for lanes in range(0, len(blocks), _LANES_IN_CACHE):
             some = slice(lanes, lanes + _LANES_IN_CACHE)
-            ids[some, first_step:stop] = alphabet.take(by_lane[some])
-        if stop < ids.shape[1]:
-            mixer.learn(by_lane, outcomes)
+            symbols = found[:, some].copy().T.copy() + bounds[:-1][some, None]
+            ids[some, first_step:stop] = alphabet.take(symbols)
+            if not is_last:
+                learnt.append(symbols)
+        if not is_last:
+            mixer.learn(np.concatenate(learnt), np.concatenate(outcomes), guesses)
 
     decoded = [lane[: block.length] for block, lane in zip(blocks, ids)]
     if any(zlib.crc32(own) != block.checksum for block, own in zip(blocks, decoded)):

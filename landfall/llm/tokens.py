@@ -3,6 +3,9 @@
 import json
 import os
 from collections.abc import Iterable
+from functools import cached_property
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from landfall.llm.arrays import packed, unpacked
+from landfall.llm.arrays import offsets_of, packed, unpacked
 from landfall.llm.words import hash_ranges
 
 # Ids are passed around as binary columns of this type.
@@ -23,6 +26,9 @@ _MEMORY_SLOTS = 1 << 22
 # Latin or Cyrillic letters, perhaps after a blank: a byte-level tokenizer never splits these.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
 
+# With any of these settings, a model's tokens depend on more than merging neighbours.
+_MODEL_VARIANTS = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+
 
 def load_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Tokenizer:
     """The tokenizer file ``name`` in ``folder``, or in ``$TOKENIZER_DIR``, set to cut no text."""
@@ -33,9 +39,9 @@ def load_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
 
 def works_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer is byte-level, and no token can span the end of a word."""
+    """Whether the tokenizer is a plain byte-level BPE, and no token can span the end of a word."""
     definition = json.loads(tokenizer.to_str())
-    splitting = definition["pre_tokenizer"] or {}
+    splitting, model = definition["pre_tokenizer"] or {}, definition["model"]
     plain_additions = all(
         token["content"].startswith("<")
         and all("/" < sign < "\x7f" for sign in token["content"])
@@ -48,7 +54,9 @@ def works_word_by_word(tokenizer: Tokenizer) -> bool:
         and splitting.get("type") == "ByteLevel"
         and splitting["use_regex"]
         and not splitting["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and model["type"] == "BPE"
+        and not any(map(model.get, _MODEL_VARIANTS))
+        and all(chr(sign) in model["vocab"] for sign in _byte_alphabet())
     )
 
 
@@ -99,11 +107,36 @@ class Encoder:
         return ids.take(np.concatenate([remembered, words, others]).argsort()).take(pieces.indices)
 
     def _by_model(self, words: pa.Array) -> pa.Array:
-        """Give plain words straight to the tokenizer's model, since they need no splitting."""
-        data, offsets = unpacked(words)
+        """Give plain words straight to the tokenizer's model, since they need no splitting.
+
+        Nothing is merged across two bytes that are neighbours in no token. Words are cut there,
+        and the model sees each distinct part once.
+        """
+        (data, word_offsets), (token_bytes, never_joined) = unpacked(words), self._vocabulary
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = never_joined.take(data[:-1].astype(np.intp) << 8 | data[1:])
+        is_cut[word_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        parts = packed(data, cuts).dictionary_encode()
+
+        data, offsets = unpacked(parts.dictionary)
         spelled = np.insert(_byte_alphabet()[data], offsets[1:], ord("\n"))
         tokens = map(self._tokenizer.model.tokenize, spelled.tobytes().decode("utf-16-le").split())
-        return _as_column([token.id for token in word] for word in tokens)
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), ID_TYPE)
+        of_parts = packed(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets))
+        ids, offsets = unpacked(of_parts.take(parts.indices), ID_TYPE)
+        return packed(ids, offsets[np.searchsorted(cuts, word_offsets)])
+
+    @cached_property
+    def _vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that each id stands for, and for each pair of bytes if no token holds it."""
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        signs = np.frombuffer("\n".join(vocabulary).encode("utf-16-le"), "<u2").astype(np.int64)
+        alphabet = _byte_alphabet().astype(np.int64)
+        pairs = (alphabet[:, None] << 16 | alphabet).ravel()
+        return token_bytes, ~np.isin(pairs, signs[:-1] << 16 | signs[1:])
 
     def _by_tokenizer(self, texts: pa.Array) -> pa.Array:
         encode = self._tokenizer.encode

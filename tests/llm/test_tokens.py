@@ -47,6 +47,20 @@ def test_every_letter_and_sign_is_spelled_as_the_tokenizer_spells_it(tokenizer):
     assert list(ids) == plain_ids(tokenizer, text)
 
 
+def test_words_glued_from_any_tokens_are_merged_as_the_tokenizer_merges_them(tokenizer):
+    drawn = np.random.default_rng(2).integers(tokenizer.get_vocab_size(), size=(3000, 3))
+    words = [word.replace(" ", "") for word in tokenizer.decode_batch(drawn.tolist())]
+    text = " ".join(f"{word} {word}ción ж{word}ство" for word in words)
+    ids, _ = Encoder(tokenizer, by_word=True, end_id=0).encode(pa.array([text]))
+    assert list(ids) == plain_ids(tokenizer, text)
+
+
+def test_a_model_that_may_skip_its_merges_gets_whole_texts():
+    tokenizer = load_tokenizer()
+    tokenizer.model.ignore_merges = True
+    assert not works_word_by_word(tokenizer)
+
+
 _chance = np.random.default_rng(1)
 STREAMS = {
     "none": [],
@@ -54,6 +68,7 @@ STREAMS = {
     "constant": [7] * (BLOCK_IDS + 1),
     "noise": _chance.integers(0, 2**32, 2 * BLOCK_IDS),
     "skewed": _chance.zipf(1.3, 3 * BLOCK_IDS - 5) % 50_000,
+    "highest id most frequent": [*[9999] * 768, *range(BLOCK_IDS - 769), 9999],
     "surprises after order": [*[1, 2] * 700, *range(1000)],
 }
 

@@ -59,20 +59,25 @@ def drop_contaminated(
 
 
 def _overlaps(rows: DataFrame, benchmark: DataFrame, window_words: int) -> Lookup:
-    """``KEY``, n_hit and items of the documents that hold a window."""
+    """``KEY``, n_hit and items of the documents that hold a window.
+
+    One passage may be quoted by a large part of the corpus. If the benchmark is too large to
+    broadcast, the hits on such a fingerprint are spread over several tasks.
+    """
     with scratch_tables(rows.sparkSession) as store:
         items = store(_items(benchmark, window_words))
         guarantees = items.agg(F.collect_set("guarantee")).first()[0] or [window_words]
-        tests = store(_test_fingerprints(items, guarantees, window_words))
+        tests = Lookup.of(_test_fingerprints(items, guarantees, window_words), store)
 
         training = _winnow(rows, KEY, _words(), guarantees).select("*", _fingerprint())
-        known = Lookup.of(tests.select("fingerprint").distinct(), store)
+        known = Lookup.of(tests.table.select("fingerprint").distinct(), store)
         hits = known.attach_to(training, ["fingerprint"], "semi").groupBy(*KEY)
         suspects = Lookup.of(hits.agg(F.collect_set("mark").alias("marks")), store)
 
         places = let(_words(), _surroundings(F.col("marks"), window_words))
         found = suspects.attach_to(rows, KEY, "inner").select(*KEY, F.inline(places))
-        shared = _extend(found.select("*", _fingerprint()).join(tests, "fingerprint"))
+        found = found.select("*", _fingerprint())
+        shared = _extend(tests.attach_to(found, ["fingerprint"], "inner"))
         hit_words = F.transform(F.collect_set("span"), lambda s: F.sequence(s["first"], s["last"]))
         return Lookup.of(
             shared.groupBy(*KEY).agg(

@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.llm.copies import count_copies, with_weight
 from landfall.llm.corpus import KEY, keyed, restored
 from landfall.llm.kneser_ney import NgramModel
 from landfall.llm.scratch import scratch_tables
@@ -24,9 +25,11 @@ class QualityRules:
     """The base rules, and the band of perplexities that each language accepts.
 
     On a logarithmic scale, the band reaches ``fence`` interquartile ranges beyond the quartiles of
-    the language's documents that pass the base rules. In a very even corpus that would reject
-    harmless differences, so it reaches at least ``least_factor`` times beyond the median on either
-    side. Below the band lie templates and lists, above it gibberish and words mangled by symbols.
+    the language's documents that pass the base rules. A group of copies counts as one document,
+    and the quartiles are put one median absolute deviation from the median, so no minority can
+    draw them far out. In a very even corpus the band would reject harmless differences, so it
+    reaches at least ``least_factor`` times beyond the median on either side. Below the band lie
+    templates and lists, above it gibberish and words mangled by symbols.
     """
 
     min_words: int = 50
@@ -63,12 +66,14 @@ def _verdicts(rows: DataFrame, rules: QualityRules) -> DataFrame:
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     in_band = F.col("perplexity").between(F.col("lower_band"), F.col("upper_band"))
     with scratch_tables(rows.sparkSession) as store:
+        copies = count_copies(texts, store)
         model = NgramModel.train(texts, rules.order, store)
         measured = store(model.score(texts, _measures, _MEASURES))
         measured = measured.withColumns(
             {"base_failed": too_short | repetitive, "perplexity": F.exp(_log_perplexity())}
         )
-        bands = Lookup.of(_bands(measured.where("NOT base_failed"), rules), store)
+        passed = with_weight(measured.where("NOT base_failed"), copies)
+        bands = Lookup.of(_bands(passed, rules), store)
         verdicts = bands.attach_to(measured, ["language"]).select(
             *KEY,
             "doc_id",
@@ -95,10 +100,14 @@ def _log_perplexity() -> Column:
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Rounding leaves few distinct values, so tasks sum up small histograms of all documents."""
-    quartiles = F.percentile(F.round(_log_perplexity(), 2), [0.25, 0.5, 0.75])
-    low, median, high = (quartiles[place] for place in range(3))
-    reach = rules.fence * (high - low)
-    return measured.groupBy("language").agg(
-        F.least(F.exp(low - reach), F.exp(median) / rules.least_factor).alias("lower_band"),
-        F.greatest(F.exp(high + reach), F.exp(median) * rules.least_factor).alias("upper_band"),
-    )
+    level = F.round(_log_perplexity(), 2).alias("level")
+    thousandths = F.greatest(F.round(1000 * F.sum("weight")).cast("long"), F.lit(1))
+    histogram = measured.groupBy("language", level).agg(thousandths.alias("mass"))
+    middle = F.percentile("level", 0.5, F.col("mass")).over(Window.partitionBy("language"))
+    median = F.col("median")
+    deviation = F.percentile(F.abs(F.col("level") - median), 0.5, F.col("mass"))
+    factor = F.greatest(F.exp((1 + 2 * rules.fence) * deviation), F.lit(rules.least_factor))
+    by_language = histogram.withColumn("median", middle).groupBy("language", "median")
+    return by_language.agg(
+        (F.exp(median) / factor).alias("lower_band"), (F.exp(median) * factor).alias("upper_band")
+    ).drop("median")

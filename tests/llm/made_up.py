@@ -28,6 +28,18 @@ def numbered(prefix: str, stop: int, start: int = 0) -> str:
     return " ".join(f"{prefix}{number}" for number in range(start, stop))
 
 
+def copies_of(text: str, ids: Iterable[int], changed_words: int) -> list[Document]:
+    """A copy of ``text`` for each id, with so many of its words replaced at random."""
+
+    def copy(seed: int) -> str:
+        chance, words = random.Random(seed), text.split()
+        for place in chance.sample(range(len(words)), changed_words):
+            words[place] = prose(chance.getrandbits(32), 1)
+        return " ".join(words)
+
+    return [(number, copy(number)) for number in ids]
+
+
 def words_of(text: str | None) -> list[str]:
     """The runs of anything but ASCII white space."""
     return [word.decode() for word in (text or "").encode().split()]

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from landfall.llm.kneser_ney import NgramModel
 from landfall.llm.quality_rules import drop_low_quality, judge_quality
 from landfall.operators.lookup import BROADCAST_LIMIT_SETTING
-from tests.llm.made_up import assert_extras_intact, documents, numbered, odd_documents, prose
+from tests.llm.made_up import (
+    assert_extras_intact,
+    copies_of,
+    documents,
+    numbered,
+    odd_documents,
+    prose,
+)
 from tests.made_up import frame
 
 
@@ -104,6 +111,20 @@ def test_each_language_rejects_what_lies_outside_its_own_band(spark):
     assert all(row.kept is False for row in found if row.base_failed)
 
 
+@pytest.mark.parametrize("changed_words", [0, 2])
+def test_gibberish_is_rejected_when_a_third_of_the_rows_are_copies(spark, changed_words):
+    # Made up for the test: prose in which every sixth word is replaced by random signs.
+    chance, words = random.Random(3), prose(100, 120).split()
+    words[::6] = ("".join(chance.choices("QWXZ0123456789+/=", k=4)) for _ in range(20))
+    rows = [*((number, prose(number, 120)) for number in range(60)), (100, " ".join(words))]
+    rows += copies_of(f"{prose(200, 100)} {prose(201, 20)}", range(200, 231), changed_words)
+
+    found = judge_quality(documents(spark, rows)).collect()
+    assert len(found) == len(rows)
+    assert [row.doc_id for row in found if row.perplexity > row.upper_band] == [100]
+    assert found[0].upper_band / found[0].lower_band == pytest.approx(25)
+
+
 def test_rejected_rows_go_even_if_they_share_an_id(spark):
     kept = drop_low_quality(documents(spark, [(1, prose(1, 50)), (1, "short"), (2, None)]))
     assert_extras_intact(kept)

@@ -11,6 +11,7 @@ sorted, and are found by binary search.
 
 The model scores the very texts it was counted from, and gibberish would predict itself perfectly.
 So a long n-gram that counts only 1 gives all of its share to the backoff, as in a pruned model.
+Copies would predict each other in the same way, unless they are given weights that add up to 1.
 """
 
 from collections.abc import Callable, Iterator
@@ -46,6 +47,9 @@ _SHARE, _BACKOFF = 0, 1
 # The discounts for counts of 1, 2 and more, where too few n-grams allow no estimate.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Rounds halves down, in whatever order their parts were added.
+_NEARLY_HALF = 0.499_999
+
 _SHORTEST_PRUNED = 3
 _ENTRY_BYTES = 12
 _GRAMS_HELD = 2_000_000
@@ -62,14 +66,22 @@ class NgramModel:
     entries: DataFrame
 
     @classmethod
-    def train(cls, rows: DataFrame, order: int = 5, store: Store = stored) -> "NgramModel":
-        """Count every n-gram of all ``rows`` (lang, text; no nulls), for an order from 2 to 7."""
+    def train(
+        cls, rows: DataFrame, order: int = 5, store: Store = stored, weight: str | None = None
+    ) -> "NgramModel":
+        """Count every n-gram of all ``rows`` (lang, text; no nulls), for an order from 2 to 7.
+
+        An occurrence counts as much as its row's column ``weight``, if one is named. The sums are
+        rounded to whole numbers, and an n-gram that was seen counts at least 1.
+        """
         if not 2 <= order <= 7:
             raise ValueError("The order must be from 2 to 7")
-        partial_counts = _with_language(rows.select("lang", "text")).mapInArrow(
-            partial(_count_grams, order=order), "language long, gram long, n long"
+        each = (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight")
+        partial_counts = _with_language(rows.select("lang", "text", each)).mapInArrow(
+            partial(_count_grams, order=order), "language long, gram long, n double"
         )
-        longest = store(partial_counts.groupBy("language", "gram").agg(F.sum("n").alias("n")))
+        whole = F.greatest(F.floor(F.sum("n") + _NEARLY_HALF), F.lit(1))
+        longest = store(partial_counts.groupBy("language", "gram").agg(whole.alias("n")))
         counts = longest.withColumn("size", F.lit(order)).unionByName(
             store(_continuation_counts(longest, order))
         )
@@ -192,10 +204,9 @@ def _count_grams(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"language": np.full(len(n), language), "gram": grams, "n": n})
 
     for language, block in _by_language(batches):
-        grams, _ = _grams(block["text"], order)
-        grams.sort()
-        firsts = run_starts(grams)
-        grams, counts = grams[firsts], np.diff(firsts, append=len(grams))
+        grams, offsets = _grams(block["text"], order)
+        grams, places = factorize(grams)
+        counts = np.bincount(places, np.repeat(block["weight"].to_numpy(), np.diff(offsets)))
         if language in held:
             grams, counts = map(np.append, held[language], (grams, counts))
             merged = np.argsort(grams, kind="stable")

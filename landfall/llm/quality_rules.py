@@ -47,8 +47,9 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     Null and empty texts have no words and fail the base rules; long ones are read whole. Null and
     empty languages form one of their own, and one in which every document fails has no band. The
-    edges belong to the band. Null and repeated ids and rows are judged and counted like any other.
-    Other columns are ignored, and no rows give no rows.
+    edges belong to the band. Null and repeated ids and rows are judged like any other, but in the
+    model and the band a group of exact or near copies weighs as one text. Other columns are
+    ignored, and no rows give no rows.
     """
     return _verdicts(keyed(documents, "lang"), rules).drop(*KEY)
 
@@ -67,7 +68,7 @@ def _verdicts(rows: DataFrame, rules: QualityRules) -> DataFrame:
     in_band = F.col("perplexity").between(F.col("lower_band"), F.col("upper_band"))
     with scratch_tables(rows.sparkSession) as store:
         copies = count_copies(texts, store)
-        model = NgramModel.train(texts, rules.order, store)
+        model = NgramModel.train(with_weight(texts, copies), rules.order, store, "weight")
         measured = store(model.score(texts, _measures, _MEASURES))
         measured = measured.withColumns(
             {"base_failed": too_short | repetitive, "perplexity": F.exp(_log_perplexity())}

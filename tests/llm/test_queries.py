@@ -12,7 +12,7 @@ from landfall.llm import crosscheck, queries
 from landfall.llm.scratch import scratch_tables
 from landfall.workspace import shared_folder
 from tests.compare import assert_rows, tuples
-from tests.llm.made_up import assert_extras_intact, documents, odd_documents, prose
+from tests.llm.made_up import assert_extras_intact, copies_of, documents, odd_documents, prose
 from tests.made_up import frame
 
 TABLES = ["documents", "benchmark", "labels", "pages"]
@@ -81,6 +81,22 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tokenizer, tmp_path):
     assert pieces.agg(F.sum("length")).first()[0] == tokens
 
 
+@pytest.mark.parametrize("changed_words", [0, 1])
+def test_the_pipeline_keeps_one_document_of_a_large_clean_group(spark, medium_dir, changed_words):
+    given = spark.read.parquet(f"{medium_dir}/documents.parquet").where("lang = 'en'")
+    clean = spark.read.parquet(f"{medium_dir}/labels.parquet").where("quality = 1")
+    originals = given.join(clean, "doc_id", "semi").where("n_chars BETWEEN 1000 AND 2000")
+    original = originals.orderBy("doc_id").first()
+    ids = range(10**6, 10**6 + given.count() // 4)
+    rows = tuples(given.select("doc_id", "text")) + copies_of(original.text, ids, changed_words)
+
+    left = documents(spark, rows)
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        left = stage(spark, left, medium_dir)
+    group = left.where(F.col("doc_id").isin(original.doc_id, *ids))
+    assert_rows(group.select("doc_id"), [(original.doc_id,)])
+
+
 def test_cutting_passages_leaves_odd_rows_as_they_are(spark, small_dir):
     namesakes = {"n_chars": F.lit(7), "n_removed": F.lit(8)}
     given = documents(spark, odd_documents()).withColumns(namesakes)

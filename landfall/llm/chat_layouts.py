@@ -114,8 +114,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     Turns are (role, text), with null as the empty text. Fields that no layout names don't go into
     the fingerprint, nor does the order of fields; if two layouts fit, the first is taken. A record
     that is null, no JSON or of an unknown shape keeps its row, with a null layout and null turns.
-    Records of any length are converted, each row on its own. All rows and columns come back; the
-    three results replace namesakes.
+    Each row is converted on its own. One of a known shape that Spark can't parse raises an error,
+    as it does beyond 128 MiB: give such a conversation as several records. All rows and columns
+    come back; the three results replace namesakes.
     """
     known = sorted({path for layout in layouts for path in layout.required + layout.optional})
     relevant = F.array_intersect(F.lit(known), _paths())
@@ -130,6 +131,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         read = F.concat(*(part.read(F.col("parsed")) for part in layout.turns))
         name = F.when(selected, layout.name).otherwise(name)
         turns = F.when(selected, read).otherwise(turns)
+    problem = F.format_string("A record in layout %s is too large or not strict JSON", name)
+    turns = F.when(F.isnull("parsed") & name.isNotNull(), F.raise_error(problem)).otherwise(turns)
     return restored(rows, fingerprint=F.col("fingerprint"), layout=name, turns=turns)
 
 

@@ -4,9 +4,17 @@ The tables are documents (doc_id, text, lang), benchmark (item_id, text), labels
 and pages (page_id, url, html).
 """
 
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from landfall.llm.arrays import Batches
 from landfall.llm.chat_layouts import canonical_turns
 from landfall.llm.chat_template import format_chats, parse_turns, text_under_loss
 from landfall.llm.corpus import read_table, whole_text
@@ -123,7 +131,15 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def chat_report(records: DataFrame) -> DataFrame:
-    """Format chat ``records`` (conv_id, record), and give digests of what can be read back."""
+    """Format chat ``records`` (conv_id, record), and give digests of what can be read back.
+
+    With a column ``part``, the records of a conv_id are one conversation, in that order. Parts are
+    formatted and digested one by one, so it may have any length. It has the layout of its first
+    part, and null results if any part has no layout.
+    """
+    in_parts = "part" in records.columns
+    if in_parts:
+        records = records.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     formatted = F.col("formatted")
     chats = format_chats(canonical_turns(records.select("conv_id", "record"))).select(
         "conv_id",
@@ -133,12 +149,41 @@ def chat_report(records: DataFrame) -> DataFrame:
         F.length(formatted).cast("long").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return chats.select(
+    chats = chats.withColumns(
+        {"n_turns": F.size("turns").cast("long"), "said": F.array_join(lines, "")}
+    ).drop("turns")
+    report = chats.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
         "layout",
     )
+    if not in_parts:
+        return report
+    schema = to_arrow_schema(report.schema)
+
+    def digest(batches: Batches) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        whole = (_chat_digests(*chat) for chat in groupby(parts, itemgetter("conv_id")))
+        return (pa.RecordBatch.from_pylist(list(rows), schema) for rows in batched(whole, 10_000))
+
+    return chats.mapInArrow(digest, report.schema)
+
+
+def _chat_digests(conv_id: object, parts: Iterator[dict]) -> dict:
+    """One conversation's row of the report. SQL's sha2 can't go on from one part to the next."""
+    said, loss = sha256(), sha256()
+    row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for part in parts:
+        if part["said"] is None:
+            return {"conv_id": conv_id}
+        row.setdefault("layout", part["layout"])
+        said.update(part["said"].encode())
+        loss.update(part["loss"].encode())
+        row["n_turns"] += part["n_turns"]
+        row["loss_chars"] += len(part["loss"])
+        row["formatted_chars"] += part["formatted_chars"]
+    return row | {"turns_sha256": said.hexdigest(), "loss_sha256": loss.hexdigest()}

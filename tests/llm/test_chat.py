@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from landfall.llm.chat_layouts import LAYOUTS, Layout, Turn, canonical_turns, unknown_shapes
@@ -46,6 +47,13 @@ def test_odd_records_keep_their_rows_and_columns(spark):
     assert found.where("parsed = 1").orderBy("number").select("record", "turns").collect() == cases
 
 
+def test_a_known_shape_that_cannot_be_parsed_is_an_error(spark):
+    # Made up for the test: a record that names a field twice.
+    records = frame(spark, "record string", [('{"prompt": "a", "prompt": "b", "completion": ""}',)])
+    with pytest.raises(Exception, match="layout prompt is too large or not strict JSON"):
+        canonical_turns(records).collect()
+
+
 def test_an_unknown_shape_is_reported_until_a_layout_is_declared_for_it(spark):
     given = records(spark, ['{"q": {"text": "hi"}, "a": "ho"}', '{"a": "ho", "q": {"text": "hi"}}'])
     assert_rows(unknown_shapes(given), [(["a", "q.text"], 2)])

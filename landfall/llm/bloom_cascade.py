@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from landfall.llm.scratch import scratch_tables
 
 
+class CascadeTooLarge(ValueError):
+    """The list needs more bytes than may travel with every task."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """One level of a cascade. ``words`` are its bits, 64 to a signed number."""
@@ -71,7 +75,7 @@ class BloomCascade:
                 level_probes = probes + (others // held).bit_length()
                 word_count = math.ceil(held * level_probes / math.log(2) / 64)
                 if 8 * (word_count + sum(len(level.words) for level in levels)) > max_bytes:
-                    raise ValueError(f"The list needs a cascade of over {max_bytes:,} bytes")
+                    raise CascadeTooLarge(f"The list needs a cascade of over {max_bytes:,} bytes")
                 levels.append(BloomFilter.of(inside, len(levels), level_probes, word_count))
                 inside, outside = store(outside.where(levels[-1].may_contain(F.col("key")))), inside
                 held, others = inside.count(), held

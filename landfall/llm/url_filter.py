@@ -2,7 +2,8 @@
 
 Every address stands for a few keys: its domains, each with the beginnings of its path. All keys of
 the corpus form the universe of a Bloom filter cascade, which then says exactly which of them are
-rules or listed domains. The pages themselves are never joined or shuffled.
+rules or listed domains. The pages themselves are not joined or shuffled, unless the list is too
+large for a cascade that travels with every task. A join then gives the same verdicts.
 """
 
 from collections.abc import Sequence
@@ -10,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.bloom_cascade import BloomCascade
+from landfall.llm.bloom_cascade import BloomCascade, CascadeTooLarge
 from landfall.llm.corpus import restored, whole_text
 from landfall.llm.expressions import ascii_lower, let
+from landfall.llm.scratch import scratch_tables
+from landfall.operators.lookup import Lookup
 
 ALLOW, BLOCK = "allow", "block"
 _LISTED = "listed"
@@ -33,6 +36,7 @@ def judge_urls(
     A url that is null or lacks ``://`` has an empty host and path, and is allowed. A null rule
     path is empty, and rules and domains without a host are ignored. Urls of any length are judged,
     each row on its own. All rows and columns come back; the four results replace namesakes.
+    The list may have any size: beyond a cascade of ``max_filter_bytes`` it is joined instead.
     """
     entries = rules.select(whole_text("host"), whole_text("path"), "verdict").union(
         blocklist.select(whole_text("domain"), F.lit(""), F.lit(_LISTED))
@@ -44,14 +48,18 @@ def judge_urls(
 
     rows = pages.select(*_host_and_path(), F.struct("*").alias("row"))
     candidates = _candidates(depths or [1], path_lengths or [0])
-    cascade = BloomCascade.of(
-        entries.select(_key(F.col("verdict"), F.concat("host", "path"))),
-        rows.select(F.inline(candidates)).select(_key(F.col("kind"), F.col("name"))),
-        max_bytes=max_filter_bytes,
-    )
-    fitting = F.filter(candidates, lambda c: cascade.contains(_key(c["kind"], c["name"])))
+    listed = entries.select(_key(F.col("verdict"), F.concat("host", "path")))
+    asked = rows.select("host", "path", F.inline(candidates))
+    asked = asked.select("*", _key(F.col("kind"), F.col("name")))
+    try:
+        cascade = BloomCascade.of(listed, asked.select("key"), max_bytes=max_filter_bytes)
+    except CascadeTooLarge:
+        rows = _best_entries(asked, listed).attach_to(rows, ["host", "path"])
+    else:
+        fitting = F.filter(candidates, lambda c: cascade.contains(_key(c["kind"], c["name"])))
+        rows = rows.withColumn("best", F.array_max(fitting))
     return restored(
-        rows.withColumn("best", F.array_max(fitting)),
+        rows,
         host=F.col("host"),
         path=F.col("path"),
         rule=F.when(F.col("best.kind") != _LISTED, F.col("best.name")),
@@ -70,6 +78,14 @@ def domains_naming(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> D
     return domains.where("domain != ''")
 
 
+def _best_entries(asked: DataFrame, listed: DataFrame) -> Lookup:
+    """Per host and path, the ``best`` of its ``asked`` candidates whose key is ``listed``."""
+    best = F.max(F.struct("rank", "kind", "name")).alias("best")
+    with scratch_tables(asked.sparkSession) as store:
+        fitting = Lookup.of(listed.distinct(), store).attach_to(asked, ["key"], "semi")
+        return Lookup.of(fitting.groupBy("host", "path").agg(best))
+
+
 def _host_and_path() -> tuple[Column, Column]:
     host, path = (F.regexp_extract(whole_text("url"), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
     return ascii_lower(host).alias("host"), path.alias("path")

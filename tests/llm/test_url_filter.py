@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from landfall.llm.bloom_cascade import BloomCascade
 from landfall.llm.queries import URL_RULES
 from landfall.llm.url_filter import domains_naming, judge_urls
-from tests.compare import assert_rows
+from landfall.operators.lookup import BROADCAST_LIMIT_SETTING
+from tests.compare import assert_rows, tuples
 from tests.made_up import frame
 from tests.test_query_plans import plan
 
@@ -60,6 +61,17 @@ def test_pages_are_judged_without_joins_shuffles_or_python(spark, small_dir):
     assert not re.search("Join|Exchange|Python|Arrow", plan(judged))
 
 
+@pytest.mark.parametrize("limit", ["100000000", "-1"])
+def test_a_list_too_large_for_a_cascade_gives_the_same_verdicts(spark, small_dir, settings, limit):
+    pages = spark.read.parquet(f"{small_dir}/pages.parquet").select("url")
+    odd = [None, "", "x://ads.org/fr/", "x://m.ads.org/es/", "x://m.ads.org/es/"]
+    pages = pages.union(frame(spark, "url string", [(url,) for url in odd]))
+    given = pages, frame(spark, RULES, URL_RULES), domains_naming(pages)
+    expected = tuples(judge_urls(*given))
+    settings({BROADCAST_LIMIT_SETTING: limit})
+    assert_rows(judge_urls(*given, max_filter_bytes=1), expected)
+
+
 def test_without_rules_and_list_everything_is_allowed(spark):
     pages = frame(spark, "url string", [("http://x.net/",)])
     judged = judge_urls(pages, frame(spark, RULES, []), frame(spark, "domain string", []))

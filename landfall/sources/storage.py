@@ -1,7 +1,9 @@
-"""Writing Parquet and CSV tables. Every writer returns the rows as they were stored."""
+"""Writing Parquet and CSV. Every writer of a whole table returns the rows as they were stored."""
 
+import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,15 @@ CSV_ROWS_PER_FILE = 1_000_000
 
 _CSV_DIALECT = {"header": True, "lineSep": "\n", **QUOTING}
 
+# A task keeps a file open in up to this many partition folders, unless the session has its own
+# limit. A task that meets more folders sorts the rest of its rows.
+OPEN_FILES_PER_TASK = 64
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# The session of each running write that relies on OPEN_FILES_PER_TASK.
+_writing: list[SparkSession] = []
+_writing_lock = threading.Lock()
+
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table without rows, in a form that Spark knows to be empty when it plans."""
@@ -35,10 +46,38 @@ def read_table(
     return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Writes run side by side, so only the last one to end restores the session."""
+    with _writing_lock:
+        is_ours = spark in _writing or spark.conf.get(OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+            _writing.append(spark)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _writing_lock:
+                _writing.remove(spark)
+                if spark not in _writing:
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
+
+def write_files(
+    frame: DataFrame, path: str, partition_by: Sequence[str], mode: str = "error", **options: str
+) -> None:
+    """Write Parquet files, passing each row straight to the file of its partition.
+
+    Left alone, Spark first sorts a task's rows by partition, and so holds all of them uncompressed.
+    """
+    with _several_open_files(frame.sparkSession):
+        frame.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``frame`` as Parquet in place of whatever an earlier or stopped run left there."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    write_files(frame, path, partition_by, "overwrite", partitionOverwriteMode="static")
     return read_table(frame.sparkSession, path, frame.schema)
 
 

@@ -2,8 +2,8 @@
 
 It has the 25 fact columns, and two options that a star keeps once it has them: partitions by
 monthly file, with a folder per delivery inside if a backfill needs them, and a key to the visa
-types. Rows are not shuffled before they are written: the sources come in monthly files, so a task
-holds few months anyway, and a large month is written by many tasks.
+types. Rows are neither shuffled nor sorted before they are written: the sources come in monthly
+files, so a task holds few months anyway, and a large month is written by many tasks.
 """
 
 import uuid
@@ -26,7 +26,7 @@ from landfall.operators.metrics import Funnel, Observed
 from landfall.plans.layout import FACT, VISA_TYPE
 from landfall.sources import files
 from landfall.sources.catalog import ARRIVALS
-from landfall.sources.storage import empty_table, read_table, write_table
+from landfall.sources.storage import empty_table, read_table, write_files, write_table
 
 BY_MONTH = ("file_year", "file_month")
 BY_DELIVERY = (*BY_MONTH, "delivery")
@@ -175,8 +175,9 @@ class FactTable:
         return fact.withColumns({name: value for name, value in wanted if name not in fact.columns})
 
     def _overwrite_own_folders(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        write_files(
+            rows, self.path, self.partition_by, "overwrite", partitionOverwriteMode="dynamic"
+        )
 
     def _folders_in(self, month: str) -> list[str]:
         """The folders that hold the files of a month."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from landfall.plans.monthly import fact_monthly_load, fact_monthly_reload
 from landfall.quality.dictionary import arrival_dictionary_check
 from landfall.sources.storage import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, write_table
 from landfall.workspace import run_together
@@ -59,3 +60,10 @@ def test_writes_leave_the_session_as_it_was(spark, settings, tmp_path, own_limit
     with pytest.raises(PySparkException, match="absent"):
         write_table(rows, f"{tmp_path}/failed", ["absent"])
     assert spark.conf.get(OPEN_FILES_SETTING, None) == own_limit
+
+
+def test_months_are_loaded_and_reloaded_without_a_sort(spark, mixed_dir, tmp_path):
+    with no_write_sorts(spark, tmp_path):
+        fact_monthly_load(spark, mixed_dir, f"{tmp_path}/star")
+        months = fact_monthly_reload(spark, mixed_dir, f"{tmp_path}/star", 2016, 4)
+    assert_rows(months.select("i94mon", "rows_after"), [(3.0, 2), (4.0, 2), (13.0, 2)])

@@ -9,7 +9,7 @@ from landfall.operators.checks import check_not_empty
 from landfall.operators.dimensions import CALENDAR_COLUMNS, CALENDAR_PARTITIONS
 from landfall.operators.frames import join_nulls_equal
 from landfall.sources import files
-from landfall.sources.storage import VersionedTable, read_table, write_table
+from landfall.sources.storage import VersionedTable, read_table, write_files, write_table
 from landfall.workspace import materialize, output_folder
 
 
@@ -65,8 +65,7 @@ class StarTable:
 
     def append(self, frame: DataFrame, output_dir: str) -> None:
         """Add rows without touching the stored ones."""
-        writer = self.arranged(frame).write.mode("append").partitionBy(*self.partition_by)
-        writer.parquet(self.path(output_dir))
+        write_files(self.arranged(frame), self.path(output_dir), self.partition_by, "append")
 
     def add_unseen(self, frame: DataFrame, key: Sequence[str], output_dir: str) -> None:
         """Append the ``unseen`` rows, so that doing it again adds nothing."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from landfall.plans.backfill import Backfill
 from landfall.plans.monthly import fact_monthly_load, fact_monthly_reload
 from landfall.quality.dictionary import arrival_dictionary_check
 from landfall.sources.storage import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, write_table
@@ -67,3 +68,10 @@ def test_months_are_loaded_and_reloaded_without_a_sort(spark, mixed_dir, tmp_pat
         fact_monthly_load(spark, mixed_dir, f"{tmp_path}/star")
         months = fact_monthly_reload(spark, mixed_dir, f"{tmp_path}/star", 2016, 4)
     assert_rows(months.select("i94mon", "rows_after"), [(3.0, 2), (4.0, 2), (13.0, 2)])
+
+
+def test_a_backfill_stores_its_deliveries_without_a_sort(spark, mixed_dir, tmp_path):
+    backfill = Backfill(spark, f"{tmp_path}/star")
+    with no_write_sorts(spark, tmp_path):
+        backfill.load({"first": f"{mixed_dir}/i94_arrivals.parquet"})
+    assert_rows(backfill.summary(), [("first", 6, 6, 1)])

@@ -6,34 +6,51 @@ The result has one row per key on either side, in the columns of the stored tabl
 The delivery is reduced to one row per key before the join, so a key that comes very often can't
 skew it. If its keys are few enough to broadcast, the stored rows that it doesn't touch skip the
 join and aren't shuffled at all. Finding that out reads the delivery a second time.
+
+A result that is to be stored in parts would need another shuffle after that join. Given the
+``part`` of a row, which must follow from its key, both sides are instead shuffled together into
+ranges of part and key. Each row then moves once, and each task ends up with few parts. Only keys
+that come very often are thinned out beforehand.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import ColumnOrName
 from landfall.operators.dedupe import keep_last
+from landfall.operators.frames import count_by
 from landfall.operators.lookup import Lookup
 
 # Nulls inside the struct _key are equal, and the hash in front of it makes sorting quick.
 _BY_KEY = ["_hash", "_key"]
 
+# A key with more delivered rows than this is thinned out before its rows meet in one task.
+MOST_COPIES = 1000
+
 
 def upsert(
-    stored: DataFrame, delivered: DataFrame, key: Sequence[str], order: Sequence[str]
+    stored: DataFrame,
+    delivered: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    part: Column | None = None,
 ) -> DataFrame:
     """Replace each stored row by the last delivered one in ``order``.
 
     A key counts as updated if that changes any of its values.
     """
     differs = F.col("new") != F.col("old")
-    return _merge(stored, delivered, key, order, replaces=differs, is_update=differs)
+    return _merge(stored, delivered, key, order, part, replaces=differs, is_update=differs)
 
 
 def upsert_newer(
-    stored: DataFrame, delivered: DataFrame, key: Sequence[str], version: Sequence[ColumnOrName]
+    stored: DataFrame,
+    delivered: DataFrame,
+    key: Sequence[str],
+    version: Sequence[ColumnOrName],
+    part: Column | None = None,
 ) -> DataFrame:
     """Keep the row with the greatest ``version``, stored or delivered, nulls lowest.
 
@@ -42,7 +59,7 @@ def upsert_newer(
     """
     old, new = (rows.withColumn("_version", F.struct(*version)) for rows in (stored, delivered))
     is_newer, came_again = F.col("new._version") > F.col("old._version"), F.col("new").isNotNull()
-    merged = _merge(old, new, key, ["_version"], replaces=is_newer, is_update=came_again)
+    merged = _merge(old, new, key, ["_version"], part, replaces=is_newer, is_update=came_again)
     return merged.drop("_version")
 
 
@@ -51,10 +68,26 @@ def _merge(
     delivered: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
+    part: Column | None,
     replaces: Column,
     is_update: Column,
 ) -> DataFrame:
     """``replaces`` and ``is_update`` compare a key's ``old`` and ``new`` values, both structs."""
+    if part is None:
+        pairs = _paired_by_join(stored, delivered, key, order)
+    else:
+        pairs = _paired_in_ranges(stored, delivered, key, order, part)
+
+    is_new = F.col("old").isNull()
+    winner = F.when(is_new | replaces, F.col("new")).otherwise(F.col("old"))
+    action = F.when(is_new, "inserted").when(is_update, "updated").otherwise("kept")
+    settled = pairs.select("_key", winner.alias("winner"), action.alias("action"))
+    return settled.select("_key.*", "winner.*", "action").select(*stored.columns, "action")
+
+
+def _paired_by_join(
+    stored: DataFrame, delivered: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     stored_rows, delivered_rows = _keyed(stored, key), _keyed(delivered, key)
     values = F.struct(*stored.drop(*key).columns)
     old = stored_rows.select(*_BY_KEY, values.alias("old"))
@@ -63,15 +96,41 @@ def _merge(
     hashes = None if stored.isEmpty() else Lookup.of(delivered_rows.select("_hash").distinct())
     if hashes and hashes.is_small:
         touched, untouched = (hashes.attach_to(old, ["_hash"], how) for how in ("semi", "anti"))
-        pairs = touched.join(new, _BY_KEY, "full").unionByName(untouched, allowMissingColumns=True)
-    else:
-        pairs = old.join(new, _BY_KEY, "full")
+        return touched.join(new, _BY_KEY, "full").unionByName(untouched, allowMissingColumns=True)
+    return old.join(new, _BY_KEY, "full")
 
-    is_new = F.col("old").isNull()
-    winner = F.when(is_new | replaces, F.col("new")).otherwise(F.col("old"))
-    action = F.when(is_new, "inserted").when(is_update, "updated").otherwise("kept")
-    settled = pairs.select("_key", winner.alias("winner"), action.alias("action"))
-    return settled.select("_key.*", "winner.*", "action").select(*stored.columns, "action")
+
+def _paired_in_ranges(
+    stored: DataFrame, delivered: DataFrame, key: Sequence[str], order: Sequence[str], part: Column
+) -> DataFrame:
+    old = stored.withColumn("_is_stored", F.lit(True))
+    new = _without_floods(delivered, key, order).withColumn("_is_stored", F.lit(False))
+    both = old.unionByName(new, allowMissingColumns=True).withColumn("_part", part)
+    values = F.struct(*stored.drop(*key).columns)
+    ranges = both.repartitionByRange("_part", *key).withColumn("_values", values)
+
+    # A key's stored row comes first, then its last delivered one. The values break ties.
+    deciding = map(F.desc_nulls_last, ["_is_stored", *order, "_values"])
+    in_turn = Window.partitionBy("_part", *key).orderBy(*deciding)
+    placed = {"_place": F.row_number().over(in_turn), "_next": F.lead("_values").over(in_turn)}
+    firsts = ranges.withColumns(placed).where("_place = 1")
+    return firsts.select(
+        F.struct(*key).alias("_key"),
+        F.expr("if(_is_stored, _values, NULL) AS old"),
+        F.expr("if(_is_stored, _next, _values) AS new"),
+    )
+
+
+def _without_floods(delivered: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``delivered`` with only the last row of each key that has more than ``MOST_COPIES``."""
+    copies = count_by(delivered, *key, name="_copies")
+    frequent = Lookup.of(copies.where(F.col("_copies") > MOST_COPIES).select(*key))
+    if not frequent.row_count:
+        return delivered
+    floods, others = (
+        frequent.attach_to(delivered, key, how, nulls_equal=True) for how in ("semi", "anti")
+    )
+    return others.unionByName(keep_last(floods, key, order))
 
 
 def _keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall import schemas
@@ -56,7 +57,8 @@ def _merge_delivery(
 
     _, delivered = run_together(spark, [start_once, decode_once])
     funnel.report()
-    combine = partial(upsert, delivered=delivered, key=source.key, order=LINE_ORDER)
+    part = F.expr(table.part)
+    combine = partial(upsert, delivered=delivered, key=source.key, order=LINE_ORDER, part=part)
     return table.merge(delivered, schema, combine)
 
 
@@ -130,9 +132,9 @@ def merge_filings(filings: DataFrame, output_dir: str) -> DataFrame:
 
     table = VersionedTable(filings.sparkSession, f"{output_dir}/current_records", _RECORD_PART)
     key, version = ["immigrant_id"], ["filed_on", nan_to_null("depdate"), "state_code"]
-    merged = table.merge(
-        delivered, delivered.schema, lambda old: upsert_newer(old, delivered, key, version)
-    )
+    part = F.expr(table.part)
+    combine = partial(upsert_newer, delivered=delivered, key=key, version=version, part=part)
+    merged = table.merge(delivered, delivered.schema, combine)
     funnel.report()
     return merged.select("immigrant_id", *version, "action")
 

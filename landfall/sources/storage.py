@@ -137,22 +137,23 @@ class VersionedTable:
 
     def write(self, frame: DataFrame) -> DataFrame:
         """Store ``frame`` as the whole next version."""
-        return self._store(frame, {})
+        return self._store(self._with_part(frame).hint("rebalance", "part"), {})
 
     def merge(
         self, delivered: DataFrame, schema: T.StructType, combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Rewrite the parts that ``delivered`` falls into; return all rows with their ``action``.
 
-        ``combine`` turns the stored rows of those parts into their new rows and actions. An action
-        is stored only as a folder name, and in all other parts it is "kept".
+        ``combine`` turns the stored rows of those parts into their new rows and actions. They are
+        written without another shuffle, so it should leave each task with few parts. An action is
+        stored only as a folder name, and in all other parts it is "kept".
         """
         parts = self._current_parts() or {}
         numbers = delivered.selectExpr(self.part).distinct().collect()
         touched = {f"part={number}" for (number,) in numbers}
         others = {part: version for part, version in parts.items() if part not in touched}
         stored = self._read({part: parts[part] for part in touched & parts.keys()}, schema)
-        rewritten = self._store(combine(stored), others, "action")
+        rewritten = self._store(self._with_part(combine(stored)), others, "action")
         return rewritten.unionByName(self._read(others, schema).withColumn("action", F.lit("kept")))
 
     def _versions(self) -> list[int]:
@@ -174,11 +175,13 @@ class VersionedTable:
         folders = [f"{self._folder(version)}/{part}" for part, version in sorted(parts.items())]
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _store(self, frame: DataFrame, others: Mapping[str, int], *folders: str) -> DataFrame:
+    def _with_part(self, frame: DataFrame) -> DataFrame:
+        return frame.withColumn("part", F.expr(self.part))
+
+    def _store(self, in_parts: DataFrame, others: Mapping[str, int], *folders: str) -> DataFrame:
         version = max(self._versions(), default=0) + 1
         folder = self._folder(version)
-        in_parts = frame.withColumn("part", F.expr(self.part)).hint("rebalance", "part")
-        in_parts.write.partitionBy("part", *folders).parquet(folder)
+        write_files(in_parts, folder, ["part", *folders])
         own = dict.fromkeys(files.list_names(self.spark, folder), version)
         files.write_record(self.spark, f"{folder}/_COMPLETE", {**others, **own})
-        return read_table(self.spark, folder, frame.schema)
+        return read_table(self.spark, folder, in_parts.drop("part").schema)

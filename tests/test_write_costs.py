@@ -9,15 +9,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from landfall import schemas
+from landfall.operators.upsert import MOST_COPIES, upsert, upsert_newer
 from landfall.plans.backfill import Backfill
+from landfall.plans.merges import merge_filings
 from landfall.plans.monthly import fact_monthly_load, fact_monthly_reload
 from landfall.quality.dictionary import arrival_dictionary_check
 from landfall.sources.storage import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, write_table
 from landfall.workspace import run_together
 from tests.compare import assert_rows, tuples
 from tests.event_log import recorded
-from tests.made_up import day, write_sources
+from tests.made_up import day, frame, write_sources
 
 MIXED_MONTHS = [
     {"cicid": cicid, "i94yr": 2016.0, "i94mon": month, "arrdate": day("2016-03-01")}
@@ -75,3 +79,35 @@ def test_a_backfill_stores_its_deliveries_without_a_sort(spark, mixed_dir, tmp_p
     with no_write_sorts(spark, tmp_path):
         backfill.load({"first": f"{mixed_dir}/i94_arrivals.parquet"})
     assert_rows(backfill.summary(), [("first", 6, 6, 1)])
+
+
+def shuffled_rows(events: list[dict]) -> list[int]:
+    """The rows that each task received."""
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+
+
+def test_a_merge_moves_each_whole_record_once(spark, no_broadcasts, tmp_path):
+    first = frame(spark, schemas.ARRIVALS, [{"cicid": cicid} for cicid in range(1000)])
+    later = frame(spark, schemas.ARRIVALS, [{"cicid": cicid} for cicid in range(950, 1050)])
+    merge_filings(first, str(tmp_path))
+    with recorded(spark, tmp_path / "log") as events:
+        merged = merge_filings(later, str(tmp_path))
+    actions = merged.groupBy("action").count()
+    assert_rows(actions, [("kept", 950), ("updated", 50), ("inserted", 50)])
+    # Besides the 1,100 records, at most the id and the part number of each delivered one move.
+    assert 1100 <= sum(shuffled_rows(events)) <= 1300
+
+
+@pytest.mark.parametrize("merge", [upsert, upsert_newer])
+@pytest.mark.parametrize("flooded", [1, None])
+def test_a_merge_in_parts_picks_the_same_rows_and_gathers_no_flood(spark, tmp_path, merge, flooded):
+    schema = "key int, version int, value string"
+    old = [(1, 5, "a"), (2, None, "b"), (3, 1, None), (4, 1, "d"), (5, 2, "e"), (None, 1, "n")]
+    new = [(2, 1, None), (2, 1, "z"), (3, 1, None), (4, 1, "tie"), (6, None, None), (6, None, "f")]
+    flood = [(flooded, n % 4, str(n)) for n in range(2 * MOST_COPIES)]
+    sides = frame(spark, schema, old), frame(spark, schema, new + flood)
+    with recorded(spark, tmp_path / "log") as events:
+        in_parts = tuples(merge(*sides, ["key"], ["version"], F.expr("key % 2")))
+    assert_rows(merge(*sides, ["key"], ["version"]), in_parts)
+    assert max(shuffled_rows(events)) < MOST_COPIES

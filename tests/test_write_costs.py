@@ -15,7 +15,7 @@ from landfall import schemas
 from landfall.operators.upsert import MOST_COPIES, upsert, upsert_newer
 from landfall.plans.backfill import Backfill
 from landfall.plans.merges import merge_filings
-from landfall.plans.monthly import fact_monthly_load, fact_monthly_reload
+from landfall.plans.monthly import fact_monthly_load, fact_monthly_reload, star_monthly_update
 from landfall.quality.dictionary import arrival_dictionary_check
 from landfall.sources.storage import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, write_table
 from landfall.workspace import run_together
@@ -111,3 +111,9 @@ def test_a_merge_in_parts_picks_the_same_rows_and_gathers_no_flood(spark, tmp_pa
         in_parts = tuples(merge(*sides, ["key"], ["version"], F.expr("key % 2")))
     assert_rows(merge(*sides, ["key"], ["version"]), in_parts)
     assert max(shuffled_rows(events)) < MOST_COPIES
+
+
+def test_the_monthly_run_stores_its_tables_without_a_sort(spark, mixed_dir, tmp_path):
+    with no_write_sorts(spark, tmp_path):
+        sizes = star_monthly_update(spark, mixed_dir, f"{tmp_path}/star")
+    assert_rows(sizes, [(6, 1, 1, 1, 0)])

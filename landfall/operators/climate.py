@@ -7,6 +7,7 @@ from landfall.functions.columns import ColumnOrName, as_column
 from landfall.functions.numbers import parse_double
 from landfall.operators.cleaning import TEMPERATURE_RULE
 from landfall.operators.dedupe import keep_first
+from landfall.operators.frames import in_even_parts
 
 # Mean temperatures in degrees Celsius from which a country counts as mild and as warm.
 MILD_FROM = 8.0
@@ -19,9 +20,10 @@ def readings(temperatures: DataFrame) -> DataFrame:
     These are the values that cleaning keeps, without carrying the other columns through the
     shuffle. ``temperatures`` may be a stream.
     """
-    measured = TEMPERATURE_RULE.complete_rows(temperatures)
+    key = TEMPERATURE_RULE.key
+    measured = TEMPERATURE_RULE.complete_rows(temperatures).select(*key, "average_temperature")
     lowest = F.min("average_temperature").alias("average_temperature")
-    return measured.groupBy(*TEMPERATURE_RULE.key).agg(lowest)
+    return in_even_parts(measured, key).groupBy(*key).agg(lowest)
 
 
 def city_readings(temperatures: DataFrame) -> DataFrame:

@@ -24,6 +24,19 @@ def count_by(frame: DataFrame, *keys: ColumnOrName, name: str = "arrivals") -> D
     return frame.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def in_even_parts(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows in partitions of Spark's advisory size, to be grouped by a near-unique ``key``.
+
+    A task that groups rows as it reads them holds every key of its files uncompressed, and
+    well-packed files have tens of millions. Copies of a key from different tasks are dealt
+    independently, so a hot key isn't gathered. A stream is left alone: it comes in batches.
+    """
+    if frame.isStreaming:
+        return frame
+    dealt = frame.withColumn("_origin", F.spark_partition_id()).hint("rebalance", "_origin", *key)
+    return dealt.drop("_origin")
+
+
 def share_within(column: str, *keys: str) -> Column:
     """``column`` as a fraction of its sum per key. Meant for rows that are already aggregated."""
     return F.try_divide(column, F.sum(column).over(Window.partitionBy(*keys)))

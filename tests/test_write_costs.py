@@ -12,8 +12,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas
+from landfall.operators import climate
 from landfall.operators.upsert import MOST_COPIES, upsert, upsert_newer
 from landfall.plans.backfill import Backfill
+from landfall.plans.layout import COUNTRY
 from landfall.plans.merges import merge_filings
 from landfall.plans.monthly import fact_monthly_load, fact_monthly_reload, star_monthly_update
 from landfall.quality.dictionary import arrival_dictionary_check
@@ -28,6 +30,11 @@ MIXED_MONTHS = [
     for cicid, month in enumerate([3, 4, 13] * 2)
 ]
 
+SMALL_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+}
+
 
 @pytest.fixture
 def mixed_dir(tmp_path) -> str:
@@ -117,3 +124,46 @@ def test_the_monthly_run_stores_its_tables_without_a_sort(spark, mixed_dir, tmp_
     with no_write_sorts(spark, tmp_path):
         sizes = star_monthly_update(spark, mixed_dir, f"{tmp_path}/star")
     assert_rows(sizes, [(6, 1, 1, 1, 0)])
+
+
+def held_rows(events: list[dict]) -> list[int]:
+    """The rows that went into each task that kept rows in memory, to group or sort them."""
+    holding = [
+        event["Task Metrics"]
+        for event in events
+        if "Task Metrics" in event
+        and any(metric["Name"] == "peak memory" for metric in event["Task Info"]["Accumulables"])
+    ]
+    return [
+        task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
+        for task in holding
+    ]
+
+
+def test_no_task_of_the_monthly_run_holds_a_whole_file_of_temperatures(spark, settings, tmp_path):
+    settings(SMALL_TASKS)
+    temperatures = [
+        {"city": f"Town {n}", "country": "Coldia", "average_temperature": degrees}
+        for n in range(2000)
+        for degrees in (float(n % 2), 9.0)
+    ]
+    source_dir = write_sources(
+        tmp_path / "in",
+        i94_arrivals=[{**row, "i94res": 101.0} for row in MIXED_MONTHS],
+        country_codes=[("101", "Coldia")],
+        city_temperatures=temperatures,
+    )
+    with recorded(spark, tmp_path / "log") as events:
+        star_monthly_update(spark, source_dir, f"{tmp_path}/star")
+    assert_rows(COUNTRY.read(spark, f"{tmp_path}/star"), [(101.0, "Coldia", 0.5)])
+    assert max(held_rows(events)) < len(temperatures) / 4
+
+
+def test_the_copies_of_one_reading_are_not_gathered_in_one_task(spark, settings, tmp_path):
+    settings(SMALL_TASKS)
+    copies = spark.range(0, 64_000, 1, 32).selectExpr(
+        "date(NULL) AS dt", "'Town' AS city", "'Coldia' AS country", "1D AS average_temperature"
+    )
+    with recorded(spark, tmp_path / "log") as events:
+        assert_rows(climate.readings(copies), [(None, "Town", "Coldia", 1.0)])
+    assert max(shuffled_rows(events)) < 64_000 / 4

country_climate_refresh: don't regroup the stored history

Symptom: On 0.06 GB of input the refresh wrote and read 266 MB of shuffle.
Evidence: The country table took its means from the stored history, which has one row per city and date, yet sent those rows through two exchanges to remove repeats again.
Fix: climate.readings can be told that its input has no repeats, and the country load says so for the history. Raw temperatures are cleaned as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 613 -> 489 s, shuffle 3.27 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.51 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 2149 -> 1594 s, shuffle 20.10 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 2.78 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 665 -> 500 s, shuffle 3.27 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.51 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -14,14 +14,17 @@ MILD_FROM = 8.0
 WARM_FROM = 16.0
 
 
-def readings(temperatures: DataFrame) -> DataFrame:
+def readings(temperatures: DataFrame, has_repeats: bool = True) -> DataFrame:
     """One measured ``average_temperature`` per (dt, city, country): the lowest.
 
     These are the values that cleaning keeps, without carrying the other columns through the
-    shuffle. ``temperatures`` may be a stream.
+    shuffle. ``temperatures`` may be a stream. For a table that has each key only once, such as the
+    stored history, ``has_repeats=False`` saves the shuffle.
     """
     key = TEMPERATURE_RULE.key
     measured = TEMPERATURE_RULE.complete_rows(temperatures).select(*key, "average_temperature")
+    if not has_repeats:
+        return measured
     lowest = F.min("average_temperature").alias("average_temperature")
     return in_even_parts(measured, key).groupBy(*key).agg(lowest)
 

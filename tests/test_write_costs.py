@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -15,15 +16,17 @@ from landfall import schemas
 from landfall.operators import climate
 from landfall.operators.upsert import MOST_COPIES, upsert, upsert_newer
 from landfall.plans.backfill import Backfill
+from landfall.plans.climate_refresh import country_climate_refresh
 from landfall.plans.layout import COUNTRY
-from landfall.plans.merges import merge_filings
+from landfall.plans.merges import merge_filings, temperature_delivery_merge
 from landfall.plans.monthly import fact_monthly_load, fact_monthly_reload, star_monthly_update
+from landfall.plans.star import StarLoad
 from landfall.quality.dictionary import arrival_dictionary_check
 from landfall.sources.storage import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, write_table
 from landfall.workspace import run_together
 from tests.compare import assert_rows, tuples
 from tests.event_log import recorded
-from tests.made_up import day, frame, write_sources
+from tests.made_up import NAN, day, frame, lines, write_sources
 
 MIXED_MONTHS = [
     {"cicid": cicid, "i94yr": 2016.0, "i94mon": month, "arrdate": day("2016-03-01")}
@@ -167,3 +170,59 @@ def test_the_copies_of_one_reading_are_not_gathered_in_one_task(spark, settings,
     with recorded(spark, tmp_path / "log") as events:
         assert_rows(climate.readings(copies), [(None, "Town", "Coldia", 1.0)])
     assert max(shuffled_rows(events)) < 64_000 / 4
+
+
+# Made up: twenty years of monthly readings in each of fifty towns.
+LONG_HISTORY = [
+    (date(year, month, 1), float(town % 2), None, f"Town {town}", "Coldia")
+    for town in range(50)
+    for year in range(1990, 2010)
+    for month in range(1, 13)
+]
+
+
+def climate_sources(folder: Path, temperatures: list[tuple], *delivered: str) -> str:
+    return write_sources(
+        folder,
+        i94_arrivals=[{"cicid": 1, "i94res": code} for code in (101.0, 102.0, None)],
+        country_codes=[("101", "Coldia"), ("102", ""), ("102", None)],
+        city_temperatures=temperatures,
+        temperature_csv_lines=lines("new.csv", ["header", *delivered]),
+    )
+
+
+@pytest.fixture
+def odd_climate_dir(tmp_path) -> str:
+    # Made up, with repeats, null and empty keys, missing values and a line corrupt on purpose.
+    january = date(2000, 1, 1)
+    temperatures = [
+        *[(january, degrees, None, "Frost", "Coldia") for degrees in (9.0, 2.0, 2.0, NAN, None)],
+        *[(None, degrees, None, None, "Coldia") for degrees in (7.0, 4.0)],
+        *[(january, degrees, None, "Frost", None) for degrees in (3.0, 1.0)],
+        (january, 5.0, None, "", ""),
+        (january, NAN, None, "Thaw", "Coldia"),
+    ]
+    delivered = [",1,,,Coldia,,", ",6,,,Coldia,,", "2000-01-01,10,,Thaw,Coldia,,", "broken"]
+    return climate_sources(tmp_path / "in", temperatures, *delivered)
+
+
+def test_countries_get_their_means_without_moving_the_history(spark, tmp_path):
+    source_dir, star_dir = climate_sources(tmp_path / "in", LONG_HISTORY), f"{tmp_path}/star"
+    temperature_delivery_merge(spark, source_dir, star_dir)
+    load = StarLoad(spark, source_dir, star_dir)
+    with recorded(spark, tmp_path / "log") as events:
+        load.extend_country(load.residences())
+    assert (101.0, "Coldia", 0.5) in tuples(COUNTRY.read(spark, star_dir))
+    assert sum(shuffled_rows(events)) < len(LONG_HISTORY) / 10
+
+
+def test_a_refresh_counts_repeated_and_keyless_readings_once(spark, odd_climate_dir):
+    assert_rows(
+        country_climate_refresh(spark, odd_climate_dir),
+        [
+            (101.0, "Coldia", 2, 3, 3.0, 6.0),
+            (102.0, "", 1, 1, 5.0, 5.0),
+            (102.0, None, 0, 0, None, None),
+            (None, None, 0, 0, None, None),
+        ],
+    )

temperature_delivery_merge: find hot keys from slot counts

Symptom: Before merging, the job held and shuffled nearly every delivered key.
Evidence: The search for keys that are delivered very often grouped the whole delivery by its near-unique key, so partial aggregation removed almost nothing.
Fix: Count rows per hash slot, 16 slots per shuffle partition, and count exact keys only in slots with over twice their share. The other merges share this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 620 -> 508 s, shuffle 2.37 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.42 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 2199 -> 1796 s, shuffle 14.31 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.43 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 606 -> 522 s, shuffle 2.37 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.42 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -22,13 +22,11 @@ from landfall.functions.columns import ColumnOrName
 from landfall.operators.dedupe import keep_last
 from landfall.operators.frames import count_by
 from landfall.operators.lookup import Lookup
+from landfall.operators.ranges import MOST_COPIES, KeySpread
 
 # Nulls inside the struct _key are equal, and the hash in front of it makes sorting quick.
 _BY_KEY = ["_hash", "_key"]
 
-# A key with more delivered rows than this is thinned out before its rows meet in one task.
-MOST_COPIES = 1000
-
 
 def upsert(
     stored: DataFrame,
@@ -122,8 +120,9 @@ def _paired_in_ranges(
 
 
 def _without_floods(delivered: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``delivered`` with only the last row of each key that has more than ``MOST_COPIES``."""
-    copies = count_by(delivered, *key, name="_copies")
+    """``delivered`` with only the last row of each crowded key with more than ``MOST_COPIES``."""
+    crowded = delivered.where(KeySpread.of(delivered, key).is_crowded)
+    copies = count_by(crowded, *key, name="_copies")
     frequent = Lookup.of(copies.where(F.col("_copies") > MOST_COPIES).select(*key))
     if not frequent.row_count:
         return delivered

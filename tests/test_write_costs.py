@@ -226,3 +226,29 @@ def test_a_refresh_counts_repeated_and_keyless_readings_once(spark, odd_climate_
             (None, None, 0, 0, None, None),
         ],
     )
+
+
+def delivered_lines(temperatures: list[tuple]) -> list[str]:
+    return [f"{dt},{degrees},,{city},{country},," for dt, degrees, _, city, country in temperatures]
+
+
+def test_a_merge_looks_for_floods_without_moving_every_key(spark, tmp_path):
+    source_dir = climate_sources(tmp_path / "in", [], *delivered_lines(LONG_HISTORY))
+    with recorded(spark, tmp_path / "log") as events:
+        merged = temperature_delivery_merge(spark, source_dir)
+    assert_rows(merged.groupBy("action").count(), [("inserted", len(LONG_HISTORY))])
+    assert sum(shuffled_rows(events)) < 1.1 * len(LONG_HISTORY)
+
+
+def test_a_merge_matches_repeated_and_keyless_readings(spark, odd_climate_dir):
+    january = date(2000, 1, 1)
+    assert_rows(
+        temperature_delivery_merge(spark, odd_climate_dir),
+        [
+            (january, "Frost", "Coldia", 2.0, "kept"),
+            (None, None, "Coldia", 6.0, "updated"),
+            (january, "Frost", None, 1.0, "kept"),
+            (january, "", "", 5.0, "kept"),
+            (january, "Thaw", "Coldia", 10.0, "inserted"),
+        ],
+    )

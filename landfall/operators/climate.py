temperature_delivery_merge: merge in ranges of cities

Symptom: The merge's range exchange was the job's largest, at 64 MB.
Evidence: Its ranges were led by the date, which scatters each city's series over the tasks so that names compress badly. They were also sized by compressed bytes, so better packing would have put more rows in each sort.
Fix: Deal the rows by decade, city, country and date, and take the number of ranges from the row count. Rows are sorted and written in the same order within a task as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 620 -> 508 s, shuffle 2.37 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.42 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 2199 -> 1796 s, shuffle 14.31 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.43 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 606 -> 522 s, shuffle 2.37 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.42 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -8,11 +8,16 @@ from landfall.functions.numbers import parse_double
 from landfall.operators.cleaning import TEMPERATURE_RULE
 from landfall.operators.dedupe import keep_first
 from landfall.operators.frames import in_even_parts
+from landfall.operators.ranges import Ranges
 
 # Mean temperatures in degrees Celsius from which a country counts as mild and as warm.
 MILD_FROM = 8.0
 WARM_FROM = 16.0
 
+# These ranges keep a city's series together, where it compresses well. Uncompressed, a reading has
+# a header, four fields of 8 bytes and two short names.
+SERIES_RANGES = Ranges(("city", "country", "dt"), row_bytes=64)
+
 
 def readings(temperatures: DataFrame, has_repeats: bool = True) -> DataFrame:
     """One measured ``average_temperature`` per (dt, city, country): the lowest.

@@ -1,9 +1,9 @@
-"""What to know about rows before they are shuffled into ranges of their key."""
+"""Shuffling rows into ranges of their key: how many ranges, and which keys would skew them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.frames import count_by
@@ -15,6 +15,12 @@ MOST_COPIES = 1000
 _SLOTS_PER_PARTITION = 16
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_MIN_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+# A task that sends its rows to more partitions than this first holds them in memory, so there are
+# more ranges only if the session has more shuffle partitions.
+_UNBUFFERED = "spark.shuffle.sort.bypassMergeThreshold"
 
 
 @dataclass(frozen=True)
@@ -37,3 +43,28 @@ class KeySpread:
         row_count = sum(loads.values())
         most = max(2 * row_count / slots, MOST_COPIES)
         return cls(row_count, slot.isin([number for number, load in loads.items() if load > most]))
+
+
+@dataclass(frozen=True)
+class Ranges:
+    """Ranges of ``columns``, for rows that take roughly ``row_bytes`` each when uncompressed.
+
+    Left alone, Spark sizes ranges by their compressed bytes, so the better rows pack, the more of
+    them a task has to sort. These ranges apply its settings to the uncompressed size instead.
+    """
+
+    columns: tuple[str, ...]
+    row_bytes: int
+
+    def deal(self, rows: DataFrame, part: str, row_count: int) -> DataFrame:
+        """Shuffle about ``row_count`` ``rows`` into ranges of ``part``, then of the columns."""
+        spark, size = rows.sparkSession, row_count * self.row_bytes
+        for_memory = size // _in_bytes(spark, _ADVISORY_SIZE) + 1
+        for_cores = min(size // _in_bytes(spark, _MIN_SIZE), spark.sparkContext.defaultParallelism)
+        most = max(int(spark.conf.get(_PARTITIONS)), int(spark.conf.get(_UNBUFFERED, "200")))
+        return rows.repartitionByRange(min(max(for_memory, for_cores), most), part, *self.columns)
+
+
+def _in_bytes(spark: SparkSession, setting: str) -> int:
+    java = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return java.byteStringAsBytes(spark.conf.get(setting))

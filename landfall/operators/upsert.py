@@ -22,7 +22,7 @@ from landfall.functions.columns import ColumnOrName
 from landfall.operators.dedupe import keep_last
 from landfall.operators.frames import count_by
 from landfall.operators.lookup import Lookup
-from landfall.operators.ranges import MOST_COPIES, KeySpread
+from landfall.operators.ranges import MOST_COPIES, KeySpread, Ranges
 
 # Nulls inside the struct _key are equal, and the hash in front of it makes sorting quick.
 _BY_KEY = ["_hash", "_key"]
@@ -34,13 +34,15 @@ def upsert(
     key: Sequence[str],
     order: Sequence[str],
     part: Column | None = None,
+    ranges: Ranges | None = None,
 ) -> DataFrame:
     """Replace each stored row by the last delivered one in ``order``.
 
-    A key counts as updated if that changes any of its values.
+    A key counts as updated if that changes any of its values. With a ``part``, ``ranges`` of the
+    key's columns may take the place of those that Spark would choose.
     """
     differs = F.col("new") != F.col("old")
-    return _merge(stored, delivered, key, order, part, replaces=differs, is_update=differs)
+    return _merge(stored, delivered, key, order, part, differs, differs, ranges)
 
 
 def upsert_newer(
@@ -69,12 +71,13 @@ def _merge(
     part: Column | None,
     replaces: Column,
     is_update: Column,
+    ranges: Ranges | None = None,
 ) -> DataFrame:
     """``replaces`` and ``is_update`` compare a key's ``old`` and ``new`` values, both structs."""
     if part is None:
         pairs = _paired_by_join(stored, delivered, key, order)
     else:
-        pairs = _paired_in_ranges(stored, delivered, key, order, part)
+        pairs = _paired_in_ranges(stored, delivered, key, order, part, ranges)
 
     is_new = F.col("old").isNull()
     winner = F.when(is_new | replaces, F.col("new")).otherwise(F.col("old"))
@@ -99,19 +102,28 @@ def _paired_by_join(
 
 
 def _paired_in_ranges(
-    stored: DataFrame, delivered: DataFrame, key: Sequence[str], order: Sequence[str], part: Column
+    stored: DataFrame,
+    delivered: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    part: Column,
+    ranges: Ranges | None,
 ) -> DataFrame:
+    spread = KeySpread.of(delivered, key)
     old = stored.withColumn("_is_stored", F.lit(True))
-    new = _without_floods(delivered, key, order).withColumn("_is_stored", F.lit(False))
+    new = _without_floods(delivered, key, order, spread).withColumn("_is_stored", F.lit(False))
     both = old.unionByName(new, allowMissingColumns=True).withColumn("_part", part)
     values = F.struct(*stored.drop(*key).columns)
-    ranges = both.repartitionByRange("_part", *key).withColumn("_values", values)
+    if ranges is None:
+        dealt = both.repartitionByRange("_part", *key)
+    else:
+        dealt = ranges.deal(both, "_part", stored.count() + spread.row_count)
 
     # A key's stored row comes first, then its last delivered one. The values break ties.
     deciding = map(F.desc_nulls_last, ["_is_stored", *order, "_values"])
     in_turn = Window.partitionBy("_part", *key).orderBy(*deciding)
     placed = {"_place": F.row_number().over(in_turn), "_next": F.lead("_values").over(in_turn)}
-    firsts = ranges.withColumns(placed).where("_place = 1")
+    firsts = dealt.withColumn("_values", values).withColumns(placed).where("_place = 1")
     return firsts.select(
         F.struct(*key).alias("_key"),
         F.expr("if(_is_stored, _values, NULL) AS old"),
@@ -119,10 +131,11 @@ def _paired_in_ranges(
     )
 
 
-def _without_floods(delivered: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _without_floods(
+    delivered: DataFrame, key: Sequence[str], order: Sequence[str], spread: KeySpread
+) -> DataFrame:
     """``delivered`` with only the last row of each crowded key with more than ``MOST_COPIES``."""
-    crowded = delivered.where(KeySpread.of(delivered, key).is_crowded)
-    copies = count_by(crowded, *key, name="_copies")
+    copies = count_by(delivered.where(spread.is_crowded), *key, name="_copies")
     frequent = Lookup.of(copies.where(F.col("_copies") > MOST_COPIES).select(*key))
     if not frequent.row_count:
         return delivered

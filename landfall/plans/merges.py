@@ -21,6 +21,7 @@ from landfall.operators.cleaning import DEMOGRAPHICS_RULE, TEMPERATURE_RULE
 from landfall.operators.dedupe import keep_first
 from landfall.operators.fact import fact_columns
 from landfall.operators.metrics import Funnel
+from landfall.operators.ranges import Ranges
 from landfall.operators.upsert import upsert, upsert_newer
 from landfall.plans.ingest import delivered_rows
 from landfall.plans.layout import temperature_history
@@ -40,6 +41,7 @@ def _merge_delivery(
     schema: T.StructType,
     start: Callable[[], DataFrame],
     required: Sequence[str],
+    ranges: Ranges | None = None,
 ) -> DataFrame:
     """Upsert the delivered rows that have the ``required`` values into ``table``.
 
@@ -58,7 +60,9 @@ def _merge_delivery(
     _, delivered = run_together(spark, [start_once, decode_once])
     funnel.report()
     part = F.expr(table.part)
-    combine = partial(upsert, delivered=delivered, key=source.key, order=LINE_ORDER, part=part)
+    combine = partial(
+        upsert, delivered=delivered, key=source.key, order=LINE_ORDER, part=part, ranges=ranges
+    )
     return table.merge(delivered, schema, combine)
 
 
@@ -94,7 +98,13 @@ def temperature_delivery_merge(
 
     table = temperature_history(spark, output_folder(spark, output_dir))
     return _merge_delivery(
-        TEMPERATURES, source_dir, table, schemas.READINGS, history, TEMPERATURE_RULE.required
+        TEMPERATURES,
+        source_dir,
+        table,
+        schemas.READINGS,
+        history,
+        TEMPERATURE_RULE.required,
+        climate.SERIES_RANGES,
     )
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -252,3 +253,16 @@ def test_a_merge_matches_repeated_and_keyless_readings(spark, odd_climate_dir):
             (january, "Thaw", "Coldia", 10.0, "inserted"),
         ],
     )
+
+
+def test_a_merge_keeps_cities_together_in_ranges_that_follow_the_rows(spark, settings, tmp_path):
+    source_dir = climate_sources(tmp_path / "in", [], *delivered_lines(LONG_HISTORY))
+    # Room for some 500 readings, so that the session's eight partitions are too few.
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
+    with recorded(spark, tmp_path / "log") as events:
+        temperature_delivery_merge(spark, source_dir, f"{tmp_path}/star")
+    assert max(shuffled_rows(events)) < 1000
+    files = list((tmp_path / "star").rglob("part-*.parquet"))
+    pieces = sum(len(pq.read_table(file)["city"].unique()) for file in files)
+    # Of fifty towns in two decades, only one at the end of a file may be cut in two.
+    assert 100 <= pieces <= 100 + len(files)

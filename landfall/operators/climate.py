temperature_delivery_merge: store the history with one shuffle

Symptom: The job wrote and read 170 MB of shuffle for 14 MB of input; country_climate_refresh starts its history the same way.
Evidence: Every reading crossed three exchanges on its way into the history: to even out tasks, to remove repeats and to group by decade. The files came out unordered, so the merge's own exchange compressed badly too.
Fix: Shuffle once into sorted ranges of decade and city, remove repeats there and write from the same tasks. Hot keys are reduced first, and a text source is decoded only once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 620 -> 508 s, shuffle 2.37 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.42 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 2199 -> 1796 s, shuffle 14.31 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.43 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 606 -> 522 s, shuffle 2.37 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.42 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -8,7 +8,7 @@ from landfall.functions.numbers import parse_double
 from landfall.operators.cleaning import TEMPERATURE_RULE
 from landfall.operators.dedupe import keep_first
 from landfall.operators.frames import in_even_parts
-from landfall.operators.ranges import Ranges
+from landfall.operators.ranges import KeySpread, Ranges
 
 # Mean temperatures in degrees Celsius from which a country counts as mild and as warm.
 MILD_FROM = 8.0
@@ -19,21 +19,41 @@ WARM_FROM = 16.0
 SERIES_RANGES = Ranges(("city", "country", "dt"), row_bytes=64)
 
 
-def readings(temperatures: DataFrame, has_repeats: bool = True) -> DataFrame:
+def readings(
+    temperatures: DataFrame, has_repeats: bool = True, part: Column | None = None
+) -> DataFrame:
     """One measured ``average_temperature`` per (dt, city, country): the lowest.
 
     These are the values that cleaning keeps, without carrying the other columns through the
     shuffle. ``temperatures`` may be a stream. For a table that has each key only once, such as the
     stored history, ``has_repeats=False`` saves the shuffle.
+
+    Readings that are to be stored in parts can be given their ``part``, which must follow from the
+    key. One shuffle into sorted ranges then both removes the repeats and leaves each task with few
+    parts. Finding the ranges takes two more scans of ``temperatures``, which can't be a stream.
     """
     key = TEMPERATURE_RULE.key
     measured = TEMPERATURE_RULE.complete_rows(temperatures).select(*key, "average_temperature")
     if not has_repeats:
         return measured
+    return _lowest(measured) if part is None else _lowest_in_ranges(measured, part)
+
+
+def _lowest(measured: DataFrame) -> DataFrame:
+    key = TEMPERATURE_RULE.key
     lowest = F.min("average_temperature").alias("average_temperature")
     return in_even_parts(measured, key).groupBy(*key).agg(lowest)
 
 
+def _lowest_in_ranges(measured: DataFrame, part: Column) -> DataFrame:
+    # A range gathers all copies of its keys, so those that may be hot are reduced beforehand.
+    spread = KeySpread.of(measured, TEMPERATURE_RULE.key)
+    crowded, others = measured.where(spread.is_crowded), measured.where(~spread.is_crowded)
+    thinned = others.unionByName(_lowest(crowded)).withColumn("_part", part)
+    dealt = SERIES_RANGES.deal(thinned, "_part", spread.row_count)
+    return keep_first(dealt, [*SERIES_RANGES.columns, "_part"]).drop("_part")
+
+
 def city_readings(temperatures: DataFrame) -> DataFrame:
     """The readings that belong to a city's history, because date, city and country are known."""
     return readings(temperatures.dropna(subset=TEMPERATURE_RULE.key))

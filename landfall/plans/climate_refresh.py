@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas
-from landfall.operators import climate
 from landfall.operators.frames import join_nulls_equal, or_zero
 from landfall.plans.layout import COUNTRY, temperature_history
-from landfall.plans.merges import temperature_delivery_merge
+from landfall.plans.merges import arranged_readings, temperature_delivery_merge
 from landfall.plans.star import StarLoad
 from landfall.sources import files
 from landfall.sources.catalog import TEMPERATURES
@@ -55,7 +54,8 @@ def country_climate_refresh(
     load = StarLoad(spark, source_dir, output_folder(spark, output_dir))
     history = temperature_history(spark, load.output_dir)
     if history.read(schemas.READINGS) is None:
-        history.write(climate.readings(load.read(TEMPERATURES)))
+        readings = arranged_readings(load.read(TEMPERATURES), source_dir, history)
+        history.write(readings, is_arranged=True)
     if not files.list_names(spark, COUNTRY.path(load.output_dir)):
         load.extend_country(load.residences())
     merged = temperature_delivery_merge(spark, source_dir, load.output_dir)

@@ -46,12 +46,13 @@ def _merge_delivery(
     """Upsert the delivered rows that have the ``required`` values into ``table``.
 
     Rows match by the source's key. A table that doesn't exist yet first gets the rows of ``start``.
+    If the merge has its own ``ranges``, those rows must be arranged in them already.
     """
     spark, funnel = table.spark, Funnel(source.delivery)
 
     def start_once() -> None:
         if table.read(schema) is None:
-            table.write(start())
+            table.write(start(), is_arranged=ranges is not None)
 
     def decode_once() -> DataFrame:
         rows = delivered_rows(spark, source_dir, source, funnel).dropna(subset=required)
@@ -84,6 +85,14 @@ def airport_delivery_merge(
     return _merge_delivery(by_ident, source_dir, table, AIRPORTS.schema, listed, by_ident.key)
 
 
+def arranged_readings(raw: DataFrame, source_dir: str, history: VersionedTable) -> DataFrame:
+    """The ``raw`` temperatures of ``source_dir``, cleaned and ready to be stored as ``history``."""
+    # Arranging scans the rows more than once, which is cheap only for a columnar source.
+    if not TEMPERATURES.locate(history.spark, source_dir).endswith((".parquet", ".orc")):
+        raw = materialize(raw.select(schemas.READINGS.names))
+    return climate.readings(raw, part=F.expr(history.part))
+
+
 def temperature_delivery_merge(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -94,7 +103,7 @@ def temperature_delivery_merge(
     """
 
     def history() -> DataFrame:
-        return climate.readings(TEMPERATURES.read(spark, source_dir))
+        return arranged_readings(TEMPERATURES.read(spark, source_dir), source_dir, table)
 
     table = temperature_history(spark, output_folder(spark, output_dir))
     return _merge_delivery(

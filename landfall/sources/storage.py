@@ -135,9 +135,13 @@ class VersionedTable:
         parts = self._current_parts()
         return None if parts is None else self._read(parts, schema)
 
-    def write(self, frame: DataFrame) -> DataFrame:
-        """Store ``frame`` as the whole next version."""
-        return self._store(self._with_part(frame).hint("rebalance", "part"), {})
+    def write(self, frame: DataFrame, is_arranged: bool = False) -> DataFrame:
+        """Store ``frame`` as the whole next version.
+
+        Its rows are shuffled by part, unless it ``is_arranged`` so that each task has few parts.
+        """
+        in_parts = self._with_part(frame)
+        return self._store(in_parts if is_arranged else in_parts.hint("rebalance", "part"), {})
 
     def merge(
         self, delivered: DataFrame, schema: T.StructType, combine: Callable[[DataFrame], DataFrame]

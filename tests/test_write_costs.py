@@ -18,11 +18,12 @@ from landfall.operators import climate
 from landfall.operators.upsert import MOST_COPIES, upsert, upsert_newer
 from landfall.plans.backfill import Backfill
 from landfall.plans.climate_refresh import country_climate_refresh
-from landfall.plans.layout import COUNTRY
-from landfall.plans.merges import merge_filings, temperature_delivery_merge
+from landfall.plans.layout import COUNTRY, temperature_history
+from landfall.plans.merges import arranged_readings, merge_filings, temperature_delivery_merge
 from landfall.plans.monthly import fact_monthly_load, fact_monthly_reload, star_monthly_update
 from landfall.plans.star import StarLoad
 from landfall.quality.dictionary import arrival_dictionary_check
+from landfall.sources.catalog import TEMPERATURES
 from landfall.sources.storage import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, write_table
 from landfall.workspace import run_together
 from tests.compare import assert_rows, tuples
@@ -266,3 +267,40 @@ def test_a_merge_keeps_cities_together_in_ranges_that_follow_the_rows(spark, set
     pieces = sum(len(pq.read_table(file)["city"].unique()) for file in files)
     # Of fifty towns in two decades, only one at the end of a file may be cut in two.
     assert 100 <= pieces <= 100 + len(files)
+
+
+@pytest.mark.parametrize("job", [temperature_delivery_merge, country_climate_refresh])
+def test_a_new_history_moves_each_reading_once(spark, tmp_path, job):
+    source_dir = climate_sources(tmp_path / "in", LONG_HISTORY)
+    with recorded(spark, tmp_path / "log") as events:
+        job(spark, source_dir, f"{tmp_path}/star")
+    history = temperature_history(spark, f"{tmp_path}/star").read(schemas.READINGS)
+    assert history.count() == len(LONG_HISTORY)
+    assert sum(shuffled_rows(events)) < 1.1 * len(LONG_HISTORY)
+
+
+@pytest.mark.parametrize("flooded", ["Town", None])
+def test_readings_in_parts_are_the_same_and_gather_no_flood(spark, settings, tmp_path, flooded):
+    rare_city = F.expr("if(id % 200 = 0, string(id % 900), NULL)")
+    raw = spark.range(0, 64_000, 1, 32).select(
+        F.lit(None).cast("date").alias("dt"),
+        F.coalesce(rare_city, F.lit(flooded)).alias("city"),
+        F.lit("Coldia").alias("country"),
+        F.expr("double(id % 7) AS average_temperature"),
+    )
+    settings(SMALL_TASKS)
+    with recorded(spark, tmp_path / "log") as events:
+        in_parts = tuples(climate.readings(raw, part=F.year("dt")))
+    assert_rows(climate.readings(raw), in_parts)
+    assert max(shuffled_rows(events)) < 64_000 / 4
+
+
+def test_a_new_history_decodes_a_text_source_once(spark, tmp_path):
+    text = "\n".join(["header", *delivered_lines(LONG_HISTORY)])
+    (tmp_path / "city_temperatures.csv").write_text(text)
+    history = temperature_history(spark, f"{tmp_path}/star")
+    raw = TEMPERATURES.read(spark, str(tmp_path))
+    with recorded(spark, tmp_path / "log") as events:
+        assert arranged_readings(raw, str(tmp_path), history).count() == len(LONG_HISTORY)
+    stages = [event for event in events if event["Event"] == "SparkListenerStageCompleted"]
+    assert sum("Scan text" in str(stage) for stage in stages) == 1
